@@ -1,0 +1,95 @@
+"""Computations along an order that never need a whole table, or a whole key, in one task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from wardflow.functions.dates import floor_div
+from wardflow.operators.lineage import checkpointed
+
+# Up to this many rows, the first rows of an order are found as a top-k without a full sort.
+TOP_K_LIMIT = 100_000
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
+    """Number all rows from 1 without gaps, by `order` or, if that is empty, as they lie.
+
+    The rows are range partitioned, and each partition counts on from the sizes of those before it.
+    Tied rows are ordered by the input split they came from, which lets a huge tie span many
+    partitions. A checkpoint pins the sampled ranges, so a retried task can't shift any number.
+    """
+    if order:
+        rows = rows.withColumn("_split", F.spark_partition_id()).orderBy(*order, "_split").drop("_split")
+    placed = checkpointed(
+        rows.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    # One row per Spark partition, however many rows there are.
+    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+    last_number = F.sum("size").over(Window.orderBy("_part"))
+    shifts = parts.select("_part", (last_number - F.col("last_place")).alias("_shift"))
+    number = F.col("_place") + F.col("_shift")
+    return placed.join(F.broadcast(shifts), "_part").select(number.alias(name), *rows.columns)
+
+
+def first_rows(rows: DataFrame, order: Sequence[Column], count: int, name: str = "row_no") -> DataFrame:
+    """The first `count` rows of `number_rows`."""
+    if count > TOP_K_LIMIT:
+        return number_rows(rows, order, name).where(F.col(name) <= count)
+    if not order:
+        return number_rows(rows.limit(count), order, name)
+    number = F.row_number().over(Window.orderBy(*order)).cast("long")
+    return rows.orderBy(*order).limit(count).select(number.alias(name), "*")
+
+
+def with_earlier_max(
+    rows: DataFrame, name: str, value: Column, *, keys: Sequence[str], position: Column, block_size: int
+) -> DataFrame:
+    """Add the greatest `value` among the key's rows at smaller positions; null for its first row.
+
+    `position` is an integer that is unique within a key. Each block of `block_size` positions is a
+    window of its own, opened by one extra row that carries the maximum of all blocks before it.
+    """
+    blocked = rows.withColumns(
+        {"_block": floor_div(position, block_size), "_position": position, "_value": value}
+    )
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    openers = (
+        blocked.groupBy(*keys, "_block")
+        .agg(F.max("_value").alias("_value"))
+        .withColumn("_value", F.max("_value").over(earlier_blocks))
+    )
+    earlier_rows = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(F.asc_nulls_first("_position"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        blocked.unionByName(openers, allowMissingColumns=True)
+        .withColumn(name, F.max("_value").over(earlier_rows))
+        .where(F.col("_position").isNotNull())
+        .select(*rows.columns, name)
+    )
+
+
+def with_lookback(
+    rows: DataFrame,
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    *,
+    keys: Sequence[str],
+    position: Column,
+    reach: int,
+    block_size: int,
+) -> DataFrame:
+    """Evaluate window functions that look back at most `reach` positions, in blocks of bounded size.
+
+    `compute` receives the rows and a window ordered by position. Rows near the end of a block are
+    lent to the next one, so each row sees all it would see in a window over its whole key.
+    """
+    if reach > block_size:
+        raise ValueError("A block must be at least as long as the lookback")
+    own_block = floor_div(position, block_size)
+    blocks = F.sequence(own_block, floor_div(position + reach, block_size))
+    window = Window.partitionBy(*keys, "_block").orderBy(position)
+    computed = compute(rows.withColumn("_block", F.explode(blocks)), window)
+    return computed.where(F.col("_block") == own_block).drop("_block")
