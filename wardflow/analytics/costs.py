@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import STATE_BY_PREFIX, States, main_procedure, state
 from wardflow.operators.lookup import Lookup
+from wardflow.operators.projection import select_once
 from wardflow.operators.quantiles import exact_percentiles
 from wardflow.schemas import MONEY
 
@@ -26,9 +27,8 @@ def cost_outliers(raw: DataFrame, spreads: int = 3, at_least: int = 20) -> DataF
     Quartiles are exact. Procedures with fewer than `at_least` admissions aren't judged.
     """
     procedure, cents = "procedimento_principal", F.col("cents")
-    billed = raw.where(F.col("val_tot") > 0).select(
-        "n_aih", "cnes", main_procedure().alias(procedure), "val_tot", (F.col("val_tot") * 100).cast("long").alias("cents")
-    )
+    coded = select_once(raw.where(F.col("val_tot") > 0), "n_aih", "cnes", "val_tot", **{procedure: main_procedure()})
+    billed = coded.withColumn("cents", F.rint(F.col("val_tot").cast("double") * 100).cast("long"))
     histogram = billed.dropna(subset=procedure).groupBy(procedure, cents).count()
     quartiles = exact_percentiles(histogram, [procedure], "cents", {"q1": 25, "q3": 75})
     q1, q3 = F.col("q1"), F.col("q3")

@@ -22,6 +22,7 @@ from wardflow.functions.events import additive_totals
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.monthly import with_admission_month
+from wardflow.operators.projection import select_once
 
 
 def top_diagnoses(events: DataFrame, places: int = 10) -> DataFrame:
@@ -50,11 +51,8 @@ def weekly_surges(
     """
     admitted = raw_date("dt_inter")
     monday = F.date_sub(admitted, F.weekday(admitted))
-    counts = (
-        raw.groupBy(state(states).alias("uf"), diagnosis_group().alias("cid_group"), monday.alias("week_start"))
-        .agg(F.count("*").alias("admissions"))
-        .dropna()
-    )
+    rows = select_once(raw, uf=state(states), cid_group=diagnosis_group(), week_start=monday).dropna()
+    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("admissions"))
     before = Window.partitionBy("uf", "cid_group").orderBy(F.unix_date("week_start")).rangeBetween(-7 * weeks, -7)
     admissions, earlier = F.col("admissions"), F.zeroifnull(F.sum("admissions").over(before))
     surge = (admissions >= at_least) & (admissions * weeks > earlier * factor)
@@ -67,7 +65,7 @@ def comorbidity_pairs(raw: DataFrame, at_least: int = 3) -> DataFrame:
     secondary = F.array_remove(diagnosis_codes(*SECONDARY_DIAGNOSIS_COLUMNS), main)
     # Each row also counts once under a null secondary code, so one pass gives the main codes' totals too.
     counts = checkpointed(
-        raw.withColumn("cid_principal", trimmed("diag_princ"))
+        select_once(raw, *SECONDARY_DIAGNOSIS_COLUMNS, cid_principal=trimmed("diag_princ"))
         .where(main.isNotNull())
         .select(main, F.explode(F.array_append(secondary, F.lit(None).cast("string"))).alias("cid_secundario"))
         .groupBy("cid_principal", "cid_secundario")
@@ -93,8 +91,8 @@ def frequent_sets(raw: DataFrame, one_in: int = 1000, at_least: int = 3) -> Data
     total = raw.count()
     needed = max(at_least, math.ceil(total / one_in))
     codes = F.sort_array(diagnosis_codes("diag_princ", *SECONDARY_DIAGNOSIS_COLUMNS))
-    growing = raw.select(F.array().cast("array<string>").alias("members"), codes.alias("rest"), F.lit(1).alias("rows"))
-    growing = _extended(growing.where(F.size("rest") > 1))
+    empty_sets = select_once(raw, members=F.array().cast("array<string>"), rest=codes, rows=F.lit(1))
+    growing = _extended(empty_sets.where(F.size("rest") > 1))
     found = None
     while True:
         candidates = checkpointed(_extended(growing).groupBy("members", "rest").agg(F.sum("rows").alias("rows")))

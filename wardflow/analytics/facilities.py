@@ -11,21 +11,24 @@ from wardflow.functions.admissions import age_band, age_years, diagnosis_group,
 from wardflow.functions.cleaning import as_amount, trimmed
 from wardflow.functions.dates import raw_date
 from wardflow.functions.events import money_sum
+from wardflow.operators.projection import select_once
 
 
 def scorecard(raw: DataFrame) -> DataFrame:
     """Volume, outcomes, exact median stay, reach and leading diagnosis per facility and billing year."""
-    rows = raw.select(
-        trimmed("cnes").alias("cnes"),
+    rows = select_once(
+        raw,
         "ano_cmpt",
-        F.when(stay_days() >= 0, stay_days()).alias("stay"),
-        trimmed("munic_res").alias("municipality"),
-        trimmed("diag_princ").alias("diagnosis"),
-        died().alias("deaths"),
-        (F.col("infehosp") == 1).alias("infections"),
-        (trimmed("proc_solic") != trimmed("proc_rea")).alias("procedure_changes"),
-        as_amount("val_tot").alias("amount"),
+        cnes=trimmed("cnes"),
+        stay=stay_days(),
+        municipality=trimmed("munic_res"),
+        diagnosis=trimmed("diag_princ"),
+        deaths=died(),
+        infections=F.col("infehosp") == 1,
+        procedure_changes=trimmed("proc_solic") != trimmed("proc_rea"),
+        amount=as_amount("val_tot"),
     ).dropna(subset="cnes")
+    rows = rows.withColumn("stay", F.when(F.col("stay") >= 0, F.col("stay")))
 
     # One scan yields three histograms. The one by stay also supplies the totals.
     keys, facets = ["cnes", "ano_cmpt"], ["stay", "municipality", "diagnosis"]
@@ -61,9 +64,10 @@ def standardized_mortality(raw: DataFrame) -> DataFrame:
     """Each facility's deaths against those expected from the overall rates of its diagnoses, ages and sexes."""
     stratum = F.struct(diagnosis_group(), age_band(age_years()), sex())
     cells = (
-        raw.groupBy(trimmed("cnes").alias("cnes"), stratum.alias("stratum"))
-        .agg(F.count("*").alias("admissions"), F.count_if(died()).alias("deaths"))
+        select_once(raw, cnes=trimmed("cnes"), stratum=stratum, died=died())
         .dropna(subset="cnes")
+        .groupBy("cnes", "stratum")
+        .agg(F.count("*").alias("admissions"), F.count_if("died").alias("deaths"))
     )
     everywhere = Window.partitionBy("stratum")
     rate = F.sum("deaths").over(everywhere) / F.sum("admissions").over(everywhere)
@@ -81,18 +85,15 @@ def bed_census(raw: DataFrame, longest_stay: int = 365) -> DataFrame:
     A stay adds one on its first day and takes one away on its last. A running sum over those days
     gives the occupancy, so stays are never expanded into their nights.
     """
-    stays = (
-        raw.select(
-            trimmed("cnes").alias("cnes"),
-            trimmed("n_aih").alias("n_aih"),
-            raw_date("dt_inter").alias("admitted"),
-            raw_date("dt_saida").alias("discharged"),
-        )
-        .where(F.col("cnes").isNotNull() & F.datediff("discharged", "admitted").between(1, longest_stay))
-        .distinct()
+    billed = select_once(
+        raw, cnes=trimmed("cnes"), n_aih=trimmed("n_aih"), admitted=raw_date("dt_inter"), left=raw_date("dt_saida")
+    )
+    stays = billed.where(F.col("cnes").isNotNull() & F.datediff("left", "admitted").between(1, longest_stay)).distinct()
+    days = (
+        stays.select("cnes", F.stack(F.lit(2), "admitted", F.lit(1), "left", F.lit(-1)).alias("day", "step"))
+        .groupBy("cnes", "day")
+        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("arrivals"))
     )
-    moves = stays.select("cnes", F.stack(F.lit(2), "admitted", F.lit(1), "discharged", F.lit(-1)).alias("day", "step"))
-    days = moves.groupBy("cnes", "day").agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("arrivals"))
     in_time = Window.partitionBy("cnes").orderBy("day")
     levels = days.withColumns({"occupied_beds": F.sum("net").over(in_time), "until": F.lead("day").over(in_time)})
     nights = levels.where(F.col("occupied_beds") > 0).withColumn(

@@ -13,15 +13,19 @@ from wardflow.functions.events import money_sum
 from wardflow.operators.graphs import communities, follow_to_roots
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.page_rank import page_rank
+from wardflow.operators.projection import select_once
 
 
 def patient_flows(raw: DataFrame, states: States = STATE_BY_PREFIX) -> DataFrame:
     """Admissions and cost from each known municipality of residence to each of treatment, home included."""
-    ends = (known_municipality(name, states).alias(name) for name in ("munic_res", "munic_mov"))
+    ends = ["munic_res", "munic_mov"]
+    # Counting by the codes as written leaves only the distinct pairs to be cleaned.
+    as_written = raw.groupBy(*ends).agg(F.count("*").alias("rows"), money_sum(as_amount("val_tot")).alias("amount"))
     flows = (
-        raw.groupBy(*ends)
-        .agg(F.count("*").alias("admissions"), money_sum(as_amount("val_tot")).alias("total_valor"))
-        .dropna(subset=["munic_res", "munic_mov"])
+        select_once(as_written, "rows", "amount", **{end: known_municipality(end, states) for end in ends})
+        .dropna(subset=ends)
+        .groupBy(*ends)
+        .agg(F.sum("rows").alias("admissions"), money_sum("amount").alias("total_valor"))
     )
     return flows.withColumns(
         {

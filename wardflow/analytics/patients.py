@@ -14,6 +14,7 @@ from wardflow.functions.dates import raw_date
 from wardflow.operators.graphs import connected_components
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
+from wardflow.operators.projection import select_once
 
 PATIENT = ("birth_date", "sexo", "cep")
 STAY = (*PATIENT, "cnes", "admitted", "discharged")
@@ -21,40 +22,32 @@ STAY = (*PATIENT, "cnes", "admitted", "discharged")
 
 def patient_rows(raw: DataFrame, **more: Column) -> DataFrame:
     """The patient, both dates and `more` columns of the rows that have them all and aren't reversed."""
-    columns = {
-        "birth_date": raw_date("nasc"),
-        "sexo": sex(),
-        "cep": postal_code(),
-        "admitted": raw_date("dt_inter"),
-        "discharged": raw_date("dt_saida"),
+    rows = select_once(
+        raw,
+        birth_date=raw_date("nasc"),
+        sexo=sex(),
+        cep=postal_code(),
+        admitted=raw_date("dt_inter"),
+        discharged=raw_date("dt_saida"),
         **more,
-    }
-    rows = raw.select(*(column.alias(name) for name, column in columns.items()))
+    )
     return rows.dropna().where(F.col("admitted") <= F.col("discharged"))
 
 
-def stays(raw: DataFrame) -> DataFrame:
-    """One row per patient, facility and pair of dates, however often it was billed, and whether it was fatal."""
-    rows = patient_rows(raw, cnes=trimmed("cnes"), fatal=died())
-    return checkpointed(rows.groupBy(*STAY).agg(F.bool_or("fatal").alias("fatal")))
-
-
 def readmissions(raw: DataFrame, first_day: int = 2, last_day: int = 30) -> DataFrame:
     """Per facility and year, the live discharges and those followed by a new stay anywhere within the days.
 
-    A stay that starts sooner than `first_day` is a transfer.
+    A stay that was billed several times counts once. One that starts sooner than `first_day` is a transfer.
     """
-    all_stays = stays(raw)
-    days = (
-        all_stays.select(*PATIENT, F.stack(F.lit(2), "admitted", F.lit(True), "discharged", F.lit(False)).alias("day", "starts"))
-        .groupBy(*PATIENT, "day")
-        .agg(F.bool_or("starts").alias("starts"))
-    )
+    billed = patient_rows(raw, cnes=trimmed("cnes"), fatal=died())
+    stays = checkpointed(billed.groupBy(*STAY).agg(F.bool_or("fatal").alias("fatal")))
+    ends = F.stack(F.lit(2), "admitted", F.lit(True), "discharged", F.lit(False)).alias("day", "starts")
+    days = stays.select(*PATIENT, ends).groupBy(*PATIENT, "day").agg(F.bool_or("starts").alias("starts"))
     soon = Window.partitionBy(*PATIENT).orderBy(F.unix_date("day")).rangeBetween(first_day, last_day)
     followed = days.select(*PATIENT, F.col("day").alias("discharged"), F.bool_or("starts").over(soon).alias("returns"))
     return (
-        all_stays.where(~F.col("fatal"))
-        .join(followed.where("returns"), [*PATIENT, "discharged"], "left")
+        Lookup(followed.where("returns"), *PATIENT, "discharged")
+        .join(stays.where(~F.col("fatal")), "left")
         .groupBy("cnes", F.year("discharged").alias("ano"))
         .agg(F.count("*").alias("discharges"), F.count("returns").alias("readmitted"))
         .withColumn("readmission_rate", F.col("readmitted") / F.col("discharges"))
@@ -64,33 +57,11 @@ def readmissions(raw: DataFrame, first_day: int = 2, last_day: int = 30) -> Data
 def overlapping_stays(raw: DataFrame) -> DataFrame:
     """Stays during which another facility billed the same patient, and the number of such other stays.
 
-    The stays that overlap one are those that start before it ends, less those that end before it
-    starts. That is counted on the patient's timeline and on that of the patient at the stay's own
-    facility; the difference is the conflicts.
+    Overlaps are rare, so one cheap sweep first finds the patients who have any.
     """
-    # Within a day, discharges come first, then same-day stays, then admissions: touching is no overlap.
-    same_day = (F.col("admitted") == F.col("discharged")).cast("int")
-    start, end = 3 * F.unix_date("admitted") + 2 - same_day, 3 * F.unix_date("discharged") + same_day
-    moments = (
-        stays(raw)
-        .select(*STAY, F.stack(F.lit(2), start, F.lit(True), end, F.lit(False)).alias("moment", "starts"))
-        .withColumn("scope", F.explode(F.array(F.lit(""), "cnes")))
-    )
-    timeline, starts = [*PATIENT, "scope"], F.col("starts")
-    before = Window.partitionBy(*timeline).orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
-    passed = (
-        moments.groupBy(*timeline, "moment")
-        .agg(F.count_if(starts).alias("started"), F.count_if(~starts).alias("ended"))
-        .withColumns({name: F.sum(name).over(before) for name in ("started", "ended")})
-        .dropna(subset="started")
-    )
-    overlaps = F.when(starts, -F.col("ended")).otherwise(F.col("started"))
-    return (
-        moments.join(passed, [*timeline, "moment"])
-        .groupBy(*STAY)
-        .agg(F.sum(F.when(F.col("scope") == "", overlaps).otherwise(-overlaps)).alias("conflicts"))
-        .where(F.col("conflicts") > 0)
-    )
+    billed = checkpointed(patient_rows(raw, cnes=trimmed("cnes")))
+    suspects = Lookup(_patients_with_overlaps(billed), *PATIENT)
+    return _count_conflicts(checkpointed(suspects.join(billed, "left_semi").distinct()))
 
 
 def transfer_links(raw: DataFrame) -> DataFrame:
@@ -119,9 +90,52 @@ def care_episodes(raw: DataFrame) -> DataFrame:
     members = checkpointed(connected_components(transfer_links(raw)).withColumnRenamed("node", "n_aih"))
     episodes = members.groupBy("component").agg(F.min("n_aih").alias("episode_id"), F.count("*").alias("episode_size"))
     linked = Lookup(episodes, "component").join(members)
-    authorizations = raw.select(authorization().alias("n_aih")).dropna().distinct()
-    return authorizations.join(linked, "n_aih", "left").select(
+    authorizations = select_once(raw, n_aih=authorization()).dropna().distinct()
+    return authorizations.join(linked.hint("merge"), "n_aih", "left").select(
         "n_aih",
         F.coalesce("episode_id", "n_aih").alias("episode_id"),
         F.coalesce("episode_size", F.lit(1)).alias("episode_size"),
     )
+
+
+def _patients_with_overlaps(billed: DataFrame) -> DataFrame:
+    """Those with two admissions on one day, or with one before an earlier stay had ended."""
+    earlier = Window.partitionBy(*PATIENT).orderBy("admitted").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        billed.groupBy(*PATIENT, "admitted")
+        .agg(F.count("*").alias("arrivals"), F.max("discharged").alias("discharged"))
+        .withColumn("occupied_until", F.max("discharged").over(earlier))
+        .where("arrivals > 1 OR occupied_until > admitted")
+        .select(*PATIENT)
+        .distinct()
+    )
+
+
+def _count_conflicts(stays: DataFrame) -> DataFrame:
+    """The stays that overlap one are those that start before it ends, less those that end before it starts.
+
+    That is counted on the patient's timeline and on that of the patient at the stay's own facility;
+    the difference is the conflicts.
+    """
+    # Within a day, discharges come first, then same-day stays, then admissions: touching is no overlap.
+    same_day = (F.col("admitted") == F.col("discharged")).cast("int")
+    start, end = 3 * F.unix_date("admitted") + 2 - same_day, 3 * F.unix_date("discharged") + same_day
+    ends = F.stack(F.lit(2), start, F.lit(True), end, F.lit(False)).alias("moment", "starts")
+    moments = stays.select(*STAY, ends).withColumn("scope", F.explode(F.array(F.lit(""), "cnes")))
+
+    timeline, starts = [*PATIENT, "scope"], F.col("starts")
+    before = Window.partitionBy(*timeline).orderBy("moment").rowsBetween(Window.unboundedPreceding, -1)
+    passed = (
+        moments.groupBy(*timeline, "moment")
+        .agg(F.count_if(starts).alias("started"), F.count_if(~starts).alias("ended"))
+        .withColumns({name: F.sum(name).over(before) for name in ("started", "ended")})
+        .dropna(subset="started")
+    )
+    overlaps = F.when(starts, -F.col("ended")).otherwise(F.col("started"))
+    return (
+        Lookup(passed, *timeline, "moment")
+        .join(moments)
+        .groupBy(*STAY)
+        .agg(F.sum(F.when(F.col("scope") == "", overlaps).otherwise(-overlaps)).alias("conflicts"))
+        .where(F.col("conflicts") > 0)
+    )

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from wardflow.functions.admissions import STATE_BY_PREFIX, States
 from wardflow.functions.dates import MICROS_PER_SECOND, floor_div, utc_day
 from wardflow.functions.events import emission_time
+from wardflow.operators.blocked_windows import with_earlier_max
 from wardflow.operators.normalize import event_rules
-from wardflow.operators.ordered import with_earlier_max
+from wardflow.operators.projection import select_once
 from wardflow.operators.quantiles import exact_percentiles
 
-_NUMBERS_PER_BLOCK = 2**20
+_NUMBERS_PER_BLOCK = 2**14
 # Ids are hexadecimal hashes, so three characters split a facility evenly into 4096 parts.
 _ID_PREFIX_LENGTH = 3
 
@@ -34,7 +35,7 @@ def sequence_gaps(events: DataFrame) -> DataFrame:
 def ingestion_latency(events: DataFrame) -> DataFrame:
     """Exact percentiles of the time from sending to archiving, per day of ingestion."""
     latency = F.unix_micros("ingestao_timestamp") - F.unix_micros(emission_time())
-    delays = events.select(utc_day("ingestao_timestamp").alias("ingestion_day"), latency.alias("micros")).dropna()
+    delays = select_once(events, ingestion_day=utc_day("ingestao_timestamp"), micros=latency).dropna()
     histogram = delays.groupBy("ingestion_day", "micros").count()
     percents = {"p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99, "max_seconds": 100}
     negatives = histogram.groupBy("ingestion_day").agg(
@@ -100,7 +101,7 @@ def facility_sample(events: DataFrame, one_in: int = 50, at_least: int = 3) -> D
     )
     draw = F.col("before") + F.row_number().over(Window.partitionBy("cnes", "prefix").orderBy("id"))
     return (
-        admissions.join(reached, ["cnes", "prefix"])
+        admissions.join(reached.hint("merge"), ["cnes", "prefix"])
         .select("cnes", "id", draw.alias("draw_no"), population, (population / size).alias("weight"))
         .where(F.col("draw_no") <= size)
     )

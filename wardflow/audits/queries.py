@@ -36,7 +36,7 @@ def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that occur on the topic, declared or not."""
-    return topic.field_drift(Warehouse(spark, data_dir).messages())
+    return topic.field_drift(Warehouse(spark, data_dir).messages(spread=True))
 
 
 def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from wardflow.functions.cleaning import as_amount, trimmed
 from wardflow.functions.dates import raw_date
 from wardflow.functions.events import money_sum
 from wardflow.functions.identity import row_fingerprint
+from wardflow.operators.lookup import Lookup
+from wardflow.operators.projection import select_once
 
 
 def date_span(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -60,18 +62,22 @@ def quality_profile(raw: DataFrame, states: States = STATE_BY_PREFIX) -> DataFra
 def repeated_authorizations(raw: DataFrame) -> DataFrame:
     """Authorizations with several rows: mere copies, one stay billed anew, or a stay that continued.
 
-    Rows collapse to versions and versions to periods, so no step holds all rows of one number.
+    Most numbers occur once and are ruled out by a count. The rows of the others collapse to versions
+    and those to periods, so no step holds all rows of one number.
     """
+    counts = select_once(raw, n_aih=authorization()).dropna().groupBy("n_aih").count()
+    repeated = Lookup(counts.where(F.col("count") > 1).drop("count"), "n_aih")
+    bills = raw.select(
+        authorization().alias("n_aih"), "dt_inter", "dt_saida", "val_tot", row_fingerprint().alias("version")
+    )
     versions = (
-        raw.where(authorization().isNotNull())
-        .groupBy(authorization().alias("n_aih"), "dt_inter", "dt_saida", row_fingerprint())
+        repeated.join(bills, "left_semi")
+        .groupBy("n_aih", "dt_inter", "dt_saida", "version")
         .agg(F.count("*").alias("row_count"), money_sum(as_amount("val_tot")).alias("total_valor"))
     )
     rows, amount = F.sum("row_count").alias("row_count"), money_sum("total_valor").alias("total_valor")
     periods = versions.groupBy("n_aih", "dt_inter", "dt_saida").agg(rows, F.count("*").alias("versions"), amount)
     kind = F.when(F.sum("versions") == 1, "copy").when(F.count("*") == 1, "rebilled").otherwise("continued")
-    return (
-        periods.groupBy("n_aih")
-        .agg(rows, F.sum("versions").alias("versions"), F.count("*").alias("periods"), kind.alias("kind"), amount)
-        .where(F.col("row_count") > 1)
+    return periods.groupBy("n_aih").agg(
+        rows, F.sum("versions").alias("versions"), F.count("*").alias("periods"), kind.alias("kind"), amount
     )

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.cleaning import translated
 from wardflow.functions.dates import MICROS_PER_SECOND
+from wardflow.operators.blocked_windows import with_earlier_max
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.messages import ENVELOPE, decode_events, payload_text
-from wardflow.operators.ordered import with_earlier_max
 from wardflow.schemas import EVENT, JSON_NAMES
 
-_OFFSETS_PER_BLOCK = 2**20
+_OFFSETS_PER_BLOCK = 2**14
 
 
 def partition_health(messages: DataFrame, lateness_limit_seconds: int = 120) -> DataFrame:
@@ -73,6 +73,8 @@ def unarchived_messages(messages: DataFrame, archived: DataFrame) -> DataFrame:
 
 
 def _json_type(variant: str) -> Column:
-    opening = F.substring(F.to_json(variant), 1, 1)
-    types = {'"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
-    return F.coalesce(translated(opening, types), F.lit("number"))
+    # Objects are recognized first, because describing one would mean describing all of its members.
+    is_object = F.try_variant_get(variant, "$", "struct<>").isNotNull()
+    types = {"STRI": "string", "ARRA": "array", "VOID": "null", "BOOL": "boolean"}
+    scalar_or_array = translated(F.substring(F.schema_of_variant(variant), 1, 4), types)
+    return F.when(is_object, "object").otherwise(F.coalesce(scalar_or_array, F.lit("number")))

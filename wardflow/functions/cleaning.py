@@ -1,5 +1,6 @@
 """Lenient reading of dirty text and numbers: a bad value becomes a default, never an error."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -44,5 +45,4 @@ def as_amount(number: ColumnOrName) -> Column:
 
 def translated(text: Column, table: Mapping[str, str]) -> Column:
     """What a small, fixed table gives for the text, or null."""
-    keys, values = F.lit(list(table)), F.lit(list(table.values()))
-    return F.try_element_at(F.map_from_arrays(keys, values).cast("map<string,string>"), text)
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(table))), "map<string,string>"), text)

@@ -1,25 +1,30 @@
 """Content hashes of raw admissions, which have no key of their own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardflow.schemas import MONEY, RAW_ADMISSION
+from wardflow.schemas import INT, MONEY, RAW_ADMISSION, TEXT
 
-# The amounts happen to sort after all other columns, so they can be appended to the JSON of those.
-_AMOUNTS = sorted(field.name for field in RAW_ADMISSION if field.dataType == MONEY)
-_OTHERS = sorted(field.name for field in RAW_ADMISSION if field.dataType != MONEY)
+# SQL that spells the column `{0}` as a JSON value, or gives null for null.
+_INTEGER = "string({0})"
+_AMOUNT = "if(endswith(string({0}), '0'), string(cast({0} AS DECIMAL(11, 1))), string({0}))"
+_PLAIN_TEXT = """concat('"', {0}, '"')"""
+_ESCAPED_TEXT = "btrim(to_json(array({0})), '[]')"
 
 
-def with_record_id(raw: DataFrame) -> DataFrame:
-    """Add `id`, which is the same for equal rows in every load.
+def record_id() -> Column:
+    """The id of a raw row, which is the same for equal rows in every load.
 
     It is the SHA-1 of the uncleaned row as JSON with sorted names, a space after each comma and
     colon, explicit nulls, amounts like 100.0 or 12.34, and lower-case hex escapes. Archived events
     carry ids of exactly this text, so no detail of it may change.
+
+    Hardly any row has a character that JSON escapes, so all others are simply concatenated.
     """
-    text = F.col("_canonical")
-    exact = F.when(text.contains("\\u00"), _lower_case_escapes(text)).otherwise(text)
-    return raw.withColumn("_canonical", _canonical_json()).withColumn("id", F.sha1(exact)).drop("_canonical")
+    texts = (field.name for field in RAW_ADMISSION if field.dataType == TEXT)
+    needs_escapes = F.concat_ws("", *texts).rlike(r'["\\\x00-\x1f]')
+    escaped = _with_lower_case_hex(_json_object(_ESCAPED_TEXT))
+    return F.sha1(F.when(needs_escapes, escaped).otherwise(_json_object(_PLAIN_TEXT)))
 
 
 def row_fingerprint() -> Column:
@@ -27,24 +32,18 @@ def row_fingerprint() -> Column:
     return F.unhex(F.sha1(F.to_json(F.struct(*RAW_ADMISSION.names))))
 
 
-def _canonical_json() -> Column:
-    # Names are written as "<name>". Quotes inside values are escaped, so the sequences ,"< and >":
-    # occur only around names, and plain replacement can put the spaces there.
-    marked = F.struct(*(F.col(name).alias(f"<{name}>") for name in _OTHERS))
-    compact = F.to_json(marked, {"ignoreNullFields": "false"})
-    spaced = F.replace(F.replace(compact, F.lit(',"<'), F.lit(', "')), F.lit('>":'), F.lit('": '))
-    members = F.rtrim(F.substr(spaced, F.lit(len('{"<') + 1)), F.lit("}"))
-    return F.concat(F.lit('{"'), members, *map(_amount_member, _AMOUNTS), F.lit("}"))
-
-
-def _amount_member(name: str) -> Column:
-    shortest = F.regexp_replace(F.col(name).cast("string"), "0$", "")
-    return F.concat(F.lit(f', "{name}": '), F.coalesce(shortest, F.lit("null")))
+def _json_object(text_spelling: str) -> Column:
+    spellings = {INT: _INTEGER, MONEY: _AMOUNT, TEXT: text_spelling}
+    pieces = []
+    for name in sorted(RAW_ADMISSION.names):
+        separator = ", " if pieces else "{"
+        value = spellings[RAW_ADMISSION[name].dataType].format(name)
+        pieces += [f"""'{separator}"{name}": '""", f"coalesce({value}, 'null')"]
+    return F.expr(f"concat({', '.join(pieces)}, '}}')")
 
 
-def _lower_case_escapes(json_text: Column) -> Column:
-    # After an odd number of backslashes, u001F is an escape; after an even number it is data.
-    escape_start = r"(?<!\\)((?:\\\\)*\\u00[01])"
-    for digit in "ABCDEF":
-        json_text = F.regexp_replace(json_text, escape_start + digit, "$1" + digit.lower())
-    return json_text
+def _with_lower_case_hex(json_text: Column) -> Column:
+    # Splitting at escaped backslashes first keeps data that only looks like an escape as it is.
+    pieces = F.regexp_extract_all(json_text, F.lit(r"\\u....|\\.|[^\\]+"), 0)
+    lowered = F.transform(pieces, lambda piece: F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece))
+    return F.array_join(lowered, "")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import STATE_BY_PREFIX, States, state
 from wardflow.functions.dates import raw_date
+from wardflow.operators.projection import select_once
 
 # A year counts this much less than the one after it.
 _YEARLY_DECAY = 0.6
@@ -53,8 +54,8 @@ def forecast_year(raw: DataFrame, year: int, learning_years: int = 4, states: St
 def _monthly_counts(raw: DataFrame, years: range, states: States) -> DataFrame:
     """Twelve rows per state, with a column of admissions for each year; empty months are 0."""
     admitted = raw_date("dt_inter")
-    counts = raw.groupBy(state(states).alias("uf"), F.year(admitted).alias("year"), F.month(admitted).alias("month")).count()
-    calendar = counts.dropna().withColumn("mes", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    dated = select_once(raw, uf=state(states), year=F.year(admitted), month=F.month(admitted)).dropna()
+    calendar = dated.groupBy(*dated.columns).count().withColumn("mes", F.explode(F.sequence(F.lit(1), F.lit(12))))
     in_month = F.when(F.col("month") == F.col("mes"), F.col("count"))
     return calendar.groupBy("uf", "mes").agg(
         *(F.zeroifnull(F.sum(F.when(F.col("year") == year, in_month))).alias(f"in_{year}") for year in years)

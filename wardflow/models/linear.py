@@ -43,7 +43,8 @@ def train_regressor(rows: DataFrame, features: Features, target: Column, path: s
     A code's weight is pulled towards 0 as if by `shrinkage` further average rows.
     """
     cases = _named(rows, features).groupBy(*_names(features))
-    training, total = checkpointed_with(cases.agg(F.avg(target).alias("label"), F.count("*").alias("weight")), F.sum("weight"))
+    weighted = cases.agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
+    training, total = checkpointed_with(weighted, F.sum("weight"))
     if not total:
         raise ValueError("There are no rows to learn from")
     estimator = LinearRegression(solver="l-bfgs", regParam=shrinkage / total, **_OPTIMIZER)

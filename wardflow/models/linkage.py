@@ -10,36 +10,49 @@ and Sunter (1969) the odds between the two are
 and both come from the data. Strangers are expected from how common the place and the person part
 are; the error rate is the agreement that is left after subtracting chance. The odds depend on the
 clue alone, so counting clues is enough and no two records are ever compared.
+
+Every identity has about ten clues, so all fields are handled as numbers, the birth date as yyyyMMdd.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import age_years, postal_code, sex
 from wardflow.functions.cleaning import trimmed_if
-from wardflow.functions.dates import raw_date
+from wardflow.functions.dates import floor_div, raw_date
 from wardflow.operators.graphs import connected_components
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
+from wardflow.operators.projection import select_once
 
-IDENTIFIERS = ("birth", "sex", "postcode")
+IDENTIFIERS = ("birth", "female", "postcode")
 
 _CONTEXT = ("municipality", "race", "year_from_age")
 _CLUE = ("error", "place", "person")
 _ROLES = ("seeking", "offering", "both")
-_PLACEHOLDER_BIRTH = "1900-01-01"
-# Sorts after digits and letters, so that a patient is named after a complete identity.
-_MISSING = "~"
+_PLACEHOLDER_BIRTH = 19000101
+
+
+@dataclass(frozen=True)
+class _Clue:
+    """What one kind of error leaves of an identity. For a missing field, `lacking` tells who lacks it."""
+
+    error: str
+    place: Column
+    person: Sequence[Column]
+    lacking: Column | None = None
 
 
 def link_patients(raw: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """Add a pseudonymous `patient_id` to each raw row, with the grounds for it.
+    """Add a `patient_id` to each raw row, with the grounds for it.
 
     `linkage` is 'linked' if the row's identity was joined to another, with `match_probability`;
     otherwise 'exact' for a complete identity and 'partial' for one that lacks a field. A row that
     lacks two or more is 'unidentified' and gets no id. Twins at one address can't be told apart.
+    The id is an unsalted hash of an identity, so protect it like the fields that it stands for.
     """
     rows = _with_identity(raw)
     fields = (F.max(name).alias(name) for name in (*IDENTIFIERS, *_CONTEXT))
@@ -47,81 +60,89 @@ def link_patients(raw: DataFrame, threshold: float = 0.9) -> DataFrame:
     links = checkpointed(_links(_clues(identities), threshold))
 
     members = checkpointed(connected_components(links.select("source", "target")).toDF("identity", "component"))
-    names = Lookup(members.groupBy("component").agg(F.min("identity").alias("name")), "component")
+    names = Lookup(members.groupBy("component").agg(F.max("identity").alias("name")), "component")
     evidence = links.groupBy(F.col("source").alias("identity")).agg(F.max("probability").alias("match_probability"))
-    linked = Lookup(names.join(members).join(evidence, "identity").drop("component"), "identity")
+    linked = Lookup(names.join(members).join(evidence.hint("merge"), "identity").drop("component"), "identity")
 
     linkage = (
         F.when(F.col("identity").isNull(), "unidentified")
         .when(F.col("name").isNotNull(), "linked")
-        .when(_missing_fields() == 0, "exact")
+        .when(_is_complete(), "exact")
         .otherwise("partial")
     )
-    patient_id = F.sha1(F.coalesce("name", "identity"))
+    patient_id = F.sha1(F.coalesce("name", "identity").cast("string"))
     return linked.join(rows, "left").select(
         *raw.columns, patient_id.alias("patient_id"), linkage.alias("linkage"), "match_probability"
     )
 
 
 def _with_identity(raw: DataFrame) -> DataFrame:
-    described = raw.withColumns(
-        {
-            "birth": F.nullif(raw_date("nasc").cast("string"), F.lit(_PLACEHOLDER_BIRTH)),
-            "sex": sex(),
-            "postcode": postal_code(),
-            "municipality": trimmed_if("munic_res", "[0-9]{6}"),
-            "race": F.col("raca_cor"),
-            "year_from_age": F.year(raw_date("dt_inter")) - age_years().cast("long"),
-        }
-    )
-
-    def spelled(names: Sequence[str]) -> Column:
-        return F.array_join(F.array(*(F.col(name).cast("string") for name in names)), "|", _MISSING)
-
+    """Add the identifying fields and `identity`: their digits if all are there, else a negative hash."""
+    born = raw_date("nasc")
+    described = select_once(
+        raw,
+        "*",
+        birth=F.year(born) * 10_000 + F.month(born) * 100 + F.day(born),
+        female=(sex() == "F").cast("int"),
+        postcode=postal_code().cast("int"),
+        municipality=trimmed_if("munic_res", "[0-9]{6}").cast("int"),
+        race=F.col("raca_cor"),
+        year_from_age=F.year(raw_date("dt_inter")) - age_years().cast("long"),
+    ).withColumn("birth", F.nullif("birth", F.lit(_PLACEHOLDER_BIRTH)))
+
+    missing = sum(F.col(name).isNull().cast("int") for name in IDENTIFIERS)
+    digits = (F.col("birth").cast("long") * 10 + F.col("female")) * 10**8 + F.col("postcode")
     # Two fields alone fit too many people, so an incomplete identity includes its context.
-    missing = _missing_fields()
-    identity = F.when(missing == 0, spelled(IDENTIFIERS)).when(missing == 1, spelled(IDENTIFIERS + _CONTEXT))
+    hashed = F.xxhash64(*(F.coalesce(name, F.lit(-1)) for name in (*IDENTIFIERS, *_CONTEXT)))
+    identity = F.when(missing == 0, digits).when(missing == 1, -1 - F.shiftrightunsigned(hashed, 1))
     return described.withColumn("identity", identity)
 
 
-def _missing_fields() -> Column:
-    return sum(F.col(name).isNull().cast("int") for name in IDENTIFIERS)
+def _is_complete() -> Column:
+    return F.col("identity") > 0
+
+
+def _clue_kinds() -> list[_Clue]:
+    birth, female, postcode = map(F.col, IDENTIFIERS)
+
+    def without(number: Column, first_digit: int, digits: int) -> Column:
+        """The number with that many digits, counted from the right, set to zero."""
+        return number - number % 10 ** (first_digit + digits) + number % 10**first_digit
+
+    def year(shift: int) -> Column:
+        return F.coalesce(floor_div(birth, 10_000) + shift, "year_from_age")
+
+    return [
+        _Clue("wrong day", postcode, [without(birth, 0, 2), female]),
+        _Clue("wrong month", postcode, [without(birth, 2, 2), female]),
+        _Clue("wrong year", postcode, [without(birth, 4, 4), female]),
+        *(_Clue(f"wrong postcode {pair}", without(postcode, 2 * pair, 2), [birth, female]) for pair in range(4)),
+        _Clue("wrong sex", postcode, [birth]),
+        _Clue("no sex", postcode, [birth], lacking=female.isNull()),
+        _Clue("no postcode", F.col("municipality"), [birth, female], lacking=postcode.isNull()),
+        # The admission year less the age is the year of birth or, before the birthday, the one after.
+        _Clue("no birth", postcode, [year(0), female], lacking=birth.isNull()),
+        _Clue("no birth", postcode, [year(1), female], lacking=F.lit(False)),
+    ]
 
 
 def _clues(identities: DataFrame) -> DataFrame:
     """A fixed number of clues per identity. It is `seeking` a match by them, `offering` one, or both."""
-    clues = identities.select("identity", F.inline(F.array(*_clue_columns())))
-    return clues.where(F.col("seeking") | F.col("offering")).withColumn("both", F.col("seeking") & F.col("offering"))
-
-
-def _clue_columns() -> Iterator[Column]:
-    birth, gender, postcode = map(F.col, IDENTIFIERS)
-    municipality, complete = F.col("municipality"), _missing_fields() == 0
-
-    def clue(error: str, place: Column, person: Sequence[Column], seeking: Column = complete) -> Column:
-        usable = F.concat(place, *person).isNotNull()
-        return F.struct(
-            F.lit(error).alias("error"),
-            F.xxhash64(place).alias("place"),
-            F.xxhash64(*person, "race").alias("person"),
-            (usable & seeking).alias("seeking"),
-            (usable & complete).alias("offering"),
-        )
-
-    def without(text: Column, start: int, length: int) -> Column:
-        return F.overlay(text, F.lit(""), start, length)
-
-    for part, (start, length) in {"year": (1, 4), "month": (6, 2), "day": (9, 2)}.items():
-        yield clue(f"birth {part}", postcode, [without(birth, start, length), gender])
-    for start in (1, 3, 5, 7):
-        yield clue(f"postcode {start}", without(postcode, start, 2), [birth, gender])
-    yield clue("sex", postcode, [birth])
-    yield clue("no sex", postcode, [birth], gender.isNull())
-    yield clue("no postcode", municipality, [birth, gender], postcode.isNull())
-    # The admission year less the age is the year of birth or, before the birthday, the one after.
-    for shift in (0, 1):
-        year = F.coalesce(F.substring(birth, 1, 4).cast("long") + shift, "year_from_age").cast("string")
-        yield clue("no birth", postcode, [year, gender], birth.isNull() & F.lit(shift == 0))
+    kinds, complete = _clue_kinds(), _is_complete()
+    errors = [kind.error for kind in kinds]
+    columns = {"error": [], "place": [], "person": [], "seeking": []}
+    for kind in kinds:
+        usable = sum(kind.person, F.lit(0).cast("long")).isNotNull()
+        columns["error"].append(F.lit(errors.index(kind.error)))
+        columns["place"].append(kind.place)
+        columns["person"].append(F.when(usable, F.xxhash64(*kind.person, "race")))
+        columns["seeking"].append(complete if kind.lacking is None else kind.lacking)
+    clues = F.inline(F.arrays_zip(*(F.array(*values) for values in columns.values()))).alias(*columns)
+    return (
+        identities.select("identity", complete.alias("offering"), clues)
+        .where("place IS NOT NULL AND person IS NOT NULL AND (seeking OR offering)")
+        .withColumn("both", F.col("seeking") & F.col("offering"))
+    )
 
 
 def _links(clues: DataFrame, threshold: float) -> DataFrame:
@@ -134,8 +155,8 @@ def _links(clues: DataFrame, threshold: float) -> DataFrame:
     others = F.col("offering") - F.signum("both")
     strangers = F.col("at_place") * F.col("alike") / F.col("population")
     convincing = (
-        shared.join(places.select("error", "place", others.alias("at_place")), ["error", "place"])
-        .join(persons.select("error", "person", others.alias("alike")), ["error", "person"])
+        shared.join(places.select("error", "place", others.alias("at_place")).hint("merge"), ["error", "place"])
+        .join(persons.select("error", "person", others.alias("alike")).hint("merge"), ["error", "person"])
         .join(F.broadcast(_error_rates(cells, places, persons)), "error")
         .select(*_CLUE, (F.col("rate") / (F.col("rate") + strangers)).alias("probability"))
         .where(F.col("probability") >= threshold)
@@ -147,16 +168,20 @@ def _links(clues: DataFrame, threshold: float) -> DataFrame:
 
 def _error_rates(cells: DataFrame, places: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per kind of error: the agreeing pairs beyond chance, per identity that seeks a match."""
-    rates = _totals(cells)
-    for name, counts in {"agreeing": cells, "same_place": places, "same_person": persons}.items():
+    rates = cells.groupBy("error").agg(F.sum(_pairs()).alias("agreeing"), *_role_sums())
+    for name, counts in {"same_place": places, "same_person": persons}.items():
         rates = rates.join(counts.groupBy("error").agg(F.sum(_pairs()).alias(name)), "error")
     by_chance = F.try_divide(F.col("same_place") * F.col("same_person"), _pairs())
     rate = F.greatest(F.try_divide(F.col("agreeing") - by_chance, "seeking"), F.lit(0.0))
     return rates.select("error", rate.alias("rate"), F.col("offering").alias("population"))
 
 
-def _totals(cells: DataFrame, *parts: str) -> DataFrame:
-    return cells.groupBy("error", *parts).agg(*(F.sum(role).alias(role) for role in _ROLES))
+def _totals(cells: DataFrame, part: str) -> DataFrame:
+    return cells.groupBy("error", part).agg(*_role_sums())
+
+
+def _role_sums() -> list[Column]:
+    return [F.sum(role).alias(role) for role in _ROLES]
 
 
 def _pairs() -> Column:

@@ -91,7 +91,8 @@ def _clinical_features(diagnosis: Column, procedure: Column, age: Column, sex: C
 
 
 def _raw_features() -> dict[str, Column]:
-    return _clinical_features(trimmed("diag_princ"), admissions.main_procedure(), admissions.age_years(), admissions.sex())
+    diagnosis, procedure = trimmed("diag_princ"), admissions.main_procedure()
+    return _clinical_features(diagnosis, procedure, admissions.age_years(), admissions.sex())
 
 
 def _death_features() -> dict[str, Column]:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.cleaning import stripped, trimmed
 from wardflow.operators.lineage import checkpointed_with
+from wardflow.operators.projection import select_once
 
 
 def diagnosis_profiles(raw: DataFrame, at_least: int = 20) -> DataFrame:
     """For facilities with `at_least` coded admissions, the fraction under each ICD letter from A to Z."""
     letter = F.upper(F.regexp_extract(stripped("diag_princ"), r"\A[A-Za-z]", 0))
-    counts = raw.groupBy(trimmed("cnes").alias("cnes"), letter.alias("letter")).count()
+    counts = select_once(raw, cnes=trimmed("cnes"), letter=letter).groupBy("cnes", "letter").count()
     by_letter = F.map_from_entries(F.collect_list(F.struct("letter", "count")))
     facilities = (
         counts.where(F.col("cnes").isNotNull() & (F.col("letter") != ""))
@@ -36,7 +37,8 @@ def peer_groups(profiles: DataFrame, groups: int = 6, attempts: int = 3) -> Data
     points, count = checkpointed_with(profiles.withColumn("features", array_to_vector("profile")), F.count("*"))
     if not count:
         return profiles.withColumn("peer_group", F.lit(0))
-    models = (KMeans(k=groups, seed=seed, maxIter=50, predictionCol="peer_group").fit(points) for seed in range(attempts))
+    k_means = KMeans(k=groups, maxIter=50, predictionCol="peer_group")
+    models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

@@ -1,13 +1,15 @@
 """The panels of the monitoring dashboard."""
 
-from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.functions.dates import MICROS_PER_SECOND
 from wardflow.monitoring import metrics
-from wardflow.monitoring.series import SERIES, counter_rate, latest_values, points, seconds_before
+from wardflow.monitoring.metrics import RATE_LOOKBACKS, STALE_AFTER
+from wardflow.monitoring.series import SERIES, counter_rate, in_base_unit, next_increase, points, seconds_before
 
 GAUGES = (
     metrics.CONSUMER_LAG,
@@ -20,34 +22,40 @@ GAUGES = (
     metrics.UP,
 )
 
-# The panels that show only some series of their metric: a label and the values it may have.
-LABEL_FILTERS = {
-    metrics.MESSAGES_IN: ("topic", ["internacoes"]),
-    metrics.UP: ("job", ["hdfs-namenode", "hdfs-datanode"]),
-}
+STORAGE_JOBS = ("hdfs-namenode", "hdfs-datanode")
 
 
 def rate_history(samples: DataFrame) -> DataFrame:
     """The rate of every counter at each of its points."""
-    rates = [counter_rate(points(samples, counters), lookback) for lookback, counters in _counters_by_lookback()]
+    by_lookback = groupby(sorted(RATE_LOOKBACKS, key=RATE_LOOKBACKS.get), RATE_LOOKBACKS.get)
+    rates = [counter_rate(points(samples, list(counters)), lookback) for lookback, counters in by_lookback]
     return reduce(lambda rows, more: rows.union(more), rates)
 
 
-def panel_values(samples: DataFrame, at: Column) -> DataFrame:
-    """What each series on the dashboard shows at one instant. Only the last minutes are read."""
-    for metric, (label, values) in LABEL_FILTERS.items():
-        samples = samples.where((F.col("metric") != metric) | F.try_element_at("labels", F.lit(label)).isin(values))
-
-    gauges = points(samples, GAUGES, start=seconds_before(at, metrics.STALE_AFTER), end=at)
-    panels = latest_values(gauges, at).select(
-        *SERIES, F.lit("gauge").alias("kind"), F.col("latest_value").alias("panel_value")
+def panel_values(samples: DataFrame, at: Column, topic: str = "internacoes") -> DataFrame:
+    """What each series on the dashboard shows at one instant: a counter's rate or a gauge's latest value.
+
+    Only the last minutes are read, in one scan. Messages are shown for `topic` alone, and `up` for
+    the storage jobs.
+    """
+    metric, time = F.col("metric"), F.unix_micros("ts")
+    for name, label, shown in ((metrics.MESSAGES_IN, "topic", [topic]), (metrics.UP, "job", STORAGE_JOBS)):
+        samples = samples.where((metric != name) | F.try_element_at("labels", F.lit(label)).isin(*shown))
+
+    own_lookbacks = (F.when(metric == name, seconds) for name, seconds in RATE_LOOKBACKS.items())
+    lookback = F.coalesce(*own_lookbacks, F.lit(STALE_AFTER)).cast("long")
+    earliest = seconds_before(at, max(STALE_AFTER, *RATE_LOOKBACKS.values()))
+    recent = points(samples, [*GAUGES, *RATE_LOOKBACKS], start=earliest, end=at)
+
+    is_counter = metric.isin(*RATE_LOOKBACKS)
+    rate = F.try_divide(F.sum("increase"), (F.max(time) - F.min(time)) / MICROS_PER_SECOND)
+    return (
+        recent.where(F.col("ts") >= seconds_before(at, lookback))
+        .withColumn("increase", next_increase(Window.partitionBy(*SERIES).orderBy("ts")))
+        .groupBy(*SERIES)
+        .agg(
+            F.when(is_counter, "rate").otherwise("gauge").alias("kind"),
+            F.when(is_counter, rate).otherwise(in_base_unit(F.max_by("sample_value", "ts"))).alias("panel_value"),
+        )
+        .where(F.col("panel_value").isNotNull())
     )
-    for lookback, counters in _counters_by_lookback():
-        rates = counter_rate(points(samples, counters, start=seconds_before(at, lookback), end=at), lookback)
-        panels = panels.union(rates.groupBy(*SERIES).agg(F.lit("rate"), F.max_by("rate", "ts")))
-    return panels
-
-
-def _counters_by_lookback() -> Iterator[tuple[int, list[str]]]:
-    for lookback in sorted(set(metrics.RATE_LOOKBACKS.values())):
-        yield lookback, [name for name, seconds in metrics.RATE_LOOKBACKS.items() if seconds == lookback]

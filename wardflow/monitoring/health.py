@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.dates import MICROS_PER_SECOND, period_start
 from wardflow.monitoring.metrics import HEAP_MAX, HEAP_USED, STALE_AFTER, UP
 from wardflow.monitoring.series import BLOCK_MICROS, points, with_earlier
-from wardflow.operators.ordered import with_lookback
+from wardflow.operators.blocked_windows import with_lookback
 
 
 def availability(samples: DataFrame) -> DataFrame:

@@ -35,8 +35,7 @@ def gauge_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last value of every series as of a minute before the run, and whether it is stale."""
-    samples = Warehouse(spark, data_dir).samples()
-    return series.latest_values(series.points(samples), F.lit(RUN_TIME - timedelta(minutes=1)))
+    return series.latest_values(Warehouse(spark, data_dir).samples(), F.lit(RUN_TIME - timedelta(minutes=1)))
 
 
 def threshold_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Time series operators. Samples are first reduced to points; all other operators take points.
+"""Time series operators over metric samples.
 
-No operator sorts a whole series in one task: time is cut into blocks of a day.
+A series is a metric and its `label_text`. It has one point per instant: its largest finite sample
+there. No operator sorts a whole series in one task; time is cut into blocks of half an hour.
 """
 
 from collections.abc import Collection, Mapping
@@ -10,15 +11,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wardflow.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
+from wardflow.functions.dates import MICROS_PER_SECOND
 from wardflow.monitoring.metrics import IN_MEBIBYTES, STALE_AFTER, Grading
-from wardflow.operators.ordered import with_earlier_max, with_lookback
+from wardflow.operators.blocked_windows import with_earlier_max, with_lookback
 
 SERIES = ("metric", "label_text")
-BLOCK_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
+BLOCK_MICROS = 1800 * MICROS_PER_SECOND
 
 
-def seconds_before(time: Column, seconds: int) -> Column:
+def seconds_before(time: Column, seconds: Column | int) -> Column:
     """The instant that many seconds earlier."""
     return F.timestamp_micros(F.unix_micros(time) - seconds * MICROS_PER_SECOND)
 
@@ -35,11 +36,8 @@ def points(
     start: Column | None = None,
     end: Column | None = None,
 ) -> DataFrame:
-    """One value per series and instant: the largest finite one. All filters are optional and inclusive.
-
-    A series is a metric and its `label_text`, the labels that have a value, sorted by name.
-    """
-    conditions = [F.abs("sample_value") < float("inf")]
+    """The points of the samples. All filters are optional and inclusive."""
+    conditions = [_is_finite()]
     if metrics is not None:
         conditions.append(F.col("metric").isin(list(metrics)))
     if start is not None:
@@ -47,29 +45,52 @@ def points(
     if end is not None:
         conditions.append(F.col("ts") <= end)
     conditions += [F.try_element_at("labels", F.lit(name)) == value for name, value in (labels or {}).items()]
-
-    filled = F.sort_array(F.filter(F.map_entries("labels"), lambda label: label["value"] != ""))
-    label_text = F.array_join(F.transform(filled, lambda label: F.concat_ws("=", label["key"], label["value"])), ",")
     return (
         samples.where(reduce(and_, conditions))
-        .groupBy("metric", label_text.alias("label_text"), "ts")
+        .groupBy("metric", _label_text(F.map_entries("labels")), "ts")
         .agg(F.max("sample_value").alias("sample_value"))
     )
 
 
+def latest_values(samples: DataFrame, at: Column) -> DataFrame:
+    """Each series' last point up to `at`, with memory in bytes, and whether it is too old to trust.
+
+    Samples are reduced by their labels as scraped first, so only a few rows per series are shuffled.
+    """
+    return (
+        samples.where(_is_finite() & (F.col("ts") <= at))
+        .groupBy("metric", F.map_entries("labels").alias("entries"))
+        .agg(F.max(F.struct("ts", "sample_value")).alias("point"))
+        .groupBy("metric", _label_text(F.col("entries")))
+        .agg(F.max("point").alias("point"))
+        .select(*SERIES, "point.ts", in_base_unit(F.col("point.sample_value")).alias("latest_value"))
+        .withColumn("stale", F.col("ts") < seconds_before(at, STALE_AFTER))
+    )
+
+
+def in_base_unit(value: Column) -> Column:
+    """The value in bytes if the row's metric reports mebibytes, else as it is."""
+    return value * F.when(F.col("metric").isin(*IN_MEBIBYTES), 2**20).otherwise(1)
+
+
+def next_increase(in_time: WindowSpec) -> Column:
+    """How much a counter grows up to its next point. A drop means that it restarted from zero."""
+    value = F.col("sample_value")
+    following = F.lead(value).over(in_time)
+    return F.when(following < value, following).otherwise(following - value)
+
+
 def counter_rate(counter: DataFrame, lookback_seconds: int) -> DataFrame:
     """At each point, the increase per second over the points of the lookback; two are needed.
 
-    A drop means that the counter restarted from zero. Nothing is extrapolated to the range's edges.
+    Nothing is extrapolated to the edges of the range.
     """
-    reach = lookback_seconds * MICROS_PER_SECOND
-    time, value = F.col("micros"), F.col("sample_value")
+    reach, time = lookback_seconds * MICROS_PER_SECOND, F.col("micros")
 
     def add_rate(rows: DataFrame, in_time: WindowSpec) -> DataFrame:
-        following = F.lead(value).over(in_time)
         earlier = in_time.rangeBetween(-reach, -1)
         seconds = (time - F.min(time).over(earlier)) / MICROS_PER_SECOND
-        steps = rows.withColumn("increase", F.when(following < value, following).otherwise(following - value))
+        steps = rows.withColumn("increase", next_increase(in_time))
         return steps.withColumn("rate", F.sum("increase").over(earlier) / seconds)
 
     timed = counter.withColumn("micros", F.unix_micros("ts"))
@@ -77,17 +98,6 @@ def counter_rate(counter: DataFrame, lookback_seconds: int) -> DataFrame:
     return rates.where(F.col("rate").isNotNull()).select(*SERIES, "ts", "rate")
 
 
-def latest_values(gauges: DataFrame, at: Column) -> DataFrame:
-    """Each series' last point up to `at`, with memory in bytes, and whether it is too old to trust."""
-    unit = F.when(F.col("metric").isin(*IN_MEBIBYTES), 2**20).otherwise(1)
-    return (
-        gauges.where(F.col("ts") <= at)
-        .groupBy(*SERIES)
-        .agg(F.max("ts").alias("ts"), (F.max_by("sample_value", "ts") * unit).alias("latest_value"))
-        .withColumn("stale", F.col("ts") < seconds_before(at, STALE_AFTER))
-    )
-
-
 def graded(gauges: DataFrame, gradings: Mapping[str, Grading]) -> DataFrame:
     """Add `color` and `status_text` by the grading of each point's metric."""
     metric, value = F.col("metric"), F.col("sample_value")
@@ -99,3 +109,14 @@ def graded(gauges: DataFrame, gradings: Mapping[str, Grading]) -> DataFrame:
 def with_earlier(series: DataFrame, name: str, value: Column) -> DataFrame:
     """Add the greatest `value` among the earlier points of the series, however long ago they are."""
     return with_earlier_max(series, name, value, keys=SERIES, position=F.unix_micros("ts"), block_size=BLOCK_MICROS)
+
+
+def _is_finite() -> Column:
+    return F.abs("sample_value") < float("inf")
+
+
+def _label_text(entries: Column) -> Column:
+    """The labels that have a value, as name=value, sorted by name and joined by commas."""
+    filled = F.sort_array(F.filter(entries, lambda label: label["value"] != ""))
+    pairs = F.transform(filled, lambda label: F.concat_ws("=", label["key"], label["value"]))
+    return F.array_join(pairs, ",").alias("label_text")

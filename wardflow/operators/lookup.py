@@ -1,20 +1,16 @@
 """Joining facts, in which a few keys may hold most rows, to a table with one row per key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from wardflow.operators.lineage import checkpointed, checkpointed_with
+from wardflow.operators.skew import hot_keys
+from wardflow.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.wardflow.broadcastLimitBytes"
-ROWS_PER_SALT_SETTING = "spark.wardflow.rowsPerSalt"
 
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
-_DEFAULT_ROWS_PER_SALT = 1_000_000
-_SAMPLED_ROWS_PER_SALT = 50
-_MAX_HOT_KEYS = 10_000
+_DEFAULT_BROADCAST_LIMIT = 32 * 1024**2
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
@@ -22,7 +18,7 @@ class Lookup:
     """A table with one row per key, computed and measured once and then joined any number of times.
 
     If its measured size allows, it is broadcast and the facts aren't shuffled. Otherwise the keys
-    that are hot among the facts are split over as many tasks as their rows need.
+    that are hot among the facts are salted, which splits them over as many tasks as their rows need.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -36,13 +32,18 @@ class Lookup:
         """`facts.join(rows, keys, how)` for an inner, left, left semi or left anti join."""
         if self._broadcastable:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        hot = F.broadcast(_hot_keys(facts, self.keys))
-        salts = F.coalesce("_salts", F.lit(1))
-        split = facts.join(hot, self.keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-        copied = self.rows.join(hot, self.keys, "left").withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        return split.drop("_salts").join(copied.drop("_salts"), [*self.keys, "_salt"], how).drop("_salt")
+        return self._salted_join(facts, how)
+
+    def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+        hot = F.broadcast(checkpointed(hot_keys(facts, self.keys).withColumnRenamed("shares", "_shares")))
+        salts = F.least(F.coalesce("_shares", F.lit(1)), F.lit(shuffle_partitions(facts.sparkSession)))
+        # Facts with a null in their key match nothing, so any salt will do for them.
+        keyless = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
+        salt = F.when(keyless, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+        split = facts.join(hot, self.keys, "left").withColumn("_salt", salt)
+        copied = self.rows.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        joined = split.drop("_shares").join(copied.drop("_shares").hint("merge"), [*self.keys, "_salt"], how)
+        return joined.drop("_salt")
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -50,15 +51,3 @@ def _row_bytes(rows: DataFrame) -> Column:
     variable = (field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))
     lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable)
     return sum(lengths, F.lit(24 * len(rows.columns)))
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The heaviest keys and the number of salts for each.
-
-    The sample steers only how work is divided: a key that it misses is still joined in full.
-    """
-    rows_per_salt = int(facts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int")
-    sized = facts.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(salts.alias("_salts"))
-    return checkpointed(sized.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))

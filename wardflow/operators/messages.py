@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.functions.events import rejection_reason
+from wardflow.operators.projection import select_once
 from wardflow.schemas import EVENT, JSON_NAMES, MESSAGE_POSITION, NARROW_EVENT, TEXT, record, subset
 
 ENVELOPE = (*MESSAGE_POSITION, "kafka_timestamp")
@@ -36,21 +37,14 @@ def decode_json(rows: DataFrame, text: Column, schema: StructType, keep: Sequenc
     """
     json_names = {name: JSON_NAMES.get(name, name) for name in schema.names}
     wire_schema = record(**{json_names[field.name]: field.dataType for field in schema}, _faulty=TEXT)
-    parsed = rows.select(
-        *keep, text.alias("_text"), F.from_json(text, wire_schema, _JSON_OPTIONS).alias("_parsed")
-    )
+    parsed = rows.select(*keep, text.alias("_text"), F.from_json(text, wire_schema, _JSON_OPTIONS).alias("_parsed"))
     # Spark reports a mistyped member like broken syntax. The few rows it reports are parsed again
     # under a schema that any object fits, which tells the two apart.
     any_object = F.from_json("_text", record(id=TEXT, _faulty=TEXT), _JSON_OPTIONS)
     broken = F.col("_parsed._faulty").isNotNull() & any_object["_faulty"].isNotNull()
-    # Filters can't be pushed through a generator. Without one, Spark would copy the parser into
-    # each later condition and parse every message several times.
-    decoded = parsed.select(*keep, F.explode(F.array(F.when(~broken, F.col("_parsed")))).alias("_event"))
-    return decoded.select(
-        *keep,
-        *(F.col(f"_event.{json_name}").alias(name) for name, json_name in json_names.items()),
-        F.col("_event").isNull().alias("malformed"),
-    )
+    decoded = select_once(parsed, *keep, _event=F.when(~broken, F.col("_parsed")))
+    fields = (f"_event.{json_name} AS {name}" for name, json_name in json_names.items())
+    return decoded.selectExpr(*keep, *fields, "_event IS NULL AS malformed")
 
 
 def decode_events(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.dates import event_date
 from wardflow.functions.events import emission_time, view_totals
+from wardflow.operators.projection import select_once
 
 MONTH_KEY = ("uf", "ano", "mes")
 MONTHLY_FIELDS = ("uf", "data_internacao", "obito", "valor_aih", "dias_permanencia")
@@ -20,7 +21,7 @@ BREAKDOWNS = {"faixa_etaria": "internacoes_por_faixa_etaria", "cid_principal": "
 def with_admission_month(events: DataFrame) -> DataFrame:
     """Add `ano` and `mes` of the admission date, which often lies months before the billing period."""
     day = event_date("data_internacao")
-    return events.withColumns({"ano": F.year(day), "mes": F.month(day)})
+    return select_once(events.drop("ano", "mes"), "*", ano=F.year(day), mes=F.month(day))
 
 
 def monthly_totals(events: DataFrame, *more: Column) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.lineage import checkpointed, checkpointed_with
+from wardflow.session import partitions_for, settings_applied
 
 _STEPS_PER_SWEEP = 10
+_EDGES_PER_PARTITION = 5_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -23,7 +25,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     methods with applications to solution of large systems of equations and to PageRank
     computations", 2008). Should that ever do worse than plain iteration, it is given up.
     """
-    transitions = checkpointed(_transitions(edges, damping))
+    spark = edges.sparkSession
+    transitions, size = checkpointed_with(_transitions(edges, damping), F.count("*"))
+    # On a fixed partitioning the edges stay in place, and a sweep is one job with one shuffle per step.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(partitions_for(spark, size, _EDGES_PER_PARTITION)),
+    }
+    with settings_applied(spark, fixed_plan):
+        return _converged(checkpointed(transitions.repartition("source")), damping, tolerance)
+
+
+def _converged(transitions: DataFrame, damping: float, tolerance: float) -> DataFrame:
     scores = transitions.where("stays").select(F.col("source").alias("node"), F.lit(1.0).alias("x"))
     extrapolate, bound = True, math.inf
     while True:
@@ -43,9 +56,9 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     """The share of its source's score that each edge carries, and for each node a loop that `stays`."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = damping * F.col("weight") / F.col("outgoing")
-    moving = edges.join(outgoing, "source").select("source", "target", share.alias("share"), F.lit(False).alias("stays"))
+    moving = edges.join(outgoing, "source").select("source", "target", share, F.lit(False))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    return moving.union(nodes.select("node", "node", F.lit(0.0), F.lit(True)))
+    return moving.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))).toDF("source", "target", "share", "stays")
 
 
 def _step(transitions: DataFrame, iterates: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def exact_percentiles(
     )
     reached = F.col("below") + F.sum("count").over(Window.partitionBy("cell").orderBy(value))
     return (
-        banded.join(wanted_bands, "cell")
+        banded.join(wanted_bands.hint("merge"), "cell")
         .select("cell.*", value, "size", reached.alias("reached"))
         .groupBy(*keys)
         .agg(

@@ -1,38 +1,17 @@
 """Choosing, ordering and capping the raw admissions of a load."""
 
 import re
-from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.ordered import first_rows, number_rows
+from wardflow.operators.numbering import SortKey, first_rows, number_rows, sort_keys
 from wardflow.schemas import RAW_ADMISSION
 
 DEFAULT_ORDER = "ano_cmpt,mes_cmpt,dt_inter,dt_saida,n_aih"
 
 
-@dataclass(frozen=True)
-class SortKey:
-    """A column and its direction. Nulls come last either way."""
-
-    name: str
-    descending: bool = False
-
-    def column(self) -> Column:
-        return F.desc_nulls_last(self.name) if self.descending else F.asc_nulls_last(self.name)
-
-
-def sort_keys(order: str, known: Collection[str]) -> list[SortKey]:
-    """Read a list such as 'cnes,-val_tot', in which a minus means descending."""
-    items = filter(None, map(str.strip, order.split(",")))
-    keys = [SortKey(item.removeprefix("-").strip(), item.startswith("-")) for item in items]
-    if unknown := [key.name for key in keys if key.name not in known]:
-        raise ValueError(f"Cannot sort by unknown columns: {unknown}")
-    return keys
-
-
 @dataclass(frozen=True)
 class Selection:
     """Which raw admissions to take and in what order. Bad arguments are refused before any read.
@@ -75,9 +54,8 @@ class Selection:
                 raw = raw.where(F.col(name) <= high)
         return raw
 
-    def number(self, rows: DataFrame, tie_breakers: Iterable[str] = ()) -> DataFrame:
-        """The rows up to the cap, with their place in the order as `row_no`."""
-        keys = self.sort_keys()
-        order = [key.column() for key in (*keys, *map(SortKey, tie_breakers))] if keys else []
-        caps = [cap for cap in (self.limit, self.total) if cap]
-        return first_rows(rows, order, min(caps)) if caps else number_rows(rows, order)
+    def number(self, rows: DataFrame, **tie_breakers: Column) -> DataFrame:
+        """The rows up to the cap, with their place in the order as `row_no` and the `tie_breakers` as columns."""
+        if caps := [cap for cap in (self.limit, self.total) if cap]:
+            return first_rows(rows, self.sort_keys(), min(caps), **tie_breakers)
+        return number_rows(rows, self.sort_keys(), **tie_breakers)

@@ -14,16 +14,19 @@ def as_change(updates: DataFrame, schema: StructType) -> DataFrame:
     """Pad updates to `schema` and note which columns they set, so that a written null still counts."""
     if unknown := sorted(set(updates.columns) - set(schema.names)):
         raise ValueError(f"The table has no columns {unknown}")
-    values = {name: F.col(name) for name in updates.columns}
-    padded = (values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema)
-    return updates.select(*padded, F.lit(updates.columns).alias(WRITTEN))
+    padded = (
+        f"CAST({field.name if field.name in updates.columns else 'NULL'} AS {field.dataType.simpleString()})"
+        for field in schema
+    )
+    written = ", ".join(map(repr, updates.columns))
+    return updates.selectExpr(*padded, f"array({written})").toDF(*schema.names, WRITTEN)
 
 
 def apply_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, each column from the highest numbered change that wrote it."""
     columns = [name for name in changes.columns if name not in (WRITTEN, CHANGE)]
     latest = (
-        F.max_by(name, F.when(F.array_contains(WRITTEN, name), F.col(CHANGE))).alias(name)
+        F.expr(f"max_by({name}, {CHANGE}) FILTER (WHERE array_contains({WRITTEN}, '{name}')) AS {name}")
         for name in columns
         if name not in keys
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import STATE_BY_PREFIX, States, authorization
-from wardflow.functions.identity import with_record_id
+from wardflow.functions.identity import record_id
+from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.messages import encode_events
 from wardflow.operators.normalize import Load, to_events
@@ -30,10 +31,14 @@ def admission_messages(
 
     Given archived events as `unless_in`, only rows that they lack are sent, and each of them once.
     """
-    rows = with_record_id(selection.filter(raw))
-    if unless_in is not None:
-        rows = rows.dropDuplicates(["id"]).join(unless_in.select("id").distinct(), "id", "left_anti")
-    return encode_events(to_events(selection.number(rows, tie_breakers=["id"]), load, states))
+    rows = selection.filter(raw)
+    if unless_in is None:
+        numbered = selection.number(rows, id=record_id())
+    else:
+        # Sorting reads its input more than once, which is cheap only for a plain scan.
+        unsent = _unsent(rows, unless_in)
+        numbered = selection.number(checkpointed(unsent) if selection.sort_keys() else unsent, id=F.col("id"))
+    return encode_events(to_events(numbered, load, states))
 
 
 def publish_admissions(
@@ -73,3 +78,9 @@ def with_change_kind(rows: DataFrame, archived: DataFrame) -> DataFrame:
     known = Lookup(numbers.withColumn("change_kind", F.lit("changed")), "authorization")
     classified = known.join(rows.withColumn("authorization", authorization()), "left")
     return classified.fillna("new", "change_kind").drop("authorization")
+
+
+def _unsent(raw: DataFrame, archived: DataFrame) -> DataFrame:
+    """The distinct rows, with their `id`, that the archive lacks. One shuffle by id serves both steps."""
+    distinct = raw.groupBy(record_id().alias("id")).agg(F.first(F.struct(*raw.columns)).alias("row"))
+    return distinct.join(archived.select("id").distinct().hint("merge"), "id", "left_anti").select("row.*", "id")

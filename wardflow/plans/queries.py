@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.identity import with_record_id
+from wardflow.functions.identity import record_id
 from wardflow.operators import monthly
 from wardflow.operators.deduplicate import deduplicated_monthly_totals
 from wardflow.operators.messages import decode_events
@@ -55,8 +55,8 @@ def normalize_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content id of each distinct raw row and how often the row occurs."""
-    identified = with_record_id(Warehouse(spark, data_dir).admissions())
-    return identified.groupBy("id", "n_aih").agg(F.count("*").alias("copies"))
+    raw = Warehouse(spark, data_dir).admissions(spread=True)
+    return raw.groupBy(record_id().alias("id"), "n_aih").agg(F.count("*").alias("copies"))
 
 
 def extract_admissions_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,8 @@ def publish_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a load of only those rows that the archive lacks, as new or changed."""
     work = Workspace(spark, data_dir)
     topic, archived = FolderTopic(work.path("topic")), work.inputs.events()
-    load = following_load(archived, FIRST_LOAD)
-    publish_admissions(work.inputs.admissions(), topic, load, states=work.inputs.states(), unless_in=archived)
+    raw, load = work.inputs.admissions(spread=True), following_load(archived, FIRST_LOAD)
+    publish_admissions(raw, topic, load, Selection(order=None), work.inputs.states(), unless_in=archived)
     fields = ["id", "raw_aih.n_aih", "uf"]
     return with_change_kind(decode_events(topic.read(spark), fields).select(*fields), archived)
 

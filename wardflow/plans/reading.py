@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import write_time
-from wardflow.operators.ordered import first_rows
+from wardflow.operators.numbering import first_rows
 from wardflow.sources.keyed_table import FolderTable
 from wardflow.sources.serving import SERVING_LAYOUTS, ServingStore
 

@@ -1,5 +1,6 @@
 """Spark sessions and the shared folder in which jobs keep intermediate data."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader per session, every stream would compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -35,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.split("[")[0] != "local":
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardflow-"))
     return context.getCheckpointDir()
@@ -46,6 +51,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, size: int, size_per_partition: int) -> int:
+    """How many shuffle partitions to use where Spark can't adapt them: at most as many as the session has."""
+    return min(max(math.ceil(size / size_per_partition), 1), shuffle_partitions(spark))
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,11 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,58 +13,69 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._location = self._hadoop("Path")(path)
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._file_system = self._location.getFileSystem(self._settings)
+        self.location = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._location)
+        return self.file_system.exists(self.location)
 
     def is_file(self) -> bool:
-        return self._file_system.isFile(self._location)
+        return self.file_system.isFile(self.location)
 
     def size(self) -> int:
         """The bytes of all files in it."""
-        return self._file_system.getContentSummary(self._location).getLength()
+        return self.file_system.getContentSummary(self.location).getLength()
 
     def numbers(self, label: str) -> list[int]:
         """The n of all subfolders named `label=n`, ascending."""
-        found = self._file_system.globStatus((self / f"{label}=*")._location) or []
+        found = self.file_system.globStatus((self / f"{label}=*").location) or []
         return sorted(int(status.getPath().getName().removeprefix(f"{label}=")) for status in found)
 
-    @contextmanager
-    def staging(self) -> Iterator["Folder"]:
-        """A new hidden subfolder to write to. It is discarded unless the block has moved it."""
-        staged = self / f"_staging-{uuid.uuid4().hex}"
-        try:
-            yield staged
-        finally:
-            staged.discard()
-
     def create(self) -> None:
-        self._file_system.mkdirs(self._location)
+        self.file_system.mkdirs(self.location)
 
-    def discard(self) -> None:
-        """Remove a folder that this run has made itself."""
-        self._file_system.delete(self._location, True)
-
-    def move_to(self, target: "Folder") -> bool:
-        """Rename atomically, so that readers see all of it or nothing. False if the target is taken."""
-        context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._settings)
-        never_overwrite = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 0)
-        try:
-            context.rename(self._location, target._location, never_overwrite)
-        except Py4JJavaError:
-            if not target.exists():
-                raise
+
+class Draft:
+    """A new subfolder that stays hidden until it is published, so readers see all of it or nothing.
+
+    Drafts are the only thing that the library ever removes. Leaving the `with` block removes one
+    that hasn't been published.
+    """
+
+    def __init__(self, parent: Folder):
+        self._parent = parent
+        self._hidden_name = f"_draft-{uuid.uuid4().hex}"
+        self._folder = parent / self._hidden_name
+        self._published = False
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        if not self._published:
+            self.discard()
+
+    def write(self, rows: DataFrame) -> None:
+        rows.write.parquet(self._folder.path)
+
+    def publish_as(self, name: str) -> bool:
+        """Give it its final name by a rename. False if another writer has taken that name."""
+        target = self._parent / name
+        if target.exists():
             return False
-        return True
+        if not target.file_system.rename(self._folder.location, target.location):
+            raise OSError(f"Could not rename {self._folder.path} to {target.path}")
+        # If a rival was just faster, the rename has moved the draft into its folder, still hidden.
+        nested = target / self._hidden_name
+        self._published = not nested.exists()
+        self._folder = target if self._published else nested
+        return self._published
 
-    def _hadoop(self, class_name: str) -> JavaObject:
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+    def discard(self) -> None:
+        self._folder.file_system.delete(self._folder.location, True)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -77,19 +85,17 @@ def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 
 def write_once(rows: DataFrame, parent: str, name: str) -> DataFrame:
-    """Like `write_table`, but atomic, and a table that an earlier attempt completed is kept as it is."""
-    folder = Folder(rows.sparkSession, parent)
-    target = folder / name
-    if not target.exists():
-        with folder.staging() as staged:
-            rows.write.parquet(staged.path)
-            staged.move_to(target)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
-
-
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+    """Like `write_table`, but atomic, and a table that an earlier attempt completed is kept as it is.
+
+    The rows are computed either way, because a stream's state advances only if its batch is consumed.
+    """
+    with Draft(Folder(rows.sparkSession, parent)) as draft:
+        draft.write(rows)
+        draft.publish_as(name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{parent}/{name}")
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A growing Parquet folder, or a single file, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:

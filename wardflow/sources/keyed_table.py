@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.operators.selection import SortKey, sort_keys
+from wardflow.operators.numbering import SortKey, sort_keys
 from wardflow.operators.upsert import CHANGE, apply_changes, as_change
-from wardflow.sources.files import Folder
+from wardflow.sources.files import Draft, Folder
 
 SNAPSHOT = "snapshot"
 
@@ -33,6 +33,8 @@ class TableLayout:
 
 
 class KeyedTable(Protocol):
+    """What the jobs need of a serving table."""
+
     layout: TableLayout
 
     def read(self) -> DataFrame:
@@ -76,7 +78,7 @@ class FolderTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._changes_per_snapshot = changes_per_snapshot
-        self._own_folders: list[tuple[int, Folder]] = []
+        self._published: list[tuple[int, Draft]] = []
 
     def read(self) -> DataFrame:
         return self._read_as_of(*self._position())
@@ -84,21 +86,22 @@ class FolderTable:
     def upsert(self, updates: DataFrame) -> None:
         written = Observation()
         change = as_change(updates.dropna(subset=self.layout.keys), self.layout.schema)
-        with self._folder.staging() as staged:
-            change.observe(written, F.count("*").alias("rows")).write.parquet(staged.path)
+        with Draft(self._folder) as draft:
+            draft.write(change.observe(written, F.count("*").alias("rows")))
             if not written.get["rows"]:
                 return
-            snapshot, number = self._commit_change(staged)
+            snapshot, number = self._publish_change(draft)
         if number - snapshot >= self._changes_per_snapshot:
-            self._commit_snapshot(self._read_as_of(snapshot, number), number)
+            self._publish_snapshot(self._read_as_of(snapshot, number), number)
             self._discard_own_folders(before=snapshot)
 
     def retain(self, condition: Column) -> None:
         """Drop the rows that don't meet the condition."""
-        with self._folder.staging() as staged:
-            (staged / "_empty").create()
-            snapshot, number = self._commit_change(staged)
-        self._commit_snapshot(self._read_as_of(snapshot, number).where(condition), number)
+        # An empty change reserves the snapshot's number, so that it can't hide another writer's rows.
+        with Draft(self._folder) as draft:
+            draft.write(as_change(self._read_as_of(0, 0), self.layout.schema))
+            snapshot, number = self._publish_change(draft)
+        self._publish_snapshot(self._read_as_of(snapshot, number - 1).where(condition), number)
 
     def _position(self) -> tuple[int, int]:
         """The numbers of the newest snapshot and of the last change, each 0 if there is none."""
@@ -107,30 +110,28 @@ class FolderTable:
 
     def _read_as_of(self, snapshot: int, last_change: int) -> DataFrame:
         schema, root = self.layout.schema, self._folder.path
-        rows = self._spark.read.schema(schema).parquet(*([f"{root}/{SNAPSHOT}={snapshot}"] if snapshot else []))
-        if last_change == snapshot:
-            return rows
-        paths = (f"{root}/{CHANGE}={number}" for number in range(snapshot + 1, last_change + 1))
-        base = as_change(rows, schema).withColumn(CHANGE, F.lit(snapshot))
-        changes = self._spark.read.schema(base.schema).option("basePath", root).parquet(*paths)
-        return apply_changes(base.unionByName(changes), self.layout.keys)
-
-    def _commit_change(self, staged: Folder) -> tuple[int, int]:
-        """Give the staged folder the next free number; returns the position that it leads to."""
+        snapshots = [f"{root}/{SNAPSHOT}={snapshot}"] if snapshot else []
+        changes = [f"{root}/{CHANGE}={number}" for number in range(snapshot + 1, last_change + 1)]
+        if len(snapshots + changes) <= 1:
+            return self._spark.read.schema(schema).parquet(*snapshots, *changes)
+        base = as_change(self._read_as_of(snapshot, snapshot), schema).withColumn(CHANGE, F.lit(snapshot))
+        later = self._spark.read.schema(base.schema).option("basePath", root).parquet(*changes)
+        return apply_changes(base.unionByName(later), self.layout.keys)
+
+    def _publish_change(self, draft: Draft) -> tuple[int, int]:
+        """Give the draft the next free number; returns the position that it leads to."""
         snapshot, last_change = self._position()
-        return snapshot, next(n for n in count(last_change + 1) if self._commit(staged, CHANGE, n))
+        return snapshot, next(n for n in count(last_change + 1) if self._publish(draft, CHANGE, n))
 
-    def _commit_snapshot(self, rows: DataFrame, number: int) -> None:
-        with self._folder.staging() as staged:
-            rows.write.parquet(staged.path)
-            self._commit(staged, SNAPSHOT, number)
+    def _publish_snapshot(self, rows: DataFrame, number: int) -> None:
+        with Draft(self._folder) as draft:
+            draft.write(rows)
+            self._publish(draft, SNAPSHOT, number)
 
-    def _commit(self, staged: Folder, kind: str, number: int) -> bool:
-        target = self._folder / f"{kind}={number}"
-        moved = staged.move_to(target)
-        if moved:
-            self._own_folders.append((number, target))
-        return moved
+    def _publish(self, draft: Draft, kind: str, number: int) -> bool:
+        if published := draft.publish_as(f"{kind}={number}"):
+            self._published.append((number, draft))
+        return published
 
     def _discard_own_folders(self, before: int) -> None:
         """Keep a long-running stream from piling up folders.
@@ -138,5 +139,5 @@ class FolderTable:
         Only what this writer made itself goes, and only when two snapshots have replaced it, which
         leaves readers of the previous snapshot time to finish.
         """
-        while self._own_folders and self._own_folders[0][0] < before:
-            self._own_folders.pop(0)[1].discard()
+        while self._published and self._published[0][0] < before:
+            self._published.pop(0)[1].discard()

@@ -60,4 +60,4 @@ def conform_admissions(table: DataFrame) -> DataFrame:
         for declared in RAW_ADMISSION
         if found[declared.name] != declared
     }
-    return table.withColumns(conversions).select(*RAW_ADMISSION.names)
+    return table.withColumns(conversions).selectExpr(*RAW_ADMISSION.names)

@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 from wardflow.functions.admissions import States
 from wardflow.schemas import ARCHIVE_LINE, METRIC_SAMPLE, STATE_PREFIX
 from wardflow.sources.archive import Archive
+from wardflow.sources.files import Folder
 from wardflow.sources.keyed_table import TableLayout
 from wardflow.sources.raw import scan_admissions
 from wardflow.sources.serving import RUN_LEDGER
 from wardflow.sources.topic import FolderTopic
 
 _TWO_DIGIT_PREFIXES = 100
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,9 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def size(self, table: str) -> int:
+        return Folder(self.spark, self.path(table)).size()
+
     @property
     def topic(self) -> FolderTopic:
         return FolderTopic(self.path("topic_messages"))
@@ -34,14 +39,18 @@ class Warehouse:
     def archive(self) -> Archive:
         return Archive(self.path("master_events"), "parquet")
 
-    def admissions(self) -> DataFrame:
-        return scan_admissions(self.spark, self.path("aih"))
+    def admissions(self, spread: bool = False) -> DataFrame:
+        """The raw table. Ask to `spread` it before work that costs far more per row than a shuffle."""
+        rows = scan_admissions(self.spark, self.path("aih"))
+        return self._spread(rows, "aih", "n_aih", "dt_inter") if spread else rows
 
     def events(self) -> DataFrame:
         return self.archive.read(self.spark)
 
-    def messages(self) -> DataFrame:
-        return self.topic.read(self.spark)
+    def messages(self, spread: bool = False) -> DataFrame:
+        """The topic as a table. Ask to `spread` it before work that costs far more per row than a shuffle."""
+        rows = self.topic.read(self.spark)
+        return self._spread(rows, "topic_messages", "kafka_offset") if spread else rows
 
     def archive_lines(self) -> DataFrame:
         return self._read("archive_lines", ARCHIVE_LINE)
@@ -61,6 +70,11 @@ class Warehouse:
         """The region of each state."""
         return {row.uf: row.regiao for row in self._prefixes()}
 
+    def _spread(self, rows: DataFrame, table: str, *by: str) -> DataFrame:
+        """Deal a table out to all cores if it is too small for Spark to split it. Larger ones stay as they are."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, *by) if self.size(table) < cores * _SMALLEST_SPLIT_BYTES / 2 else rows
+
     def _prefixes(self) -> list[Row]:
         rows = self._read("uf_prefixes", STATE_PREFIX).take(_TWO_DIGIT_PREFIXES + 1)
         if len(rows) > _TWO_DIGIT_PREFIXES:

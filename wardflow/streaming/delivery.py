@@ -57,20 +57,30 @@ def start_dead_letter_router(
 def start_deduplicator(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append the first event of each id, however much later it is repeated. Events without id are dropped.
 
-    `dropDuplicates` would pass any of the copies within a batch and shuffle them all. Taking the
-    minimum picks the earliest by record time, partition and offset, and collapses copies before the
-    shuffle. The batch time leads the minimum, so an id is new if that time is the current batch's.
+    `dropDuplicates` would pass any of the copies within a batch and shuffle them all to one task.
+    Instead, a marker for each new id travels along with the batch, in which the earliest copy by
+    record time, partition and offset is found as a minimum. Copies collapse before both shuffles.
     """
-    arrival = ("kafka_timestamp", *MESSAGE_POSITION)
-    payload = [name for name in NARROW_EVENT.names if name != "id"]
-    first_seen = (
-        decode_events(messages)
-        .where(F.col("id").isNotNull())
+    sink = BatchSink(path, FLAT_EVENT)
+    event = F.struct("kafka_timestamp", *MESSAGE_POSITION, *NARROW_EVENT.names).alias("event")
+
+    def pass_first_copies(batch: DataFrame, batch_id: int) -> None:
+        firsts = batch.groupBy("id").agg(F.min("event").alias("event"), F.bool_or("is_new").alias("is_new"))
+        sink.append(firsts.where("is_new").select("event.*"), batch_id)
+
+    events = decode_events(messages).dropna(subset="id").select("id", event)
+    marked = events.unionByName(_new_ids(messages), allowMissingColumns=True)
+    writer = marked.writeStream.outputMode("update").foreachBatch(pass_first_copies)
+    return run.start(messages.sparkSession, writer, settings=_STATE_ON_DISK)
+
+
+def _new_ids(messages: DataFrame) -> DataFrame:
+    """In update mode, the ids of a batch that no other batch has had. The state holds no payloads."""
+    return (
+        decode_events(messages, ["id"], keep=[])
+        .dropna()
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("id")
-        .agg(F.min(F.struct("batch_time", *arrival, *payload)).alias("first"))
-        .select("id", "first.*")
-        .where(F.col("batch_time") == F.current_timestamp())
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
-    writer = first_seen.writeStream.outputMode("update").foreachBatch(BatchSink(path, FLAT_EVENT).append)
-    return run.start(messages.sparkSession, writer, settings=_STATE_ON_DISK)

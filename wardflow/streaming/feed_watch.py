@@ -20,6 +20,8 @@ from wardflow.streaming.runtime import BatchSink, StreamRun, upsert_stream
 # These aggregates are so small that they can stay open for as long as the topic keeps messages.
 FEED_LATENESS = "7 days"
 SESSION_GAP_SECONDS = 300
+# Every batch of the replay counter scans the archive's ids, so it runs less often than the other streams.
+REPLAY_INTERVAL = "5 minutes"
 
 FEED_ACTIVITY = TableLayout(
     "feed_activity",
@@ -136,7 +138,7 @@ def start_replay_counter(messages: DataFrame, archived: DataFrame, path: str, ru
         sink.append(counts, batch_id)
 
     identified = decode_events(messages, ["id", "uf", "valor_aih"], keep=["kafka_timestamp"]).dropna(subset="id")
-    return run.start(messages.sparkSession, identified.writeStream.foreachBatch(count_replays), "5 minutes")
+    return run.start(messages.sparkSession, identified.writeStream.foreachBatch(count_replays), REPLAY_INTERVAL)
 
 
 def replay_share(counts: DataFrame) -> DataFrame:

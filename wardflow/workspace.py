@@ -1,13 +1,11 @@
 """What the ready-made queries share: their fixed instants and a private place for their outputs."""
 
-import math
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardflow.session import scratch_folder
-from wardflow.sources.files import Folder
+from wardflow.session import partitions_for, scratch_folder
 from wardflow.sources.keyed_table import FolderTable, TableLayout
 from wardflow.sources.serving import ServingStore
 from wardflow.sources.warehouse import Warehouse
@@ -20,7 +18,7 @@ BATCH_CUTOFF = datetime(2025, 8, 29, tzinfo=UTC)
 # Events archived before this are the history from which views and models start.
 HISTORY_END = datetime(2025, 8, 28, tzinfo=UTC)
 
-_INPUT_BYTES_PER_STATE_PARTITION = 16 * 1024**2
+_INPUT_BYTES_PER_STATE_PARTITION = 1024**2
 
 
 class Workspace:
@@ -53,8 +51,7 @@ class Workspace:
 
         Stateful streams don't adapt their partitions, so those are sized from the table here.
         """
-        needed = math.ceil(Folder(self.spark, self.inputs.path(table)).size() / _INPUT_BYTES_PER_STATE_PARTITION)
-        partitions = min(max(needed, 1), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        partitions = partitions_for(self.spark, self.inputs.size(table), _INPUT_BYTES_PER_STATE_PARTITION)
         return StreamRun(self.path("checkpoint"), catch_up=True, state_partitions=partitions)
 
     def topic_stream(self) -> tuple[DataFrame, StreamRun]:
