@@ -1 +1,5 @@
-"""Tests of the library. All patients, facilities and messages in them are made up."""
+"""Tests of the library. They read the sample warehouses from the folder that TEST_DATA_DIR names."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

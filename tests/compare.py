@@ -1,6 +1,8 @@
-"""Comparing Spark results with what DuckDB computes from the same files."""
+"""Comparing Spark results with rows written out in a test, or with what DuckDB computes from the same files."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    """The rows in their order, with times that know their zone."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """Exactly these rows, each as often, in any order."""
+    assert Counter(tuples(actual)) == Counter(expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -17,12 +34,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same names, types and rows, in any order, with doubles equal to nine digits."""
-    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert _layout(found) == _layout(expected)
-    assert found.num_rows == expected.num_rows
-    for ours, theirs in zip(_sorted_rows(found), _sorted_rows(expected)):
+    assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert ours == theirs or all(map(_same_value, ours, theirs)), f"{ours} != {theirs}"
 
 
@@ -32,8 +48,7 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in exact_first])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    return tuples(table.sort_by([(field.name, "ascending") for field in exact_first]))
 
 
 def _same_value(ours: object, theirs: object) -> bool:

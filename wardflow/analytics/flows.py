@@ -1,4 +1,4 @@
-"""Where patients go for treatment, and the hubs and regions that this reveals.
+"""Where patients go for treatment, and the hubs that this reveals.
 
 Admissions are first reduced to flows between municipalities. Codes have six digits, which bounds the
 flows of any one municipality however many admissions it has.
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.admissions import STATE_BY_PREFIX, States, known_municipality
 from wardflow.functions.cleaning import as_amount
 from wardflow.functions.events import money_sum
-from wardflow.operators.graphs import communities, follow_to_roots
+from wardflow.operators.graphs import follow_to_roots
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.page_rank import page_rank
 from wardflow.operators.projection import select_once
@@ -37,7 +37,7 @@ def patient_flows(raw: DataFrame, states: States = STATE_BY_PREFIX) -> DataFrame
 
 def referral_rank(flows: DataFrame) -> DataFrame:
     """Municipalities scored as care hubs, by PageRank over the flows between different ones."""
-    edges = checkpointed(_as_edges(flows).where("source != target"))
+    edges = checkpointed(as_edges(flows).where("source != target"))
     inflow = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("inflow"))
     ranked = page_rank(edges).join(inflow, "node", "left")
     return ranked.select(F.col("node").alias("municipio"), "score", F.zeroifnull("inflow").alias("inflow"))
@@ -49,7 +49,7 @@ def catchment_hierarchy(flows: DataFrame, one_in: int = 5) -> DataFrame:
     The parent is the other municipality that treats most of its residents, provided that is at least
     one in `one_in` of them and it treats more patients overall, which also rules out cycles.
     """
-    edges = checkpointed(_as_edges(flows))
+    edges = checkpointed(as_edges(flows))
     away = F.when(F.col("source") != F.col("target"), F.struct(-F.col("weight"), "target", "weight"))
     candidates = (
         edges.groupBy(F.col("source").alias("node"))
@@ -68,30 +68,6 @@ def catchment_hierarchy(flows: DataFrame, one_in: int = 5) -> DataFrame:
     return follow_to_roots(forest).withColumnsRenamed({"node": "municipio", "root": "hub"})
 
 
-def care_regions(flows: DataFrame) -> DataFrame:
-    """Each municipality's care region: a group that exchanges more patients than its volume would suggest.
-
-    A region is named after its central municipality. `self_containment` is the share of its residents'
-    admissions that it treats itself, null if it has none.
-    """
-    edges = checkpointed(_as_edges(flows))
-    members = checkpointed(communities(edges).toDF("municipio", "region"))
-    stays_inside = F.when(F.col("treated_in") == F.col("region"), F.col("weight"))
-    outgoing = edges.join(members.toDF("target", "treated_in"), "target").withColumnRenamed("source", "municipio")
-    residents = (
-        members.join(outgoing, "municipio", "left")
-        .groupBy("municipio", "region")
-        .agg(F.zeroifnull(F.sum("weight")).alias("admissions"), F.zeroifnull(F.sum(stays_inside)).alias("inside"))
-    )
-    region = Window.partitionBy("region")
-    return residents.select(
-        "municipio",
-        "region",
-        F.col("admissions").alias("resident_admissions"),
-        F.count("*").over(region).alias("region_municipalities"),
-        F.try_divide(F.sum("inside").over(region), F.sum("admissions").over(region)).alias("self_containment"),
-    )
-
-
-def _as_edges(flows: DataFrame) -> DataFrame:
+def as_edges(flows: DataFrame) -> DataFrame:
+    """The flows as a weighted graph."""
     return flows.select("munic_res", "munic_mov", "admissions").toDF("source", "target", "weight")

@@ -12,7 +12,6 @@ from wardflow.functions.events import mergeable_totals, merged_totals, view_tota
 from wardflow.functions.sketches import distinct_sketch
 from wardflow.operators.monthly import MONTH_KEY, TOTALS, monthly_totals, with_admission_month, with_known_key
 from wardflow.operators.normalize import event_rules
-from wardflow.operators.projection import select_once
 
 
 def regional_rollup(events: DataFrame, regions: Mapping[str, str]) -> DataFrame:
@@ -66,24 +65,6 @@ def age_sex_profile(raw: DataFrame, states: States = STATE_BY_PREFIX) -> DataFra
     return events.groupBy("uf", "ano", "faixa_etaria", "sexo").agg(*view_totals(), F.count_if("uti").alias("total_uti"))
 
 
-def billing_delay(raw: DataFrame) -> DataFrame:
-    """Per admission month, the rows billed after each number of months and the share billed by then."""
-    billed = raw.where(F.col("ano_cmpt").between(1, 9999) & F.col("mes_cmpt").between(1, 12))
-    # Counting by the dates as written leaves only the distinct ones to be parsed.
-    as_written = billed.groupBy("ano_cmpt", "mes_cmpt", "dt_inter").count()
-    admitted = raw_date("dt_inter")
-    delay = month_number("ano_cmpt", "mes_cmpt") - month_number("ano", "mes")
-    counts = (
-        select_once(as_written, "*", ano=F.year(admitted), mes=F.month(admitted))
-        .dropna(subset="ano")
-        .groupBy("ano", "mes", delay.alias("delay_months"))
-        .agg(F.sum("count").alias("admissions"))
-    )
-    same_month = Window.partitionBy("ano", "mes")
-    so_far = F.sum("admissions").over(same_month.orderBy("delay_months"))
-    return counts.withColumn("cumulative_share", so_far / F.sum("admissions").over(same_month))
-
-
 def id_sketches(events: DataFrame) -> DataFrame:
     """Per state and month, the events that have an id and a mergeable sketch of those ids."""
     identified = with_admission_month(events.dropna(subset="id"))

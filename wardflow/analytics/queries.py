@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.analytics import costs, diagnoses, facilities, flows, patients, population
+from wardflow.analytics import billing, costs, diagnoses, facilities, flows, patients, population, regions
 from wardflow.sources.files import write_table
 from wardflow.sources.warehouse import Warehouse
 from wardflow.workspace import Workspace
@@ -27,7 +27,13 @@ def age_sex_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months after admission records are billed, which shows how complete recent months are."""
-    return population.billing_delay(Warehouse(spark, data_dir).admissions())
+    return billing.billing_delay(Warehouse(spark, data_dir).admissions())
+
+
+def billing_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final admissions of each state's months of 2024, estimated from the bills up to that December."""
+    inputs = Warehouse(spark, data_dir)
+    return billing.nowcast(inputs.admissions(), 2024, 12, states=inputs.states())
 
 
 def approx_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +123,4 @@ def catchment_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipalities grouped into self-contained care regions by the density of flows between them."""
-    return flows.care_regions(patient_flows(spark, data_dir))
+    return regions.care_regions(patient_flows(spark, data_dir))

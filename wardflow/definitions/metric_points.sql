@@ -1,7 +1,8 @@
 -- The largest finite value of each series and instant, and its age at the time of the newest sample.
 SELECT metric,
        coalesce(array_to_string([label.key || '=' || label.value
-                                 FOR label IN list_sort(map_entries(labels)) IF label.value <> ''], ','), '') AS label_text,
+                                 FOR label IN list_sort(map_entries(labels)) IF label.value <> ''], ','),
+                '') AS label_text,
        ts,
        max(sample_value) AS sample_value,
        max(labels['topic']) AS topic,

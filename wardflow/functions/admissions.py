@@ -130,4 +130,5 @@ def postal_code() -> Column:
 
 def nested_admission() -> Column:
     """All raw columns, uncleaned, as the struct that travels inside an event."""
-    return F.struct(*NESTED_ADMISSION.names).cast(NESTED_ADMISSION)
+    members = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in NESTED_ADMISSION)
+    return F.expr(f"struct({', '.join(members)})")

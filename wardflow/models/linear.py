@@ -4,17 +4,20 @@ Features are hashed, so there is no vocabulary to collect and a missing or unsee
 Rows with equal features are merged into one weighted row before the optimizer passes over them.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators.lineage import checkpointed_with
 
+log = logging.getLogger(__name__)
+
 # Text columns are codes, with one weight per value; numeric columns have one weight each.
 Features = Mapping[str, Column]
 
@@ -30,7 +33,7 @@ def train_classifier(rows: DataFrame, features: Features, outcome: Column, path:
     """
     cases = _named(rows, features).groupBy(*_names(features), outcome.cast("double").alias("label"))
     # Half a row of each outcome keeps the odds finite when the data shows only one, or none.
-    prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("weight"))
+    prior = _featureless(rows.sparkSession, labels=2)
     weighted = cases.agg(F.count("*").alias("weight")).unionByName(prior, allowMissingColumns=True)
     training, total = checkpointed_with(weighted, F.sum("weight"))
     estimator = LogisticRegression(family="binomial", regParam=shrinkage / total, **_OPTIMIZER)
@@ -46,7 +49,8 @@ def train_regressor(rows: DataFrame, features: Features, target: Column, path: s
     weighted = cases.agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
     training, total = checkpointed_with(weighted, F.sum("weight"))
     if not total:
-        raise ValueError("There are no rows to learn from")
+        log.warning("There are no rows to learn from, so the model at %s will always predict 0", path)
+        training, total = training.unionByName(_featureless(rows.sparkSession, labels=1), allowMissingColumns=True), 1
     estimator = LinearRegression(solver="l-bfgs", regParam=shrinkage / total, **_OPTIMIZER)
     estimator.fit(_hashed(training, features)).save(path)
 
@@ -63,6 +67,11 @@ def with_estimate(rows: DataFrame, features: Features, path: str, name: str) ->
     return scored.select(*rows.columns, F.col("prediction").alias(name))
 
 
+def _featureless(spark: SparkSession, labels: int) -> DataFrame:
+    """Half a row for each label from 0 on."""
+    return spark.range(labels, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("weight"))
+
+
 def _names(features: Features) -> list[str]:
     return [f"feature_{name}" for name in features]
 

@@ -34,6 +34,7 @@ _CONTEXT = ("municipality", "race", "year_from_age")
 _CLUE = ("error", "place", "person")
 _ROLES = ("seeking", "offering", "both")
 _PLACEHOLDER_BIRTH = 19000101
+_STRANGERS_AT_CROWDED_PLACE = 0.1
 
 
 @dataclass(frozen=True)
@@ -152,11 +153,10 @@ def _links(clues: DataFrame, threshold: float) -> DataFrame:
 
     # An incomplete identity that fits two people stays alone rather than merging them.
     shared = cells.where((_pairs() > 0) & ((F.col("both") > 0) | (F.col("offering") == 1))).select(*_CLUE)
-    others = F.col("offering") - F.signum("both")
     strangers = F.col("at_place") * F.col("alike") / F.col("population")
     convincing = (
-        shared.join(places.select("error", "place", others.alias("at_place")).hint("merge"), ["error", "place"])
-        .join(persons.select("error", "person", others.alias("alike")).hint("merge"), ["error", "person"])
+        shared.join(places.select("error", "place", _others().alias("at_place")).hint("merge"), ["error", "place"])
+        .join(persons.select("error", "person", _others().alias("alike")).hint("merge"), ["error", "person"])
         .join(F.broadcast(_error_rates(cells, places, persons)), "error")
         .select(*_CLUE, (F.col("rate") / (F.col("rate") + strangers)).alias("probability"))
         .where(F.col("probability") >= threshold)
@@ -167,23 +167,38 @@ def _links(clues: DataFrame, threshold: float) -> DataFrame:
 
 
 def _error_rates(cells: DataFrame, places: DataFrame, persons: DataFrame) -> DataFrame:
-    """One row per kind of error: the agreeing pairs beyond chance, per identity that seeks a match."""
-    rates = cells.groupBy("error").agg(F.sum(_pairs()).alias("agreeing"), *_role_sums())
-    for name, counts in {"same_place": places, "same_person": persons}.items():
-        rates = rates.join(counts.groupBy("error").agg(F.sum(_pairs()).alias(name)), "error")
-    by_chance = F.try_divide(F.col("same_place") * F.col("same_person"), _pairs())
-    rate = F.greatest(F.try_divide(F.col("agreeing") - by_chance, "seeking"), F.lit(0.0))
-    return rates.select("error", rate.alias("rate"), F.col("offering").alias("population"))
+    """One row per kind of error: the agreeing pairs beyond chance, per identity that seeks a match.
+
+    Crowded places have no say. Their pairs would outnumber all others, and the people of a barracks
+    or a care home are more alike than chance predicts.
+    """
+    overall = (
+        cells.groupBy("error")
+        .agg(*_role_sums())
+        .join(persons.groupBy("error").agg(F.sum(_pairs()).alias("alike")), "error")
+        .select("error", F.try_divide("alike", _pairs()), "seeking", "offering")
+        .toDF("error", "chance", "seekers", "population")
+    )
+    crowded = _others() * F.col("chance") > _STRANGERS_AT_CROWDED_PLACE
+    excess = F.sum(F.when(~crowded, F.col("agreeing") - _pairs() * F.col("chance")))
+    seekers = F.col("seekers") - F.sum(F.when(crowded, F.col("seeking")).otherwise(0))
+    rate = F.greatest(F.try_divide(excess, seekers), F.lit(0.0)).alias("rate")
+    return places.join(F.broadcast(overall), "error").groupBy("error", "seekers", "population").agg(rate)
 
 
 def _totals(cells: DataFrame, part: str) -> DataFrame:
-    return cells.groupBy("error", part).agg(*_role_sums())
+    return cells.groupBy("error", part).agg(F.sum(_pairs()).alias("agreeing"), *_role_sums())
 
 
 def _role_sums() -> list[Column]:
     return [F.sum(role).alias(role) for role in _ROLES]
 
 
+def _others() -> Column:
+    """How many offering identities a seeking one finds in its group, besides itself."""
+    return F.col("offering") - F.signum("both")
+
+
 def _pairs() -> Column:
     """How many ordered pairs of a seeking identity and another, offering one a group would have."""
     return F.col("seeking").cast("double") * F.col("offering") - F.col("both")

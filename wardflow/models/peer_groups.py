@@ -37,7 +37,8 @@ def peer_groups(profiles: DataFrame, groups: int = 6, attempts: int = 3) -> Data
     points, count = checkpointed_with(profiles.withColumn("features", array_to_vector("profile")), F.count("*"))
     if not count:
         return profiles.withColumn("peer_group", F.lit(0))
-    k_means = KMeans(k=groups, maxIter=50, predictionCol="peer_group")
+    # The block solver fails if there are fewer different profiles than groups.
+    k_means = KMeans(k=groups, maxIter=50, predictionCol="peer_group", solver="row")
     models = (k_means.setSeed(seed).fit(points) for seed in range(attempts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 

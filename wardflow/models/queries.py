@@ -1,4 +1,4 @@
-"""The models as ready-made queries over a warehouse folder. Each learns from the past and is applied to what followed."""
+"""The models as ready-made queries over a warehouse folder. They learn from the past and score what followed."""
 
 import logging
 
@@ -22,7 +22,7 @@ def death_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes.train_death_risk(earlier, work.path("model"))
     risks = outcomes.with_death_risk(later, work.path("model")).select("n_aih", "dt_inter", "obito", "risk")
     scored = write_table(risks, work.path("scores"))
-    log.info("Death risk on unseen years: %s", outcomes.risk_quality(scored, "obito"))
+    _report_quality(work, "death risk", outcomes.risk_quality(scored, "obito"))
     return scored
 
 
@@ -33,7 +33,7 @@ def cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes.train_cost(earlier, work.path("model"))
     estimates = outcomes.with_expected_cost(later, work.path("model"))
     scored = write_table(estimates.select("n_aih", "dt_inter", "val_tot", "expected_valor"), work.path("scores"))
-    log.info("Expected cost on unseen years: %s", outcomes.cost_quality(scored))
+    _report_quality(work, "cost", outcomes.cost_quality(scored))
     return scored
 
 
@@ -68,6 +68,13 @@ def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def _report_quality(work: Workspace, model: str, quality: dict[str, float | None]) -> None:
+    """Log the figures and keep them next to the saved model."""
+    log.info("Quality of the %s model on the years it hasn't seen: %s", model, quality)
+    figures = (F.lit(value).cast("double").alias(name) for name, value in quality.items())
+    work.spark.range(1, numPartitions=1).select(*figures).write.json(work.path("quality"))
+
+
 def _split_by_billing_year(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     unseen = F.col("ano_cmpt") >= FIRST_UNSEEN_YEAR
     return raw.where(~unseen), raw.where(unseen)

@@ -22,6 +22,7 @@ GAUGES = (
     metrics.UP,
 )
 
+DEFAULT_TOPIC = "internacoes"
 STORAGE_JOBS = ("hdfs-namenode", "hdfs-datanode")
 
 
@@ -32,7 +33,7 @@ def rate_history(samples: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.union(more), rates)
 
 
-def panel_values(samples: DataFrame, at: Column, topic: str = "internacoes") -> DataFrame:
+def panel_values(samples: DataFrame, at: Column, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """What each series on the dashboard shows at one instant: a counter's rate or a gauge's latest value.
 
     Only the last minutes are read, in one scan. Messages are shown for `topic` alone, and `up` for

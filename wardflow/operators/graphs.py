@@ -30,28 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*draws).alias("lowest"))
         labels = Lookup(offers.groupBy("node").agg(F.min("lowest")["name"].alias("label")), "node")
         merges.append(labels.rows)
-        edges = _relabelled(edges, labels)
-
-
-def communities(edges: DataFrame) -> DataFrame:
-    """`node` and `community` for every node, merging nodes for as long as that raises modularity.
-
-    Edges have a `weight`, count in both directions and may be loops. In each pass a community picks
-    the neighbour with which it would gain most, and joins it if that one is stronger and stays put
-    itself. A community is thus named after the node that absorbed all the others.
-    """
-    arcs = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
-    merges: list[DataFrame] = []
-    while True:
-        summed = arcs.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
-        arcs, total = checkpointed_with(summed, F.sum("weight"))
-        if not merges:
-            merges.append(arcs.select(F.col("source").alias("node"), F.col("source").alias("label")).distinct())
-        moves = Lookup(_community_moves(arcs, total), "node")
-        if moves.is_empty:
-            return _final_labels(merges).withColumnRenamed("label", "community")
-        merges.append(moves.rows)
-        arcs = _relabelled(arcs, moves)
+        edges = relabelled(edges, labels, *ends)
 
 
 def follow_to_roots(forest: DataFrame) -> DataFrame:
@@ -73,28 +52,12 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
         )
 
 
-def _community_moves(arcs: DataFrame, total: float) -> DataFrame:
-    volumes = arcs.groupBy("source").agg(F.sum("weight").alias("own"))
-    gain = F.col("weight") - F.col("own") * F.col("other") / total
-    favourites = (
-        arcs.where("source != target")
-        .join(volumes.toDF("target", "other"), "target")
-        .join(volumes, "source")
-        .where(gain > 0)
-        .groupBy("source", "own")
-        .agg(F.max(F.struct(gain.alias("gain"), "other", "target")).alias("best"))
-        .select("source", "own", "best.*")
-    )
-    wishes = favourites.where("other > own OR (other = own AND target > source)").select("source", "target")
-    return wishes.toDF("node", "label").join(wishes, F.col("label") == F.col("source"), "left_anti")
-
-
-def _relabelled(edges: DataFrame, labels: Lookup) -> DataFrame:
-    """The edges with both ends renamed. An end without a label keeps its name."""
-    for end in ("source", "target"):
-        labelled = labels.join(edges.withColumnRenamed(end, "node"), "left")
-        edges = labelled.withColumn(end, F.coalesce("label", "node")).drop("node", "label")
-    return edges
+def relabelled(rows: DataFrame, labels: Lookup, *columns: str) -> DataFrame:
+    """The rows with the nodes in those columns renamed. A node without a label keeps its name."""
+    for name in columns:
+        labelled = labels.join(rows.withColumnRenamed(name, "node"), "left")
+        rows = labelled.withColumn(name, F.coalesce("label", "node")).drop("node", "label")
+    return rows
 
 
 def _final_labels(merges: Sequence[DataFrame]) -> DataFrame:

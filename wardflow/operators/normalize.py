@@ -49,6 +49,14 @@ def normalize(raw: DataFrame, states: States = STATE_BY_PREFIX) -> DataFrame:
     return raw.select("n_aih", *(rule.alias(name) for name, rule in event_rules(states).items()))
 
 
+def renormalize(events: DataFrame, states: States = STATE_BY_PREFIX) -> DataFrame:
+    """The events that carry their raw row, with all fields that follow from it made anew."""
+    rules = event_rules(states)
+    kept = (name for name in events.columns if name not in rules)
+    unpacked = events.where(F.col("raw_aih").isNotNull()).select(*kept, "raw_aih.*")
+    return unpacked.withColumns(rules).select(*events.columns)
+
+
 def to_events(numbered: DataFrame, load: Load, states: States = STATE_BY_PREFIX) -> DataFrame:
     """Full events from raw rows that have their record `id` and their `row_no` in the load."""
     not_in_source = F.lit(None).cast("string")

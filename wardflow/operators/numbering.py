@@ -42,7 +42,8 @@ def number_rows(rows: DataFrame, order: Sequence[SortKey], **tie_breakers: Colum
     A checkpoint pins the sampled ranges, so a retried task can't shift any number.
     """
     rows = _sorted(rows, order, tie_breakers) if order else rows.withColumns(tie_breakers)
-    placed = checkpointed(rows.withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = checkpointed(rows.withColumns(places))
     # One row per Spark partition, however many rows there are.
     parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
     last_number = F.sum("size").over(Window.orderBy("_part"))

@@ -58,7 +58,8 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     share = damping * F.col("weight") / F.col("outgoing")
     moving = edges.join(outgoing, "source").select("source", "target", share, F.lit(False))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    return moving.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))).toDF("source", "target", "share", "stays")
+    loops = nodes.select("node", "node", F.lit(0.0), F.lit(True))
+    return moving.union(loops).toDF("source", "target", "share", "stays")
 
 
 def _step(transitions: DataFrame, iterates: DataFrame) -> DataFrame:

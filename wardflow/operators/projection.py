@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_once(rows: DataFrame, *kept: str, **computed: Column) -> DataFrame:
+def select_once(rows: DataFrame, /, *kept: str, **computed: Column) -> DataFrame:
     """The `kept` columns followed by the `computed` ones, each evaluated once per row.
 
     After a plain `select`, Spark copies an expression into every later filter on its column, and

@@ -47,7 +47,9 @@ def run_batch_layer(
         )
         store.merged_view.upsert(as_merged_rows(totals, now))
         record_batch_run(spark, store.ledger, counts, now)
-    log.info("Batch layer finished: %s", counts)
+    if counts.groups_set_aside:
+        log.warning("Set aside %d groups that have no state or no admission month", counts.groups_set_aside)
+    log.info("The batch layer reduced %d records to %d groups", counts.records, counts.groups)
     return counts
 
 

@@ -9,6 +9,7 @@ from wardflow.operators.normalize import Load
 from wardflow.plans.batch_layer import run_batch_layer
 from wardflow.plans.ledger import RunCounts, create_ledger
 from wardflow.plans.publish import publish_admissions
+from wardflow.session import partitions_for
 from wardflow.sources.archive import Archive
 from wardflow.sources.serving import ServingStore
 from wardflow.sources.topic import Topic
@@ -16,6 +17,8 @@ from wardflow.streaming.archiver import start_archiver
 from wardflow.streaming.runtime import StreamRun
 from wardflow.streaming.speed_layer import start_speed_layer
 
+_MESSAGES_PER_STATE_PARTITION = 250_000
+
 
 def run_all_stages(
     raw: DataFrame,
@@ -29,11 +32,11 @@ def run_all_stages(
     """Publish a load, let the archiver and the speed layer catch up side by side, then run the batch layer."""
     spark = raw.sparkSession
     create_ledger(spark, store.ledger, load.sent_at)
-    publish_admissions(raw, topic, load, states=states)
+    sent = publish_admissions(raw, topic, load, states=states)
 
     archiving = StreamRun(f"{checkpoints}/archiver", catch_up=True)
-    # A load spans few windows, so the state is a few rows per state.
-    windowing = StreamRun(f"{checkpoints}/speed_layer", catch_up=True, state_partitions=1)
+    partitions = partitions_for(spark, sent, _MESSAGES_PER_STATE_PARTITION)
+    windowing = StreamRun(f"{checkpoints}/speed_layer", catch_up=True, state_partitions=partitions)
     with ExitStack() as streams:
         archiver = start_archiver(topic.stream(spark, archiving.checkpoint), archive, archiving)
         streams.callback(archiver.stop)

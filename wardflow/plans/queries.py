@@ -16,7 +16,7 @@ from wardflow.operators.monthly import MONTH_KEY, MONTHLY_FIELDS
 from wardflow.operators.normalize import Load, normalize
 from wardflow.operators.selection import Selection
 from wardflow.plans import incremental, ledger, maintenance, reading
-from wardflow.plans.batch_layer import run_batch_layer, run_counts
+from wardflow.plans.batch_layer import refresh_breakdowns, run_batch_layer, run_counts
 from wardflow.plans.end_to_end import run_all_stages
 from wardflow.plans.publish import following_load, publish_admissions, with_change_kind
 from wardflow.sources.archive import Archive
@@ -135,14 +135,15 @@ def batch_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, store = Archive(work.path("archive")), work.store(BATCH_VIEW, MERGED_VIEW, RUN_LEDGER)
     work.inputs.archive_lines().select("json_line").write.text(archive.path)
     run_batch_layer(spark, archive, store, RUN_TIME)
-    return store.batch_view.read().select(
-        *MONTH_KEY,
-        *monthly.TOTALS,
-        F.array_size(F.map_keys("internacoes_por_faixa_etaria")).alias("faixa_entries"),
-        F.array_size(F.map_keys("internacoes_por_cid")).alias("cid_entries"),
-        "processado_em",
-        "versao_batch",
-    )
+    return _with_map_sizes(store.batch_view.read())
+
+
+def refresh_view_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored batch view after filling its two maps from the archive, which leaves its totals alone."""
+    work = Workspace(spark, data_dir)
+    view = work.store(BATCH_VIEW).batch_view
+    refresh_breakdowns(spark, work.inputs.archive, view)
+    return _with_map_sizes(view.read())
 
 
 def batch_layer_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,6 +248,17 @@ def _sort_columns_in_order(inputs: Warehouse, selection: Selection) -> DataFrame
     return selection.number(rows.select(*(key.name for key in selection.sort_keys())))
 
 
+def _with_map_sizes(batch_view: DataFrame) -> DataFrame:
+    return batch_view.select(
+        *MONTH_KEY,
+        *monthly.TOTALS,
+        F.array_size(F.map_keys("internacoes_por_faixa_etaria")).alias("faixa_entries"),
+        F.array_size(F.map_keys("internacoes_por_cid")).alias("cid_entries"),
+        "processado_em",
+        "versao_batch",
+    )
+
+
 def _stored_breakdown(work: Workspace, field: str) -> DataFrame:
     maps = write_table(monthly.monthly_breakdown(work.inputs.events(), field), work.path("breakdown"))
     return monthly.map_to_counts(maps, MONTH_KEY, field)

@@ -37,14 +37,18 @@ class ViewReader:
         if name not in self._views:
             raise ValueError(f"Unknown view {name!r}; choose from {sorted(self._views)}")
         rows = self._views[name] if where is None else self._views[name].where(where)
-        order = [key.column() for key in SERVING_LAYOUTS[name].order]
-        page = first_rows(rows, order, min(max(limit, 1), MAX_LIMIT))
+        page = first_rows(rows, SERVING_LAYOUTS[name].order, _clamped(limit))
         return page.select(F.col("row_no").cast("int"), *(columns or rows.columns))
 
-    def register(self) -> None:
-        """Make the views available to `spark.sql` as temporary views."""
-        for name, view in self._views.items():
-            view.createOrReplaceTempView(name)
+    def sql(self, statement: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+        """The first rows of a SELECT over the views, under a clamped `limit` even if it has one of its own.
+
+        The statement runs as a subquery, so Spark refuses anything that would write or change a setting.
+        """
+        spark = next(iter(self._views.values())).sparkSession
+        named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self._views)
+        select = statement.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+        return spark.sql(f"WITH {named} SELECT * FROM (\n{select}\n)", **self._views).limit(_clamped(limit))
 
 
 def expire_speed_rows(
@@ -56,3 +60,7 @@ def expire_speed_rows(
     """
     age = F.unix_micros(write_time(now)) - F.unix_micros("processado_em")
     speed_view.retain(age < lifetime // timedelta(microseconds=1))
+
+
+def _clamped(limit: int) -> int:
+    return min(max(limit, 1), MAX_LIMIT)

@@ -16,6 +16,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM interprets longer methods instead of compiling them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader per session, every stream would compile its generated code anew.

@@ -37,14 +37,13 @@ class Archive:
         folders = DAY_FOLDERS if self.by_day else {}
         if self.format == "parquet":
             return spark.read.schema(extended(schema, **folders)).parquet(self.path)
-        lines = spark.read.schema(record(json_line=TEXT, **folders)).text(self.path, lineSep="\n")
-        records = lines.where(~is_blank_line())
-        return decode_json(records, F.col("json_line"), schema, list(folders)).select(*schema.names, *folders)
+        records = self._text(spark).where(~is_blank_line())
+        decoded = decode_json(records, F.col("json_line"), schema, list(folders))
+        return decoded.select(*schema.names, *(F.col(name).cast(data_type) for name, data_type in folders.items()))
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         """Every line of a JSON archive as it stands, with the name of its file."""
-        lines = spark.read.schema(record(json_line=TEXT)).text(self.path, lineSep="\n")
-        return lines.select("_metadata.file_name", "json_line")
+        return self._text(spark).select("_metadata.file_name", "json_line")
 
     def appender(self, records: DataFrame) -> DataStreamWriter:
         """A sink that adds files and never rewrites one. Its commit log hides unfinished batches."""
@@ -53,6 +52,11 @@ class Archive:
         writer = records.writeStream.format(self.format).options(path=self.path, timeZone="UTC")
         return writer.partitionBy(*DAY_FOLDERS) if self.by_day else writer
 
+    def _text(self, spark: SparkSession) -> DataFrame:
+        # The text source takes no other type than text, not even for the values in folder names.
+        columns = ["json_line", *(DAY_FOLDERS if self.by_day else ())]
+        return spark.read.schema(record(**dict.fromkeys(columns, TEXT))).text(self.path, lineSep="\n")
+
 
 def is_blank_line() -> Column:
     """Whether `json_line` has nothing but spaces, tabs and line ends."""

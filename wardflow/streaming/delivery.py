@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardflow.functions.admissions import STATE_BY_PREFIX, States
 from wardflow.functions.events import rejection_reason
-from wardflow.operators.messages import ENVELOPE, decode_events, decode_json, payload_text
-from wardflow.schemas import MESSAGE, MESSAGE_POSITION, NARROW_EVENT, TEXT, combined, extended, subset
+from wardflow.operators.messages import ENVELOPE, decode_events, decode_json, payload_text, valid_events
+from wardflow.operators.normalize import renormalize
+from wardflow.schemas import EVENT, MESSAGE, MESSAGE_POSITION, NARROW_EVENT, TEXT, combined, extended, subset
 from wardflow.streaming.runtime import BatchSink, StreamRun
 
 FLAT_EVENT = combined(subset(MESSAGE, ENVELOPE), NARROW_EVENT)
@@ -54,6 +56,15 @@ def start_dead_letter_router(
     return run.start(messages.sparkSession, judged.writeStream.foreachBatch(route))
 
 
+def repaired_dead_letters(dead_letters: DataFrame, states: States = STATE_BY_PREFIX) -> DataFrame:
+    """The dead letters that turn valid when rebuilt from their raw row, as flat events with the old `reason`.
+
+    This recovers what a faulty sender got wrong, without asking it to send again.
+    """
+    events = decode_events(dead_letters, EVENT.names, keep=[*ENVELOPE, "reason"])
+    return valid_events(renormalize(events, states)).select(*FLAT_EVENT.names, "reason")
+
+
 def start_deduplicator(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append the first event of each id, however much later it is repeated. Events without id are dropped.
 

@@ -14,6 +14,7 @@ from wardflow.schemas import ARCHIVED_EVENT, INT, LONG, MESSAGE_POSITION, extend
 from wardflow.sources.archive import DAY_FOLDERS, Archive
 from wardflow.sources.serving import MERGED_VIEW, RUN_LEDGER, SPEED_VIEW
 from wardflow.sources.topic import FolderTopic
+from wardflow.sources.warehouse import Warehouse
 from wardflow.streaming import delivery, feed_watch, speed_layer
 from wardflow.streaming.archiver import start_archiver
 from wardflow.streaming.runtime import BatchSink
@@ -155,6 +156,14 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.unionByName(accepted, allowMissingColumns=True)
 
 
+def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected messages that become valid events when they are rebuilt from the raw row inside them."""
+    inputs = Warehouse(spark, data_dir)
+    dead_letters = delivery.with_verdict(inputs.messages()).dropna(subset="reason")
+    repaired = delivery.repaired_dead_letters(dead_letters, inputs.states())
+    return repaired.select(*MESSAGE_POSITION, "reason", "id", "uf", "cid_principal", "valor_aih")
+
+
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each admission on the topic."""
     work = Workspace(spark, data_dir)
