@@ -102,7 +102,9 @@ class Feed:
 
     def add(self, *rows: dict) -> None:
         numbered = ({"kafka_offset": offset, **row} for offset, row in enumerate(rows, self._rows))
-        pq.write_table(arrow_table(self._schema, numbered), self.folder / f"{self._files}.parquet")
+        unfinished = self.folder / "_unfinished"
+        pq.write_table(arrow_table(self._schema, numbered), unfinished)
+        unfinished.rename(self.folder / f"{self._files}.parquet")
         self._files += 1
         self._rows += len(rows)
 

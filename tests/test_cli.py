@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import admission, arrow_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, run_sql, tuples
+from wardflow.catalog import QUERIES
 from wardflow.cli import build_parser, options
+from wardflow.definitions import sql_definition
 from wardflow.schemas import RAW_ADMISSION
 from wardflow.sources.archive import Archive
 from wardflow.sources.topic import KafkaTopic
@@ -66,10 +68,22 @@ def test_all_stages_at_once_and_the_jobs_around_them(spark, run, store, tmp_path
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
 
 
+def test_layers_with_one_cutoff_count_no_event_twice(spark, run, store, small_warehouse):
+    archive, topic = f"{small_warehouse}/master_events.parquet", f"{small_warehouse}/topic_messages.parquet"
+    run(f"batch --archive {archive} --archive-format parquet --store @store --cutoff 2025-08-29")
+    run(f"speed-months --topic {topic} --store @store --checkpoint @months --cutoff 2025-08-29 --catch-up")
+    assert_rows(store.merged_view.read().drop("atualizado_em"), tuples(QUERIES["merged_view"](spark, small_warehouse)))
+
+
 def test_reports_on_a_warehouse(spark, run, small_warehouse, tmp_path):
-    assert "kafka_server_consumer_lag" in run(f"dashboard --samples {small_warehouse}/metric_samples.parquet")
-    run(f"query monthly_view --data {small_warehouse} --output @view")
-    assert spark.read.parquet(str(tmp_path / "view")).columns[:3] == ["uf", "ano", "mes"]
+    samples, topic = f"{small_warehouse}/metric_samples.parquet", f"{small_warehouse}/topic_messages.parquet"
+    assert "kafka_server_consumer_lag" in run(f"dashboard --samples {samples}")
+    run(f"query monthly_view --data {small_warehouse} --output @monthly_view")
+    run(f"alerts --samples {samples} --output @stream_lag_alerts --checkpoint @alerting --catch-up")
+    run(f"minutes --topic {topic} --output @closed_tumbling_windows --checkpoint @minutes --catch-up")
+    for name in ("monthly_view", "stream_lag_alerts", "closed_tumbling_windows"):
+        expected = run_sql(sql_definition(QUERIES[name]), small_warehouse)
+        assert spark.read.parquet(str(tmp_path / name)).count() == expected.num_rows > 0
 
 
 @pytest.mark.parametrize("mistake", ["--start-date 2024", "--order nothing", "--total -1", "--changes-only"])

@@ -41,6 +41,11 @@ def test_components_of_a_long_chain_a_star_and_repeated_edges(spark):
     assert groups_of(connected_components(edges)) == expected
 
 
+def test_planning_stays_fast_over_many_passes(spark):
+    chain = spark.range(50_000).selectExpr("id AS source", "id + 1 AS target")
+    assert_rows(connected_components(chain).groupBy("component").count().select("count"), [(50_001,)])
+
+
 def test_following_parents_has_no_depth_limit(spark):
     forest = frame(spark, "node int, parent int", [(0, None), (99, None), *((n, n - 1) for n in range(1, 41))])
     expected = [(99, 99, 0), *((node, 0, node) for node in range(41))]

@@ -137,3 +137,10 @@ def test_the_forecast_follows_growth_and_never_looks_at_its_own_year(spark):
         assert months.count() == 12
         busy = months.where(F.col("forecast") > 0).select("uf", "mes", "last_year", "forecast")
         assert tuples(busy) == [("SP", 6, 8, pytest.approx(16))]
+
+
+@pytest.mark.parametrize("year", [2021, 2023])
+def test_one_exceptional_month_does_not_move_the_forecast(spark, year):
+    steady = [{"dt_inter": f"{past}{month:02}15"} for past in range(2020, 2024) for month in range(1, 13)] * 5
+    months = forecast.forecast_year(admissions(spark, steady + [{"dt_inter": f"{year}0315"}] * 200), 2024)
+    assert [row.forecast for row in months.collect()] == pytest.approx([5] * 12)

@@ -11,6 +11,7 @@ from tests.compare import assert_rows, tuples
 from wardflow.session import settings_applied
 from wardflow.sources.archive import Archive
 from wardflow.sources.keyed_table import FolderTable
+from wardflow.sources.topic import FolderTopic
 from wardflow.streaming import delivery, feed_watch, speed_layer
 from wardflow.streaming.archiver import start_archiver
 from wardflow.streaming.runtime import BatchSink, StreamRun
@@ -86,6 +87,17 @@ class TestSpeedLayer:
         assert_rows(store.speed_view.read(), before)
         assert [row[3:6] for row in before] == [(2, 1, 20.0)] * 2
 
+    def test_a_running_stream_picks_up_messages_as_they_arrive(self, spark, feed, store, job):
+        live = replace(feed.run, catch_up=False)
+        query = job(FolderTopic(str(feed.folder)).stream(spark, live.checkpoint), live)
+        try:
+            for count in (1, 2):
+                feed.add(message(count))
+                query.processAllAvailable()
+                assert_rows(store.speed_view.read().select("total_internacoes"), [(count,)] * 2)
+        finally:
+            query.stop()
+
     def test_a_batch_without_valid_events_writes_nothing(self, feed, job, tmp_path):
         feed.consume(job, GARBLED, message(valor_aih=-1))
         assert not list((tmp_path / "store").rglob("*.parquet"))

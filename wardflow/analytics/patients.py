@@ -87,7 +87,7 @@ def transfer_links(raw: DataFrame) -> DataFrame:
 
 def care_episodes(raw: DataFrame) -> DataFrame:
     """Each authorization with its episode: all that transfers connect it to, named after the smallest."""
-    members = checkpointed(connected_components(transfer_links(raw)).withColumnRenamed("node", "n_aih"))
+    members = connected_components(transfer_links(raw)).withColumnRenamed("node", "n_aih")
     episodes = members.groupBy("component").agg(F.min("n_aih").alias("episode_id"), F.count("*").alias("episode_size"))
     linked = Lookup(episodes, "component").join(members)
     authorizations = select_once(raw, n_aih=authorization()).dropna().distinct()

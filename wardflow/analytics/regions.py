@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.analytics.flows import as_edges
-from wardflow.operators.graphs import relabelled
-from wardflow.operators.lineage import checkpointed
+from wardflow.operators.graphs import ENDS, relabelled
+from wardflow.operators.lineage import checkpointed, stored
 from wardflow.operators.lookup import Lookup
 
 
@@ -20,12 +20,11 @@ def care_regions(flows: DataFrame, self_containment: float = 0.75) -> DataFrame:
     A region is named after the municipality that absorbed the others. The share that it really treats
     is null if none of its residents was admitted.
     """
-    edges = checkpointed(as_edges(flows))
+    edges = stored(as_edges(flows))
     members = _totals(edges).selectExpr("node AS municipio", "node AS region", "residents AS resident_admissions")
     while not (moves := Lookup(_moves(edges, self_containment), "node")).is_empty:
-        members = checkpointed(relabelled(members, moves, "region"))
-        merged = relabelled(edges, moves, "source", "target")
-        edges = checkpointed(merged.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+        members = stored(relabelled(members, moves, "region"))
+        edges = stored(relabelled(edges, moves, *ENDS).groupBy(*ENDS).agg(F.sum("weight").alias("weight")))
 
     sizes = members.groupBy("region").agg(F.count("*").alias("region_municipalities"))
     shares = _totals(edges).selectExpr("node AS region", "try_divide(inside, residents) AS self_containment")

@@ -67,7 +67,8 @@ def unarchived_messages(messages: DataFrame, archived: DataFrame) -> DataFrame:
     sending = F.unhex(F.sha1(F.to_json(F.struct("id", "emitido_em")))).alias("sending")
     identified = decode_events(messages, ["id", "emitido_em"]).dropna(subset="id")
     sent = checkpointed(identified.select(*ENVELOPE, "id", sending))
-    missing = Lookup(archived.select(sending).distinct(), "sending").join(sent, "left_anti")
+    kept = archived.select(sending).distinct().hint("merge")
+    missing = Lookup(sent.select("sending").distinct().join(kept, "sending", "left_anti"), "sending").join(sent)
     overdue = F.col("kafka_timestamp") <= archived.agg(F.max("ingestao_timestamp")).scalar()
     return missing.select(*ENVELOPE, "id", F.when(overdue, "lost").otherwise("pending").alias("finding"))
 

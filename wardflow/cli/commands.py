@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from wardflow.catalog import QUERIES
 from wardflow.cli import options
 from wardflow.cli.options import OptionGroup, open_archive, open_store, open_topic, option, stream_run, stream_topic
+from wardflow.monitoring.alerts import start_grade_alerts
 from wardflow.monitoring.dashboard import DEFAULT_TOPIC, panel_values
 from wardflow.monitoring.series import newest_time
+from wardflow.operators.monthly import sent_after
 from wardflow.operators.normalize import Load
 from wardflow.operators.selection import Selection
 from wardflow.plans import maintenance, reading
@@ -19,6 +21,7 @@ from wardflow.plans.end_to_end import run_all_stages
 from wardflow.plans.publish import following_load, publish_admissions
 from wardflow.schemas import METRIC_SAMPLE
 from wardflow.sources.archive import Archive
+from wardflow.sources.files import stream_files
 from wardflow.sources.keyed_table import FolderTable
 from wardflow.sources.serving import SERVING_LAYOUTS
 from wardflow.streaming import delivery, feed_watch, speed_layer
@@ -30,6 +33,7 @@ COMMANDS: dict[str, tuple[Command, tuple[OptionGroup, ...]]] = {}
 
 _OUTPUT = option("--output", required=True, help="the folder to write to")
 _OPTIONAL_OUTPUT = option("--output", help="write all rows to this new folder instead of showing the first ones")
+_SAMPLES = option("--samples", required=True, help="a Parquet path with the scraped samples")
 _RUN_TIME = option("--run-time", type=options.instant, help="the time to take as the present")
 _LIMIT = option("--limit", type=int, default=reading.DEFAULT_LIMIT, help=f"at most {reading.MAX_LIMIT}")
 
@@ -77,14 +81,15 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     options.archive(),
     options.store,
     _RUN_TIME,
+    option("--cutoff", type=options.instant, help="leave the events sent after this to speed-months"),
     option("--breakdowns", action="store_true", help="also fill the maps by age band and by diagnosis"),
 )
 def batch(spark: SparkSession, args: Namespace) -> None:
     """Recompute the monthly views from the whole archive and note the run in the ledger."""
     source, store = open_archive(args), open_store(spark, args)
-    counts = run_batch_layer(spark, source, store, args.run_time)
-    if args.breakdowns and counts.records:
-        refresh_breakdowns(spark, source, store.batch_view)
+    until = ~sent_after(args.cutoff) if args.cutoff else None
+    if run_batch_layer(spark, source, store, args.run_time, until).records and args.breakdowns:
+        refresh_breakdowns(spark, source, store.batch_view, until)
 
 
 @command(options.consumer("latest", speed_layer.DEFAULT_MAX_PER_BATCH), options.store)
@@ -105,6 +110,12 @@ def speed_months(spark: SparkSession, args: Namespace) -> None:
     speed_layer.start_speed_months(stream_topic(spark, args), view, stream_run(args), args.cutoff).awaitTermination()
 
 
+@command(options.consumer(), _OUTPUT)
+def minutes(spark: SparkSession, args: Namespace) -> None:
+    """Append each state's totals per minute once they are final."""
+    speed_layer.start_closed_windows(stream_topic(spark, args), args.output, stream_run(args)).awaitTermination()
+
+
 @command(options.consumer(), options.store)
 def progress(spark: SparkSession, args: Namespace) -> None:
     """Keep the ledger's speed row current with the offsets read."""
@@ -190,7 +201,7 @@ def convert(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    option("--samples", required=True, help="a Parquet path with the scraped samples"),
+    _SAMPLES,
     option("--at", type=options.instant, help="by default the time of the newest sample"),
     option("--topic-name", default=DEFAULT_TOPIC, help="the topic whose message rate is shown"),
     _OPTIONAL_OUTPUT,
@@ -202,11 +213,14 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
     _deliver(panel_values(samples, at, args.topic_name), args.output)
 
 
-@command(
-    option("name", choices=QUERIES, metavar="NAME", help=f"one of {', '.join(QUERIES)}"),
-    option("--data", required=True, help="the warehouse: a folder with each table as <name>.parquet"),
-    _OPTIONAL_OUTPUT,
-)
+@command(_SAMPLES, options.stream, _OUTPUT)
+def alerts(spark: SparkSession, args: Namespace) -> None:
+    """Append an alert whenever a partition's consumer lag changes color."""
+    samples = stream_files(spark, args.samples, METRIC_SAMPLE)
+    start_grade_alerts(samples, args.output, stream_run(args)).awaitTermination()
+
+
+@command(options.ready_made_query, _OPTIONAL_OUTPUT)
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made audit, analysis, model or job on a warehouse."""
     _deliver(QUERIES[args.name](spark, args.data), args.output)

@@ -1,13 +1,14 @@
 """The options that several jobs share, each group next to the function that turns it into an object."""
 
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.catalog import QUERIES
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.selection import DEFAULT_ORDER, Selection
 from wardflow.sources.archive import Archive
@@ -76,30 +77,34 @@ def open_topic(args: Namespace) -> Topic:
     return KafkaTopic(servers, name)
 
 
+def stream(parser: ArgumentParser) -> None:
+    group = parser.add_argument_group("stream")
+    group.add_argument("--checkpoint", required=True, help="shared folder for this stream's position and state")
+    group.add_argument("--interval", help="time between batches, such as '10 seconds'")
+    group.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
+    group.add_argument("--state-partitions", type=int, help="fixed by the first run")
+
+
+def stream_run(args: Namespace) -> StreamRun:
+    return StreamRun(args.checkpoint, args.interval, args.catch_up, args.state_partitions)
+
+
 def consumer(start: str = "earliest", max_per_batch: int = 0) -> OptionGroup:
     """The options of a job that streams the topic, with that job's defaults."""
 
     def add_options(parser: ArgumentParser) -> None:
         topic(parser)
-        group = parser.add_argument_group("stream")
-        group.add_argument("--checkpoint", required=True, help="shared folder for this stream's position and state")
-        group.add_argument(
+        parser.add_argument(
             "--start", type=_start, default=start, help=f"earliest, latest or a time; first run only (default {start})"
         )
-        group.add_argument(
+        parser.add_argument(
             "--max-per-batch", type=int, default=max_per_batch, help=f"0 for no cap (default {max_per_batch})"
         )
-        group.add_argument("--interval", help="time between batches, such as '10 seconds'")
-        group.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
-        group.add_argument("--state-partitions", type=int, help="fixed by the first run")
+        stream(parser)
 
     return add_options
 
 
-def stream_run(args: Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.interval, args.catch_up, args.state_partitions)
-
-
 def stream_topic(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(args).stream(spark, args.checkpoint, args.start, args.max_per_batch)
 
@@ -128,5 +133,12 @@ def open_store(spark: SparkSession, args: Namespace) -> ServingStore:
     return ServingStore.in_folder(spark, args.store)
 
 
+def ready_made_query(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries listed below")
+    parser.add_argument("--data", required=True, help="the warehouse: a folder with each table as <name>.parquet")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in QUERIES.items())
+
+
 def _start(text: str) -> Start:
     return text if text in ("earliest", "latest") else instant(text)

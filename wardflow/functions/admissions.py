@@ -29,8 +29,12 @@ STATE_BY_PREFIX: States = {
     "50": "MS", "51": "MT", "52": "GO", "53": "DF",
 }
 
-# The first age of each age band.
-AGE_BAND_STARTS = (0, 5, 10, 15, 20, 30, 40, 50, 60, 70, 80)
+# The age bands and the last age of each. The oldest band is open.
+AGE_BANDS = {
+    "0-4": 4, "5-9": 9, "10-14": 14, "15-19": 19,
+    "20-29": 29, "30-39": 39, "40-49": 49, "50-59": 59, "60-69": 69, "70-79": 79,
+}
+OLDEST_BAND = "80+"
 
 # Values of `cod_idade`, the unit of the age.
 AGE_IN_DAYS, AGE_IN_MONTHS, AGE_PAST_100 = 2, 3, 5
@@ -90,10 +94,9 @@ def age_years() -> Column:
 
 def age_band(age: Column) -> Column:
     """The band of an age, from '0-4' (negative ages too) to '80+'; null for an unknown age."""
-    oldest = AGE_BAND_STARTS[-1]
-    band = F.when(age >= oldest, f"{oldest}+")
-    for start, following in zip(AGE_BAND_STARTS, AGE_BAND_STARTS[1:]):
-        band = band.when(age < following, f"{start}-{following - 1}")
+    band = F.when(age > max(AGE_BANDS.values()), OLDEST_BAND)
+    for name, last_age in AGE_BANDS.items():
+        band = band.when(age <= last_age, name)
     return band
 
 

@@ -1,11 +1,12 @@
 """A year of monthly admissions per state, forecast from the years before."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import STATE_BY_PREFIX, States, state
+from wardflow.functions.cleaning import ColumnOrName
 from wardflow.functions.dates import raw_date
 from wardflow.operators.projection import select_once
 
@@ -13,6 +14,8 @@ from wardflow.operators.projection import select_once
 _YEARLY_DECAY = 0.6
 # With this many admissions a year, a state's own pattern counts as much as the country's.
 _HALF_CREDIBLE = 10_000
+# A month is a one-off if it differs from its usual count by this fraction plus that many standard deviations.
+_USUAL_DRIFT, _USUAL_DEVIATIONS = 0.5, 4
 
 
 def forecast_year(raw: DataFrame, year: int, learning_years: int = 4, states: States = STATE_BY_PREFIX) -> DataFrame:
@@ -25,29 +28,28 @@ def forecast_year(raw: DataFrame, year: int, learning_years: int = 4, states: St
     """
     past = [f"in_{earlier}" for earlier in range(year - learning_years, year)]
     counts = _monthly_counts(raw, range(year - learning_years, year + 1), states)
-    weighted = sum(F.col(name) * _YEARLY_DECAY**age for age, name in enumerate(reversed(past)))
     in_state, in_month, in_country = Window.partitionBy("uf"), Window.partitionBy("mes"), Window.partitionBy()
+    as_counted = {"last_year": F.col(past[-1]), "known": F.sum(sum(map(F.col, past))).over(in_state) > 0}
+    history = _without_one_offs(counts.withColumns(as_counted).where("known"), past)
 
     def next_level(area: WindowSpec) -> Column:
         totals = [F.sum(name).over(area) for name in past]
-        return totals[-1] * _median_growth(totals)
+        growth = _median(F.try_divide(later, earlier) for earlier, later in zip(totals, totals[1:]))
+        return totals[-1] * F.coalesce(growth, F.lit(1.0))
 
+    weighted = sum(F.col(name) * _YEARLY_DECAY**age for age, name in enumerate(reversed(past)))
     state_total, country_total = F.sum(weighted).over(in_state), F.sum(weighted).over(in_country)
     own = next_level(in_state) * F.try_divide(weighted, state_total)
     pooled = next_level(in_country) * F.try_divide(F.sum(weighted).over(in_month) * state_total, country_total**2)
     volume = F.sum(past[-1]).over(in_state)
     credibility = volume / (volume + _HALF_CREDIBLE)
-    return (
-        counts.withColumns({"forecast": credibility * own + (1 - credibility) * pooled, "known": state_total > 0})
-        .where("known")
-        .select(
-            "uf",
-            F.lit(year).alias("ano"),
-            "mes",
-            F.col(f"in_{year}").alias("actual"),
-            F.col(past[-1]).alias("last_year"),
-            "forecast",
-        )
+    return history.select(
+        "uf",
+        F.lit(year).alias("ano"),
+        "mes",
+        F.col(f"in_{year}").alias("actual"),
+        "last_year",
+        F.zeroifnull(credibility * own + (1 - credibility) * pooled).alias("forecast"),
     )
 
 
@@ -62,8 +64,16 @@ def _monthly_counts(raw: DataFrame, years: range, states: States) -> DataFrame:
     )
 
 
-def _median_growth(totals: Sequence[Column]) -> Column:
-    """The median ratio of one year to the one before, which ignores a single odd year; 1 without any."""
-    ratios = (F.try_divide(later, earlier) for earlier, later in zip(totals, totals[1:]))
-    known = F.sort_array(F.array_compact(F.array(*ratios).cast("array<double>")))
-    return F.coalesce(F.get(known, ((F.size(known) - 1) / 2).cast("int")), F.lit(1.0))
+def _without_one_offs(counts: DataFrame, years: Sequence[str]) -> DataFrame:
+    """Replace a count by that month's median where an epidemic or a faulty load has made it an exception."""
+    usual = F.col("usual")
+    leeway = _USUAL_DRIFT * usual + _USUAL_DEVIATIONS * F.sqrt(usual + 1)
+    cleaned = {name: F.when(F.abs(F.col(name) - usual) > leeway, usual).otherwise(F.col(name)) for name in years}
+    return counts.withColumn("usual", _median(years)).withColumns(cleaned)
+
+
+def _median(values: Iterable[ColumnOrName]) -> Column:
+    """The median of a row's values other than null."""
+    known = F.sort_array(F.array_compact(F.array(*values).cast("array<double>")))
+    lower, upper = (F.get(known, F.floor((F.size(known) - shift) / 2).cast("int")) for shift in (1, 0))
+    return (lower + upper) / 2

@@ -60,7 +60,7 @@ def link_patients(raw: DataFrame, threshold: float = 0.9) -> DataFrame:
     identities = checkpointed(rows.dropna(subset="identity").groupBy("identity").agg(*fields))
     links = checkpointed(_links(_clues(identities), threshold))
 
-    members = checkpointed(connected_components(links.select("source", "target")).toDF("identity", "component"))
+    members = connected_components(links).withColumnRenamed("node", "identity")
     names = Lookup(members.groupBy("component").agg(F.max("identity").alias("name")), "component")
     evidence = links.groupBy(F.col("source").alias("identity")).agg(F.max("probability").alias("match_probability"))
     linked = Lookup(names.join(members).join(evidence.hint("merge"), "identity").drop("component"), "identity")

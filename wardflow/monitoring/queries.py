@@ -59,5 +59,5 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     samples = stream_files(spark, work.inputs.path("metric_samples"), METRIC_SAMPLE)
     raised = BatchSink(work.path("alerts"), alerts.ALERT)
-    alerts.start_grade_alerts(samples, raised.path, work.catch_up_on("metric_samples")).awaitTermination()
+    alerts.start_grade_alerts(samples, raised.path, work.catch_up()).awaitTermination()
     return raised.read(spark).drop("metric")

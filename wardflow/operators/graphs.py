@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregates over an edge table with the columns `source` and `target`.
 
-Iterations end in reliable checkpoints, and a node's neighbours are never gathered in one place.
+Every pass ends in a table in the shared folder, and a node's neighbours are never gathered in one place.
 """
 
 from collections.abc import Sequence
@@ -8,29 +8,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.lineage import checkpointed_with
+from wardflow.operators.lineage import stored_with
 from wardflow.operators.lookup import Lookup
 
+ENDS = ("source", "target")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and a `component` label for every node that has an edge to another.
+    """`node` and a `component` label for every node that has an edge to another, as a checkpoint.
 
     In each pass a node takes the name of whichever of itself and its neighbours hashes lowest, and
     nodes of one name merge. The graph shrinks geometrically, so even a long chain needs only about
     log n passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    ends = ("source", "target")
-    merges: list[DataFrame] = []
+    passes: list[Lookup] = []
     while True:
-        undirected = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        edges, remaining = checkpointed_with(undirected.where("source != target").distinct(), F.count("*"))
-        if merges and not remaining:
-            return _final_labels(merges).withColumnRenamed("label", "component")
-        draws = (F.struct(F.xxhash64(end, F.lit(len(merges))).alias("draw"), F.col(end).alias("name")) for end in ends)
-        offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*draws).alias("lowest"))
-        labels = Lookup(offers.groupBy("node").agg(F.min("lowest")["name"].alias("label")), "node")
-        merges.append(labels.rows)
-        edges = relabelled(edges, labels, *ends)
+        undirected = edges.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS)
+        edges, remaining = stored_with(undirected.where("source != target").distinct(), F.count("*"))
+        if passes and not remaining:
+            return _final_labels(passes)
+        draws = (F.struct(F.xxhash64(end, F.lit(len(passes))).alias("draw"), F.col(end).alias("name")) for end in ENDS)
+        offers = edges.select(F.explode(F.array(*ENDS)).alias("node"), F.least(*draws).alias("lowest"))
+        passes.append(Lookup(offers.groupBy("node").agg(F.min("lowest")["name"].alias("label")), "node"))
+        edges = relabelled(edges, passes[-1], *ENDS)
 
 
 def follow_to_roots(forest: DataFrame) -> DataFrame:
@@ -39,34 +39,28 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
     Roots have a null parent and there must be no cycles. Each pass doubles the distance covered.
     """
     has_parent = F.col("parent").isNotNull()
-    paths = forest.withColumns(
-        {"root": F.coalesce("parent", "node"), "hops": has_parent.cast("int"), "open": has_parent}
-    )
+    first_hop = {"root": F.coalesce("parent", "node"), "hops": has_parent.cast("int"), "open": has_parent}
+    paths = forest.withColumns(first_hop)
     while True:
-        paths, still_open = checkpointed_with(paths, F.count_if("open"))
+        paths, still_open = stored_with(paths, F.count_if("open"))
         if not still_open:
             return paths.select(*forest.columns, "root", "hops")
-        onward = Lookup(paths.select("node", "root", "hops", "open").toDF("root", "next", "further", "open"), "root")
-        paths = onward.join(paths.drop("open")).select(
-            *forest.columns, F.col("next").alias("root"), (F.col("hops") + F.col("further")).alias("hops"), "open"
-        )
+        onward = Lookup(paths.selectExpr("node AS root", "root AS next", "hops AS further", "open"), "root")
+        joined = onward.join(paths.drop("open"))
+        paths = joined.selectExpr(*forest.columns, "next AS root", "hops + further AS hops", "open")
 
 
 def relabelled(rows: DataFrame, labels: Lookup, *columns: str) -> DataFrame:
-    """The rows with the nodes in those columns renamed. A node without a label keeps its name."""
+    """The rows with each `node` in those columns replaced by its `label`. A node without one keeps its name."""
     for name in columns:
         labelled = labels.join(rows.withColumnRenamed(name, "node"), "left")
         rows = labelled.withColumn(name, F.coalesce("label", "node")).drop("node", "label")
     return rows
 
 
-def _final_labels(merges: Sequence[DataFrame]) -> DataFrame:
-    """Chain the renamings of all passes, from the last and smallest back to the first.
-
-    Each join shuffles both sides anew, which lets adaptive execution split a dominant label.
-    """
-    labels = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        later = labels.toDF("label", "final")
-        labels = earlier.join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
-    return labels
+def _final_labels(passes: Sequence[Lookup]) -> DataFrame:
+    """Chain the renamings of all passes, from the last and smallest back to the first."""
+    labels = passes[-1]
+    for earlier in reversed(passes[:-1]):
+        labels = Lookup(relabelled(earlier.rows.toDF("member", "final"), labels, "final").toDF("node", "label"), "node")
+    return labels.rows.toDF("node", "component")

@@ -1,20 +1,40 @@
-"""Reliable checkpoints: results that are reused or iterated on survive the loss of executors."""
+"""Results that are reused or iterated on go to the shared folder, where they survive the loss of executors."""
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
-from wardflow.session import shared_folder
+from wardflow.session import scratch_folder, shared_folder
+from wardflow.sources.files import write_table
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into the shared folder."""
+    """Compute the rows once, as a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def checkpointed_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Checkpoint the rows and evaluate an aggregate over them in the same pass."""
+    return _measured(checkpointed, rows, measure)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a Parquet table. Loops that join their result to itself must use this.
+
+    A checkpoint inherits the size estimate of its plan. In such a loop the digits of that number
+    multiply with every pass, and after a dozen passes planning takes minutes. A table has a real size.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def stored_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Store the rows and evaluate an aggregate over them in the same pass."""
+    return _measured(stored, rows, measure)
+
+
+def _measured(compute: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     observation = Observation()
-    stable = checkpointed(rows.observe(observation, measure.alias("measure")))
-    return stable, observation.get["measure"]
+    result = compute(rows.observe(observation, measure.alias("measure")))
+    return result, observation.get["measure"]

@@ -12,6 +12,13 @@ from wardflow.session import partitions_for, settings_applied
 _STEPS_PER_SWEEP = 10
 _EDGES_PER_PARTITION = 5_000
 
+# Appends the next iterate to each node's history, which travels along the node's own loop.
+_STEP = """
+    SELECT /*+ SHUFFLE_HASH(iterates) */ target AS node,
+           concat(first(history) FILTER (WHERE stays), array(1 + sum(share * element_at(history, -1)))) AS history
+    FROM {{transitions}} JOIN ({iterates}) AS iterates ON source = node
+    GROUP BY target"""
+
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """`node` and `score` for the ends of edges with `source`, `target` and a positive `weight`.
@@ -19,11 +26,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     A node without outgoing edges passes its score to all nodes evenly. That case needs no step of
     its own: the scores are the solution of x = 1 + damping * Px, scaled to add up to 1. If a step
     changes no x by more than `tolerance`, none is off by more than that fraction.
-
-    Plain iteration takes about 150 steps on graphs with closed regions. So after each sweep of
-    steps the iterates are blended into the one with the least residual (Sidi, "Vector extrapolation
-    methods with applications to solution of large systems of equations and to PageRank
-    computations", 2008). Should that ever do worse than plain iteration, it is given up.
     """
     spark = edges.sparkSession
     transitions, size = checkpointed_with(_transitions(edges, damping), F.count("*"))
@@ -36,22 +38,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         return _converged(checkpointed(transitions.repartition("source")), damping, tolerance)
 
 
-def _converged(transitions: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    scores = transitions.where("stays").select(F.col("source").alias("node"), F.lit(1.0).alias("x"))
-    extrapolate, bound = True, math.inf
-    while True:
-        iterates = scores.select("node", F.array("x").alias("history"))
-        for _ in range(_STEPS_PER_SWEEP):
-            iterates = _step(transitions, iterates)
-        iterates, progress = checkpointed_with(iterates, _progress())
-        latest = F.col("history")[_STEPS_PER_SWEEP]
-        if (progress.largest_change or 0.0) <= tolerance:
-            return iterates.select("node", (latest / progress.mass).alias("score"))
-        extrapolate &= progress.total_change <= bound
-        bound = progress.total_change * damping**_STEPS_PER_SWEEP
-        scores = iterates.select("node", (_blend(progress.products) if extrapolate else latest).alias("x"))
-
-
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     """The share of its source's score that each edge carries, and for each node a loop that `stays`."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
@@ -62,27 +48,44 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     return moving.union(loops).toDF("source", "target", "share", "stays")
 
 
-def _step(transitions: DataFrame, iterates: DataFrame) -> DataFrame:
-    """Append the next iterate to each node's history, which travels along the node's loop."""
-    history = F.first(F.when(F.col("stays"), F.col("history")), ignorenulls=True)
-    received = F.sum(F.col("share") * F.element_at("history", -1))
-    return (
-        transitions.join(iterates.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.concat(history, F.array(1 + received)).alias("history"))
-    )
+def _converged(transitions: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Sweep until the scores stand still.
+
+    Plain iteration takes about 150 steps on graphs with closed regions. So after each sweep the
+    iterates are blended into the one with the least residual (Sidi, "Vector extrapolation methods
+    with applications to solution of large systems of equations and to PageRank computations", 2008).
+    Should that ever do worse than plain iteration, it is given up.
+    """
+    scores = transitions.where("stays").selectExpr("source AS node", "1D AS x")
+    latest, measure = F.element_at("history", -1), _progress()
+    extrapolate, bound = True, math.inf
+    while True:
+        iterates, progress = checkpointed_with(_sweep(transitions, scores), measure)
+        if (progress.largest_change or 0.0) <= tolerance:
+            return iterates.select("node", (latest / progress.mass).alias("score"))
+        extrapolate &= progress.total_change <= bound
+        bound = progress.total_change * damping**_STEPS_PER_SWEEP
+        scores = iterates.select("node", (_blend(progress.products) if extrapolate else latest).alias("x"))
+
+
+def _sweep(transitions: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each node's `history`: its score and the following iterates. As one statement, it is analyzed only once."""
+    statement = "SELECT node, array(x) AS history FROM {scores}"
+    for _ in range(_STEPS_PER_SWEEP):
+        statement = _STEP.format(iterates=statement)
+    return transitions.sparkSession.sql(statement, transitions=transitions, scores=scores)
 
 
 def _progress() -> Column:
     """An aggregate of fixed size: how much the last step changed, and the inner products of all changes."""
-    history = F.col("history")
-    changes = [history[step + 1] - history[step] for step in range(_STEPS_PER_SWEEP)]
+    changes = [f"(history[{step + 1}] - history[{step}])" for step in range(_STEPS_PER_SWEEP)]
     upper_triangle = zip(*np.triu_indices(_STEPS_PER_SWEEP))
+    last_change = F.abs(F.expr(changes[-1]))
     return F.struct(
-        F.sum(history[_STEPS_PER_SWEEP]).alias("mass"),
-        F.max(F.abs(changes[-1])).alias("largest_change"),
-        F.sum(F.abs(changes[-1])).alias("total_change"),
-        F.array(*(F.sum(changes[i] * changes[j]) for i, j in upper_triangle)).alias("products"),
+        F.sum(F.element_at("history", -1)).alias("mass"),
+        F.max(last_change).alias("largest_change"),
+        F.sum(last_change).alias("total_change"),
+        F.array(*(F.expr(f"sum({changes[i]} * {changes[j]})") for i, j in upper_triangle)).alias("products"),
     )
 
 
@@ -94,6 +97,6 @@ def _blend(products: list[float]) -> Column:
     lengths = np.sqrt(np.diag(gram))
     conditioned = gram / np.outer(lengths, lengths) + 1e-14 * np.eye(_STEPS_PER_SWEEP)
     weights = np.linalg.solve(conditioned, 1 / lengths) / lengths
-    history, latest = F.col("history"), F.col("history")[_STEPS_PER_SWEEP]
+    latest = f"history[{_STEPS_PER_SWEEP}]"
     shares = enumerate((weights / weights.sum()).tolist(), start=1)
-    return sum((share * (history[step] - latest) for step, share in shares), latest)
+    return F.expr(" + ".join([latest, *(f"{share!r}D * (history[{step}] - {latest})" for step, share in shares)]))

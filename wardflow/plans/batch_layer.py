@@ -1,6 +1,7 @@
 """The batch layer: the monthly view, recomputed from the whole archive."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,21 +24,20 @@ def run_batch_layer(
     archive: Archive,
     store: ServingStore,
     now: datetime | None = None,
-    ingested_before: datetime | None = None,
+    until: Column | None = None,
 ) -> RunCounts:
     """Upsert the archive's monthly totals into the batch and merged views, then note the run in the ledger.
 
     The archive is scanned once. Totals replace stored ones, so a run can be repeated safely. A
     missing or empty archive writes nothing; any other read error fails the run before it writes.
+
+    `until` ends the history by a condition on `emitido_em` or `ingestao_timestamp`. With
+    `~sent_after(cutoff)`, the batch rows and the speed rows of that cutoff count no event twice.
     """
     if not archive.exists(spark):
         log.warning("There is no archive at %s", archive.path)
         return RunCounts()
-    if ingested_before is None:
-        events = archive.read(spark, MONTHLY_FIELDS)
-    else:
-        events = archive.read(spark, [*MONTHLY_FIELDS, "ingestao_timestamp"])
-        events = events.where(F.col("ingestao_timestamp") < F.lit(ingested_before))
+    events = _history(spark, archive, MONTHLY_FIELDS, until)
     totals, measured = checkpointed_with(monthly_totals(events), run_counts())
     counts = RunCounts(*measured)
     if counts.records:
@@ -67,7 +67,16 @@ def as_merged_rows(totals: DataFrame, now: datetime) -> DataFrame:
     return totals.withColumns({"fonte": F.lit("batch"), "atualizado_em": F.lit(now)})
 
 
-def refresh_breakdowns(spark: SparkSession, archive: Archive, batch_view: KeyedTable) -> None:
+def refresh_breakdowns(
+    spark: SparkSession, archive: Archive, batch_view: KeyedTable, until: Column | None = None
+) -> None:
     """Fill the batch view's maps by age band and by diagnosis, leaving its totals as they are."""
     for field in BREAKDOWNS:
-        batch_view.upsert(monthly_breakdown(archive.read(spark, ["uf", "data_internacao", field]), field))
+        events = _history(spark, archive, ["uf", "data_internacao", field], until)
+        batch_view.upsert(monthly_breakdown(events, field))
+
+
+def _history(spark: SparkSession, archive: Archive, fields: Sequence[str], until: Column | None) -> DataFrame:
+    if until is None:
+        return archive.read(spark, fields)
+    return archive.read(spark, [*fields, "emitido_em", "ingestao_timestamp"]).where(until)

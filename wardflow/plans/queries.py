@@ -55,7 +55,7 @@ def normalize_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content id of each distinct raw row and how often the row occurs."""
-    raw = Warehouse(spark, data_dir).admissions(spread=True)
+    raw = Warehouse(spark, data_dir).admissions()
     return raw.groupBy(record_id().alias("id"), "n_aih").agg(F.count("*").alias("copies"))
 
 
@@ -103,7 +103,7 @@ def publish_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of a load of only those rows that the archive lacks, as new or changed."""
     work = Workspace(spark, data_dir)
     topic, archived = FolderTopic(work.path("topic")), work.inputs.events()
-    raw, load = work.inputs.admissions(spread=True), following_load(archived, FIRST_LOAD)
+    raw, load = work.inputs.admissions(), following_load(archived, FIRST_LOAD)
     publish_admissions(raw, topic, load, Selection(order=None), work.inputs.states(), unless_in=archived)
     fields = ["id", "raw_aih.n_aih", "uf"]
     return with_change_kind(decode_events(topic.read(spark), fields).select(*fields), archived)
@@ -150,7 +150,7 @@ def batch_layer_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged view after runs over part of the archive, over all of it and over a missing one."""
     work = Workspace(spark, data_dir)
     store, earlier = work.store(MERGED_VIEW), datetime(2025, 8, 20, tzinfo=UTC)
-    run_batch_layer(spark, work.inputs.archive, store, earlier, ingested_before=earlier)
+    run_batch_layer(spark, work.inputs.archive, store, earlier, until=F.col("ingestao_timestamp") < F.lit(earlier))
     run_batch_layer(spark, work.inputs.archive, store, RUN_TIME)
     run_batch_layer(spark, Archive(work.path("missing")), store, RUN_TIME + timedelta(hours=1))
     return store.merged_view.read()

@@ -93,7 +93,15 @@ RAW_ADMISSION = record(
     ind_vdrl=INT,
     diag_princ=TEXT,
     diag_secun=TEXT,
-    **{f"diagsec{slot}": TEXT for slot in range(1, 10)},
+    diagsec1=TEXT,
+    diagsec2=TEXT,
+    diagsec3=TEXT,
+    diagsec4=TEXT,
+    diagsec5=TEXT,
+    diagsec6=TEXT,
+    diagsec7=TEXT,
+    diagsec8=TEXT,
+    diagsec9=TEXT,
     cid_morte=TEXT,
 )
 

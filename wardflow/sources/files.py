@@ -34,9 +34,6 @@ class Folder:
         found = self.file_system.globStatus((self / f"{label}=*").location) or []
         return sorted(int(status.getPath().getName().removeprefix(f"{label}=")) for status in found)
 
-    def create(self) -> None:
-        self.file_system.mkdirs(self.location)
-
 
 class Draft:
     """A new subfolder that stays hidden until it is published, so readers see all of it or nothing.
@@ -78,10 +75,18 @@ class Draft:
         self._folder.file_system.delete(self._folder.location, True)
 
 
+def read_table(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Exactly the schema's columns of some Parquet paths. No paths give no rows."""
+    if not paths:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        return spark.range(1).selectExpr(*nulls).limit(0)
+    return spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write Parquet to a path that must be new, and return what was written as read back from there."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_table(rows.sparkSession, rows.schema, path)
 
 
 def write_once(rows: DataFrame, parent: str, name: str) -> DataFrame:
@@ -92,7 +97,7 @@ def write_once(rows: DataFrame, parent: str, name: str) -> DataFrame:
     with Draft(Folder(rows.sparkSession, parent)) as draft:
         draft.write(rows)
         draft.publish_as(name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{parent}/{name}")
+    return read_table(rows.sparkSession, rows.schema, f"{parent}/{name}")
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

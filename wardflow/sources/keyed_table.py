@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from wardflow.operators.numbering import SortKey, sort_keys
 from wardflow.operators.upsert import CHANGE, apply_changes, as_change
-from wardflow.sources.files import Draft, Folder
+from wardflow.sources.files import Draft, Folder, read_table
 
 SNAPSHOT = "snapshot"
 
@@ -113,7 +113,7 @@ class FolderTable:
         snapshots = [f"{root}/{SNAPSHOT}={snapshot}"] if snapshot else []
         changes = [f"{root}/{CHANGE}={number}" for number in range(snapshot + 1, last_change + 1)]
         if len(snapshots + changes) <= 1:
-            return self._spark.read.schema(schema).parquet(*snapshots, *changes)
+            return read_table(self._spark, schema, *snapshots, *changes)
         base = as_change(self._read_as_of(snapshot, snapshot), schema).withColumn(CHANGE, F.lit(snapshot))
         later = self._spark.read.schema(base.schema).option("basePath", root).parquet(*changes)
         return apply_changes(base.unionByName(later), self.layout.keys)

@@ -15,6 +15,8 @@ Start = Literal["earliest", "latest"] | datetime
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     def publish(self, messages: DataFrame, sent_at: datetime) -> None:
         """Append messages made by `encode_events`."""
 
@@ -110,10 +112,10 @@ class FolderTopic:
         messages = stream_files(spark, self.path, MESSAGE, files_per_batch)
         if start == "earliest":
             return messages
-        # Kept with the checkpoint: finding the start anew after a restart would skip messages.
+        # One row per partition, kept with the checkpoint: finding them anew on a restart would skip messages.
         starts = write_once(self._start_offsets(spark, start), checkpoint, "start_offsets")
         started = F.col("start_offset").isNull() | (F.col("kafka_offset") >= F.col("start_offset"))
-        return messages.join(starts, "kafka_partition", "left").where(started).drop("start_offset")
+        return messages.join(F.broadcast(starts), "kafka_partition", "left").where(started).drop("start_offset")
 
     def _start_offsets(self, spark: SparkSession, start: Start) -> DataFrame:
         offset = F.max("kafka_offset") + 1

@@ -69,7 +69,7 @@ def archive_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after three runs of the archiver: on half the topic, on the rest and on nothing new."""
     work = Workspace(spark, data_dir)
-    topic, run = FolderTopic(work.path("topic")), work.catch_up_on("topic_messages")
+    topic, run = FolderTopic(work.path("topic")), work.catch_up()
     traced = extended(ARCHIVED_EVENT, kafka_partition=LONG, kafka_offset=LONG, run_no=INT)
     archive = Archive(work.path("archive"), schema=traced)
 
@@ -87,7 +87,7 @@ def archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored speed view after the speed layer has caught up on the topic."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     view = work.store(SPEED_VIEW).speed_view
     speed_layer.start_speed_layer(messages, view, run, now=RUN_TIME).awaitTermination()
     diagnoses = F.array_size(F.map_keys("internacoes_por_cid")).alias("cid_entries")
@@ -97,7 +97,7 @@ def speed_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new speed view after two runs on half the topic each; the second can't reopen closed windows."""
     work = Workspace(spark, data_dir)
-    topic, run, view = FolderTopic(work.path("topic")), work.catch_up_on("topic_messages"), work.table(SPEED_VIEW)
+    topic, run, view = FolderTopic(work.path("topic")), work.catch_up(stateful=True), work.table(SPEED_VIEW)
     for half in _halves(work.inputs.messages()):
         topic.append(half)
         speed_layer.start_speed_layer(topic.stream(spark, run.checkpoint), view, run).awaitTermination()
@@ -107,7 +107,7 @@ def speed_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final totals of each state and minute that has closed."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     speed_layer.start_closed_windows(messages, work.path("minutes"), run).awaitTermination()
     return work.read("minutes", speed_layer.CLOSED_WINDOW)
 
@@ -115,7 +115,7 @@ def closed_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each state and sliding window's map of admissions by diagnosis."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     counts = work.table(speed_layer.WINDOW_DIAGNOSES)
     speed_layer.start_window_diagnoses(messages, counts, run).awaitTermination()
     return map_to_counts(speed_layer.window_diagnosis_maps(counts), SPEED_VIEW.keys, "cid_principal")
@@ -124,7 +124,7 @@ def window_diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_speed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored merged view after its speed rows have been updated from the messages past the cutoff."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     view = work.store(MERGED_VIEW).merged_view
     speed_layer.start_speed_months(messages, view, run, BATCH_CUTOFF, RUN_TIME).awaitTermination()
     return view.read()
@@ -133,7 +133,7 @@ def stream_speed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat events that a consumer gets if it joins the topic at the start of 1 September 2025."""
     work = Workspace(spark, data_dir)
-    run, start = work.catch_up_on("topic_messages"), datetime(2025, 9, 1, tzinfo=UTC)
+    run, start = work.catch_up(), datetime(2025, 9, 1, tzinfo=UTC)
     topic = work.inputs.topic
     one_file_per_core = topic.messages_per_file * spark.sparkContext.defaultParallelism
     messages = topic.stream(spark, run.checkpoint, start, max_per_batch=one_file_per_core)
@@ -167,7 +167,7 @@ def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first message of each admission on the topic."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     passed = BatchSink(work.path("passed"), delivery.FLAT_EVENT)
     delivery.start_deduplicator(messages, passed.path, run).awaitTermination()
     return passed.read(spark).select("id", *ENVELOPE, "uf", "valor_aih")
@@ -176,7 +176,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after a stream has read the topic and recorded its offsets."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     ledger = work.store(RUN_LEDGER).ledger
     feed_watch.start_progress_recorder(messages, ledger, run, RUN_TIME).awaitTermination()
     return ledger.read()
@@ -194,7 +194,7 @@ def stream_replay_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which each state's feed was active."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     activity = work.table(feed_watch.FEED_ACTIVITY)
     feed_watch.start_feed_activity(messages, activity, run).awaitTermination()
     return feed_watch.feed_sessions(activity.read())
@@ -203,7 +203,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the valid events and estimates of their distinct facilities and admissions."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     variety = work.table(feed_watch.FEED_VARIETY)
     feed_watch.start_feed_variety(messages, variety, run).awaitTermination()
     return variety.read()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardflow.session import settings_applied
-from wardflow.sources.files import Folder, write_once
+from wardflow.sources.files import Folder, read_table, write_once
 from wardflow.sources.keyed_table import KeyedTable
 
 LIVE_INTERVAL = "1 second"
@@ -70,11 +70,10 @@ class BatchSink:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All batches."""
-        return self._read(spark, [self.path] if Folder(spark, self.path).exists() else [])
+        paths = [self.path] if Folder(spark, self.path).exists() else []
+        return read_table(spark, self.schema, *paths)
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """One batch. The one before the first is empty."""
-        return self._read(spark, [f"{self.path}/batch={batch_id}"] if batch_id >= 0 else [])
-
-    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        paths = [f"{self.path}/batch={batch_id}"] if batch_id >= 0 else []
+        return read_table(spark, self.schema, *paths)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardflow.session import partitions_for, scratch_folder
+from wardflow.sources.files import read_table
 from wardflow.sources.keyed_table import FolderTable, TableLayout
 from wardflow.sources.serving import ServingStore
 from wardflow.sources.warehouse import Warehouse
@@ -18,7 +19,7 @@ BATCH_CUTOFF = datetime(2025, 8, 29, tzinfo=UTC)
 # Events archived before this are the history from which views and models start.
 HISTORY_END = datetime(2025, 8, 28, tzinfo=UTC)
 
-_INPUT_BYTES_PER_STATE_PARTITION = 1024**2
+_TOPIC_BYTES_PER_STATE_PARTITION = 1024**2
 
 
 class Workspace:
@@ -34,7 +35,7 @@ class Workspace:
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A Parquet folder that a job has written here."""
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return read_table(self.spark, schema, self.path(name))
 
     def table(self, layout: TableLayout) -> FolderTable:
         return FolderTable(self.spark, self.path(layout.name), layout)
@@ -46,15 +47,16 @@ class Workspace:
             store.tables[layout.name].upsert(self.inputs.stored(layout))
         return store
 
-    def catch_up_on(self, table: str) -> StreamRun:
-        """A run that streams an input table to its end.
+    def catch_up(self, stateful: bool = False) -> StreamRun:
+        """A run that streams its input to the end.
 
-        Stateful streams don't adapt their partitions, so those are sized from the table here.
+        A stateful stream can't adapt its partitions, so those are sized from the topic here.
         """
-        partitions = partitions_for(self.spark, self.inputs.size(table), _INPUT_BYTES_PER_STATE_PARTITION)
+        size = self.inputs.size("topic_messages") if stateful else None
+        partitions = size and partitions_for(self.spark, size, _TOPIC_BYTES_PER_STATE_PARTITION)
         return StreamRun(self.path("checkpoint"), catch_up=True, state_partitions=partitions)
 
-    def topic_stream(self) -> tuple[DataFrame, StreamRun]:
+    def topic_stream(self, stateful: bool = False) -> tuple[DataFrame, StreamRun]:
         """The warehouse's topic as a stream from its start, and the run that consumes it."""
-        run = self.catch_up_on("topic_messages")
+        run = self.catch_up(stateful)
         return self.inputs.topic.stream(self.spark, run.checkpoint), run
