@@ -4,12 +4,13 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import admissions, at, event, frame
+from tests.builders import admissions, at, event, frame, message
 from tests.compare import assert_rows, tuples
 from wardflow.operators.messages import decode_events
 from wardflow.operators.normalize import Load
 from wardflow.plans import incremental, maintenance
 from wardflow.plans.batch_layer import refresh_breakdowns, run_batch_layer
+from wardflow.plans.handover import advance_cutoff
 from wardflow.plans.ledger import RunCounts, create_ledger
 from wardflow.plans.publish import following_load, publish_admissions
 from wardflow.plans.reading import ViewReader, expire_speed_rows
@@ -80,6 +81,7 @@ class TestBatchLayer:
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             run_batch_layer(spark, Archive(archive.path, "parquet"), store, at(60))
         assert_rows(store.merged_view.read().select("total_internacoes", "atualizado_em"), [(1, at(0))])
+        assert_rows(store.ledger.read().select("status", "ultima_execucao"), [("erro", at(60))])
 
     def test_maps_and_totals_are_written_independently(self, spark, store, tmp_path):
         archive = json_archive(tmp_path, event(), event(), event(cid_principal="A09"), event(cid_principal=None))
@@ -90,6 +92,21 @@ class TestBatchLayer:
         assert (row.internacoes_por_cid, row.internacoes_por_faixa_etaria) == ({"A09": 1, "J189": 2}, {})
 
 
+def test_moving_the_cutoff_counts_no_event_twice(spark, store, feed, tmp_path):
+    may = {"timestamp": "2024-01-01T00:00:10"}
+    june = {"timestamp": "2024-01-01T00:00:20", "data_internacao": "2023-06-01"}
+    archive, topic = json_archive(tmp_path, event(**may), event(**june)), FolderTopic(str(feed.folder))
+    feed.add(message(**may), message(**june))
+
+    def view_after(cutoff):
+        advance_cutoff(spark, archive, topic, store, feed.run, cutoff).awaitTermination()
+        return store.merged_view.read().select("mes", "fonte", "total_internacoes")
+
+    assert_rows(view_after(at(0)), [(5, "speed", 1), (6, "speed", 1)])
+    for _ in range(2):
+        assert_rows(view_after(at(10)), [(5, "batch", 1), (5, "speed", 0), (6, "speed", 1)])
+
+
 def test_a_refresh_needs_only_the_new_events_and_can_be_repeated(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), incremental.RUNNING_MONTHS)
     history = [event(), event(dias_permanencia=None), event(uf="RJ")]

@@ -68,10 +68,12 @@ def test_all_stages_at_once_and_the_jobs_around_them(spark, run, store, tmp_path
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
 
 
-def test_layers_with_one_cutoff_count_no_event_twice(spark, run, store, small_warehouse):
-    archive, topic = f"{small_warehouse}/master_events.parquet", f"{small_warehouse}/topic_messages.parquet"
-    run(f"batch --archive {archive} --archive-format parquet --store @store --cutoff 2025-08-29")
-    run(f"speed-months --topic {topic} --store @store --checkpoint @months --cutoff 2025-08-29 --catch-up")
+@pytest.mark.parametrize("jobs", [["batch {archive}", "speed-months {stream}"], ["hand-over {archive} {stream}"]])
+def test_layers_with_one_cutoff_count_no_event_twice(spark, run, store, small_warehouse, jobs):
+    archive = f"--archive {small_warehouse}/master_events.parquet --archive-format parquet"
+    stream = f"--topic {small_warehouse}/topic_messages.parquet --checkpoint @months --catch-up"
+    for job in jobs:
+        run(f"{job.format(archive=archive, stream=stream)} --store @store --cutoff 2025-08-29")
     assert_rows(store.merged_view.read().drop("atualizado_em"), tuples(QUERIES["merged_view"](spark, small_warehouse)))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import admission, admissions, at, frame
 from tests.compare import assert_rows
+from wardflow.functions.cleaning import WHITE_SPACE
 from wardflow.operators.normalize import Load, normalize, renormalize, to_events
 from wardflow.schemas import EVENT, RAW_ADMISSION, TEXT, record
 from wardflow.sources.raw import conform_admissions
@@ -17,6 +18,10 @@ CASES = [
     ({"cnes": "  "}, "cnes", None),
     ({"diag_princ": "j18 "}, "cid_principal", "j18"),
     ({"dt_inter": " 20240229"}, "data_internacao", "2024-02-29 00:00:00"),
+    ({"dt_inter": f"{WHITE_SPACE}20240229{WHITE_SPACE}"}, "data_internacao", "2024-02-29 00:00:00"),
+    ({"dt_inter": "\u200b20240229"}, "data_internacao", None),
+    ({"dt_inter": "2024-02-29"}, "data_internacao", None),
+    ({"dt_inter": "20240229\n1"}, "data_internacao", None),
     ({"dt_inter": "00010101"}, "data_internacao", "0001-01-01 00:00:00"),
     ({"dt_inter": "15821010"}, "data_internacao", "1582-10-10 00:00:00"),
     *(

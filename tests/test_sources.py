@@ -4,15 +4,17 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import admissions, at, frame, message
 from tests.compare import assert_rows
 from wardflow.operators.normalize import Load
 from wardflow.plans.publish import publish_admissions
-from wardflow.schemas import RAW_ADMISSION
+from wardflow.schemas import MESSAGE, RAW_ADMISSION
 from wardflow.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from wardflow.sources.raw import DatabaseTable, conform_admissions, scan_admissions
+from wardflow.sources.serving import ServingStore
 from wardflow.sources.topic import FolderTopic, KafkaTopic
 from wardflow.streaming.delivery import start_flat_events
 
@@ -56,6 +58,29 @@ def test_kafka_is_asked_for_the_start_the_cap_and_safe_delivery():
     assert topic.write_options().items() >= {"kafka.acks": "all", "kafka.compression.type": "zstd"}.items()
 
 
+def test_kafka_records_become_messages(spark):
+    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    session = Mock()
+    session.readStream.format().options().load.return_value = frame(spark, layout, [(b"SP", b"{}", "t", 1, 2, at(3))])
+    messages = KafkaTopic("broker.invalid:9092", "t").stream(session, "checkpoint")
+    assert messages.schema == MESSAGE
+    assert_rows(messages, [(1, 2, at(3), b"SP", b"{}")])
+
+
+def test_kafka_and_cassandra_get_the_rows_that_their_connectors_expect(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: saved.append((writer._df, options)))
+    messages = frame(spark, "msg_key binary, msg_value binary, replay_sequence long", [(b"SP", b"{}", 1)])
+    KafkaTopic("broker.invalid:9092", "t").publish(messages, at(0))
+    statuses = frame(spark, "tipo_processamento string, status string", [("batch", None), (None, "no key")])
+    ServingStore.in_cassandra(spark, "serving").ledger.upsert(statuses)
+
+    (records, _), (rows, options) = saved
+    assert records.first().asDict() == {"key": b"SP", "value": b"{}"}
+    assert_rows(rows, [("batch", None)])
+    assert options.items() >= {"keyspace": "serving", "table": "controle_processamento", "mode": "append"}.items()
+
+
 def test_a_second_load_gets_new_offsets(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for _ in range(2):

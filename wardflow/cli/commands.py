@@ -18,6 +18,7 @@ from wardflow.operators.selection import Selection
 from wardflow.plans import maintenance, reading
 from wardflow.plans.batch_layer import refresh_breakdowns, run_batch_layer
 from wardflow.plans.end_to_end import run_all_stages
+from wardflow.plans.handover import advance_cutoff
 from wardflow.plans.publish import following_load, publish_admissions
 from wardflow.schemas import METRIC_SAMPLE
 from wardflow.sources.archive import Archive
@@ -34,6 +35,7 @@ COMMANDS: dict[str, tuple[Command, tuple[OptionGroup, ...]]] = {}
 _OUTPUT = option("--output", required=True, help="the folder to write to")
 _OPTIONAL_OUTPUT = option("--output", help="write all rows to this new folder instead of showing the first ones")
 _SAMPLES = option("--samples", required=True, help="a Parquet path with the scraped samples")
+_CUTOFF = option("--cutoff", type=options.instant, required=True, help="events sent up to here are the batch layer's")
 _RUN_TIME = option("--run-time", type=options.instant, help="the time to take as the present")
 _LIMIT = option("--limit", type=int, default=reading.DEFAULT_LIMIT, help=f"at most {reading.MAX_LIMIT}")
 
@@ -99,17 +101,20 @@ def speed(spark: SparkSession, args: Namespace) -> None:
     speed_layer.start_speed_layer(stream_topic(spark, args), view, stream_run(args)).awaitTermination()
 
 
-@command(
-    options.consumer(),
-    options.store,
-    option("--cutoff", type=options.instant, required=True, help="events sent up to here are the batch layer's"),
-)
+@command(options.consumer(), options.store, _CUTOFF)
 def speed_months(spark: SparkSession, args: Namespace) -> None:
     """Keep the merged view's speed rows current from the events sent after a cutoff."""
     view = open_store(spark, args).merged_view
     speed_layer.start_speed_months(stream_topic(spark, args), view, stream_run(args), args.cutoff).awaitTermination()
 
 
+@command(options.archive(), options.topic, options.store, options.stream, _CUTOFF)
+def hand_over(spark: SparkSession, args: Namespace) -> None:
+    """Run the batch layer up to a new cutoff, then keep the speed rows current from there on."""
+    source, topic, store = open_archive(args), open_topic(args), open_store(spark, args)
+    advance_cutoff(spark, source, topic, store, stream_run(args), args.cutoff).awaitTermination()
+
+
 @command(options.consumer(), _OUTPUT)
 def minutes(spark: SparkSession, args: Namespace) -> None:
     """Append each state's totals per minute once they are final."""

@@ -10,6 +10,8 @@ ColumnOrName = Column | str
 
 # Unicode white space, which ends at U+3000. Spark's own `trim` removes plain spaces only.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Any run of the same characters, as a regular expression.
+PADDING = r"[\t-\r\x1c-\x1f\x85\p{Z}]*"
 
 
 def as_column(column: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardflow.functions.cleaning import ColumnOrName, as_column, stripped
+from wardflow.functions.cleaning import PADDING, ColumnOrName, as_column
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
@@ -13,13 +13,14 @@ SECONDS_PER_DAY = 86_400
 
 # Spark's casts accept year 0000 and abbreviated forms, so the shape is checked first.
 _ISO_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_RAW_DAY = "(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})"
 
 
 def raw_date(text: ColumnOrName) -> Column:
     """The day that trimmed `yyyyMMdd` text names, or null if there is no such day."""
-    digits = F.regexp_extract(stripped(text), r"\A(?!0000)[0-9]{8}\z", 0)
-    dash = F.lit("-")
-    return F.overlay(F.overlay(digits, dash, 7, 0), dash, 5, 0).try_cast("date")
+    # Text of any other shape matches the second alternative and becomes '--'. One pass does it all.
+    pattern = rf"(?s)\A(?:{PADDING}{_RAW_DAY}{PADDING}\z|.*)"
+    return F.regexp_replace(text, pattern, "$1-$2-$3").try_cast("date")
 
 
 def event_date_text(day: Column) -> Column:

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.monitoring.metrics import CONSUMER_LAG, GRADINGS, Grading
 from wardflow.monitoring.series import SERIES, points, with_earlier
-from wardflow.schemas import DOUBLE, TEXT, TIME, record
+from wardflow.schemas import DOUBLE, TEXT, TIME, record, subset
+from wardflow.sources.keyed_table import FolderTable, TableLayout
 from wardflow.streaming.runtime import BatchSink, StreamRun
 
 ALERT = record(metric=TEXT, label_text=TEXT, ts=TIME, previous_color=TEXT, color=TEXT, sample_value=DOUBLE)
 
-_POINT = record(metric=TEXT, label_text=TEXT, ts=TIME, sample_value=DOUBLE)
+_LAST_ALERTS = TableLayout("last_alerts", subset(ALERT, [*SERIES, "ts", "sample_value"]), key_order=",".join(SERIES))
 _SCRAPE_INTERVAL = "10 seconds"
 
 
@@ -28,23 +29,19 @@ def grade_changes(gauge: DataFrame, grading: Grading) -> DataFrame:
 def start_grade_alerts(samples: DataFrame, path: str, run: StreamRun, metric: str = CONSUMER_LAG) -> StreamingQuery:
     """Append an `ALERT` whenever a series of the metric changes color. Samples must arrive in time order.
 
-    The state is the point of each series' last alert, which has its current color. Every batch
-    stores that next to the checkpoint and reads the one of the batch before, so a retry or restart
-    finds the state it needs. Unlike per-key state functions, this spreads even one series over tasks.
+    The state is a table, next to the checkpoint, with the point of each series' last alert. It is
+    updated from the alerts as stored, so a retried batch changes neither. Unlike per-key state
+    functions, this spreads even one series over many tasks.
     """
-    alerts, last_alerts = BatchSink(path, ALERT), BatchSink(f"{run.checkpoint}/last_alerts", _POINT)
+    alerts = BatchSink(path, ALERT)
+    last_alerts = FolderTable(samples.sparkSession, f"{run.checkpoint}/{_LAST_ALERTS.name}", _LAST_ALERTS)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        known = last_alerts.read_batch(batch.sparkSession, batch_id - 1)
-        arrived = points(batch, [metric]).withColumn("is_new", F.lit(True))
-        changes = grade_changes(arrived.unionByName(known, allowMissingColumns=True), GRADINGS[metric])
+        arrived = points(batch).withColumn("is_new", F.lit(True))
+        changes = grade_changes(arrived.unionByName(last_alerts.read(), allowMissingColumns=True), GRADINGS[metric])
         raised = alerts.append(changes.where("is_new"), batch_id)
-        latest = (
-            known.unionByName(raised.select(*_POINT.names))
-            .groupBy(*SERIES)
-            .agg(F.max("ts").alias("ts"), F.max_by("sample_value", "ts").alias("sample_value"))
-        )
-        last_alerts.append(latest, batch_id)
+        latest = raised.groupBy(*SERIES).agg(F.max(F.struct("ts", "sample_value")).alias("point"))
+        last_alerts.upsert(latest.select(*SERIES, "point.*"))
 
     writer = samples.where(F.col("metric") == metric).writeStream.foreachBatch(raise_alerts)
     return run.start(samples.sparkSession, writer, _SCRAPE_INTERVAL)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.lineage import checkpointed_with
 from wardflow.operators.monthly import BREAKDOWNS, MONTHLY_FIELDS, monthly_breakdown, monthly_totals
-from wardflow.plans.ledger import RunCounts, record_batch_run
+from wardflow.plans.ledger import FAILED, RunCounts, record_batch_run, record_batch_status
 from wardflow.sources.archive import Archive
 from wardflow.sources.keyed_table import KeyedTable
 from wardflow.sources.serving import ServingStore
@@ -29,7 +29,8 @@ def run_batch_layer(
     """Upsert the archive's monthly totals into the batch and merged views, then note the run in the ledger.
 
     The archive is scanned once. Totals replace stored ones, so a run can be repeated safely. A
-    missing or empty archive writes nothing; any other read error fails the run before it writes.
+    missing or empty archive writes nothing; any other read error fails the run, which the ledger
+    shows, and leaves the views as they were.
 
     `until` ends the history by a condition on `emitido_em` or `ingestao_timestamp`. With
     `~sent_after(cutoff)`, the batch rows and the speed rows of that cutoff count no event twice.
@@ -37,16 +38,13 @@ def run_batch_layer(
     if not archive.exists(spark):
         log.warning("There is no archive at %s", archive.path)
         return RunCounts()
-    events = _history(spark, archive, MONTHLY_FIELDS, until)
-    totals, measured = checkpointed_with(monthly_totals(events), run_counts())
-    counts = RunCounts(*measured)
-    if counts.records:
-        now = now or datetime.now(UTC)
-        store.batch_view.upsert(
-            totals.withColumns({"processado_em": F.lit(now), "versao_batch": F.lit(BATCH_VERSION)})
-        )
-        store.merged_view.upsert(as_merged_rows(totals, now))
-        record_batch_run(spark, store.ledger, counts, now)
+    now = now or datetime.now(UTC)
+    try:
+        counts = _write_views(_history(spark, archive, MONTHLY_FIELDS, until), store, now)
+    except Exception as error:
+        record_batch_status(spark, store.ledger, FAILED, type(error).__name__, now)
+        raise
+    record_batch_run(spark, store.ledger, counts, now)
     if counts.groups_set_aside:
         log.warning("Set aside %d groups that have no state or no admission month", counts.groups_set_aside)
     log.info("The batch layer reduced %d records to %d groups", counts.records, counts.groups)
@@ -76,6 +74,15 @@ def refresh_breakdowns(
         batch_view.upsert(monthly_breakdown(events, field))
 
 
+def _write_views(events: DataFrame, store: ServingStore, now: datetime) -> RunCounts:
+    totals, measured = checkpointed_with(monthly_totals(events), run_counts())
+    if measured.records:
+        audit_columns = {"processado_em": F.lit(now), "versao_batch": F.lit(BATCH_VERSION)}
+        store.batch_view.upsert(totals.withColumns(audit_columns))
+        store.merged_view.upsert(as_merged_rows(totals, now))
+    return RunCounts(*measured)
+
+
 def _history(spark: SparkSession, archive: Archive, fields: Sequence[str], until: Column | None) -> DataFrame:
     if until is None:
         return archive.read(spark, fields)

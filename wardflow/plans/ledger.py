@@ -12,6 +12,7 @@ from wardflow.sources.keyed_table import KeyedTable
 # The statuses that readers of the ledger know.
 WAITING = "aguardando"
 SUCCEEDED = "sucesso"
+FAILED = "erro"
 
 
 @dataclass(frozen=True)
@@ -34,18 +35,22 @@ def create_ledger(spark: SparkSession, ledger: KeyedTable, now: datetime | None
     ledger.upsert(waiting.join(ledger.read(), "tipo_processamento", "left_anti"))
 
 
-def record_batch_run(
-    spark: SparkSession, ledger: KeyedTable, counts: RunCounts, now: datetime | None = None
+def record_batch_run(spark: SparkSession, ledger: KeyedTable, counts: RunCounts, now: datetime | None = None) -> None:
+    """Mark the batch layer as successful, unless it had nothing to read."""
+    if counts.records:
+        details = f"Processados {counts.records} registros, {counts.groups} agregações geradas"
+        record_batch_status(spark, ledger, SUCCEEDED, details, now)
+
+
+def record_batch_status(
+    spark: SparkSession, ledger: KeyedTable, status: str, details: str, now: datetime | None = None
 ) -> None:
-    """Mark the batch layer as successful, unless it had nothing to read. Its offset is left alone."""
-    if not counts.records:
-        return
-    details = f"Processados {counts.records} registros, {counts.groups} agregações geradas"
+    """Set the batch row. Its offset is left alone."""
     ledger.upsert(
         spark.range(1, numPartitions=1).select(
             F.lit("batch").alias("tipo_processamento"),
             write_time(now).alias("ultima_execucao"),
-            F.lit(SUCCEEDED).alias("status"),
+            F.lit(status).alias("status"),
             F.lit(details).alias("detalhes"),
         )
     )

@@ -18,6 +18,7 @@ from wardflow.operators.selection import Selection
 from wardflow.plans import incremental, ledger, maintenance, reading
 from wardflow.plans.batch_layer import refresh_breakdowns, run_batch_layer, run_counts
 from wardflow.plans.end_to_end import run_all_stages
+from wardflow.plans.handover import advance_cutoff
 from wardflow.plans.publish import following_load, publish_admissions, with_change_kind
 from wardflow.sources.archive import Archive
 from wardflow.sources.files import write_table
@@ -191,6 +192,14 @@ def merged_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("atualizado_em")
 
 
+def advance_batch_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored merged view after moving the cutoff: batch rows up to it, and only new speed rows after it."""
+    work = Workspace(spark, data_dir)
+    store, run = work.store(MERGED_VIEW), work.catch_up(stateful=True)
+    advance_cutoff(spark, work.inputs.archive, work.inputs.topic, store, run, BATCH_CUTOFF, RUN_TIME).awaitTermination()
+    return store.merged_view.read()
+
+
 def serving_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current figure per state and month over the batch and speed sides together."""
     return monthly.totals_across_layers(_both_layers(Warehouse(spark, data_dir)))

@@ -3,7 +3,8 @@
 import uuid
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -55,8 +56,11 @@ class Draft:
         if not self._published:
             self.discard()
 
-    def write(self, rows: DataFrame) -> None:
-        rows.write.parquet(self._folder.path)
+    def write(self, rows: DataFrame) -> int:
+        """Fill it with Parquet files; returns the number of rows."""
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._folder.path)
+        return written.get["rows"]
 
     def publish_as(self, name: str) -> bool:
         """Give it its final name by a rename. False if another writer has taken that name."""
@@ -90,13 +94,12 @@ def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 
 
 def write_once(rows: DataFrame, parent: str, name: str) -> DataFrame:
-    """Like `write_table`, but atomic, and a table that an earlier attempt completed is kept as it is.
-
-    The rows are computed either way, because a stream's state advances only if its batch is consumed.
-    """
-    with Draft(Folder(rows.sparkSession, parent)) as draft:
-        draft.write(rows)
-        draft.publish_as(name)
+    """Like `write_table`, but atomic, and a table that an earlier run has written is kept as it is."""
+    folder = Folder(rows.sparkSession, parent)
+    if not (folder / name).exists():
+        with Draft(folder) as draft:
+            draft.write(rows)
+            draft.publish_as(name)
     return read_table(rows.sparkSession, rows.schema, f"{parent}/{name}")
 
 

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -84,11 +84,9 @@ class FolderTable:
         return self._read_as_of(*self._position())
 
     def upsert(self, updates: DataFrame) -> None:
-        written = Observation()
         change = as_change(updates.dropna(subset=self.layout.keys), self.layout.schema)
         with Draft(self._folder) as draft:
-            draft.write(change.observe(written, F.count("*").alias("rows")))
-            if not written.get["rows"]:
+            if not draft.write(change):
                 return
             snapshot, number = self._publish_change(draft)
         if number - snapshot >= self._changes_per_snapshot:

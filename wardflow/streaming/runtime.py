@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wardflow.session import settings_applied
-from wardflow.sources.files import Folder, read_table, write_once
+from wardflow.sources.files import Draft, Folder, read_table
 from wardflow.sources.keyed_table import KeyedTable
 
 LIVE_INTERVAL = "1 second"
@@ -65,15 +65,20 @@ class BatchSink:
     schema: StructType
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write a batch unless an earlier attempt has; returns it as stored."""
-        return write_once(rows.select(*self.schema.names), self.path, f"batch={batch_id}")
+        """Write a batch unless it is empty or an earlier attempt has written it; returns it as stored.
+
+        The rows are computed in any case, because a stream's state advances only if its batch is consumed.
+        """
+        folder, name = Folder(rows.sparkSession, self.path), f"batch={batch_id}"
+        with Draft(folder) as draft:
+            if draft.write(rows.select(*self.schema.names)):
+                draft.publish_as(name)
+        return self._read_if_present(folder / name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All batches."""
-        paths = [self.path] if Folder(spark, self.path).exists() else []
-        return read_table(spark, self.schema, *paths)
+        return self._read_if_present(Folder(spark, self.path))
 
-    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """One batch. The one before the first is empty."""
-        paths = [f"{self.path}/batch={batch_id}"] if batch_id >= 0 else []
-        return read_table(spark, self.schema, *paths)
+    def _read_if_present(self, folder: Folder) -> DataFrame:
+        paths = [folder.path] if folder.exists() else []
+        return read_table(folder.spark, self.schema, *paths)
