@@ -11,6 +11,7 @@ from tests.builders import frame
 from tests.compare import assert_rows, physical_plan, tuples
 from wardflow.functions.events import money_sum
 from wardflow.operators.blocked_windows import with_earlier_max, with_lookback
+from wardflow.operators.deduplicate import not_yet_in
 from wardflow.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from wardflow.operators.quantiles import exact_percentiles
 from wardflow.operators.skew import HOT_KEY_ROWS_SETTING
@@ -58,6 +59,14 @@ def test_a_large_lookup_splits_hot_and_null_keys(spark, facts, even_keys):
         assert max(size for _, size in tuples(tasks)) < 500
 
 
+def test_copies_collapse_before_they_are_checked_against_known_keys(facts, even_keys):
+    unknown = not_yet_in(facts.select("key").distinct(), even_keys, "key")
+    plan = physical_plan(unknown)
+    assert plan.index("SortMergeJoin") < plan.index("Aggregate")
+    assert plan.count("Exchange") <= 2
+    assert_rows(unknown, [(None,), *zip(range(1, 3000, 6))])
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_earlier_max_equals_one_window_per_key(series, block_size):
     earlier = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)

@@ -78,7 +78,7 @@ def test_on_the_sample_tables(name, on_sample):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_with_hot_keys_nulls_and_no_broadcasts(name, on_skewed):
+def test_with_hot_keys_odd_values_and_no_broadcasts(name, on_skewed):
     assert_as_defined(name, *on_skewed)
 
 

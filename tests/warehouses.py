@@ -30,14 +30,30 @@ _HOT_VALUES = {
     "topic_messages": [{"msg_value": "(SELECT median(msg_value) FROM topic_messages)"}],
     "metric_samples": [{"metric": "'kafka_server_consumer_lag'", "labels": "MAP {'job': 'kafka'}"}],
 }
-_NULLABLE = {
-    "aih": ("ano_cmpt", "mes_cmpt", "dt_inter", "dt_saida", "munic_res", "idade", "morte", "val_tot"),
-    "master_events": ("emitido_em", "data_internacao", "valor_aih", "obito", "replay_sequence", "raw_aih"),
+
+# Made-up values too. A tenth of each column is drawn from its list.
+_ODD_INTEGERS = "[NULL, 0, 2147483647, -2147483648]::INT[]"
+_ODD_DATES = "[NULL, '00010101', '99991231', '15821010', '+2024011', '19000229']"
+_ODD_VALUES = {
+    "aih": {
+        **dict.fromkeys(["ano_cmpt", "mes_cmpt", "idade", "morte", "uti_mes_to"], _ODD_INTEGERS),
+        **dict.fromkeys(["dt_inter", "dt_saida"], _ODD_DATES),
+        "munic_res": "[NULL, '35', '35🏥', 'ß']",
+        "val_tot": "[NULL, 9999999999.99, -9999999999.99]",
+    },
+    "master_events": {
+        **dict.fromkeys(["obito", "raw_aih"], "[NULL]"),
+        "dias_permanencia": _ODD_INTEGERS,
+        "replay_sequence": "[NULL, -1, 4000000000000000000]",
+        "emitido_em": "[NULL, '0001-01-01T00:00:00', '2025-08-29T00:00:00', '2025-08-29 00:00:01']",
+        "data_internacao": "[NULL, '0000-01-01', '9999-12-31x', '2024-1-1']",
+        "valor_aih": "[NULL, 'NaN', 'Infinity', '0.005']::DOUBLE[]",
+    },
 }
 
 
 def skewed_copy(source: str, target: Path) -> str:
-    """Hot keys that hold a third of the rows, nulls in a tenth, and a fifth of all rows repeated."""
+    """Hot keys that hold a third of the rows, odd values in a tenth, and a fifth of all rows repeated."""
     _copy(source, target)
     for table, groups in _HOT_VALUES.items():
         changed = {
@@ -45,7 +61,8 @@ def skewed_copy(source: str, target: Path) -> str:
             for salt, values in enumerate(groups)
             for name, value in values.items()
         }
-        changed |= {name: f"if(hash(n, '{name}') % 10 = 0, NULL, {name})" for name in _NULLABLE.get(table, ())}
+        for name, odd in _ODD_VALUES.get(table, {}).items():
+            changed[name] = f"if(hash(n, '{name}') % 10 = 0, ({odd})[1 + n % len({odd})], {name})"
         replacements = ", ".join(f"{value} AS {name}" for name, value in changed.items())
         copies = "1" if table == "topic_messages" else "if(n % 5 = 0, 2, 1)"
         numbered = f"SELECT *, row_number() OVER () AS n FROM {table}"

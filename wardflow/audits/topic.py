@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.cleaning import translated
 from wardflow.functions.dates import MICROS_PER_SECOND
 from wardflow.operators.blocked_windows import with_earlier_max
+from wardflow.operators.deduplicate import not_yet_in
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.messages import ENVELOPE, decode_events, payload_text
@@ -67,8 +68,8 @@ def unarchived_messages(messages: DataFrame, archived: DataFrame) -> DataFrame:
     sending = F.unhex(F.sha1(F.to_json(F.struct("id", "emitido_em")))).alias("sending")
     identified = decode_events(messages, ["id", "emitido_em"]).dropna(subset="id")
     sent = checkpointed(identified.select(*ENVELOPE, "id", sending))
-    kept = archived.select(sending).distinct().hint("merge")
-    missing = Lookup(sent.select("sending").distinct().join(kept, "sending", "left_anti"), "sending").join(sent)
+    unarchived = not_yet_in(sent.select("sending").distinct(), archived.select(sending), "sending")
+    missing = Lookup(unarchived, "sending").join(sent)
     overdue = F.col("kafka_timestamp") <= archived.agg(F.max("ingestao_timestamp")).scalar()
     return missing.select(*ENVELOPE, "id", F.when(overdue, "lost").otherwise("pending").alias("finding"))
 

@@ -35,9 +35,8 @@ def train_classifier(rows: DataFrame, features: Features, outcome: Column, path:
     # Half a row of each outcome keeps the odds finite when the data shows only one, or none.
     prior = _featureless(rows.sparkSession, labels=2)
     weighted = cases.agg(F.count("*").alias("weight")).unionByName(prior, allowMissingColumns=True)
-    training, total = checkpointed_with(weighted, F.sum("weight"))
-    estimator = LogisticRegression(family="binomial", regParam=shrinkage / total, **_OPTIMIZER)
-    estimator.fit(_hashed(training, features)).save(path)
+    training, total = _training_set(weighted, features)
+    LogisticRegression(family="binomial", regParam=shrinkage / total, **_OPTIMIZER).fit(training).save(path)
 
 
 def train_regressor(rows: DataFrame, features: Features, target: Column, path: str, shrinkage: float) -> None:
@@ -47,12 +46,12 @@ def train_regressor(rows: DataFrame, features: Features, target: Column, path: s
     """
     cases = _named(rows, features).groupBy(*_names(features))
     weighted = cases.agg(F.avg(target).alias("label"), F.count("*").alias("weight"))
-    training, total = checkpointed_with(weighted, F.sum("weight"))
+    training, total = _training_set(weighted, features)
     if not total:
         log.warning("There are no rows to learn from, so the model at %s will always predict 0", path)
-        training, total = training.unionByName(_featureless(rows.sparkSession, labels=1), allowMissingColumns=True), 1
-    estimator = LinearRegression(solver="l-bfgs", regParam=shrinkage / total, **_OPTIMIZER)
-    estimator.fit(_hashed(training, features)).save(path)
+        neutral = weighted.unionByName(_featureless(rows.sparkSession, labels=1), allowMissingColumns=True)
+        training, total = _training_set(neutral, features)
+    LinearRegression(solver="l-bfgs", regParam=shrinkage / total, **_OPTIMIZER).fit(training).save(path)
 
 
 def with_probability(rows: DataFrame, features: Features, path: str, name: str) -> DataFrame:
@@ -67,6 +66,11 @@ def with_estimate(rows: DataFrame, features: Features, path: str, name: str) ->
     return scored.select(*rows.columns, F.col("prediction").alias(name))
 
 
+def _training_set(weighted: DataFrame, features: Features) -> tuple[DataFrame, float]:
+    """The rows as vectors, hashed once however often the optimizer reads them, and their total weight."""
+    return checkpointed_with(_hashed(weighted, features).select("features", "label", "weight"), F.sum("weight"))
+
+
 def _featureless(spark: SparkSession, labels: int) -> DataFrame:
     """Half a row for each label from 0 on."""
     return spark.range(labels, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("weight"))

@@ -42,6 +42,15 @@ def latest_copies(events: DataFrame, precedence: Sequence[str] = NEWEST_FIRST) -
     return anonymous.unionByName(identified)
 
 
+def not_yet_in(distinct: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate by `key` whose key `others` lack. The join reuses the aggregate's shuffle.
+
+    Spark would move an anti join ahead of the aggregate, and so send all copies of a key to one task.
+    """
+    present = others.select(key).distinct().withColumn("_present", F.lit(True))
+    return distinct.join(present.hint("merge"), key, "left").where("_present IS NULL").drop("_present")
+
+
 def deduplicated_monthly_totals(events: DataFrame) -> DataFrame:
     """The monthly view with each admission counted once, and the copies that were left out."""
     kept = latest_copies(events.select("id", *NEWEST_FIRST))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import STATE_BY_PREFIX, States, authorization
 from wardflow.functions.identity import record_id
+from wardflow.operators.deduplicate import not_yet_in
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.messages import encode_events
 from wardflow.operators.normalize import Load, to_events
+from wardflow.operators.projection import select_once
 from wardflow.operators.selection import Selection
 from wardflow.sources.topic import Topic
 
@@ -74,13 +76,13 @@ def following_load(archived: DataFrame, load: Load) -> Load:
 
 def with_change_kind(rows: DataFrame, archived: DataFrame) -> DataFrame:
     """Add `change_kind`: 'changed' if the archive knows the row's authorization, else 'new'."""
-    numbers = archived.select(authorization("raw_aih.n_aih").alias("authorization")).dropna().distinct()
+    numbers = select_once(archived, authorization=authorization("raw_aih.n_aih")).dropna().distinct()
     known = Lookup(numbers.withColumn("change_kind", F.lit("changed")), "authorization")
     classified = known.join(rows.withColumn("authorization", authorization()), "left")
     return classified.fillna("new", "change_kind").drop("authorization")
 
 
 def _unsent(raw: DataFrame, archived: DataFrame) -> DataFrame:
-    """The distinct rows, with their `id`, that the archive lacks. One shuffle by id serves both steps."""
+    """The distinct rows, with their `id`, that the archive lacks."""
     distinct = raw.groupBy(record_id().alias("id")).agg(F.first(F.struct(*raw.columns)).alias("row"))
-    return distinct.join(archived.select("id").distinct().hint("merge"), "id", "left_anti").select("row.*", "id")
+    return not_yet_in(distinct, archived, "id").select("row.*", "id")

@@ -1,5 +1,6 @@
 """Spark sessions and the shared folder in which jobs keep intermediate data."""
 
+import atexit
 import math
 import tempfile
 import uuid
@@ -37,14 +38,14 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder for as long as it runs.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wardflow-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -57,9 +58,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(spark: SparkSession, size: int, size_per_partition: int) -> int:
-    """How many shuffle partitions to use where Spark can't adapt them: at most as many as the session has."""
-    return min(max(math.ceil(size / size_per_partition), 1), shuffle_partitions(spark))
+def partitions_for(spark: SparkSession, size: int, smallest: int) -> int:
+    """How many shuffle partitions to use where Spark can't adapt them, at most as many as the session has.
+
+    There is one per `smallest` until all cores are busy. Then they grow a hundredfold before more are added.
+    """
+    pieces = math.ceil(size / smallest)
+    wanted = max(min(pieces, spark.sparkContext.defaultParallelism), pieces // 100, 1)
+    return min(wanted, shuffle_partitions(spark))
 
 
 @contextmanager
@@ -76,3 +82,9 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="wardflow-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

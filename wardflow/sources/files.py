@@ -39,8 +39,7 @@ class Folder:
 class Draft:
     """A new subfolder that stays hidden until it is published, so readers see all of it or nothing.
 
-    Drafts are the only thing that the library ever removes. Leaving the `with` block removes one
-    that hasn't been published.
+    A job can remove nothing but its own drafts. Leaving the `with` block removes an unpublished one.
     """
 
     def __init__(self, parent: Folder):

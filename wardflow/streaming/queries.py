@@ -116,9 +116,10 @@ def window_diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each state and sliding window's map of admissions by diagnosis."""
     work = Workspace(spark, data_dir)
     messages, run = work.topic_stream(stateful=True)
-    counts = work.table(speed_layer.WINDOW_DIAGNOSES)
+    counts, view = work.table(speed_layer.WINDOW_DIAGNOSES), work.table(SPEED_VIEW)
     speed_layer.start_window_diagnoses(messages, counts, run).awaitTermination()
-    return map_to_counts(speed_layer.window_diagnosis_maps(counts), SPEED_VIEW.keys, "cid_principal")
+    view.upsert(speed_layer.window_diagnosis_maps(counts).withColumn("processado_em", F.lit(RUN_TIME)))
+    return map_to_counts(view.read(), SPEED_VIEW.keys, "cid_principal")
 
 
 def stream_speed_months(spark: SparkSession, data_dir: str) -> DataFrame:

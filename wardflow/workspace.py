@@ -19,7 +19,7 @@ BATCH_CUTOFF = datetime(2025, 8, 29, tzinfo=UTC)
 # Events archived before this are the history from which views and models start.
 HISTORY_END = datetime(2025, 8, 28, tzinfo=UTC)
 
-_TOPIC_BYTES_PER_STATE_PARTITION = 1024**2
+_BYTES_PER_STATE_PARTITION = 1024**2
 
 
 class Workspace:
@@ -52,8 +52,9 @@ class Workspace:
 
         A stateful stream can't adapt its partitions, so those are sized from the topic here.
         """
-        size = self.inputs.size("topic_messages") if stateful else None
-        partitions = size and partitions_for(self.spark, size, _TOPIC_BYTES_PER_STATE_PARTITION)
+        partitions = None
+        if stateful:
+            partitions = partitions_for(self.spark, self.inputs.size("topic_messages"), _BYTES_PER_STATE_PARTITION)
         return StreamRun(self.path("checkpoint"), catch_up=True, state_partitions=partitions)
 
     def topic_stream(self, stateful: bool = False) -> tuple[DataFrame, StreamRun]:
