@@ -7,6 +7,7 @@ from tests.builders import frame
 from tests.compare import assert_rows
 from wardflow.operators.upsert import upsert_view
 from wardflow.schemas import INT, TEXT, record
+from wardflow.sources.files import Folder
 from wardflow.sources.keyed_table import FolderTable, TableLayout
 
 LAYOUT = TableLayout("totals", record(key=TEXT, total=INT, note=TEXT), key_order="key")
@@ -68,6 +69,18 @@ def test_writers_side_by_side_lose_nothing(spark, table, tmp_path):
     assert_rows(table.read(), [(f"{writer}{total}", total, None) for writer in "abcd" for total in range(3)])
 
 
+def test_a_writer_that_loses_the_race_for_a_number_takes_the_next(spark, table, tmp_path, monkeypatch):
+    def free_until_a_rival_takes_it(_folder):
+        monkeypatch.undo()
+        FolderTable(spark, str(tmp_path), LAYOUT).upsert(totals(spark, ("a", 1), ("rival", 1)))
+        return False
+
+    monkeypatch.setattr(Folder, "exists", free_until_a_rival_takes_it)
+    table.upsert(totals(spark, ("a", 2)))
+    assert_rows(table.read(), [("a", 2, None), ("rival", 1, None)])
+    assert not list(tmp_path.rglob("_draft-*"))
+
+
 def test_a_long_run_tidies_up_only_after_itself(spark, table, tmp_path):
     FolderTable(spark, str(tmp_path), LAYOUT).upsert(totals(spark, ("earlier", 0)))
     for total in range(2, 10):

@@ -62,13 +62,14 @@ def test_expected_cost_is_far_closer_than_the_median(spark, medium_warehouse):
     assert np.log(scored.expected_valor / billed).abs().mean() <= 0.6 * np.log(median / billed).abs().mean()
 
 
-def test_expected_cost_of_odd_rows_is_plausible(spark, tmp_path):
+def test_expected_cost_ignores_all_amounts_and_is_plausible_for_odd_rows(spark, tmp_path):
     model = str(tmp_path / "model")
     bills = [{"val_tot": 100}, {"val_tot": 1000, "uti_mes_to": 3}, {"val_tot": -5}, {"val_tot": None}]
     outcomes.train_cost(admissions(spark, bills * 20), model)
-    scored = outcomes.with_expected_cost(admissions(spark, [{"val_tot": 7}, *ODD_ROWS]), model)
-    ordinary, *odd = (row.expected_valor for row in scored.collect())
-    assert ordinary == pytest.approx(100, rel=0.05)
+    amounts = dict.fromkeys(["val_tot", "val_uti", "val_sh", "val_sp"], 7)
+    scored = outcomes.with_expected_cost(admissions(spark, [{}, amounts, *ODD_ROWS]), model)
+    ordinary, with_amounts, *odd = (row.expected_valor for row in scored.collect())
+    assert ordinary == with_amounts == pytest.approx(100, rel=0.05)
     assert all(10 < amount < 100_000 for amount in odd)
 
 

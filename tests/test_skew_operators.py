@@ -52,7 +52,9 @@ def test_a_lookup_equals_a_join(spark, facts, even_keys, how, settings):
     assert_rows(joined, tuples(facts.join(even_keys, "key", how)))
 
 
-def test_a_large_lookup_splits_hot_and_null_keys(spark, facts, even_keys):
+@pytest.mark.parametrize("copies", [False, True], ids=["distinct rows in one split", "copies in many splits"])
+def test_a_large_lookup_splits_hot_and_null_keys(spark, facts, even_keys, copies):
+    facts = facts.select("key") if copies else facts.coalesce(1)
     fixed_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
     with settings_applied(spark, SALTED | fixed_tasks):
         tasks = Lookup(even_keys, "key").join(facts, "left").groupBy(F.spark_partition_id()).count()

@@ -39,8 +39,8 @@ AS_IF_HUGE = {
 
 
 @pytest.fixture(scope="module")
-def on_sample(spark, small_warehouse):
-    return small_warehouse, warehouses.run_queries(spark, DEFINED, small_warehouse)
+def on_sample(spark, medium_warehouse):
+    return medium_warehouse, warehouses.run_queries(spark, DEFINED, medium_warehouse)
 
 
 @pytest.fixture(scope="module")

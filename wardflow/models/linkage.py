@@ -28,6 +28,8 @@ from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.projection import select_once
 
+# The raw columns that linkage reads. Any others are just passed through.
+INPUTS = ("nasc", "sexo", "cep", "munic_res", "raca_cor", "dt_inter", "idade", "cod_idade")
 IDENTIFIERS = ("birth", "female", "postcode")
 
 _CONTEXT = ("municipality", "race", "year_from_age")

@@ -104,13 +104,15 @@ def _death_features() -> dict[str, Column]:
 
 
 def _cost_features() -> dict[str, Column]:
-    intensive, stay = admissions.used_intensive_care(), admissions.stay_days()
+    """No amount may go in, so intensive care is known by its days alone."""
+    intensive_days = F.least(F.greatest("uti_mes_to", F.lit(0)), F.lit(_LONGEST_PLAUSIBLE_STAY))
+    stay = admissions.stay_days()
     return {
         **_raw_features(),
         # Intensive care is billed by the day and dwarfs the procedure's own tariff.
-        "procedure": F.concat_ws("/", admissions.main_procedure(), intensive),
-        "intensive_care": intensive,
-        "intensive_days": F.log1p(F.least(F.greatest("uti_mes_to", F.lit(0)), F.lit(_LONGEST_PLAUSIBLE_STAY))),
+        "procedure": F.concat_ws("/", admissions.main_procedure(), intensive_days > 0),
+        "intensive_care": intensive_days > 0,
+        "intensive_days": F.log1p(intensive_days),
         "stay": F.when(stay.between(0, _LONGEST_PLAUSIBLE_STAY), F.log1p(stay)),
     }
 

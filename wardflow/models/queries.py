@@ -63,7 +63,8 @@ def admissions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw admission with the id of its patient, found despite a missing or mistyped identifying field."""
-    return linkage.link_patients(Warehouse(spark, data_dir).admissions()).select(
+    raw = Warehouse(spark, data_dir).admissions().select("n_aih", *linkage.INPUTS)
+    return linkage.link_patients(raw).select(
         "n_aih", "dt_inter", "nasc", "sexo", "cep", "patient_id", "linkage", "match_probability"
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampType
 
 from wardflow.operators.lineage import checkpointed, checkpointed_with
 from wardflow.operators.skew import hot_keys
@@ -36,16 +36,24 @@ class Lookup:
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
         hot = F.broadcast(checkpointed(hot_keys(facts, self.keys).withColumnRenamed("shares", "_shares")))
-        salts = F.least(F.coalesce("_shares", F.lit(1)), F.lit(shuffle_partitions(facts.sparkSession)))
+        # Salts are hashed to tasks, so filling all tasks evenly takes several salts for each.
+        most_salts = F.lit(4 * shuffle_partitions(facts.sparkSession))
+        salts = F.least(F.coalesce("_shares", F.lit(1)), most_salts)
         # Facts with a null in their key match nothing, so any salt will do for them.
         keyless = F.array_contains(F.array(*map(F.isnull, self.keys)), True)
-        salt = F.when(keyless, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+        salt = F.pmod(_scatter(facts), F.when(keyless, most_salts).otherwise(salts))
         split = facts.join(hot, self.keys, "left").withColumn("_salt", salt)
         copied = self.rows.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         joined = split.drop("_shares").join(copied.drop("_shares").hint("merge"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """Like a random number, but the same in a retried task. Even exact copies differ by their input split."""
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, (StringType, *_FIXED_WIDTH)))
+    return F.xxhash64(F.spark_partition_id(), *plain)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of the memory that a row takes."""
     variable = (field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH))

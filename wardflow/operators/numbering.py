@@ -1,7 +1,9 @@
 """Numbering all rows of a table along an order, without ever having them in one task."""
 
+import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,12 +46,8 @@ def number_rows(rows: DataFrame, order: Sequence[SortKey], **tie_breakers: Colum
     rows = _sorted(rows, order, tie_breakers) if order else rows.withColumns(tie_breakers)
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = checkpointed(rows.withColumns(places))
-    # One row per Spark partition, however many rows there are.
-    parts = placed.groupBy("_part").agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
-    last_number = F.sum("size").over(Window.orderBy("_part"))
-    shifts = parts.select("_part", (last_number - F.col("last_place")).alias("_shift"))
-    number = F.col("_place") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), "_part").select(number.alias("row_no"), *rows.columns)
+    number = F.col("_place") + _shifts(placed)[F.col("_part")]
+    return placed.select(number.alias("row_no"), *rows.columns)
 
 
 def first_rows(rows: DataFrame, order: Sequence[SortKey], count: int, **tie_breakers: Column) -> DataFrame:
@@ -63,6 +61,15 @@ def first_rows(rows: DataFrame, order: Sequence[SortKey], count: int, **tie_brea
     return rows.withColumns(tie_breakers).orderBy(*columns).limit(count).select(number.alias("row_no"), "*")
 
 
+def _shifts(placed: DataFrame) -> Column:
+    """An array with what turns each partition's places into numbers. It has one entry per Spark partition."""
+    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.max("_place")).collect())
+    last_numbers = accumulate(size for _, size, _ in parts)
+    shifts = {part: last_number - last_place for (part, _, last_place), last_number in zip(parts, last_numbers)}
+    listed = [shifts.get(part) for part in range(max(shifts, default=0) + 1)]
+    return F.from_json(F.lit(json.dumps(listed)), "array<long>")
+
+
 def _sorted(rows: DataFrame, order: Sequence[SortKey], tie_breakers: dict[str, Column]) -> DataFrame:
     """A global sort in which even a tie that holds most rows spans many partitions.
 

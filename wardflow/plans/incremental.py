@@ -1,6 +1,6 @@
 """A monthly view that is refreshed from newly archived events alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.events import mergeable_totals, merged_totals
@@ -10,18 +10,20 @@ from wardflow.sources.keyed_table import KeyedTable, TableLayout
 from wardflow.sources.serving import ADDITIVE_COLUMNS, MONTH_COLUMNS
 
 # Means can't be merged, so stays are stored as a sum and a count. `read_until` is the latest
-# ingestion time that the write of a row had seen. Being part of the rows, it can never get out of
-# step with the totals.
+# ingestion time among a row's events; being part of the row, it can't get out of step with the totals.
+# `refresh` numbers the write that last changed the row, and `new_events` is what that one added.
 RUNNING_MONTHS = TableLayout(
     "running_months",
-    record(**MONTH_COLUMNS, **ADDITIVE_COLUMNS, stay_days=LONG, stays=LONG, new_events=LONG, read_until=TIME),
+    record(
+        **MONTH_COLUMNS, **ADDITIVE_COLUMNS, stay_days=LONG, stays=LONG, read_until=TIME, refresh=LONG, new_events=LONG
+    ),
     key_order="uf,ano,-mes",
 )
 
 
 def build_view(table: KeyedTable, events: DataFrame) -> None:
     """Fill an empty `RUNNING_MONTHS` table from the history."""
-    table.upsert(_partial_totals(events).withColumns({"new_events": F.lit(0), "read_until": _latest(events)}))
+    table.upsert(_partial_totals(events).withColumns({"refresh": F.lit(0), "new_events": F.lit(0)}))
 
 
 def refresh_view(table: KeyedTable, events: DataFrame) -> None:
@@ -30,23 +32,22 @@ def refresh_view(table: KeyedTable, events: DataFrame) -> None:
     The bound on the ingestion time reaches the scan, so files of older events are skipped.
     """
     stored = table.read()
-    if (read_until := stored.agg(F.unix_micros(F.max("read_until"))).first()[0]) is not None:
+    read_until, refreshes = stored.agg(F.unix_micros(F.max("read_until")), F.zeroifnull(F.max("refresh"))).first()
+    if read_until is not None:
         events = events.where(F.col("ingestao_timestamp") > F.timestamp_micros(F.lit(read_until)))
     added = _partial_totals(events).withColumn("new_events", F.col("total_internacoes"))
     merged = (
-        stored.withColumn("new_events", F.lit(0))
-        .select(*added.columns)
-        .unionByName(added)
+        added.unionByName(stored.drop("new_events"), allowMissingColumns=True)
         .groupBy(*MONTH_KEY)
-        .agg(*merged_totals(), F.sum("new_events").alias("new_events"))
+        .agg(*merged_totals(), F.max("read_until").alias("read_until"), F.sum("new_events").alias("new_events"))
     )
-    table.upsert(merged.where(F.col("new_events") > 0).withColumn("read_until", _latest(events)))
+    table.upsert(merged.where(F.col("new_events") > 0).withColumn("refresh", F.lit(refreshes + 1)))
 
 
 def read_view(table: KeyedTable) -> DataFrame:
     """The monthly totals, and the events that the last refresh added to each."""
     stored = table.read()
-    in_last_refresh = F.col("read_until") == stored.agg(F.max("read_until")).scalar()
+    in_last_refresh = F.col("refresh") == stored.agg(F.max("refresh")).scalar()
     return stored.select(
         *MONTH_KEY,
         *ADDITIVE_COLUMNS,
@@ -56,8 +57,5 @@ def read_view(table: KeyedTable) -> DataFrame:
 
 
 def _partial_totals(events: DataFrame) -> DataFrame:
-    return with_admission_month(events).groupBy(*MONTH_KEY).agg(*mergeable_totals())
-
-
-def _latest(events: DataFrame) -> Column:
-    return events.agg(F.max("ingestao_timestamp")).scalar()
+    read_until = F.max("ingestao_timestamp").alias("read_until")
+    return with_admission_month(events).groupBy(*MONTH_KEY).agg(*mergeable_totals(), read_until)
