@@ -30,12 +30,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_warehouse() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_warehouse() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _warehouse("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_warehouse() -> str:
+    return _warehouse("sf0.1")
 
 
 @pytest.fixture
@@ -46,3 +51,9 @@ def store(spark: SparkSession, tmp_path: Path) -> ServingStore:
 @pytest.fixture
 def feed(spark: SparkSession, tmp_path: Path) -> Feed:
     return Feed(spark, tmp_path)
+
+
+def _warehouse(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"

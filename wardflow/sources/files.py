@@ -81,9 +81,10 @@ class Draft:
 def read_table(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Exactly the schema's columns of some Parquet paths. No paths give no rows."""
     if not paths:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        return spark.range(1).selectExpr(*nulls).limit(0)
-    return spark.read.schema(schema).parquet(*paths).selectExpr(*schema.names)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema)
+        return spark.range(1).selectExpr(*nulls).toDF(*schema.names).limit(0)
+    quoted = (f"`{name.replace('`', '``')}`" for name in schema.names)
+    return spark.read.schema(schema).parquet(*paths).selectExpr(*quoted)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
