@@ -38,7 +38,8 @@ def test_furniture_that_varies_is_left_out_even_if_it_is_longer():
             <div id="comments"><article>{noise}</article></div></main><aside>{noise}</aside><footer>{noise}"""
 
     for count in (1, 5):
-        assert articles(list(map(page, range(count)))) == [f"{prose(n, 3)} {prose(n, 30)} end {n}" for n in range(count)]
+        expected = [f"{prose(n, 3)} {prose(n, 30)} end {n}" for n in range(count)]
+        assert articles(list(map(page, range(count)))) == expected
 
 
 def test_copies_of_one_article_are_not_taken_for_template():

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.compare import physical_plan, tuples
+from tests.compare import assert_rows, physical_plan, tuples
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 from tests.llm.test_bpe import ENCODERS, LISTED, numbers
 from wardflow.llm.packing import FirstFit, Packing, assemble_sequences, pack_documents
@@ -44,7 +44,7 @@ def test_groups_pack_tightly_with_one_shuffle_however_the_input_is_split(spark):
     assert physical_plan(packed).count("Exchange") == 1
     pieces = packed.collect()
     assert sum(piece.length for piece in pieces) > 0.97 * 100 * len(assert_packed(pieces, ROWS, 100))
-    assert sorted(tuples(pack_documents(documents(spark, ROWS).repartition(5), LISTED, SMALL))) == sorted(tuples(packed))
+    assert_rows(pack_documents(documents(spark, ROWS).repartition(5), LISTED, SMALL), tuples(packed))
 
 
 def test_odd_rows_are_all_packed(spark):

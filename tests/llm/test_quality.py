@@ -39,7 +39,8 @@ def by_brute_force(text):
 def test_measures_equal_brute_force(spark):
     draw, parts = random.Random(0), ["a", "b", "a ", "b ", "é😀", "#|", " ", "\n", "\n", "\r", "\x0b", "\xa0", "\x1c"]
     texts = ["", "a a a", "a a a a", *("".join(draw.choices(parts, k=draw.randrange(90))) for _ in range(500))]
-    judged = judge_quality(documents(spark, enumerate(texts)), [], ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
+    report = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(documents(spark, enumerate(texts)), [], report)
     assert_rows(judged, ((key, *by_brute_force(text), None) for key, text in enumerate(texts)))
 
 

@@ -16,7 +16,7 @@ def messages(spark, rows):
 
 def test_quotes_and_their_introductions_go_but_code_stays(spark):
     texts = {
-        "On Monday, Sam wrote:\r\n\r\n> Kim wrote:\r\n> > a\r\n> b\r\n\r\nmine\r\n\r\n> c\r\n\r\n  more": "mine\n\n  more",
+        "Today Sam wrote:\r\n\r\n> Kim wrote:\r\n> > a\r\n> b\r\n\r\nmine\r\n\r\n> c\r\n\r\n  more": "mine\n\n  more",
         "As I wrote:\nx > y": "As I wrote:\nx > y",
         "```\n>>> 1 + 1\n```\n> gone": "```\n>>> 1 + 1\n```",
         "> all quoted": "",
@@ -43,7 +43,11 @@ def test_interleaved_replies_are_sorted_into_threads(spark):
     threads = reply_threads(messages(spark, rows))
     assert "Python" not in physical_plan(threads)
     assert sorted([(m.turn, m.content, m.by_quote, m.context) for m in row.messages] for row in threads.collect()) == [
-        [(0, texts[0], False, False), (1, "Please do. Thanks.", True, False), (3, "I have packed them. Thanks.", True, False)],
+        [
+            (0, texts[0], False, False),
+            (1, "Please do. Thanks.", True, False),
+            (3, "I have packed them. Thanks.", True, False),
+        ],
         [
             (0, texts[0], False, True),
             (2, "Not this week.", True, False),

@@ -40,7 +40,8 @@ def test_disguises_are_undone():
 
 
 def test_features_are_rates_within_each_text():
-    features = text_features(pa.array(["YOU 1diot, go away!!", "it is you", "idiot a b c d e you zorgs", ""]), {"zorg*": 0.9})
+    texts = pa.array(["YOU 1diot, go away!!", "it is you", "idiot a b c d e you zorgs", ""])
+    features = text_features(texts, {"zorg*": 0.9})
     assert features["insult_density"].tolist() == [1 / 4, 0, 1 / 8, 0]
     assert features["aimed_density"].tolist() == [1 / 4, 0, 1 / 8, 0]
     assert features["strongest_term"].tolist() == [0, 0, 0.9, 0]

@@ -51,7 +51,8 @@ def test_odd_pages_and_a_large_group_of_copies_make_the_round_trip(spark, tmp_pa
 
 def test_chunks_carry_the_digest_so_far_and_can_be_written_again(spark, tmp_path):
     payload = prose(1, 60).encode()[:250]
-    chunks = read_archives(spark, archived(spark, [(1, "http://a.example/", payload.decode())], tmp_path / "a", 64), 100)
+    folder = archived(spark, [(1, "http://a.example/", payload.decode())], tmp_path / "a", chunk_bytes=64)
+    chunks = read_archives(spark, folder, chunk_bytes=100)
     assert_rows(
         chunks.select("chunk_no", "is_last", "data", "payload_sha256"),
         ((n, n == 2, payload[100 * n : 100 * n + 100], sha256(payload[: 100 * n + 100])) for n in range(3)),
@@ -66,8 +67,8 @@ def test_plain_archives_of_other_tools_are_read(spark, tmp_path):
     # Made up for the test: a record whose stated digest is wrong, and a revisit of a record that isn't there.
     (tmp_path / "other.warc").write_bytes(
         b"WARC/1.0\r\nwarc-record-id: <a>\r\nWARC-Payload-Digest:\r\n sha256:%b\r\ncontent-length: 3\r\n\r\nabc\r\n\r\n"
-        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
-        % (b"0" * 64)
+        b"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Record-ID: <b>\r\nWARC-Refers-To: <c>\r\n"
+        b"Content-Length: 0\r\n\r\n\r\n\r\n" % (b"0" * 64)
     )
     index = record_index(read_archives(spark, str(tmp_path)))
     assert_rows(index.select("record_id", "payload_bytes", "intact"), [("<a>", 3, False), ("<b>", None, None)])

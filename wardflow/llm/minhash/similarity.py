@@ -63,4 +63,5 @@ class Similarity:
 
 def _binomial(trials: int, percent: int) -> list[float]:
     """The chance of each number of successes."""
-    return [math.comb(trials, k) * percent**k * (100 - percent) ** (trials - k) / 100**trials for k in range(trials + 1)]
+    ways = (math.comb(trials, k) * percent**k * (100 - percent) ** (trials - k) for k in range(trials + 1))
+    return [count / 100**trials for count in ways]

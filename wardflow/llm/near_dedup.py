@@ -62,7 +62,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows that repeat an id stay or go together. Apart from the dropped rows, hardly any is shuffled.
     """
-    dropped, size = stored_with(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"), F.count("*"))
+    groups = near_duplicate_groups(docs, similarity)
+    dropped, size = stored_with(groups.where("NOT kept").select("doc_id"), F.count("*"))
     suspects, safe = BloomFilter(dropped, "doc_id", size).split(with_whole_row(docs))
     return safe.select("row").union(suspects.join(dropped, "doc_id", "left_anti").select("row")).select("row.*")
 

@@ -87,8 +87,8 @@ def _reply_links(identified: DataFrame) -> DataFrame:
 def _previous_turns(parsed: DataFrame) -> DataFrame:
     """Per conversation and position, a message of the turn before it."""
     turns = parsed.groupBy("conversation", "position").agg(F.min("message").alias("message"))
-    turn, position = F.struct("position", "message"), F.col("position")
-    before = with_earlier_max(turns, "turn", turn, keys=["conversation"], position=position, block_size=_TURNS_PER_BLOCK)
+    turn, order = F.struct("position", "message"), F.col("position")
+    before = with_earlier_max(turns, "turn", turn, keys=["conversation"], position=order, block_size=_TURNS_PER_BLOCK)
     return before.select("conversation", "position", F.col("turn.message").alias("previous"))
 
 
@@ -111,8 +111,8 @@ def _quoted_messages(parsed: DataFrame, quote_count: int) -> DataFrame:
 def _thread_places(links: DataFrame) -> DataFrame:
     """Per message, the `head` of its thread and its `place` there. A thread's context has the place -1."""
     first = F.min(F.struct("position", "message"))["message"].alias("message")
-    first_replies = links.dropna(subset="parent").groupBy("parent").agg(first).select("message", F.lit(True))
-    marked = stored(links.join(first_replies.toDF("message", "continues"), "message", "left").fillna(False, "continues"))
+    first_replies = links.dropna(subset="parent").groupBy("parent").agg(first, F.lit(True).alias("continues"))
+    marked = stored(links.join(first_replies.drop("parent"), "message", "left").fillna(False, "continues"))
     contexts = marked.where("parent IS NOT NULL AND NOT continues").selectExpr(
         "parent AS message", "false AS by_quote", "message AS head", "-1L AS place"
     )

@@ -37,7 +37,7 @@ def context_profile(histogram: DataFrame) -> DataFrame:
     tokens = F.col("n_tokens") * F.col("documents")
     histogram, totals = stored_with(histogram, F.array(F.sum("documents"), F.sum(tokens), F.max("n_tokens") + 1))
     total_documents, total_tokens, limits = (total or 0 for total in totals)
-    every_limit = histogram.sparkSession.range(limits).select(F.col("id").alias("n_tokens"), F.lit(0).alias("documents"))
+    every_limit = histogram.sparkSession.range(limits).selectExpr("id AS n_tokens", "0 AS documents")
     counted = histogram.unionByName(every_limit).groupBy("n_tokens").agg(F.sum("documents").alias("documents"))
     lost = F.col("longer_tokens") - F.col("n_tokens") * F.col("longer_documents")
     return _with_suffix_sums(counted.withColumn("tokens", tokens), "documents", "tokens").select(

@@ -64,7 +64,8 @@ def page_chunks(pages: DataFrame, captured_at: datetime, chunk_bytes: int = CHUN
     rows = payloads.withColumn("record_id", _record_id())
 
     first = F.min_by("record_id", F.struct(F.col("page_id").isNull(), "page_id", "record_id")).alias("original")
-    groups = rows.where(F.length("payload") >= LEAST_REVISIT_BYTES).groupBy("digest").agg(first, F.count("*").alias("n"))
+    large = rows.where(F.length("payload") >= LEAST_REVISIT_BYTES)
+    groups = large.groupBy("digest").agg(first, F.count("*").alias("n"))
     linked = Lookup(groups.where("n > 1").drop("n"), "digest").join(rows, "left")
 
     is_revisit = (F.col("original") != F.col("record_id")).eqNullSafe(True)
@@ -131,10 +132,10 @@ def record_index(chunks: DataFrame) -> DataFrame:
     targets = records.selectExpr("record_id AS to", "headers AS original_headers", "figures")
     originals = Lookup(revisits.select("to").distinct(), "to").join(targets).dropDuplicates(["to"])
     resolved = Lookup(originals, "to").join(revisits, "left")
-    stated = F.nullif(F.regexp_extract(F.col("headers")["WARC-Payload-Digest"], "^sha256:([0-9a-f]{64})$", 1), F.lit(""))
-    return resolved.unionByName(records.where(~is_revisit), allowMissingColumns=True).select(
-        "record_id", "headers", "figures.*", "original_headers", (stated == F.col("figures.payload_sha256")).alias("intact")
-    )
+    stated = F.regexp_extract(F.col("headers")["WARC-Payload-Digest"], "^sha256:([0-9a-f]{64})$", 1)
+    intact = F.when(stated != "", stated == F.col("figures.payload_sha256")).alias("intact")
+    index = resolved.unionByName(records.where(~is_revisit), allowMissingColumns=True)
+    return index.select("record_id", "headers", "figures.*", "original_headers", intact)
 
 
 def _target_uri() -> Column:
