@@ -44,8 +44,8 @@ def population():
         }
 
 
-@pytest.fixture(scope="module")
-def linked(spark):
+@pytest.fixture(scope="module", params=[(), tuple(ERRORS), ("first", *ERRORS)], ids=["race", "race once", "no race"])
+def linked(spark, request):
     rows = []
     for number, person in enumerate(population()):
         rows.append(person | {"n_aih": str(number), "cbor": "first"})
@@ -55,6 +55,7 @@ def linked(spark):
     shelter = ({"nasc": day(-9000 - number), "cep": "01000000", "raca_cor": 1} for number in range(PEOPLE // 2))
     rows += [resident | {"n_aih": f"resident {number}", "cbor": "resident"} for number, resident in enumerate(shelter)]
     rows.append({"nasc": None, "cep": " ", "n_aih": "nobody", "cbor": "nobody"})
+    rows = [row | {"raca_cor": None} if row["cbor"] in request.param else row for row in rows]
     return link_patients(admissions(spark, rows).repartition(4)).collect()
 
 

@@ -130,7 +130,10 @@ def _clue_kinds() -> list[_Clue]:
 
 
 def _clues(identities: DataFrame) -> DataFrame:
-    """A fixed number of clues per identity. It is `seeking` a match by them, `offering` one, or both."""
+    """A fixed number of clues per identity. It is `seeking` a match by them, `offering` one, or both.
+
+    Race is no part of a clue: it is too often missing, or recorded differently from one admission to the next.
+    """
     kinds, complete = _clue_kinds(), _is_complete()
     errors = [kind.error for kind in kinds]
     columns = {"error": [], "place": [], "person": [], "seeking": []}
@@ -138,7 +141,7 @@ def _clues(identities: DataFrame) -> DataFrame:
         usable = sum(kind.person, F.lit(0).cast("long")).isNotNull()
         columns["error"].append(F.lit(errors.index(kind.error)))
         columns["place"].append(kind.place)
-        columns["person"].append(F.when(usable, F.xxhash64(*kind.person, "race")))
+        columns["person"].append(F.when(usable, F.xxhash64(*kind.person)))
         columns["seeking"].append(complete if kind.lacking is None else kind.lacking)
     clues = F.inline(F.arrays_zip(*(F.array(*values) for values in columns.values()))).alias(*columns)
     return (
