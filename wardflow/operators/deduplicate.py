@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.lookup import Lookup
 from wardflow.operators.monthly import monthly_totals
 
 # The copy archived last wins. The other columns only make the choice repeatable.
@@ -25,21 +26,16 @@ def latest_copies(events: DataFrame, precedence: Sequence[str] = NEWEST_FIRST) -
     This is an aggregate rather than a ranking, so copies collapse before the shuffle however many
     share an id. Rows without an id stand for themselves and aren't shuffled at all.
     """
-    others = [name for name in events.columns if name not in ("id", *precedence)]
-    identified = (
-        events.where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(
-            F.max(F.struct(*precedence, *others)).alias("kept"),
-            F.min("ingestao_timestamp").alias("first_ingested"),
-            F.count("*").alias("copies"),
-        )
-        .select("id", "kept.*", "first_ingested", "copies")
-    )
-    anonymous = events.where(F.col("id").isNull()).withColumns(
-        {"first_ingested": F.col("ingestao_timestamp"), "copies": F.lit(1).cast("long")}
-    )
-    return anonymous.unionByName(identified)
+    has_id = F.col("id").isNotNull()
+    return _standing_alone(events.where(~has_id)).unionByName(_greatest_per_id(events.where(has_id), precedence))
+
+
+def latest_wide_copies(events: DataFrame, precedence: Sequence[str] = NEWEST_FIRST) -> DataFrame:
+    """`latest_copies` for rows that are dear to sort. Counting the ids first spares it all that aren't repeated."""
+    counts = events.select("id").dropna().groupBy("id").count()
+    repeated = Lookup(counts.where(F.col("count") > 1).drop("count"), "id")
+    unique, copies = repeated.join(events, "left_anti"), repeated.join(events, "left_semi")
+    return _standing_alone(unique).unionByName(_greatest_per_id(copies, precedence))
 
 
 def not_yet_in(distinct: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -55,3 +51,17 @@ def deduplicated_monthly_totals(events: DataFrame) -> DataFrame:
     """The monthly view with each admission counted once, and the copies that were left out."""
     kept = latest_copies(events.select("id", *NEWEST_FIRST))
     return monthly_totals(kept, F.sum(F.col("copies") - 1).alias("dropped_copies"))
+
+
+def _greatest_per_id(events: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    others = [name for name in events.columns if name not in ("id", *precedence)]
+    kept = events.groupBy("id").agg(
+        F.max(F.struct(*precedence, *others)).alias("kept"),
+        F.min("ingestao_timestamp").alias("first_ingested"),
+        F.count("*").alias("copies"),
+    )
+    return kept.select("id", "kept.*", "first_ingested", "copies")
+
+
+def _standing_alone(events: DataFrame) -> DataFrame:
+    return events.withColumns({"first_ingested": F.col("ingestao_timestamp"), "copies": F.lit(1).cast("long")})

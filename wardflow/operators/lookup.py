@@ -27,6 +27,9 @@ class Lookup:
         self.is_empty = not size
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
         self._broadcastable = self.is_empty or size <= limit
+        # A hash join spares the facts a sort, but each task must hold its share of the table in memory.
+        share = (size or 0) / shuffle_partitions(rows.sparkSession)
+        self._shuffled_join = "shuffle_hash" if share <= limit else "merge"
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """`facts.join(rows, keys, how)` for an inner, left, left semi or left anti join."""
@@ -44,8 +47,8 @@ class Lookup:
         salt = F.pmod(_scatter(facts), F.when(keyless, most_salts).otherwise(salts))
         split = facts.join(hot, self.keys, "left").withColumn("_salt", salt)
         copied = self.rows.join(hot, self.keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = split.drop("_shares").join(copied.drop("_shares").hint("merge"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
+        copied = copied.drop("_shares").hint(self._shuffled_join)
+        return split.drop("_shares").join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def _scatter(rows: DataFrame) -> Column:

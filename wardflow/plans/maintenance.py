@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.events import money_sum
 from wardflow.functions.identity import row_fingerprint
-from wardflow.operators.deduplicate import latest_copies
+from wardflow.operators.deduplicate import latest_wide_copies
 from wardflow.operators.messages import decode_json
 from wardflow.operators.monthly import with_admission_month
 from wardflow.schemas import ARCHIVE_LINE, ARCHIVED_EVENT, subset
@@ -40,7 +40,7 @@ def compact_archive(events: DataFrame, path: str) -> DataFrame:
 
     Rebalancing gives a small month one file and splits a large one over many tasks.
     """
-    kept = with_admission_month(latest_copies(events))
+    kept = with_admission_month(latest_wide_copies(events))
     return write_table(kept.hint("rebalance", "ano", "mes"), path, partition_by=("ano", "mes"))
 
 
