@@ -88,6 +88,11 @@ def message(seconds: float = 0, partition: int = 0, **changes: object) -> dict:
     return {"kafka_partition": partition, "kafka_timestamp": at(seconds), "msg_value": payload}
 
 
+def batch_sizes(query: StreamingQuery) -> list[int]:
+    """The rows that each batch of a stream read from its sources, if it read any."""
+    return [progress.numInputRows for progress in query.recentProgress if progress.numInputRows]
+
+
 class Feed:
     """A folder that a test fills file by file, and the checkpoint of the one job that streams it."""
 
@@ -108,11 +113,13 @@ class Feed:
         self._files += 1
         self._rows += len(rows)
 
-    def consume(self, start: Callable[[DataFrame, StreamRun], StreamingQuery], *rows: dict) -> None:
-        """Add the rows, if any, then start the job anew and wait until it has caught up."""
+    def consume(self, start: Callable[[DataFrame, StreamRun], StreamingQuery], *rows: dict) -> int:
+        """Add the rows, if any, then start the job anew and wait until it has caught up; returns the rows it read."""
         if rows:
             self.add(*rows)
-        start(stream_files(self._spark, str(self.folder), self._schema), self.run).awaitTermination()
+        query = start(stream_files(self._spark, str(self.folder), self._schema), self.run)
+        query.awaitTermination()
+        return sum(batch_sizes(query))
 
     def lose_last_commit(self) -> None:
         """Leave the checkpoint as a crash between writing a batch and committing it would."""

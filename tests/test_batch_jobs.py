@@ -4,13 +4,12 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.builders import admissions, at, event, frame, message
+from tests.builders import admissions, at, event, frame
 from tests.compare import assert_rows, tuples
 from wardflow.operators.messages import decode_events
 from wardflow.operators.normalize import Load
 from wardflow.plans import incremental, maintenance
 from wardflow.plans.batch_layer import refresh_breakdowns, run_batch_layer
-from wardflow.plans.handover import advance_cutoff
 from wardflow.plans.ledger import RunCounts, create_ledger
 from wardflow.plans.publish import following_load, publish_admissions
 from wardflow.plans.reading import ViewReader, expire_speed_rows
@@ -85,37 +84,26 @@ class TestBatchLayer:
 
     def test_maps_and_totals_are_written_independently(self, spark, store, tmp_path):
         archive = json_archive(tmp_path, event(), event(), event(cid_principal="A09"), event(cid_principal=None))
-        refresh_breakdowns(spark, archive, store.batch_view)
+        refresh_breakdowns(spark, archive, store)
         run_batch_layer(spark, archive, store)
         (row,) = store.batch_view.read().collect()
         assert row.total_internacoes == 4
         assert (row.internacoes_por_cid, row.internacoes_por_faixa_etaria) == ({"A09": 1, "J189": 2}, {})
 
 
-def test_moving_the_cutoff_counts_no_event_twice(spark, store, feed, tmp_path):
-    may = {"timestamp": "2024-01-01T00:00:10"}
-    june = {"timestamp": "2024-01-01T00:00:20", "data_internacao": "2023-06-01"}
-    archive, topic = json_archive(tmp_path, event(**may), event(**june)), FolderTopic(str(feed.folder))
-    feed.add(message(**may), message(**june))
-
-    def view_after(cutoff):
-        advance_cutoff(spark, archive, topic, store, feed.run, cutoff).awaitTermination()
-        return store.merged_view.read().select("mes", "fonte", "total_internacoes")
-
-    assert_rows(view_after(at(0)), [(5, "speed", 1), (6, "speed", 1)])
-    for _ in range(2):
-        assert_rows(view_after(at(10)), [(5, "batch", 1), (5, "speed", 0), (6, "speed", 1)])
-
-
-def test_a_refresh_needs_only_the_new_events_and_can_be_repeated(spark, tmp_path):
-    table = FolderTable(spark, str(tmp_path), incremental.RUNNING_MONTHS)
+def test_a_refresh_counts_tied_and_late_events_and_can_be_repeated(spark, feed, tmp_path):
+    table = FolderTable(spark, str(tmp_path / "view"), incremental.RUNNING_MONTHS)
+    archive = Archive(str(tmp_path / "archive"), "parquet")
     history = [event(), event(dias_permanencia=None), event(uf="RJ")]
     recent = [event(dias_permanencia=5), event(dias_permanencia=5), event(uf="MG", valor_aih=None)]
 
-    incremental.build_view(table, frame(spark, ARCHIVED_EVENT, (e | {"ingestao_timestamp": at(0)} for e in history)))
-    added = frame(spark, ARCHIVED_EVENT, (e | {"ingestao_timestamp": at(1)} for e in recent))
-    for _ in range(2):
-        incremental.refresh_view(table, added)
+    frame(spark, ARCHIVED_EVENT, (e | {"ingestao_timestamp": at(1)} for e in history)).write.parquet(archive.path)
+    incremental.refresh_view(spark, archive, table, feed.run.checkpoint)
+    archive.backfill(frame(spark, ARCHIVED_EVENT, (e | {"ingestao_timestamp": at(n)} for n, e in enumerate(recent))))
+    for crashed in (False, True, False):
+        if crashed:
+            feed.lose_last_commit()
+        incremental.refresh_view(spark, archive, table, feed.run.checkpoint)
         view = incremental.read_view(table).drop("ano", "mes", "total_obitos")
         assert_rows(view, [("SP", 4, 40.0, 4.0, 2), ("RJ", 1, 10.0, 2.0, 0), ("MG", 1, None, 2.0, 1)])
 
@@ -178,6 +166,38 @@ class TestReading:
         with pytest.raises(AnalysisException, match="PARSE_SYNTAX_ERROR"):
             reader.sql(statement)
 
+    @pytest.mark.parametrize(
+        "expression",
+        [
+            "(SELECT max(cep) FROM parquet.`/somewhere/aih.parquet`)",
+            "(SELECT max(id) FROM private)",
+            "(SELECT max(id) FROM default.batch_view)",
+            "(SELECT max(id) FROM (WITH private AS (SELECT 1) SELECT 2), private)",
+            "(WITH private AS (SELECT * FROM private) SELECT max(id) FROM private)",
+            "(SELECT max(id) FROM IDENTIFIER('pri' || 'vate'))",
+            "(SELECT max(id) FROM IDENTIFIER('private'))",
+            "(SELECT TRANSFORM(1) USING 'cat' AS x)",
+            "(SELECT max(id) FROM range(9))",
+            "(SELECT max(1) OVER w FROM VALUES (1) WINDOW w AS (PARTITION BY reflect('java.lang.Math', 'random')))",
+            "java_method('java.lang.Math', 'random')",
+            "TRY_REFLECT('java.lang.Math', 'random')",
+            "IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')",
+            "transform(array(1), x -> `reflect`('java.lang.Math', 'random'))",
+            "'${env:HOME}'",
+        ],
+    )
+    def test_nothing_but_the_views_can_be_reached(self, spark, reader, expression):
+        spark.range(1).createOrReplaceTempView("private")
+        with pytest.raises(ValueError, match="Not allowed"):
+            reader.sql(f"SELECT {expression} FROM batch_view")
+        with pytest.raises(ValueError, match="Not allowed"):
+            reader.query("batch_view", where=f"{expression} IS NOT NULL")
+
+    def test_views_can_be_joined_and_named(self, reader):
+        statement = """WITH last AS (SELECT max(ano) AS ano FROM Batch_View), same AS (SELECT * FROM last)
+            SELECT count(*) FROM batch_view JOIN same USING (ano) WHERE mes BETWEEN 1 AND 3 AND uf LIKE 'S%'"""
+        assert_rows(reader.sql(statement), [(3,)])
+
     def test_speed_rows_expire_by_their_last_write(self, spark, store):
         writes = {"just in time": at(0.000001), "exactly due": at(0), "never": None}
         window = {"janela_inicio": at(-9e6), "janela_fim": at(-9e6 + 60), "internacoes_por_cid": {"A09": 1}}

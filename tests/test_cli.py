@@ -12,7 +12,7 @@ from wardflow.cli import build_parser, options
 from wardflow.definitions import sql_definition
 from wardflow.schemas import RAW_ADMISSION
 from wardflow.sources.archive import Archive
-from wardflow.sources.topic import KafkaTopic
+from wardflow.sources.topic import FolderTopic, KafkaTopic
 
 
 @pytest.fixture
@@ -31,7 +31,7 @@ def run(spark, tmp_path, capsys):
 
 def test_stage_by_stage(spark, run, store, tmp_path):
     archive = "archive --topic @topic --archive @archive --checkpoint @archiving --catch-up"
-    run("publish --source @raw --topic @topic --end-year 2024 --order=-n_aih")
+    run("publish --source @raw --topic @topic --archive @archive --end-year 2024 --order=-n_aih")
     run(archive)
     run("publish --source @raw --topic @topic --archive @archive --changes-only --no-order")
     run(archive)
@@ -40,12 +40,14 @@ def test_stage_by_stage(spark, run, store, tmp_path):
     assert_rows(archived, [(1, 1, "3"), (1, 2, "1"), (2, 3, "2")])
 
     run("batch --archive @archive --store @store --breakdowns")
-    run("speed --topic @topic --store @store --checkpoint @windows --start earliest --catch-up")
-    run("speed-months --topic @topic --store @store --checkpoint @months --cutoff 2020-01-01 --catch-up")
+    run("speed --topic @topic --store @store --checkpoint @windows --start earliest --catch-up --diagnoses")
+    run("speed-months --topic @topic --store @store --checkpoint @months --catch-up")
+    assert_rows(store.speed_log.read().select("rows_read", "rows_rejected"), [(3, 1)])
     run("progress --topic @topic --store @store --checkpoint @progress --catch-up")
-    assert_rows(store.merged_view.read().select("fonte", "total_internacoes"), [("batch", 3), ("speed", 3)])
+    assert_rows(store.merged_view.read().select("fonte", "total_internacoes"), [("batch", 3)])
     assert_rows(store.ledger.read().select("status"), [("sucesso",)] * 2)
     assert "{J189 -> 2}" in run("read batch_view --store @store --where \"uf = 'SP'\" --columns internacoes_por_cid")
+    assert "{J189 -> " in run("read speed_view --store @store")
     assert "|4  |" in run("sql 'SELECT sum(total_internacoes) AS n FROM speed_view' --store @store")
 
     run("expire --store @store --run-time 2999-01-01")
@@ -64,16 +66,30 @@ def test_all_stages_at_once_and_the_jobs_around_them(spark, run, store, tmp_path
     run("extract --source @raw --start-year 2025 --output @extract")
     run("compact --archive @archive --by-day --output @compacted")
     run("convert --archive @archive --output @typed --quarantine @quarantine")
+    run("route --topic @topic --output @valid --dead-letter-topic @routed --checkpoint @rerouting --catch-up")
+    run("dead-letters --topic @topic --to @letters --checkpoint @rejecting --catch-up")
+    assert [FolderTopic(str(tmp_path / name)).read(spark).count() for name in ("routed", "letters")] == [1, 1]
+    assert "Recovered 0 messages" in run("recover --topic @topic --archive @archive --by-day")
+    run("reprocess --archive @archive --by-day --output @remade --view @months")
+    run("rebillings --topic @topic --output @bills --checkpoint @billing --catch-up")
     sizes = {"good": 2, "dead": 1, "first": 3, "extract": 1, "compacted": 3, "typed": 3, "quarantine": 0}
+    sizes |= {"remade": 3, "months": 1, "bills": 3}
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
 
 
-@pytest.mark.parametrize("jobs", [["batch {archive}", "speed-months {stream}"], ["hand-over {archive} {stream}"]])
-def test_layers_with_one_cutoff_count_no_event_twice(spark, run, store, small_warehouse, jobs):
+def test_a_second_run_of_all_stages_continues_the_numbers(spark, run, tmp_path):
+    for _ in range(2):
+        run("run-all --source @raw --topic @topic --archive @archive --store @store --checkpoints @streams")
+    archived = Archive(str(tmp_path / "archive")).read(spark, ["replay_cycle", "replay_sequence"])
+    assert_rows(archived, [(1, 1), (1, 2), (1, 3), (2, 4), (2, 5), (2, 6)])
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["batch first", "speed first"])
+def test_layers_with_a_stored_cutoff_count_no_event_twice(spark, run, store, small_warehouse, order):
     archive = f"--archive {small_warehouse}/master_events.parquet --archive-format parquet"
     stream = f"--topic {small_warehouse}/topic_messages.parquet --checkpoint @months --catch-up"
-    for job in jobs:
-        run(f"{job.format(archive=archive, stream=stream)} --store @store --cutoff 2025-08-29")
+    for job in [f"batch {archive} --cutoff 2025-08-29", f"speed-months {stream}"][::order]:
+        run(f"{job} --store @store")
     assert_rows(store.merged_view.read().drop("atualizado_em"), tuples(QUERIES["merged_view"](spark, small_warehouse)))
 
 
@@ -97,4 +113,8 @@ def test_mistakes_are_refused_before_anything_is_read(run, mistake):
 def test_the_speed_layer_joins_a_kafka_topic_at_its_end_in_capped_batches():
     args = build_parser().parse_args("speed --topic kafka://a:1,b:2/events --store s --checkpoint c".split())
     assert options.open_topic(args) == KafkaTopic("a:1,b:2", "events")
-    assert (args.start, args.max_per_batch) == ("latest", 1000)
+    assert (args.start, options.batch_cap(args)) == ("latest", 1000)
+
+
+def test_a_folder_topic_has_no_cap_by_default():
+    assert options.batch_cap(build_parser().parse_args("speed --topic folder --store s --checkpoint c".split())) == 0

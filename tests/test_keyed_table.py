@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_rows
-from wardflow.operators.upsert import upsert_view
 from wardflow.schemas import INT, TEXT, record
 from wardflow.sources.files import Folder
 from wardflow.sources.keyed_table import FolderTable, TableLayout
@@ -30,7 +29,6 @@ def test_written_values_replace_stored_ones_and_all_else_survives(spark, table):
     for _ in range(3):
         table.upsert(updates)
         assert_rows(table.read(), expected)
-    assert_rows(upsert_view(stored, updates, ["key"]), expected)
 
 
 def test_an_unknown_column_is_refused(spark, table):
@@ -81,6 +79,19 @@ def test_a_writer_that_loses_the_race_for_a_number_takes_the_next(spark, table,
     assert not list(tmp_path.rglob("_draft-*"))
 
 
+def test_an_update_is_computed_anew_if_a_rival_writes_in_between(spark, table):
+    rivals = [totals(spark, ("a", 10))]
+
+    def incremented(rows):
+        if rivals:
+            table.upsert(rivals.pop())
+        return rows.withColumn("total", F.col("total") + 1)
+
+    table.upsert(totals(spark, ("a", 1)))
+    table.update(incremented)
+    assert_rows(table.read(), [("a", 11, None)])
+
+
 def test_a_long_run_tidies_up_only_after_itself(spark, table, tmp_path):
     FolderTable(spark, str(tmp_path), LAYOUT).upsert(totals(spark, ("earlier", 0)))
     for total in range(2, 10):

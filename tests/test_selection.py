@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import admissions, frame
 from tests.compare import assert_rows, tuples
-from wardflow.operators.numbering import TOP_K_LIMIT, SortKey, first_rows, number_rows
+from wardflow.operators.numbering import SortKey, first_rows, number_rows
 from wardflow.operators.selection import Selection
 from wardflow.operators.skew import HOT_KEY_ROWS_SETTING
 from wardflow.session import settings_applied
@@ -54,7 +54,7 @@ def test_the_smaller_cap_applies(spark, order, limit, total, rows):
     assert_rows(numbered.select("row_no"), zip(range(1, rows + 1)))
 
 
-@pytest.mark.parametrize("count", [10, TOP_K_LIMIT + 1, 10**6])
+@pytest.mark.parametrize("count", [10, 1000, 1001, 1190, 10**6])
 def test_numbering_equals_a_local_sort(spark, count):
     chance = random.Random(1)
     rows = [(chance.choice([None, "", "B", "a", "é"]), chance.randrange(20), tag) for tag in range(1500)]
@@ -65,6 +65,19 @@ def test_numbering_equals_a_local_sort(spark, count):
     assert_rows(numbered.select("row_no", "tag"), enumerate((tag for _, _, tag in rows[:count]), 1))
 
 
+@pytest.mark.parametrize("count", [1000, 1001, 20_000])
+@pytest.mark.parametrize("order", [[], [SortKey("id", descending=True)]], ids=["no order", "order"])
+def test_a_cap_numbers_few_more_rows_than_it_keeps(spark, order, count):
+    numbered = first_rows(spark.range(200_000), order, count)
+    assert numbered.count() == count
+    assert spark.read.parquet(*numbered.inputFiles()).count() < 1.5 * count
+
+
+def test_a_boundary_that_falls_short_loses_no_rows(spark, monkeypatch):
+    monkeypatch.setattr("wardflow.operators.numbering._BOUNDARY_MARGIN", 0.5)
+    assert_rows(first_rows(spark.range(100), [SortKey("id")], 10), enumerate(range(10), 1))
+
+
 @pytest.mark.parametrize("tie_breaker", ["id", "0"], ids=["distinct rows", "exact copies"])
 def test_a_tie_of_all_rows_is_still_spread_over_tasks(spark, tie_breaker):
     tied = spark.range(8000, numPartitions=16).withColumn("key", F.lit("same"))

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import admissions, at, frame, message
-from tests.compare import assert_rows
+from tests.builders import admissions, at, batch_sizes, frame, message
+from tests.compare import assert_rows, tuples
+from wardflow.audits.topic import partition_health
 from wardflow.operators.normalize import Load
+from wardflow.operators.selection import Selection
 from wardflow.plans.publish import publish_admissions
 from wardflow.schemas import MESSAGE, RAW_ADMISSION
 from wardflow.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
@@ -17,6 +19,7 @@ from wardflow.sources.raw import DatabaseTable, conform_admissions, scan_admissi
 from wardflow.sources.serving import ServingStore
 from wardflow.sources.topic import FolderTopic, KafkaTopic
 from wardflow.streaming.delivery import start_flat_events
+from wardflow.streaming.speed_layer import CLOSED_WINDOW, start_speed_layer, window_totals
 
 
 def test_a_missing_raw_column_fails(spark):
@@ -37,6 +40,24 @@ def test_a_database_table_is_fetched_in_slices_and_given_the_declared_layout(spa
     assert (len(asked["predicates"]), asked["properties"]) == (25, {"fetchsize": "1000"})
 
 
+def test_without_year_bounds_the_database_is_asked_for_its_years(spark):
+    session = Mock()
+    session.read.jdbc.side_effect = [frame(spark, "ano_cmpt int", [(2024,), (2008,)]), admissions(spark, [{}])]
+    scan_admissions(session, DatabaseTable("jdbc:postgresql://db.invalid/sih"))
+    assert session.read.jdbc.call_args.kwargs["predicates"] == DatabaseTable("jdbc:", years=[2008, 2024]).slices()
+
+
+@pytest.mark.parametrize(
+    ("order", "ending"),
+    [("-cnes", "ORDER BY cnes DESC NULLS LAST FETCH FIRST 10 ROWS WITH TIES"), (None, "FETCH FIRST 10 ROWS ONLY")],
+)
+def test_a_cap_reaches_the_database(order, ending):
+    session, selection = Mock(), Selection(start_year=2020, end_date="20210101", order=order, limit=10)
+    DatabaseTable("jdbc:postgresql://db.invalid/sih", selection=selection).read(session)
+    ((_, query),) = (call.args for call in session.read.jdbc.call_args_list)
+    assert query.endswith(f"WHERE ano_cmpt >= 2020 AND dt_inter <= '20210101' {ending}) AS capped")
+
+
 def test_each_row_is_in_exactly_one_slice(spark):
     periods = [(year, month) for year in (None, 2019, 2020, 2021, 2022) for month in (None, 0, 1, 12, 13)]
     slices = DatabaseTable("jdbc:", years=range(2020, 2022)).slices()
@@ -81,18 +102,37 @@ def test_kafka_and_cassandra_get_the_rows_that_their_connectors_expect(spark, mo
     assert options.items() >= {"keyspace": "serving", "table": "controle_processamento", "mode": "append"}.items()
 
 
-def test_a_second_load_gets_new_offsets(spark, tmp_path):
+def test_each_partition_counts_on_without_gaps_from_load_to_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardflow.sources.topic._MESSAGES_PER_BLOCK", 7)
     topic = FolderTopic(str(tmp_path / "topic"))
-    for _ in range(2):
-        publish_admissions(admissions(spark, [{}, {}]), topic, Load())
-    assert_rows(topic.read(spark).select("kafka_offset"), zip([1, 2, 3, 4]))
+    raw = admissions(spark, ({"munic_res": f"{prefix}0000"} for prefix in range(11, 54)))
+    for load in (Load(), Load(last_sequence=43)):
+        publish_admissions(raw, topic, load)
+    health = partition_health(topic.read(spark)).collect()
+    assert [(row.first_offset, row.missing_offsets) for row in health] == [(0, 0)] * 3
+    assert topic.read(spark).select("kafka_partition", "kafka_offset").distinct().count() == 86
+
+
+def test_a_cap_is_kept_and_does_not_change_the_view_of_a_topic_with_a_file_per_partition(spark, feed, store):
+    for partition in range(3):
+        feed.add(*(message(seconds, partition) for seconds in range(0, 3500, 500)))
+    topic = FolderTopic(str(feed.folder))
+    query = start_speed_layer(feed.run.messages(spark, topic, max_per_batch=8), store.speed_view, feed.run)
+    query.awaitTermination()
+    assert batch_sizes(query) == [8, 8, 5]
+    assert_rows(store.speed_view.read().select(*CLOSED_WINDOW.names), tuples(window_totals(topic.read(spark))))
+
+
+def test_a_live_folder_stream_refuses_a_cap(spark, feed):
+    with pytest.raises(ValueError, match="cap"):
+        FolderTopic(str(feed.folder)).stream(spark, feed.run.checkpoint, max_per_batch=1000)
 
 
 def test_the_start_position_applies_to_the_first_run_only(spark, feed, tmp_path):
-    topic, output = FolderTopic(str(feed.folder), messages_per_file=1), str(tmp_path / "events")
+    topic, output = FolderTopic(str(feed.folder)), str(tmp_path / "events")
 
     def consume():
-        query = start_flat_events(topic.stream(spark, feed.run.checkpoint, "latest", max_per_batch=1), output, feed.run)
+        query = start_flat_events(feed.run.messages(spark, topic, "latest", max_per_batch=1), output, feed.run)
         query.awaitTermination()
         return len(query.recentProgress)
 

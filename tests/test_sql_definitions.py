@@ -26,6 +26,8 @@ STREAMED = (
     "stream_replay_share",
     "stream_feed_sessions",
     "stream_lag_alerts",
+    "rebilling_history_job",
+    "advance_batch_cutoff",
 )
 
 # These make small tables take the paths of huge ones, in a session that isn't on UTC.

@@ -6,13 +6,14 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, message
+from tests.builders import at, event, frame, message
 from tests.compare import assert_rows, tuples
+from wardflow.schemas import ARCHIVED_EVENT
 from wardflow.session import settings_applied
 from wardflow.sources.archive import Archive
 from wardflow.sources.keyed_table import FolderTable
 from wardflow.sources.topic import FolderTopic
-from wardflow.streaming import delivery, feed_watch, speed_layer
+from wardflow.streaming import delivery, feed_watch, rebilling, speed_layer
 from wardflow.streaming.archiver import start_archiver
 from wardflow.streaming.runtime import BatchSink, StreamRun
 
@@ -112,16 +113,32 @@ class TestSpeedLayer:
         minutes = spark.read.parquet(str(tmp_path / "minutes"))
         assert_rows(minutes.select("janela_inicio", "total_internacoes"), [(at(0), 2)])
 
-    def test_a_windows_map_keeps_the_diagnoses_that_a_batch_did_not_touch(self, spark, feed, tmp_path):
-        counts = FolderTable(spark, str(tmp_path / "counts"), speed_layer.WINDOW_DIAGNOSES)
-
+    def test_a_windows_map_keeps_the_diagnoses_that_a_batch_did_not_touch(self, feed, store, monkeypatch):
         def job(messages, run):
-            return speed_layer.start_window_diagnoses(messages, counts, run)
+            return speed_layer.start_speed_layer(messages, store.speed_view, run, diagnoses=True)
 
+        monkeypatch.setattr(speed_layer, "_BATCHES_PER_TIDYING", 1)
         feed.consume(job, message(1), message(2, cid_principal="A09"))
-        feed.consume(job, message(3))
-        maps = [row.internacoes_por_cid for row in speed_layer.window_diagnosis_maps(counts).collect()]
-        assert maps == [{"A09": 1, "J189": 2}] * 2
+        feed.consume(job, message(3), message(900))
+        feed.lose_last_commit()
+        feed.consume(job, message(901))
+        maps = [(row.total_internacoes, row.internacoes_por_cid) for row in sorted(store.speed_view.read().collect())]
+        assert maps == [(3, {"A09": 1, "J189": 2})] * 2 + [(2, {"J189": 2})] * 2
+
+    def test_each_batch_is_logged_once_and_a_failure_shows_in_the_ledger(self, feed, store):
+        def job_on(view):
+            return lambda messages, run: speed_layer.start_speed_layer(messages, view, run, report_to=store)
+
+        assert feed.consume(job_on(store.speed_view), message(180), GARBLED, message(999, uf=None)) == 3
+        with pytest.raises(Exception, match="view is down"):
+            feed.consume(job_on(Mock(**{"upsert.side_effect": OSError("view is down")})), *map(message, (29, 30, 60)))
+        assert_rows(store.ledger.read().select("status", "offset_kafka"), [("erro", 2)])
+        for _ in range(2):
+            feed.consume(job_on(store.speed_view))
+            logged = store.speed_log.read().drop("status", "newest_micros", "processado_em")
+            assert_rows(logged, [(1, 3, 2, 0, 0, 1, 2, 2), (2, 3, 0, 1, 1, 1, 2, 5)])
+            assert_rows(store.ledger.read().select("status", "offset_kafka"), [("sucesso", 5)])
+            feed.lose_last_commit()
 
     def test_monthly_totals_resume_after_a_stop(self, feed, store):
         def job(messages, run):
@@ -147,19 +164,65 @@ class TestDelivery:
         assert_rows(good.read(spark).select("kafka_offset", "uf"), [(0, "SP")])
         assert_rows(dead.read(spark), [(0, 1, at(0), b"SP", GARBLED["msg_value"], "malformed_json")])
 
+    def test_dead_letters_reach_their_topic_once_and_unchanged(self, spark, feed, tmp_path):
+        topic = FolderTopic(str(tmp_path / "dead"), partitions=1)
+
+        def job(messages, run):
+            return delivery.start_dead_letter_publisher(messages, topic, run)
+
+        feed.consume(job, GARBLED, message())
+        feed.lose_last_commit()
+        feed.consume(job, message() | {"msg_key": b"", "msg_value": None})
+        columns = ["kafka_offset", "msg_key", "msg_value", "headers.source_offset"]
+        letters = topic.read(spark, headers=True).select(*columns)
+        assert_rows(letters, [(0, b"SP", GARBLED["msg_value"], "0"), (1, b"", None, "2")])
+
     def test_seen_ids_are_remembered_across_stops_and_crashes(self, spark, feed, tmp_path):
         passed = BatchSink(str(tmp_path / "passed"), delivery.FLAT_EVENT)
 
         def job(messages, run):
             return delivery.start_deduplicator(messages, passed.path, run)
 
-        feed.consume(job, message(5, id="a", uf="later"), message(4, id="a", uf="first"), message(id=None))
+        assert feed.consume(job, message(5, id="a", uf="later"), message(4, id="a", uf="first"), message(id=None)) == 3
         feed.lose_last_commit()
         feed.consume(job, message(9e7, id="a", uf="years later"), message(9e7, id="A", uf="another"))
         assert_rows(passed.read(spark).select("id", "uf"), [("a", "first"), ("A", "another")])
 
 
+def test_a_rebilling_supersedes_the_earlier_bill_and_a_resend_does_not_revive_it(spark, feed, tmp_path):
+    history = FolderTable(spark, str(tmp_path / "history"), rebilling.BILL_HISTORY)
+
+    def bill(name, second, amount, n_aih=" 7 "):
+        sent = f"2024-01-01T00:00:{second:02}"
+        return message(id=name, timestamp=sent, valor_aih=amount, data_internacao=None, raw_aih={"n_aih": n_aih})
+
+    def job(messages, run):
+        return rebilling.start_bill_history(messages, history, run)
+
+    feed.consume(job, bill("new", 20, 15.0), bill("no authorization", 1, 1.0, n_aih="000"))
+    feed.consume(job, bill("old", 10, 10.0), bill("old", 30, 10.0))
+    versions = history.read().drop("stay", "data_internacao")
+    assert_rows(versions, [("7", "old", 1, at(10), at(20), 10.0, None), ("7", "new", 2, at(20), None, 15.0, 5.0)])
+
+
 class TestFeedWatch:
+    def test_replays_are_found_in_later_archive_files_and_no_file_is_read_twice(self, spark, feed, tmp_path):
+        archive = Archive(str(tmp_path / "archive"), "parquet")
+        counts = BatchSink(str(tmp_path / "counts"), feed_watch.REPLAY_COUNTS)
+
+        def add_to_archive(*names):
+            events = (event(id=name, ingestao_timestamp=at(5)) for name in names)
+            frame(spark, ARCHIVED_EVENT, events).write.mode("append").parquet(archive.path)
+
+        def job(messages, run):
+            return feed_watch.start_replay_counter(messages, archive, counts.path, run)
+
+        add_to_archive("a", "a", "unsent")
+        assert feed.consume(job, message(5, id="a"), message(6, id="a"), message(1, id="b")) == 3 + 3
+        add_to_archive("b")
+        assert feed.consume(job, message(7, id="b"), message(8, id="a"), message(id=None)) == 1 + 3
+        assert_rows(feed_watch.replay_share(counts.read(spark)), [(at(0), "SP", 5, 3, 20.0)])
+
     def test_progress_keeps_idle_partitions_and_ignores_empty_batches(self, feed, store):
         def job_at(time):
             return lambda messages, run: feed_watch.start_progress_recorder(messages, store.ledger, run, time)

@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +13,19 @@ from wardflow.cli.options import OptionGroup, open_archive, open_store, open_top
 from wardflow.monitoring.alerts import start_grade_alerts
 from wardflow.monitoring.dashboard import DEFAULT_TOPIC, panel_values
 from wardflow.monitoring.series import newest_time
-from wardflow.operators.monthly import sent_after
 from wardflow.operators.normalize import Load
-from wardflow.operators.selection import Selection
-from wardflow.plans import maintenance, reading
+from wardflow.plans import maintenance, reading, repair
 from wardflow.plans.batch_layer import refresh_breakdowns, run_batch_layer
 from wardflow.plans.end_to_end import run_all_stages
-from wardflow.plans.handover import advance_cutoff
-from wardflow.plans.publish import following_load, publish_admissions
-from wardflow.schemas import METRIC_SAMPLE
+from wardflow.plans.handover import start_speed_side
+from wardflow.plans.layers import BATCH_PAUSE_SECONDS, Layers
+from wardflow.plans.publish import LINEAGE_FIELDS, following_load, publish_admissions
+from wardflow.schemas import METRIC_SAMPLE, POSITIONED_EVENT
 from wardflow.sources.archive import Archive
 from wardflow.sources.files import stream_files
 from wardflow.sources.keyed_table import FolderTable
 from wardflow.sources.serving import SERVING_LAYOUTS
-from wardflow.streaming import delivery, feed_watch, speed_layer
+from wardflow.streaming import delivery, feed_watch, rebilling, speed_layer
 from wardflow.streaming.archiver import start_archiver
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -35,7 +35,7 @@ COMMANDS: dict[str, tuple[Command, tuple[OptionGroup, ...]]] = {}
 _OUTPUT = option("--output", required=True, help="the folder to write to")
 _OPTIONAL_OUTPUT = option("--output", help="write all rows to this new folder instead of showing the first ones")
 _SAMPLES = option("--samples", required=True, help="a Parquet path with the scraped samples")
-_CUTOFF = option("--cutoff", type=options.instant, required=True, help="events sent up to here are the batch layer's")
+_CHECKPOINTS = option("--checkpoints", required=True, help="shared folder for the position and state of both streams")
 _RUN_TIME = option("--run-time", type=options.instant, help="the time to take as the present")
 _LIMIT = option("--limit", type=int, default=reading.DEFAULT_LIMIT, help=f"at most {reading.MAX_LIMIT}")
 
@@ -65,10 +65,11 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     """
     if args.changes_only and not args.archive:
         raise ValueError("--changes-only needs --archive")
-    selection, topic = Selection(order=args.order, limit=args.limit, total=args.total), open_topic(args)
-    raw, load, sent = options.read_source(spark, args), Load(args.table), None
-    if args.archive:
-        archived = open_archive(args).read(spark, ["id", "source_table", "replay_sequence", "replay_cycle"])
+    selection, topic, load, sent = options.selection(args), open_topic(args), Load(args.table), None
+    # Of changes, the cap counts only rows that are yet to be sent, which the source can't know.
+    raw = options.read_source(spark, args, replace(selection, limit=0, total=0) if args.changes_only else selection)
+    if args.archive and open_archive(args).exists(spark):
+        archived = open_archive(args).read(spark, LINEAGE_FIELDS)
         load, sent = following_load(archived, load), archived if args.changes_only else None
     publish_admissions(raw, topic, load, selection, unless_in=sent, dry_run=args.dry_run)
 
@@ -83,36 +84,47 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     options.archive(),
     options.store,
     _RUN_TIME,
-    option("--cutoff", type=options.instant, help="leave the events sent after this to speed-months"),
+    option("--cutoff", type=options.instant, help="move the cutoff only this far, not as far as the archive"),
     option("--breakdowns", action="store_true", help="also fill the maps by age band and by diagnosis"),
 )
 def batch(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the monthly views from the whole archive and note the run in the ledger."""
+    """Recompute the monthly views from the archive, take those events over from speed-months, and note the run."""
     source, store = open_archive(args), open_store(spark, args)
-    until = ~sent_after(args.cutoff) if args.cutoff else None
-    if run_batch_layer(spark, source, store, args.run_time, until).records and args.breakdowns:
-        refresh_breakdowns(spark, source, store.batch_view, until)
+    if run_batch_layer(spark, source, store, args.run_time, cutoff=args.cutoff).records and args.breakdowns:
+        refresh_breakdowns(spark, source, store, args.run_time)
 
 
-@command(options.consumer("latest", speed_layer.DEFAULT_MAX_PER_BATCH), options.store)
+@command(
+    options.consumer("latest", speed_layer.KAFKA_MAX_PER_BATCH),
+    options.store,
+    option("--diagnoses", action="store_true", help="also keep each window's map by diagnosis; fixed by the first run"),
+)
 def speed(spark: SparkSession, args: Namespace) -> None:
-    """Keep the speed view's sliding windows current, by default every second."""
-    view = open_store(spark, args).speed_view
-    speed_layer.start_speed_layer(stream_topic(spark, args), view, stream_run(args)).awaitTermination()
+    """Keep the speed view's sliding windows current, by default every second, and account for each batch."""
+    messages, store = stream_topic(spark, args), open_store(spark, args)
+    speed_layer.start_speed_layer(
+        messages, store.speed_view, stream_run(args), diagnoses=args.diagnoses, report_to=store
+    ).awaitTermination()
 
 
-@command(options.consumer(), options.store, _CUTOFF)
+@command(options.consumer(), options.store)
 def speed_months(spark: SparkSession, args: Namespace) -> None:
-    """Keep the merged view's speed rows current from the events sent after a cutoff."""
-    view = open_store(spark, args).merged_view
-    speed_layer.start_speed_months(stream_topic(spark, args), view, stream_run(args), args.cutoff).awaitTermination()
+    """Keep the merged view's speed rows current from the events sent after the last batch run's cutoff."""
+    start_speed_side(stream_topic(spark, args), open_store(spark, args), stream_run(args)).awaitTermination()
 
 
-@command(options.archive(), options.topic, options.store, options.stream, _CUTOFF)
-def hand_over(spark: SparkSession, args: Namespace) -> None:
-    """Run the batch layer up to a new cutoff, then keep the speed rows current from there on."""
-    source, topic, store = open_archive(args), open_topic(args), open_store(spark, args)
-    advance_cutoff(spark, source, topic, store, stream_run(args), args.cutoff).awaitTermination()
+@command(
+    options.topic,
+    options.archive(),
+    options.store,
+    _CHECKPOINTS,
+    option("--pause", type=float, default=BATCH_PAUSE_SECONDS, help="seconds between batch runs"),
+    option("--batch-runs", type=int, help="stop after this many"),
+)
+def layers(spark: SparkSession, args: Namespace) -> None:
+    """Run archive, speed-months and recurring batch runs as one application."""
+    archive, store = open_archive(args, POSITIONED_EVENT), open_store(spark, args)
+    Layers(spark, open_topic(args), archive, store, args.checkpoints).run(args.pause, args.batch_runs)
 
 
 @command(options.consumer(), _OUTPUT)
@@ -123,18 +135,33 @@ def minutes(spark: SparkSession, args: Namespace) -> None:
 
 @command(options.consumer(), options.store)
 def progress(spark: SparkSession, args: Namespace) -> None:
-    """Keep the ledger's speed row current with the offsets read."""
+    """Keep the ledger's speed row current with the topic's offsets, for a store on which speed doesn't run."""
     ledger = open_store(spark, args).ledger
     feed_watch.start_progress_recorder(stream_topic(spark, args), ledger, stream_run(args)).awaitTermination()
 
 
-@command(options.consumer(), _OUTPUT, option("--dead-letters", required=True, help="the folder for rejected messages"))
+@command(options.consumer(), _OUTPUT, options.dead_letter_target)
 def route(spark: SparkSession, args: Namespace) -> None:
     """Split the topic into valid events and dead letters."""
     messages, run = stream_topic(spark, args), stream_run(args)
     delivery.start_dead_letter_router(messages, args.output, args.dead_letters, run).awaitTermination()
 
 
+@command(options.consumer(), option("--to", required=True, type=options.dead_letter_topic, help="the topic for them"))
+def dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Publish the messages that aren't valid events to another topic, with their reason and origin."""
+    delivery.start_dead_letter_publisher(stream_topic(spark, args), args.to, stream_run(args)).awaitTermination()
+
+
+@command(options.consumer(), options.archive(required=False), _OUTPUT)
+def rebillings(spark: SparkSession, args: Namespace) -> None:
+    """Keep the history of each stay's bills current, after adding those of an archive if one is given."""
+    history = FolderTable(spark, args.output, rebilling.BILL_HISTORY)
+    if args.archive:
+        rebilling.add_bills(history, open_archive(args).read(spark, rebilling.BILL_FIELDS))
+    rebilling.start_bill_history(stream_topic(spark, args), history, stream_run(args)).awaitTermination()
+
+
 @command(options.consumer(), _OUTPUT)
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Pass on the first event of each admission."""
@@ -146,21 +173,24 @@ def deduplicate(spark: SparkSession, args: Namespace) -> None:
     options.topic,
     options.archive(),
     options.store,
-    option("--checkpoints", required=True, help="shared folder for the position and state of both streams"),
+    _CHECKPOINTS,
+    option("--state-partitions", type=int, help="of the speed layer; by default the session's shuffle partitions"),
 )
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Publish, archive, and update the speed and monthly views, then stop."""
-    raw, store = options.read_source(spark, args), open_store(spark, args)
-    run_all_stages(raw, open_topic(args), open_archive(args), store, args.checkpoints, Load(args.table))
+    raw = options.read_source(spark, args, options.selection(args))
+    stores = open_topic(args), open_archive(args), open_store(spark, args)
+    run_all_stages(raw, *stores, args.checkpoints, Load(args.table), state_partitions=args.state_partitions)
 
 
 @command(options.store, _RUN_TIME)
 def expire(spark: SparkSession, args: Namespace) -> None:
-    """Drop the speed view's rows seven days after their last write."""
-    view = open_store(spark, args).speed_view
-    if not isinstance(view, FolderTable):
+    """Drop the rows of the speed view and the speed log seven days after their last write."""
+    store = open_store(spark, args)
+    if not isinstance(store.speed_view, FolderTable):
         raise ValueError("Cassandra expires rows by itself, through the table's time to live")
-    reading.expire_speed_rows(view, args.run_time)
+    reading.expire_speed_rows(store.speed_view, args.run_time)
+    reading.expire_speed_log(store.speed_log, args.run_time)
 
 
 @command(
@@ -185,7 +215,21 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 @command(options.source, _OUTPUT)
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Copy raw admissions into a folder per billing year and show control totals."""
-    _show(maintenance.extract_by_year(options.read_source(spark, args), args.output).orderBy("ano_cmpt"))
+    raw = options.read_source(spark, args, options.selection(args))
+    _show(maintenance.extract_by_year(raw, args.output).orderBy("ano_cmpt"))
+
+
+@command(options.topic, options.archive())
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Add the topic's messages that the archiver has skipped to the archive."""
+    print(f"Recovered {repair.recover_lost_messages(spark, open_topic(args), open_archive(args))} messages")
+
+
+@command(options.archive(), _OUTPUT, option("--view", required=True, help="a new folder for its monthly view"))
+def reprocess(spark: SparkSession, args: Namespace) -> None:
+    """Copy the archive with every event remade from its raw row under today's rules."""
+    source = open_archive(args)
+    repair.reprocess_archive(source.read(spark).select(*source.schema.names), args.output, args.view)
 
 
 @command(options.archive(), _OUTPUT)

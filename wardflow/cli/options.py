@@ -7,10 +7,12 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardflow.catalog import QUERIES
-from wardflow.operators.lineage import checkpointed
+from wardflow.operators.lineage import stored
 from wardflow.operators.selection import DEFAULT_ORDER, Selection
+from wardflow.schemas import ARCHIVED_EVENT
 from wardflow.sources.archive import Archive
 from wardflow.sources.raw import DatabaseTable, scan_admissions
 from wardflow.sources.serving import ServingStore
@@ -40,20 +42,25 @@ def source(parser: ArgumentParser) -> None:
     group.add_argument("--table", default="public.aih", help="the table in the database, and the sender's name")
     group.add_argument("--fetch-size", type=int, default=1000, help="rows per request to the database")
     group.add_argument("--start-year", type=int, help="first billing year")
-    group.add_argument("--end-year", type=int, help="last billing year; with both, a database is read in parallel")
+    group.add_argument("--end-year", type=int, help="last billing year")
     group.add_argument("--start-date", metavar="YYYYMMDD", help="first admission date")
     group.add_argument("--end-date", metavar="YYYYMMDD", help="last admission date")
 
 
-def read_source(spark: SparkSession, args: Namespace) -> DataFrame:
-    """The raw rows within the bounds. A database is queried once, however often a job reads the rows."""
-    bounds = Selection(args.start_year, args.end_year, args.start_date, args.end_date)
+def selection(args: Namespace) -> Selection:
+    """The bounds of `source` and, if the job has them, the `order_and_caps`."""
+    ordering = {name: getattr(args, name) for name in ("order", "limit", "total") if name in args}
+    return Selection(args.start_year, args.end_year, args.start_date, args.end_date, **ordering)
+
+
+def read_source(spark: SparkSession, args: Namespace, wanted: Selection) -> DataFrame:
+    """The raw rows within the bounds. A database applies the cap too, and is queried only once."""
     if not args.source.startswith("jdbc:"):
-        return bounds.filter(scan_admissions(spark, args.source))
+        return wanted.filter(scan_admissions(spark, args.source))
     years = None if None in (args.start_year, args.end_year) else range(args.start_year, args.end_year + 1)
     credentials = {key: os.environ[name] for key, name in _CREDENTIAL_VARIABLES.items() if name in os.environ}
-    table = DatabaseTable(args.source, args.table, years, args.fetch_size, credentials)
-    return checkpointed(bounds.filter(scan_admissions(spark, table)))
+    table = DatabaseTable(args.source, args.table, years, args.fetch_size, credentials, wanted)
+    return stored(wanted.filter(scan_admissions(spark, table)))
 
 
 def order_and_caps(parser: ArgumentParser) -> None:
@@ -69,14 +76,28 @@ def topic(parser: ArgumentParser) -> None:
 
 
 def open_topic(args: Namespace) -> Topic:
-    if not args.topic.startswith("kafka://"):
-        return FolderTopic(args.topic)
-    servers, _, name = args.topic.removeprefix("kafka://").partition("/")
+    return topic_at(args.topic)
+
+
+def topic_at(location: str, folder_partitions: int = FolderTopic.partitions) -> Topic:
+    if not location.startswith("kafka://"):
+        return FolderTopic(location, folder_partitions)
+    servers, _, name = location.removeprefix("kafka://").partition("/")
     if not (servers and name):
-        raise ValueError(f"A Kafka topic is named kafka://HOST:PORT/NAME, not {args.topic!r}")
+        raise ValueError(f"A Kafka topic is named kafka://HOST:PORT/NAME, not {location!r}")
     return KafkaTopic(servers, name)
 
 
+def dead_letter_target(parser: ArgumentParser) -> None:
+    group = parser.add_mutually_exclusive_group(required=True)
+    group.add_argument("--dead-letters", help="a folder for rejected messages")
+    group.add_argument("--dead-letter-topic", dest="dead_letters", type=dead_letter_topic, help="a topic for them")
+
+
+def dead_letter_topic(location: str) -> Topic:
+    return topic_at(location, folder_partitions=1)
+
+
 def stream(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("stream")
     group.add_argument("--checkpoint", required=True, help="shared folder for this stream's position and state")
@@ -89,7 +110,7 @@ def stream_run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.interval, args.catch_up, args.state_partitions)
 
 
-def consumer(start: str = "earliest", max_per_batch: int = 0) -> OptionGroup:
+def consumer(start: str = "earliest", kafka_cap: int = 0) -> OptionGroup:
     """The options of a job that streams the topic, with that job's defaults."""
 
     def add_options(parser: ArgumentParser) -> None:
@@ -97,16 +118,22 @@ def consumer(start: str = "earliest", max_per_batch: int = 0) -> OptionGroup:
         parser.add_argument(
             "--start", type=_start, default=start, help=f"earliest, latest or a time; first run only (default {start})"
         )
-        parser.add_argument(
-            "--max-per-batch", type=int, default=max_per_batch, help=f"0 for no cap (default {max_per_batch})"
-        )
+        caps = f"0 for no cap (default {kafka_cap} on Kafka); a folder has none by default; one needs --catch-up"
+        parser.add_argument("--max-per-batch", type=int, help=caps)
+        parser.set_defaults(kafka_cap=kafka_cap)
         stream(parser)
 
     return add_options
 
 
+def batch_cap(args: Namespace) -> int:
+    if args.max_per_batch is not None:
+        return args.max_per_batch
+    return args.kafka_cap if isinstance(open_topic(args), KafkaTopic) else 0
+
+
 def stream_topic(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(args).stream(spark, args.checkpoint, args.start, args.max_per_batch)
+    return stream_run(args).messages(spark, open_topic(args), args.start, batch_cap(args))
 
 
 def archive(required: bool = True) -> OptionGroup:
@@ -119,8 +146,8 @@ def archive(required: bool = True) -> OptionGroup:
     return add_options
 
 
-def open_archive(args: Namespace) -> Archive:
-    return Archive(args.archive, args.archive_format, args.by_day)
+def open_archive(args: Namespace, schema: StructType = ARCHIVED_EVENT) -> Archive:
+    return Archive(args.archive, args.archive_format, args.by_day, schema)
 
 
 def store(parser: ArgumentParser) -> None:

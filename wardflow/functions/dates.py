@@ -39,7 +39,7 @@ def utc_time(text: ColumnOrName) -> Column:
     return F.concat(exact, F.lit("Z")).try_cast("timestamp")
 
 
-def floor_div(number: ColumnOrName, divisor: int) -> Column:
+def floor_div(number: ColumnOrName, divisor: int | Column) -> Column:
     """Exact integer division towards minus infinity."""
     number, width = as_column(number), F.lit(divisor)
     return F.call_function("div", number - F.pmod(number, width), width)

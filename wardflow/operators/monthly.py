@@ -37,20 +37,22 @@ def with_known_key(view: DataFrame) -> DataFrame:
     return view.dropna(subset=list(MONTH_KEY))
 
 
-def monthly_breakdown(events: DataFrame, field: str) -> DataFrame:
-    """Per state and month, the map from each value of `field` to its admissions."""
-    counts = with_admission_month(events).groupBy(*MONTH_KEY, field).agg(F.count("*").alias("internacoes"))
-    return counts_to_map(counts, MONTH_KEY, field)
+def monthly_breakdowns(events: DataFrame, *fields: str) -> DataFrame:
+    """Per state and month, for each field the map from its values to their admissions, all from one scan."""
+    values = with_admission_month(events).select(*MONTH_KEY, F.posexplode(F.array(*fields)).alias("field", "value"))
+    maps = (
+        counts_map(F.when(F.col("field") == number, F.col("value")), F.col("count")).alias(BREAKDOWNS[field])
+        for number, field in enumerate(fields)
+    )
+    return values.groupBy(*values.columns).count().groupBy(*MONTH_KEY).agg(*maps)
 
 
-def counts_to_map(counts: DataFrame, keys: Sequence[str], field: str) -> DataFrame:
-    """Fold counts into one map per key, leaving out the null value.
+def counts_map(value: Column, count: Column) -> Column:
+    """An aggregate that folds counts into a map, leaving out the null value.
 
     The counts are aggregated already, so a map grows with the code list and not with the events.
     """
-    entry = F.when(F.col(field).isNotNull(), F.struct(field, "internacoes"))
-    entries = F.sort_array(F.collect_list(entry))
-    return counts.groupBy(*keys).agg(F.map_from_entries(entries).alias(BREAKDOWNS[field]))
+    return F.map_from_entries(F.sort_array(F.collect_list(F.when(value.isNotNull(), F.struct(value, count)))))
 
 
 def map_to_counts(view: DataFrame, keys: Sequence[str], field: str) -> DataFrame:

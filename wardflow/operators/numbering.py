@@ -1,18 +1,20 @@
 """Numbering all rows of a table along an order, without ever having them in one task."""
 
 import json
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardflow.operators.lineage import checkpointed
+from wardflow.operators.lineage import stored
 from wardflow.operators.skew import hot_keys
 
-# Up to this many rows, the first rows of an order are found as a top-k without a full sort.
-TOP_K_LIMIT = 1000
+# The end of the first rows is estimated from a sample of about this many of them, with this margin.
+_BOUNDARY_SAMPLE = 1000
+_BOUNDARY_MARGIN = 1.25
 
 
 @dataclass(frozen=True)
@@ -35,30 +37,57 @@ def sort_keys(order: str, known: Collection[str]) -> list[SortKey]:
     return keys
 
 
-def number_rows(rows: DataFrame, order: Sequence[SortKey], **tie_breakers: Column) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[SortKey], pin: Callable[[DataFrame], DataFrame] = stored, **tie_breakers: Column
+) -> DataFrame:
     """Add `row_no`, from 1 without gaps, by `order` or, if that is empty, as the rows lie.
 
     `tie_breakers` are added as columns and order the rows that `order` leaves tied.
 
     The rows are range partitioned, and each partition counts on from the sizes of those before it.
-    A checkpoint pins the sampled ranges, so a retried task can't shift any number.
+    A Parquet table pins the sampled ranges, so a retried task can't shift any number, and counting reads
+    only two of its columns. Streams `pin` with a checkpoint instead, which Spark clears away after the batch.
     """
     rows = _sorted(rows, order, tie_breakers) if order else rows.withColumns(tie_breakers)
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = checkpointed(rows.withColumns(places))
+    placed = pin(rows.withColumns(places))
     number = F.col("_place") + _shifts(placed)[F.col("_part")]
     return placed.select(number.alias("row_no"), *rows.columns)
 
 
 def first_rows(rows: DataFrame, order: Sequence[SortKey], count: int, **tie_breakers: Column) -> DataFrame:
-    """The first `count` rows of `number_rows`."""
-    if count > TOP_K_LIMIT:
-        return number_rows(rows, order, **tie_breakers).where(F.col("row_no") <= count)
+    """The first `count` rows of `number_rows`, with work in proportion to `count` beyond scanning the table.
+
+    A boundary is found from the sort columns alone, and only the rows up to it are sorted and numbered.
+    """
     if not order:
         return number_rows(rows.limit(count), order, **tie_breakers)
-    columns = [*(key.column() for key in order), *tie_breakers]
-    number = F.row_number().over(Window.orderBy(*columns)).cast("long")
-    return rows.withColumns(tie_breakers).orderBy(*columns).limit(count).select(number.alias("row_no"), "*")
+    boundary = _boundary(rows, order, count)
+    numbered = number_rows(rows.where(_up_to(order, boundary)) if boundary else rows, order, **tie_breakers)
+    if boundary and numbered.count() < count:
+        numbered = number_rows(rows, order, **tie_breakers)
+    return numbered.where(F.col("row_no") <= count)
+
+
+def _boundary(rows: DataFrame, order: Sequence[SortKey], count: int) -> Row | None:
+    """Sort values that almost surely lie just past the first `count` rows, or None if there are hardly more rows."""
+    fraction = min(1.0, _BOUNDARY_SAMPLE / count)
+    rank = math.ceil(count * fraction * _BOUNDARY_MARGIN)
+    sample = rows.select(*{key.name for key in order}).sample(fraction, seed=0)
+    first = sample.orderBy(*(key.column() for key in order)).take(rank)
+    return first[-1] if len(first) == rank else None
+
+
+def _up_to(order: Sequence[SortKey], boundary: Row) -> Column:
+    """Whether a row doesn't come after the boundary, in plain comparisons that reach the scan."""
+    within = F.lit(True)
+    for key in reversed(order):
+        column, value = F.col(key.name), boundary[key.name]
+        if value is None:
+            within = column.isNotNull() | within
+        else:
+            within = (column > value if key.descending else column < value) | ((column == value) & within)
+    return within
 
 
 def _shifts(placed: DataFrame) -> Column:

@@ -12,3 +12,12 @@ def select_once(rows: DataFrame, /, *kept: str, **computed: Column) -> DataFrame
     """
     fields = F.struct(*(column.alias(name) for name, column in computed.items()))
     return rows.select(*kept, fields.alias("_computed")).select("*", F.inline(F.array("_computed"))).drop("_computed")
+
+
+def read_once(rows: DataFrame) -> DataFrame:
+    """The rows, computed once even if several branches of one query use them. Unlike a cache, this works on streams.
+
+    Spark runs identical shuffles only once. The generator keeps each branch's filters and choice of columns
+    from being pushed below the shuffle, which would make them differ. Select few columns first.
+    """
+    return rows.select(F.struct("*").alias("row")).repartition("row").select(F.inline(F.array("row")))

@@ -4,7 +4,6 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wardflow.operators.numbering import SortKey, first_rows, number_rows, sort_keys
 from wardflow.schemas import RAW_ADMISSION
@@ -42,20 +41,26 @@ class Selection:
             return []
         return sort_keys(self.order, RAW_ADMISSION.names) or sort_keys(DEFAULT_ORDER, RAW_ADMISSION.names)
 
+    def condition(self) -> str:
+        """The bounds as SQL that Spark and databases read alike. A null fails any bound on its column."""
+        bounds = {
+            "ano_cmpt >= {:d}": self.start_year,
+            "ano_cmpt <= {:d}": self.end_year,
+            "dt_inter >= '{}'": self.start_date,
+            "dt_inter <= '{}'": self.end_date,
+        }
+        return " AND ".join(test.format(bound) for test, bound in bounds.items() if bound is not None) or "1 = 1"
+
     def filter(self, raw: DataFrame) -> DataFrame:
-        """The rows within the bounds. A null fails any bound on its column."""
-        for name, low, high in (
-            ("ano_cmpt", self.start_year, self.end_year),
-            ("dt_inter", self.start_date, self.end_date),
-        ):
-            if low is not None:
-                raw = raw.where(F.col(name) >= low)
-            if high is not None:
-                raw = raw.where(F.col(name) <= high)
-        return raw
+        """The rows within the bounds."""
+        return raw.where(self.condition())
+
+    @property
+    def cap(self) -> int | None:
+        return min(filter(None, (self.limit, self.total)), default=None)
 
     def number(self, rows: DataFrame, **tie_breakers: Column) -> DataFrame:
         """The rows up to the cap, with their place in the order as `row_no` and the `tie_breakers` as columns."""
-        if caps := [cap for cap in (self.limit, self.total) if cap]:
-            return first_rows(rows, self.sort_keys(), min(caps), **tie_breakers)
+        if self.cap:
+            return first_rows(rows, self.sort_keys(), self.cap, **tie_breakers)
         return number_rows(rows, self.sort_keys(), **tie_breakers)

@@ -31,10 +31,3 @@ def apply_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         if name not in keys
     )
     return changes.groupBy(*keys).agg(*latest).select(*columns)
-
-
-def upsert_view(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`current` after writing `updates`: other keys, and columns that `updates` lacks, survive."""
-    before = as_change(current, current.schema).withColumn(CHANGE, F.lit(0))
-    after = as_change(updates.dropna(subset=list(keys)), current.schema).withColumn(CHANGE, F.lit(1))
-    return apply_changes(before.unionByName(after), keys)

@@ -1,17 +1,17 @@
 """The batch layer: the monthly view, recomputed from the whole archive."""
 
 import logging
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.functions.dates import write_time
 from wardflow.operators.lineage import checkpointed_with
-from wardflow.operators.monthly import BREAKDOWNS, MONTHLY_FIELDS, monthly_breakdown, monthly_totals
-from wardflow.plans.ledger import FAILED, RunCounts, record_batch_run, record_batch_status
+from wardflow.operators.monthly import BREAKDOWNS, MONTHLY_FIELDS, monthly_breakdowns, monthly_totals
+from wardflow.plans.handover import commit_batch_side, emission_second, is_after, latest, next_cutoff
+from wardflow.plans.ledger import FAILED, RunCounts, record_batch_run, record_status
 from wardflow.sources.archive import Archive
-from wardflow.sources.keyed_table import KeyedTable
 from wardflow.sources.serving import ServingStore
 
 log = logging.getLogger(__name__)
@@ -24,25 +24,25 @@ def run_batch_layer(
     archive: Archive,
     store: ServingStore,
     now: datetime | None = None,
-    until: Column | None = None,
+    archived_before: datetime | None = None,
+    cutoff: datetime | None = None,
 ) -> RunCounts:
     """Upsert the archive's monthly totals into the batch and merged views, then note the run in the ledger.
 
-    The archive is scanned once. Totals replace stored ones, so a run can be repeated safely. A
-    missing or empty archive writes nothing; any other read error fails the run, which the ledger
-    shows, and leaves the views as they were.
+    The run also moves the stored cutoff, as far as the archive allows or to `cutoff`, and the speed side gives
+    up what the batch rows now count. `archived_before` repeats a run on the archive as it was at that time.
 
-    `until` ends the history by a condition on `emitido_em` or `ingestao_timestamp`. With
-    `~sent_after(cutoff)`, the batch rows and the speed rows of that cutoff count no event twice.
+    Totals replace stored ones, so a run can be repeated safely; run one at a time. A missing or empty archive
+    writes nothing. Any other read error fails the run, which the ledger shows, and leaves the views as they were.
     """
     if not archive.exists(spark):
         log.warning("There is no archive at %s", archive.path)
         return RunCounts()
     now = now or datetime.now(UTC)
     try:
-        counts = _write_views(_history(spark, archive, MONTHLY_FIELDS, until), store, now)
+        counts = _write_views(_history(spark, archive, archived_before), store, now, cutoff)
     except Exception as error:
-        record_batch_status(spark, store.ledger, FAILED, type(error).__name__, now)
+        record_status(spark, store.ledger, "batch", FAILED, type(error).__name__, now)
         raise
     record_batch_run(spark, store.ledger, counts, now)
     if counts.groups_set_aside:
@@ -60,30 +60,34 @@ def run_counts() -> Column:
     )
 
 
-def as_merged_rows(totals: DataFrame, now: datetime) -> DataFrame:
-    """Monthly totals as the batch side of the merged view."""
-    return totals.withColumns({"fonte": F.lit("batch"), "atualizado_em": F.lit(now)})
+def refresh_breakdowns(spark: SparkSession, archive: Archive, store: ServingStore, now: datetime | None = None) -> None:
+    """Fill the batch view's maps by age band and by diagnosis in one scan, leaving its totals as they are.
 
-
-def refresh_breakdowns(
-    spark: SparkSession, archive: Archive, batch_view: KeyedTable, until: Column | None = None
-) -> None:
-    """Fill the batch view's maps by age band and by diagnosis, leaving its totals as they are."""
-    for field in BREAKDOWNS:
-        events = _history(spark, archive, ["uf", "data_internacao", field], until)
-        batch_view.upsert(monthly_breakdown(events, field))
-
-
-def _write_views(events: DataFrame, store: ServingStore, now: datetime) -> RunCounts:
-    totals, measured = checkpointed_with(monthly_totals(events), run_counts())
-    if measured.records:
+    Like the totals, the maps end at the stored cutoff if there is one.
+    """
+    events = archive.read(spark, ["uf", "data_internacao", "emitido_em", *BREAKDOWNS])
+    if (cutoff := store.merged_view.cutoff()) is not None:
+        events = events.where(~is_after(emission_second(), cutoff))
+    store.batch_view.upsert(monthly_breakdowns(events, *BREAKDOWNS).withColumn("processado_em", write_time(now)))
+
+
+def _write_views(events: DataFrame, store: ServingStore, now: datetime, wanted: datetime | None) -> RunCounts:
+    cutoff = store.merged_view.cutoff()
+    # Otherwise the cutoff moves to the newest event, and the scan for the totals finds that on its way.
+    if wanted or "kafka_partition" in events.columns:
+        cutoff = next_cutoff(events, cutoff, wanted)
+        events = events.where(~is_after(emission_second(), cutoff))
+    totals = monthly_totals(events, F.max(emission_second()).alias("newest"))
+    totals, (counts, newest) = checkpointed_with(totals, F.struct(run_counts(), F.max("newest")))
+    if counts.records:
         audit_columns = {"processado_em": F.lit(now), "versao_batch": F.lit(BATCH_VERSION)}
-        store.batch_view.upsert(totals.withColumns(audit_columns))
-        store.merged_view.upsert(as_merged_rows(totals, now))
-    return RunCounts(*measured)
+        store.batch_view.upsert(totals.drop("newest").withColumns(audit_columns))
+        commit_batch_side(store, totals.drop("newest"), latest(cutoff, newest), now)
+    return RunCounts(*counts)
 
 
-def _history(spark: SparkSession, archive: Archive, fields: Sequence[str], until: Column | None) -> DataFrame:
-    if until is None:
+def _history(spark: SparkSession, archive: Archive, archived_before: datetime | None) -> DataFrame:
+    fields = [*MONTHLY_FIELDS, "emitido_em", *{"kafka_partition"}.intersection(archive.schema.names)]
+    if archived_before is None:
         return archive.read(spark, fields)
-    return archive.read(spark, [*fields, "emitido_em", "ingestao_timestamp"]).where(until)
+    return archive.read(spark, [*fields, "ingestao_timestamp"]).where(F.col("ingestao_timestamp") < archived_before)

@@ -8,8 +8,7 @@ from wardflow.functions.admissions import STATE_BY_PREFIX, States
 from wardflow.operators.normalize import Load
 from wardflow.plans.batch_layer import run_batch_layer
 from wardflow.plans.ledger import RunCounts, create_ledger
-from wardflow.plans.publish import publish_admissions
-from wardflow.session import partitions_for
+from wardflow.plans.publish import LINEAGE_FIELDS, following_load, publish_admissions
 from wardflow.sources.archive import Archive
 from wardflow.sources.serving import ServingStore
 from wardflow.sources.topic import Topic
@@ -17,8 +16,6 @@ from wardflow.streaming.archiver import start_archiver
 from wardflow.streaming.runtime import StreamRun
 from wardflow.streaming.speed_layer import start_speed_layer
 
-_MESSAGES_PER_STATE_PARTITION = 250_000
-
 
 def run_all_stages(
     raw: DataFrame,
@@ -28,19 +25,25 @@ def run_all_stages(
     checkpoints: str,
     load: Load,
     states: States = STATE_BY_PREFIX,
+    state_partitions: int | None = None,
 ) -> RunCounts:
-    """Publish a load, let the archiver and the speed layer catch up side by side, then run the batch layer."""
+    """Publish a load, let the archiver and the speed layer catch up side by side, then run the batch layer.
+
+    The load is numbered on from its sender's archived ones. The first run fixes the speed layer's
+    `state_partitions`, by default at the session's shuffle partitions.
+    """
     spark = raw.sparkSession
     create_ledger(spark, store.ledger, load.sent_at)
-    sent = publish_admissions(raw, topic, load, states=states)
+    if archive.exists(spark):
+        load = following_load(archive.read(spark, LINEAGE_FIELDS), load)
+    publish_admissions(raw, topic, load, states=states)
 
     archiving = StreamRun(f"{checkpoints}/archiver", catch_up=True)
-    partitions = partitions_for(spark, sent, _MESSAGES_PER_STATE_PARTITION)
-    windowing = StreamRun(f"{checkpoints}/speed_layer", catch_up=True, state_partitions=partitions)
+    windowing = StreamRun(f"{checkpoints}/speed_layer", catch_up=True, state_partitions=state_partitions)
     with ExitStack() as streams:
-        archiver = start_archiver(topic.stream(spark, archiving.checkpoint), archive, archiving)
+        archiver = start_archiver(archiving.messages(spark, topic), archive, archiving)
         streams.callback(archiver.stop)
-        speed_layer = start_speed_layer(topic.stream(spark, windowing.checkpoint), store.speed_view, windowing)
+        speed_layer = start_speed_layer(windowing.messages(spark, topic), store.speed_view, windowing)
         streams.callback(speed_layer.stop)
         archiver.awaitTermination()
         counts = run_batch_layer(spark, archive, store)

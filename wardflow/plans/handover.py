@@ -1,53 +1,96 @@
-"""Moving the cutoff between the layers, so that the merged view counts every event on exactly one side."""
+"""The two sides of the merged view, and the stored cutoff between them.
 
-from dataclasses import replace
-from datetime import UTC, datetime
+Events sent up to the cutoff are the batch layer's, later ones the speed side's. The speed side keeps its
+totals per second of emission, so its rows can be derived anew for any later cutoff while its stream runs on.
+Cutoffs are seconds since the epoch, or None before the first.
+"""
 
-from pyspark.sql import SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.dates import write_time
-from wardflow.operators.monthly import sent_after
-from wardflow.plans.batch_layer import run_batch_layer
-from wardflow.sources.archive import Archive
-from wardflow.sources.files import Folder
-from wardflow.sources.keyed_table import KeyedTable
-from wardflow.sources.serving import ServingStore
-from wardflow.sources.topic import Topic
+from wardflow.functions.events import emission_time, mergeable_totals, merged_totals
+from wardflow.operators.messages import decode_events
+from wardflow.operators.monthly import MONTH_KEY, MONTHLY_FIELDS, with_admission_month
+from wardflow.sources.serving import ADDITIVE_COLUMNS, ServingStore, cutoff_in, cutoff_row, emptied
 from wardflow.streaming.runtime import StreamRun
-from wardflow.streaming.speed_layer import start_speed_months
 
+SPEED_SIDE_INTERVAL = "30 seconds"
+
+
+def emission_second() -> Column:
+    return F.unix_seconds(emission_time())
+
+
+def is_after(second: Column, cutoff: int | None) -> Column:
+    """Whether an emission time is the speed side's. An event without one is the batch layer's."""
+    return second.isNotNull() if cutoff is None else (second > cutoff).eqNullSafe(True)
+
+
+def latest(*cutoffs: int | None) -> int | None:
+    return max((cutoff for cutoff in cutoffs if cutoff is not None), default=None)
+
+
+def next_cutoff(archived: DataFrame, stored: int | None, wanted: datetime | None = None) -> int | None:
+    """The emission time that the archive has reached, in every topic partition if it records them.
+
+    It never moves back. A `wanted` cutoff is refused if it would, or if the archive hasn't reached it,
+    since events would then be on neither side.
+    """
+    partitions = archived.groupBy(*{"kafka_partition"}.intersection(archived.columns))
+    (reached,) = partitions.agg(F.max(emission_second()).alias("reached")).agg(F.min("reached")).first()
+    furthest = latest(stored, reached)
+    if wanted is None:
+        return furthest
+    cutoff = int(wanted.timestamp())
+    if latest(stored, cutoff) != cutoff:
+        raise ValueError(f"The cutoff cannot move back to {wanted}")
+    if latest(furthest, cutoff) != furthest:
+        raise ValueError(f"The archive hasn't reached {wanted} yet")
+    return cutoff
+
+
+def commit_batch_side(store: ServingStore, totals: DataFrame, cutoff: int | None, now: datetime) -> None:
+    """Write the batch rows, the cutoff and the speed rows that remain after it, all in one commit."""
+    batch_rows = totals.withColumns({"fonte": F.lit("batch"), "atualizado_em": F.lit(now)})
+    rows = batch_rows.unionByName(cutoff_row(totals.sparkSession, cutoff), allowMissingColumns=True)
+
+    def both_sides(stored: DataFrame) -> DataFrame:
+        recent = store.recent_totals.read()
+        if recent.isEmpty():
+            return rows
+        return rows.unionByName(_speed_rows(recent, stored, cutoff, now), allowMissingColumns=True)
+
+    store.merged_view.update(both_sides)
+    if not store.recent_totals.read().isEmpty():
+        store.recent_totals.retain(is_after(F.col("emitted"), cutoff))
 
-def advance_cutoff(
-    spark: SparkSession,
-    archive: Archive,
-    topic: Topic,
-    store: ServingStore,
-    run: StreamRun,
-    cutoff: datetime,
-    now: datetime | None = None,
+
+def start_speed_side(
+    messages: DataFrame, store: ServingStore, run: StreamRun, now: datetime | None = None
 ) -> StreamingQuery:
-    """Give the events sent up to `cutoff` to the batch layer, and start the speed side anew with the later ones.
+    """Keep the merged view's 'speed' rows current from the events sent after the stored cutoff.
 
-    Stop the stream of the previous cutoff first, and choose a time that the archiver has passed and
-    the topic still holds. Each cutoff has a checkpoint of its own under that of `run`, so a second
-    call with the same cutoff merely resumes its stream.
+    Like the batch side, this doesn't validate, and no event is too late. The stored totals are keyed by
+    batch, which makes a retry harmless, so a store and the checkpoint of its stream belong together.
     """
-    run = replace(run, checkpoint=f"{run.checkpoint}/after-{cutoff.astimezone(UTC):%Y%m%dT%H%M%S}")
-    if not Folder(spark, run.checkpoint).exists():
-        run_batch_layer(spark, archive, store, now, until=~sent_after(cutoff))
-        _reset_speed_rows(store.merged_view, now)
-    return start_speed_months(topic.stream(spark, run.checkpoint), store.merged_view, run, cutoff, now)
-
-
-def _reset_speed_rows(merged_view: KeyedTable, now: datetime | None) -> None:
-    """Give them the totals of no events. The new stream would overwrite only the months that it sees."""
-    no_events = {
-        "total_internacoes": F.lit(0),
-        "total_obitos": F.lit(0),
-        "total_valor": F.lit(None),
-        "tempo_medio_permanencia": F.lit(None),
-        "atualizado_em": write_time(now),
-    }
-    merged_view.upsert(merged_view.read().where(F.col("fonte") == "speed").withColumns(no_events))
+
+    def add_batch(events: DataFrame, batch_id: int) -> None:
+        seconds = with_admission_month(events).groupBy(*MONTH_KEY, emission_second().alias("emitted"))
+        store.recent_totals.upsert(seconds.agg(*mergeable_totals(), F.lit(batch_id).alias("batch_id")))
+        store.merged_view.update(lambda stored: _speed_rows(store.recent_totals.read(), stored, cutoff_in(stored), now))
+
+    events = decode_events(messages, [*MONTHLY_FIELDS, "emitido_em"], keep=[])
+    return run.start(messages.sparkSession, events.writeStream.foreachBatch(add_batch), SPEED_SIDE_INTERVAL)
+
+
+def _speed_rows(recent: DataFrame, stored: DataFrame, cutoff: int | None, now: datetime | None) -> DataFrame:
+    """All speed rows as of a cutoff. A stored one that no recent event backs is emptied."""
+    months = recent.where(is_after(F.col("emitted"), cutoff)).groupBy(*MONTH_KEY).agg(*merged_totals())
+    mean_stay = F.try_divide("stay_days", "stays").alias("tempo_medio_permanencia")
+    rows = months.select(*MONTH_KEY, *ADDITIVE_COLUMNS, mean_stay, write_time(now).alias("atualizado_em"))
+    gone = stored.where(F.col("fonte") == "speed").select(*MONTH_KEY).join(months, list(MONTH_KEY), "left_anti")
+    return rows.unionByName(emptied(gone)).withColumn("fonte", F.lit("speed"))

@@ -1,47 +1,35 @@
 """A monthly view that is refreshed from newly archived events alone."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.events import mergeable_totals, merged_totals
-from wardflow.operators.monthly import MONTH_KEY, with_admission_month
-from wardflow.schemas import LONG, TIME, record
+from wardflow.operators.monthly import MONTH_KEY, MONTHLY_FIELDS, with_admission_month
+from wardflow.schemas import LONG, record
+from wardflow.sources.archive import Archive
 from wardflow.sources.keyed_table import KeyedTable, TableLayout
 from wardflow.sources.serving import ADDITIVE_COLUMNS, MONTH_COLUMNS
+from wardflow.streaming.runtime import StreamRun
 
-# Means can't be merged, so stays are stored as a sum and a count. `read_until` is the latest
-# ingestion time among a row's events; being part of the row, it can't get out of step with the totals.
-# `refresh` numbers the write that last changed the row, and `new_events` is what that one added.
+# Means can't be merged, so stays are stored as a sum and a count. `refresh` numbers the write that last
+# changed the row, and `new_events` is what that one added.
 RUNNING_MONTHS = TableLayout(
     "running_months",
-    record(
-        **MONTH_COLUMNS, **ADDITIVE_COLUMNS, stay_days=LONG, stays=LONG, read_until=TIME, refresh=LONG, new_events=LONG
-    ),
+    record(**MONTH_COLUMNS, **ADDITIVE_COLUMNS, stay_days=LONG, stays=LONG, refresh=LONG, new_events=LONG),
     key_order="uf,ano,-mes",
 )
 
 
-def build_view(table: KeyedTable, events: DataFrame) -> None:
-    """Fill an empty `RUNNING_MONTHS` table from the history."""
-    table.upsert(_partial_totals(events).withColumns({"refresh": F.lit(0), "new_events": F.lit(0)}))
-
-
-def refresh_view(table: KeyedTable, events: DataFrame) -> None:
-    """Add the events archived since the last write, rewriting only the months that they fall in.
+def refresh_view(spark: SparkSession, archive: Archive, table: KeyedTable, checkpoint: str) -> None:
+    """Add the archive's new files to a `RUNNING_MONTHS` table, rewriting only the months that they fall in.
 
-    The bound on the ingestion time reaches the scan, so files of older events are skipped.
+    The first call builds the view. The checkpoint lists the files that have been read, so an event counts
+    once whatever ingestion time it carries.
     """
-    stored = table.read()
-    read_until, refreshes = stored.agg(F.unix_micros(F.max("read_until")), F.zeroifnull(F.max("refresh"))).first()
-    if read_until is not None:
-        events = events.where(F.col("ingestao_timestamp") > F.timestamp_micros(F.lit(read_until)))
-    added = _partial_totals(events).withColumn("new_events", F.col("total_internacoes"))
-    merged = (
-        added.unionByName(stored.drop("new_events"), allowMissingColumns=True)
-        .groupBy(*MONTH_KEY)
-        .agg(*merged_totals(), F.max("read_until").alias("read_until"), F.sum("new_events").alias("new_events"))
-    )
-    table.upsert(merged.where(F.col("new_events") > 0).withColumn("refresh", F.lit(refreshes + 1)))
+    writer = archive.stream(spark, MONTHLY_FIELDS).writeStream.foreachBatch(partial(_add_events, table))
+    StreamRun(checkpoint, catch_up=True).start(spark, writer).awaitTermination()
 
 
 def read_view(table: KeyedTable) -> DataFrame:
@@ -56,6 +44,17 @@ def read_view(table: KeyedTable) -> DataFrame:
     )
 
 
-def _partial_totals(events: DataFrame) -> DataFrame:
-    read_until = F.max("ingestao_timestamp").alias("read_until")
-    return with_admission_month(events).groupBy(*MONTH_KEY).agg(*mergeable_totals(), read_until)
+def _add_events(table: KeyedTable, events: DataFrame, refresh: int) -> None:
+    """A refresh's number is written with its totals, which tells a retry that they are in already."""
+    added = with_admission_month(events).groupBy(*MONTH_KEY).agg(*mergeable_totals())
+    if refresh == 0:
+        table.upsert(added.withColumns({"refresh": F.lit(0), "new_events": F.lit(0)}))
+        return
+    merged = (
+        added.withColumn("new_events", F.col("total_internacoes"))
+        .unionByName(table.read().drop("new_events"), allowMissingColumns=True)
+        .groupBy(*MONTH_KEY)
+        .agg(*merged_totals(), F.sum("new_events").alias("new_events"), F.zeroifnull(F.max("refresh")).alias("refresh"))
+    )
+    due = (F.col("new_events") > 0) & (F.col("refresh") < refresh)
+    table.upsert(merged.where(due).withColumn("refresh", F.lit(refresh)))

@@ -11,6 +11,7 @@ from wardflow.sources.keyed_table import KeyedTable
 
 # The statuses that readers of the ledger know.
 WAITING = "aguardando"
+RUNNING = "em_andamento"
 SUCCEEDED = "sucesso"
 FAILED = "erro"
 
@@ -23,6 +24,11 @@ class RunCounts:
     groups: int = 0
     groups_set_aside: int = 0
 
+    @property
+    def details(self) -> str:
+        """The counts in the words that readers of the ledger know."""
+        return f"Processados {self.records} registros, {self.groups} agregações geradas"
+
 
 def create_ledger(spark: SparkSession, ledger: KeyedTable, now: datetime | None = None) -> None:
     """Add a waiting row for each layer that has none yet."""
@@ -38,22 +44,26 @@ def create_ledger(spark: SparkSession, ledger: KeyedTable, now: datetime | None
 def record_batch_run(spark: SparkSession, ledger: KeyedTable, counts: RunCounts, now: datetime | None = None) -> None:
     """Mark the batch layer as successful, unless it had nothing to read."""
     if counts.records:
-        details = f"Processados {counts.records} registros, {counts.groups} agregações geradas"
-        record_batch_status(spark, ledger, SUCCEEDED, details, now)
+        record_status(spark, ledger, "batch", SUCCEEDED, counts.details, now)
 
 
-def record_batch_status(
-    spark: SparkSession, ledger: KeyedTable, status: str, details: str, now: datetime | None = None
+def record_status(
+    spark: SparkSession,
+    ledger: KeyedTable,
+    layer: str,
+    status: str,
+    details: str | None,
+    now: datetime | None = None,
+    offset: int | None = None,
 ) -> None:
-    """Set the batch row. Its offset is left alone."""
-    ledger.upsert(
-        spark.range(1, numPartitions=1).select(
-            F.lit("batch").alias("tipo_processamento"),
-            write_time(now).alias("ultima_execucao"),
-            F.lit(status).alias("status"),
-            F.lit(details).alias("detalhes"),
-        )
+    """Set a layer's row. Its offset is left alone unless one is given."""
+    row = spark.range(1, numPartitions=1).select(
+        F.lit(layer).alias("tipo_processamento"),
+        write_time(now).alias("ultima_execucao"),
+        F.lit(status).alias("status"),
+        F.lit(details).alias("detalhes"),
     )
+    ledger.upsert(row if offset is None else row.withColumn("offset_kafka", F.lit(offset)))
 
 
 def record_stream_offsets(ledger: KeyedTable, partitions: DataFrame, now: datetime | None = None) -> None:

@@ -3,13 +3,13 @@
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import STATE_BY_PREFIX, States, authorization
 from wardflow.functions.identity import record_id
 from wardflow.operators.deduplicate import not_yet_in
-from wardflow.operators.lineage import checkpointed
+from wardflow.operators.lineage import stored
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.messages import encode_events
 from wardflow.operators.normalize import Load, to_events
@@ -20,6 +20,8 @@ from wardflow.sources.topic import Topic
 log = logging.getLogger(__name__)
 
 WHOLE_TABLE = Selection()
+# What publishing needs to know of archived events.
+LINEAGE_FIELDS = ("id", "source_table", "replay_sequence", "replay_cycle")
 
 
 def admission_messages(
@@ -39,7 +41,7 @@ def admission_messages(
     else:
         # Sorting reads its input more than once, which is cheap only for a plain scan.
         unsent = _unsent(rows, unless_in)
-        numbered = selection.number(checkpointed(unsent) if selection.sort_keys() else unsent, id=F.col("id"))
+        numbered = selection.number(stored(unsent) if selection.sort_keys() else unsent, id=F.col("id"))
     return encode_events(to_events(numbered, load, states))
 
 
@@ -53,15 +55,15 @@ def publish_admissions(
     dry_run: bool = False,
 ) -> int:
     """Send `admission_messages` and return their number. A dry run builds them all but sends none."""
-    sent = Observation()
     messages = admission_messages(raw, load, selection, states, unless_in)
-    counted = messages.observe(sent, F.count("*").alias("messages"))
     if dry_run:
-        counted.write.save(format="noop", mode="append")
+        messages.write.save(format="noop", mode="append")
     else:
-        topic.publish(counted, load.sent_at)
-    log.info("%s %d messages of load %d", "Built" if dry_run else "Sent", sent.get["messages"], load.cycle)
-    return sent.get["messages"]
+        topic.publish(messages, load.sent_at)
+    # The numbered rows are pinned as Parquet, so this reads no more than their files' footers.
+    count = messages.count()
+    log.info("%s %d messages of load %d", "Built" if dry_run else "Sent", count, load.cycle)
+    return count
 
 
 def following_load(archived: DataFrame, load: Load) -> Load:
@@ -83,6 +85,7 @@ def with_change_kind(rows: DataFrame, archived: DataFrame) -> DataFrame:
 
 
 def _unsent(raw: DataFrame, archived: DataFrame) -> DataFrame:
-    """The distinct rows, with their `id`, that the archive lacks."""
-    distinct = raw.groupBy(record_id().alias("id")).agg(F.first(F.struct(*raw.columns)).alias("row"))
-    return not_yet_in(distinct, archived, "id").select("row.*", "id")
+    """The distinct rows, with their `id`, that the archive lacks. Ids are compared first, without their rows."""
+    identified = select_once(raw, "*", id=record_id())
+    unsent = Lookup(not_yet_in(identified.select("id").distinct(), archived, "id"), "id")
+    return unsent.join(identified, "left_semi").dropDuplicates(["id"])

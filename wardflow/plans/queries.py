@@ -15,11 +15,12 @@ from wardflow.operators.messages import decode_events
 from wardflow.operators.monthly import MONTH_KEY, MONTHLY_FIELDS
 from wardflow.operators.normalize import Load, normalize
 from wardflow.operators.selection import Selection
-from wardflow.plans import incremental, ledger, maintenance, reading
+from wardflow.plans import incremental, ledger, maintenance, reading, repair
 from wardflow.plans.batch_layer import refresh_breakdowns, run_batch_layer, run_counts
 from wardflow.plans.end_to_end import run_all_stages
-from wardflow.plans.handover import advance_cutoff
+from wardflow.plans.handover import start_speed_side
 from wardflow.plans.publish import following_load, publish_admissions, with_change_kind
+from wardflow.schemas import MESSAGE_POSITION, POSITIONED_EVENT
 from wardflow.sources.archive import Archive
 from wardflow.sources.files import write_table
 from wardflow.sources.serving import BATCH_VIEW, MERGED_VIEW, RUN_LEDGER, SPEED_VIEW
@@ -142,16 +143,16 @@ def batch_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_view_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batch view after filling its two maps from the archive, which leaves its totals alone."""
     work = Workspace(spark, data_dir)
-    view = work.store(BATCH_VIEW).batch_view
-    refresh_breakdowns(spark, work.inputs.archive, view)
-    return _with_map_sizes(view.read())
+    store = work.store(BATCH_VIEW)
+    refresh_breakdowns(spark, work.inputs.archive, store, RUN_TIME)
+    return _with_map_sizes(store.batch_view.read())
 
 
 def batch_layer_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged view after runs over part of the archive, over all of it and over a missing one."""
     work = Workspace(spark, data_dir)
     store, earlier = work.store(MERGED_VIEW), datetime(2025, 8, 20, tzinfo=UTC)
-    run_batch_layer(spark, work.inputs.archive, store, earlier, until=F.col("ingestao_timestamp") < F.lit(earlier))
+    run_batch_layer(spark, work.inputs.archive, store, earlier, archived_before=earlier)
     run_batch_layer(spark, work.inputs.archive, store, RUN_TIME)
     run_batch_layer(spark, Archive(work.path("missing")), store, RUN_TIME + timedelta(hours=1))
     return store.merged_view.read()
@@ -169,9 +170,11 @@ def record_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly view, built from the history and then refreshed with the events archived since."""
     work = Workspace(spark, data_dir)
-    table, events = work.table(incremental.RUNNING_MONTHS), work.inputs.events()
-    incremental.build_view(table, events.where(F.col("ingestao_timestamp") < F.lit(HISTORY_END)))
-    incremental.refresh_view(table, events)
+    table, archive = work.table(incremental.RUNNING_MONTHS), Archive(work.path("archive"), "parquet")
+    is_history = F.col("ingestao_timestamp") < F.lit(HISTORY_END)
+    for arrived in (is_history, ~is_history):
+        work.inputs.events().where(arrived).select(*MONTHLY_FIELDS).write.mode("append").parquet(archive.path)
+        incremental.refresh_view(spark, archive, table, work.path("checkpoint"))
     return incremental.read_view(table)
 
 
@@ -193,10 +196,11 @@ def merged_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advance_batch_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored merged view after moving the cutoff: batch rows up to it, and only new speed rows after it."""
+    """The stored merged view after a batch run has taken over from the speed side all that the archive has reached."""
     work = Workspace(spark, data_dir)
-    store, run = work.store(MERGED_VIEW), work.catch_up(stateful=True)
-    advance_cutoff(spark, work.inputs.archive, work.inputs.topic, store, run, BATCH_CUTOFF, RUN_TIME).awaitTermination()
+    store, (messages, run) = work.store(MERGED_VIEW), work.topic_stream()
+    start_speed_side(messages, store, run, RUN_TIME).awaitTermination()
+    run_batch_layer(spark, work.inputs.archive, store, RUN_TIME)
     return store.merged_view.read()
 
 
@@ -252,6 +256,25 @@ def convert_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return converted.unionByName(quarantined, allowMissingColumns=True)
 
 
+def recover_lost_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the archive after adding the messages that the archiver skipped, which alone have a position."""
+    work = Workspace(spark, data_dir)
+    archive = Archive(work.path("archive"), "parquet", schema=POSITIONED_EVENT)
+    work.inputs.events().write.parquet(archive.path)
+    repair.recover_lost_messages(spark, work.inputs.topic, archive)
+    return archive.read(spark).select(
+        *MESSAGE_POSITION,
+        *("id", "emitido_em", "uf", "cid_principal", "data_internacao", "valor_aih", "obito"),
+        *("source_table", "replay_sequence", F.col("raw_aih.n_aih").alias("raw_n_aih"), "ingestao_timestamp"),
+    )
+
+
+def reprocess_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly view of a new archive whose events were remade from their raw rows under today's rules."""
+    work = Workspace(spark, data_dir)
+    return repair.reprocess_archive(work.inputs.events(), work.path("archive"), work.path("view"), work.inputs.states())
+
+
 def _sort_columns_in_order(inputs: Warehouse, selection: Selection) -> DataFrame:
     rows = selection.filter(inputs.admissions())
     return selection.number(rows.select(*(key.name for key in selection.sort_keys())))
@@ -269,7 +292,7 @@ def _with_map_sizes(batch_view: DataFrame) -> DataFrame:
 
 
 def _stored_breakdown(work: Workspace, field: str) -> DataFrame:
-    maps = write_table(monthly.monthly_breakdown(work.inputs.events(), field), work.path("breakdown"))
+    maps = write_table(monthly.monthly_breakdowns(work.inputs.events(), field), work.path("breakdown"))
     return monthly.map_to_counts(maps, MONTH_KEY, field)
 
 

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import write_time
-from wardflow.operators.numbering import first_rows
-from wardflow.sources.keyed_table import FolderTable
+from wardflow.plans.read_only import require_read_only
+from wardflow.sources.keyed_table import KeyedTable
 from wardflow.sources.serving import SERVING_LAYOUTS, ServingStore
 
 DEFAULT_LIMIT = 50
@@ -32,34 +32,47 @@ class ViewReader:
     ) -> DataFrame:
         """The first matching rows in key order, newest month or window first, numbered by `row_no`.
 
-        `limit` is always clamped to the range from 1 to `MAX_LIMIT`.
+        `limit` is always clamped to the range from 1 to `MAX_LIMIT`. A `where` given as text may read no table.
         """
         if name not in self._views:
             raise ValueError(f"Unknown view {name!r}; choose from {sorted(self._views)}")
-        rows = self._views[name] if where is None else self._views[name].where(where)
-        page = first_rows(rows, SERVING_LAYOUTS[name].order, _clamped(limit))
-        return page.select(F.col("row_no").cast("int"), *(columns or rows.columns))
+        rows, order = self._views[name], [key.column() for key in SERVING_LAYOUTS[name].order]
+        if isinstance(where, str):
+            require_read_only(rows.sparkSession, f"SELECT (\n{where}\n)")
+        page = (rows if where is None else rows.where(where)).orderBy(*order).limit(_clamped(limit))
+        return page.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *(columns or rows.columns))
 
     def sql(self, statement: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
         """The first rows of a SELECT over the views, under a clamped `limit` even if it has one of its own.
 
-        The statement runs as a subquery, so Spark refuses anything that would write or change a setting.
+        Anything else is refused: other statements, other tables, files, scripts and calls of Java methods.
         """
         spark = next(iter(self._views.values())).sparkSession
+        select = "SELECT * FROM (\n" + statement.rstrip("; \t\r\n") + "\n)"
+        require_read_only(spark, select, self._views)
         named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self._views)
-        select = statement.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-        return spark.sql(f"WITH {named} SELECT * FROM (\n{select}\n)", **self._views).limit(_clamped(limit))
+        escaped = select.replace("{", "{{").replace("}", "}}")
+        return spark.sql(f"WITH {named} {escaped}", **self._views).limit(_clamped(limit))
 
 
 def expire_speed_rows(
-    speed_view: FolderTable, now: datetime | None = None, lifetime: timedelta = SPEED_ROW_LIFETIME
+    speed_view: KeyedTable, now: datetime | None = None, lifetime: timedelta = SPEED_ROW_LIFETIME
 ) -> None:
-    """Drop the rows whose last write, not whose window, is `lifetime` or more ago.
+    """Drop the rows whose last write, not whose window, is `lifetime` or more ago, with their maps.
 
     Cassandra does this by itself through the table's time to live.
     """
-    age = F.unix_micros(write_time(now)) - F.unix_micros("processado_em")
-    speed_view.retain(age < lifetime // timedelta(microseconds=1))
+    speed_view.retain(_is_younger(lifetime, now))
+
+
+def expire_speed_log(log: KeyedTable, now: datetime | None = None, lifetime: timedelta = SPEED_ROW_LIFETIME) -> None:
+    """Drop the old entries but the last, from which a restarted speed layer counts on."""
+    (last,) = log.read().agg(F.max("batch_no")).first()
+    log.retain(_is_younger(lifetime, now) | (F.col("batch_no") == last))
+
+
+def _is_younger(lifetime: timedelta, now: datetime | None) -> Column:
+    return F.unix_micros(write_time(now)) - F.unix_micros("processado_em") < lifetime // timedelta(microseconds=1)
 
 
 def _clamped(limit: int) -> int:

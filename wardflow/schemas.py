@@ -137,6 +137,9 @@ EVENT = extended(
 
 ARCHIVED_EVENT = extended(EVENT, ingestao_timestamp=TIME)
 
+# An archived event that also records which message it came from.
+POSITIONED_EVENT = extended(ARCHIVED_EVENT, kafka_partition=LONG, kafka_offset=LONG)
+
 # The columns that go by another name in JSON than in typed tables.
 JSON_NAMES = {"emitido_em": "timestamp", "ingestao_timestamp": "_ingestao_timestamp"}
 
@@ -148,6 +151,8 @@ MESSAGE = record(
     msg_value=BinaryType(),
 )
 
+MESSAGE_WITH_HEADERS = extended(MESSAGE, headers=MapType(TEXT, TEXT))
+
 MESSAGE_POSITION = ("kafka_partition", "kafka_offset")
 
 ARCHIVE_LINE = record(file_name=TEXT, json_line=TEXT)

@@ -1,20 +1,24 @@
 """The master archive: every event ever received, append-only, as JSON lines or Parquet."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from wardflow.functions.dates import utc_day
 from wardflow.operators.messages import decode_json
 from wardflow.schemas import ARCHIVED_EVENT, INT, JSON_NAMES, TEXT, extended, record, subset
-from wardflow.sources.files import Folder
+from wardflow.sources.files import Draft, Folder, stream_files
 
 DAY_FOLDERS = {"ano": INT, "mes": INT, "dia": INT}
 
+# The archiver's commit log hides all files that it didn't write, so other records get a subfolder of their own.
+_BACKFILLS = "_backfills"
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -33,25 +37,65 @@ class Archive:
 
         In JSON, a blank line is no record and a malformed one is a record of nulls.
         """
-        schema = self.schema if fields is None else subset(self.schema, fields)
-        folders = DAY_FOLDERS if self.by_day else {}
-        if self.format == "parquet":
-            return spark.read.schema(extended(schema, **folders)).parquet(self.path)
-        records = self._text(spark).where(~is_blank_line())
-        decoded = decode_json(records, F.col("json_line"), schema, list(folders))
-        return decoded.select(*schema.names, *(F.col(name).cast(data_type) for name, data_type in folders.items()))
+        records = self._read(spark, self._subset(fields))
+        if not self._backfilled(spark):
+            return records
+        return records.unionByName(self._with_day(self._backfills._read(spark, self.schema)).to(records.schema))
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         """Every line of a JSON archive as it stands, with the name of its file."""
-        return self._text(spark).select("_metadata.file_name", "json_line")
+        lines = self._text(spark).select("_metadata.file_name", "json_line")
+        return lines.union(self._backfills.read_lines(spark)) if self._backfilled(spark) else lines
+
+    def stream(self, spark: SparkSession, fields: Iterable[str] | None = None) -> DataFrame:
+        """The records as a stream that delivers every file once, whatever times its records carry."""
+        schema = self._subset(fields)
+        return self._stream(spark, schema).union(self._backfills._stream(spark, schema))
 
     def appender(self, records: DataFrame) -> DataStreamWriter:
         """A sink that adds files and never rewrites one. Its commit log hides unfinished batches."""
-        if self.format == "json":
-            records = records.withColumnsRenamed(JSON_NAMES)
-        writer = records.writeStream.format(self.format).options(path=self.path, timeZone="UTC")
+        writer = self._as_stored(self._with_day(records)).writeStream.format(self.format)
+        writer = writer.options(path=self.path, timeZone="UTC")
         return writer.partitionBy(*DAY_FOLDERS) if self.by_day else writer
 
+    def backfill(self, records: DataFrame) -> int:
+        """Add records from outside the archiver, all at once or not at all; returns their number."""
+        folder = Folder(records.sparkSession, self.path) / _BACKFILLS
+        with Draft(folder) as draft:
+            count = draft.write(self._as_stored(records.select(*self.schema.names)), self.format)
+            if count and not draft.publish_as(f"run={len(folder.numbers('run'))}"):
+                raise RuntimeError(f"Another job is adding records to {self.path}")
+        return count
+
+    @property
+    def _backfills(self) -> "Archive":
+        return replace(self, path=f"{self.path}/{_BACKFILLS}/run=*", by_day=False)
+
+    def _backfilled(self, spark: SparkSession) -> bool:
+        folder = Folder(spark, self.path)
+        return not folder.is_file() and bool((folder / _BACKFILLS).numbers("run"))
+
+    def _subset(self, fields: Iterable[str] | None) -> StructType:
+        return self.schema if fields is None else subset(self.schema, fields)
+
+    def _with_day(self, records: DataFrame) -> DataFrame:
+        day = utc_day("ingestao_timestamp")
+        return records.withColumns({"ano": F.year(day), "mes": F.month(day), "dia": F.day(day)} if self.by_day else {})
+
+    def _as_stored(self, records: DataFrame) -> DataFrame:
+        return records.withColumnsRenamed(JSON_NAMES) if self.format == "json" else records
+
+    def _read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        folders = DAY_FOLDERS if self.by_day else {}
+        if self.format == "parquet":
+            return spark.read.schema(extended(schema, **folders)).parquet(self.path)
+        return _decoded(self._text(spark), schema, folders)
+
+    def _stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        if self.format == "parquet":
+            return stream_files(spark, self.path, schema)
+        return _decoded(stream_files(spark, self.path, record(json_line=TEXT), format="text"), schema, {})
+
     def _text(self, spark: SparkSession) -> DataFrame:
         # The text source takes no other type than text, not even for the values in folder names.
         columns = ["json_line", *(DAY_FOLDERS if self.by_day else ())]
@@ -61,3 +105,8 @@ class Archive:
 def is_blank_line() -> Column:
     """Whether `json_line` has nothing but spaces, tabs and line ends."""
     return ~F.col("json_line").rlike(r"[^ \t\r\n]")
+
+
+def _decoded(lines: DataFrame, schema: StructType, folders: dict[str, DataType]) -> DataFrame:
+    decoded = decode_json(lines.where(~is_blank_line()), F.col("json_line"), schema, list(folders))
+    return decoded.select(*schema.names, *(F.col(name).cast(data_type) for name, data_type in folders.items()))

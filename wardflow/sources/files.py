@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach."""
 
+import time
 import uuid
 from typing import Self
 
@@ -55,12 +56,24 @@ class Draft:
         if not self._published:
             self.discard()
 
-    def write(self, rows: DataFrame) -> int:
-        """Fill it with Parquet files; returns the number of rows."""
+    def write(self, rows: DataFrame, format: str = "parquet") -> int:
+        """Fill it with files; returns the number of rows."""
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._folder.path)
+        rows.observe(written, F.count("*").alias("rows")).write.save(self._folder.path, format, timeZone="UTC")
         return written.get["rows"]
 
+    def write_in_turn(self, rows: DataFrame, number: str) -> int:
+        """Fill it with a Parquet file per value of a column, dated so that a stream takes them in that order.
+
+        Returns the number of files.
+        """
+        rows.repartition(number).write.option("maxRecordsPerFile", 0).parquet(self._folder.path, partitionBy=number)
+        turns, file_system = self._folder.numbers(number), self._folder.file_system
+        for millis, turn in enumerate(turns, start=int(time.time() * 1000)):
+            for file in file_system.listStatus((self._folder / f"{number}={turn}").location):
+                file_system.setTimes(file.getPath(), millis, -1)
+        return len(turns)
+
     def publish_as(self, name: str) -> bool:
         """Give it its final name by a rename. False if another writer has taken that name."""
         target = self._parent / name
@@ -103,13 +116,15 @@ def write_once(rows: DataFrame, parent: str, name: str) -> DataFrame:
     return read_table(rows.sparkSession, rows.schema, f"{parent}/{name}")
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A growing Parquet folder, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema)
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None, format: str = "parquet"
+) -> DataFrame:
+    """A growing folder with all its subfolders, or a single file, as a stream."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, lineSep="\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return reader.load(path, format)

@@ -1,5 +1,6 @@
 """Tables that are written by key, in Cassandra or in a folder."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 from typing import Protocol
@@ -46,6 +47,12 @@ class KeyedTable(Protocol):
         Other rows, and columns that `updates` lacks, survive. Rows with a null in the key are left out.
         """
 
+    def update(self, updates_for: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert rows that are computed from the current ones. If possible, no other write comes in between."""
+
+    def retain(self, condition: Column) -> None:
+        """Let go of the rows that don't meet the condition."""
+
 
 class CassandraTable:
     """A table of a Cassandra keyspace. Needs the Spark Cassandra connector."""
@@ -63,6 +70,13 @@ class CassandraTable:
     def upsert(self, updates: DataFrame) -> None:
         updates.dropna(subset=self.layout.keys).write.save(format=self._FORMAT, mode="append", **self._options)
 
+    def update(self, updates_for: Callable[[DataFrame], DataFrame]) -> None:
+        """Cassandra has no transactions across partitions, so readers can see this half done."""
+        self.upsert(updates_for(self.read()))
+
+    def retain(self, condition: Column) -> None:
+        """Old rows are left to the table's time to live."""
+
 
 class FolderTable:
     """A keyed table in Parquet folders, which starts out empty.
@@ -84,14 +98,20 @@ class FolderTable:
         return self._read_as_of(*self._position())
 
     def upsert(self, updates: DataFrame) -> None:
-        change = as_change(updates.dropna(subset=self.layout.keys), self.layout.schema)
         with Draft(self._folder) as draft:
-            if not draft.write(change):
-                return
-            snapshot, number = self._publish_change(draft)
-        if number - snapshot >= self._changes_per_snapshot:
-            self._publish_snapshot(self._read_as_of(snapshot, number), number)
-            self._discard_own_folders(before=snapshot)
+            if self._write_change(draft, updates):
+                self._consolidate(*self._publish_change(draft))
+
+    def update(self, updates_for: Callable[[DataFrame], DataFrame]) -> None:
+        """If another writer gets in between, the updates are computed anew."""
+        while True:
+            position = snapshot, last_change = self._position()
+            with Draft(self._folder) as draft:
+                if not self._write_change(draft, updates_for(self._read_as_of(*position))):
+                    return
+                if self._position() == position and self._publish(draft, CHANGE, last_change + 1):
+                    self._consolidate(snapshot, last_change + 1)
+                    return
 
     def retain(self, condition: Column) -> None:
         """Drop the rows that don't meet the condition."""
@@ -100,6 +120,15 @@ class FolderTable:
             draft.write(as_change(self._read_as_of(0, 0), self.layout.schema))
             snapshot, number = self._publish_change(draft)
         self._publish_snapshot(self._read_as_of(snapshot, number - 1).where(condition), number)
+        self._discard_own_folders(before=snapshot)
+
+    def _write_change(self, draft: Draft, updates: DataFrame) -> int:
+        return draft.write(as_change(updates.dropna(subset=self.layout.keys), self.layout.schema))
+
+    def _consolidate(self, snapshot: int, last_change: int) -> None:
+        if last_change - snapshot >= self._changes_per_snapshot:
+            self._publish_snapshot(self._read_as_of(snapshot, last_change), last_change)
+            self._discard_own_folders(before=snapshot)
 
     def _position(self) -> tuple[int, int]:
         """The numbers of the newest snapshot and of the last change, each 0 if there is none."""

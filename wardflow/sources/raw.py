@@ -1,28 +1,31 @@
 """The raw admissions table, in files or in a relational database."""
 
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.schemas import RAW_ADMISSION
+from wardflow.operators.selection import Selection
+from wardflow.schemas import RAW_ADMISSION, TEXT
 
 
 @dataclass(frozen=True)
 class DatabaseTable:
     """A table reached over JDBC. `properties` go to the connection, such as user and password.
 
-    With `years`, each billing month of those years is fetched by a task of its own, and one further
-    task fetches all other rows. Without, the table is read through a single connection.
+    Each billing month of `years` is fetched by a task of its own, and one further task fetches all other
+    rows. Without `years`, the database is asked for them first. If the `selection` has a cap, the database
+    applies it and sends only those rows.
     """
 
     url: str
     name: str = "public.aih"
-    years: range | None = None
+    years: Sequence[int] | None = None
     fetch_size: int = 1000
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    selection: Selection = Selection()
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", self.name, re.ASCII):
@@ -39,9 +42,28 @@ class DatabaseTable:
         rest = f"ano_cmpt IS NULL OR ano_cmpt NOT IN ({years}) OR mes_cmpt IS NULL OR mes_cmpt NOT BETWEEN 1 AND 12"
         return [*months, rest]
 
+    def capped_query(self) -> str:
+        """The selection in PostgreSQL's SQL. Ties at the cap are included, so that Spark can break them by id."""
+        # Text compares by code point, as it does in Spark.
+        texts = {column.name for column in RAW_ADMISSION if column.dataType == TEXT}
+        columns = (f'{name} COLLATE "C" AS {name}' if name in texts else name for name in RAW_ADMISSION.names)
+        rows = f"SELECT * FROM (SELECT {', '.join(columns)} FROM {self.name}) AS raw WHERE {self.selection.condition()}"
+        keys = [f"{key.name} {'DESC' if key.descending else 'ASC'} NULLS LAST" for key in self.selection.sort_keys()]
+        fetch = f"FETCH FIRST {self.selection.cap:d} ROWS"
+        return f"{rows} ORDER BY {', '.join(keys)} {fetch} WITH TIES" if keys else f"{rows} {fetch} ONLY"
+
     def read(self, spark: SparkSession) -> DataFrame:
+        if self.selection.cap:
+            return self._fetch(spark, f"({self.capped_query()}) AS capped")
+        return self._fetch(spark, self.name, replace(self, years=self.years or self._billed_years(spark)).slices())
+
+    def _billed_years(self, spark: SparkSession) -> list[int]:
+        years = f"(SELECT DISTINCT ano_cmpt FROM {self.name} WHERE ano_cmpt BETWEEN 1900 AND 2199) AS years"
+        return sorted(year for (year,) in self._fetch(spark, years).collect())
+
+    def _fetch(self, spark: SparkSession, table: str, slices: list[str] | None = None) -> DataFrame:
         properties = {**self.properties, "fetchsize": str(self.fetch_size)}
-        return spark.read.jdbc(self.url, self.name, predicates=self.slices(), properties=properties)
+        return spark.read.jdbc(self.url, table, predicates=slices, properties=properties)
 
 
 def scan_admissions(spark: SparkSession, source: str | DatabaseTable) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.schemas import COUNTS, DOUBLE, INT, LONG, TEXT, TIME, record
 from wardflow.sources.keyed_table import CassandraTable, FolderTable, KeyedTable, TableLayout
@@ -43,18 +44,73 @@ RUN_LEDGER = TableLayout(
     key_order="tipo_processamento",
 )
 
-SERVING_LAYOUTS = {layout.name: layout for layout in (BATCH_VIEW, SPEED_VIEW, MERGED_VIEW, RUN_LEDGER)}
+# One row per batch of the speed layer. `offset_kafka` and `newest_micros` are the greatest up to that batch.
+SPEED_LOG = TableLayout(
+    "speed_log",
+    record(
+        batch_no=INT,
+        rows_read=LONG,
+        rows_rejected=LONG,
+        rows_dropped_late=LONG,
+        rows_partly_late=LONG,
+        rows_on_time=LONG,
+        rows_written=LONG,
+        status=TEXT,
+        offset_kafka=LONG,
+        newest_micros=LONG,
+        processado_em=TIME,
+    ),
+    key_order="-batch_no",
+)
+
+# What the merged view's speed rows are made of: each batch's totals per second of emission.
+RECENT_TOTALS = TableLayout(
+    "recent_totals",
+    record(**MONTH_COLUMNS, emitted=LONG, batch_id=LONG, **ADDITIVE_COLUMNS, stay_days=LONG, stays=LONG),
+    key_order="uf,ano,-mes,emitted,batch_id",
+)
+
+SERVING_LAYOUTS = {layout.name: layout for layout in (BATCH_VIEW, SPEED_VIEW, MERGED_VIEW, RUN_LEDGER, SPEED_LOG)}
+
+_CUTOFF_KEY = {"uf": "", "ano": 0, "mes": 0, "fonte": "cutoff"}
+_NO_EVENTS = {
+    "total_internacoes": 0,
+    "total_obitos": 0,
+    "total_valor": None,
+    "tempo_medio_permanencia": None,
+    "atualizado_em": None,
+}
+
+
+class MergedView:
+    """The merged view, whose table also holds the cutoff between its sides, so that one write changes both.
+
+    Readers see neither the row with the cutoff nor speed rows that have handed over all their events.
+    """
+
+    def __init__(self, table: KeyedTable):
+        self.layout = table.layout
+        self.upsert, self.update, self.retain = table.upsert, table.update, table.retain
+        self._table = table
+
+    def read(self) -> DataFrame:
+        return self._table.read().where(~_has(_CUTOFF_KEY) & ~_has(_NO_EVENTS))
+
+    def cutoff(self) -> int | None:
+        return cutoff_in(self._table.read())
 
 
 class ServingStore:
-    """The three views and the run ledger."""
+    """The three views, the run ledger and the speed layer's own tables."""
 
     def __init__(self, open_table: Callable[[TableLayout], KeyedTable]):
         self.tables = {name: open_table(layout) for name, layout in SERVING_LAYOUTS.items()}
+        self.merged_view = self.tables[MERGED_VIEW.name] = MergedView(self.tables[MERGED_VIEW.name])
         self.batch_view = self.tables[BATCH_VIEW.name]
         self.speed_view = self.tables[SPEED_VIEW.name]
-        self.merged_view = self.tables[MERGED_VIEW.name]
         self.ledger = self.tables[RUN_LEDGER.name]
+        self.speed_log = self.tables[SPEED_LOG.name]
+        self.recent_totals = open_table(RECENT_TOTALS)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, path: str) -> "ServingStore":
@@ -63,3 +119,25 @@ class ServingStore:
     @classmethod
     def in_cassandra(cls, spark: SparkSession, keyspace: str) -> "ServingStore":
         return cls(lambda layout: CassandraTable(spark, keyspace, layout))
+
+
+def cutoff_row(spark: SparkSession, cutoff: int | None) -> DataFrame:
+    """The row of the merged view's table that stores a cutoff, given in seconds since the epoch."""
+    key = (F.lit(value).alias(name) for name, value in _CUTOFF_KEY.items())
+    time = F.timestamp_seconds(F.lit(cutoff).cast("long"))
+    return spark.range(1, numPartitions=1).select(*key, time.alias("atualizado_em"))
+
+
+def cutoff_in(stored: DataFrame) -> int | None:
+    """The cutoff among the rows of the merged view's table."""
+    found = stored.where(_has(_CUTOFF_KEY)).select(F.unix_seconds("atualizado_em")).collect()
+    return found[0][0] if found else None
+
+
+def emptied(keys: DataFrame) -> DataFrame:
+    """Updates that take rows out of the merged view."""
+    return keys.withColumns({name: F.lit(value) for name, value in _NO_EVENTS.items()})
+
+
+def _has(values: dict[str, object]) -> Column:
+    return F.least(*(F.col(name).eqNullSafe(value) for name, value in values.items()))

@@ -1,38 +1,56 @@
 """The event topic: Kafka, or a folder of Parquet files that stands in for it."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.schemas import MESSAGE
-from wardflow.sources.files import Folder, stream_files, write_once
+from wardflow.functions.dates import floor_div
+from wardflow.operators.lookup import Lookup
+from wardflow.operators.numbering import SortKey, number_rows
+from wardflow.schemas import MESSAGE, MESSAGE_POSITION, MESSAGE_WITH_HEADERS
+from wardflow.sources.files import Draft, Folder, read_table, stream_files, write_once
 
 Start = Literal["earliest", "latest"] | datetime
 
+_MESSAGES_PER_BLOCK = 4096
+
 
 class Topic(Protocol):
     """What the jobs need of a topic."""
 
-    def publish(self, messages: DataFrame, sent_at: datetime) -> None:
-        """Append messages made by `encode_events`."""
+    def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> None:
+        """Append rows of `msg_key`, `msg_value`, their order as `replay_sequence` and perhaps a map of `headers`.
+
+        A topic that is able to will ignore a second load of the same `name`.
+        """
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that it holds now, as a table in the `MESSAGE` layout."""
 
     def stream(
-        self, spark: SparkSession, checkpoint: str, start: Start = "earliest", max_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        start: Start = "earliest",
+        max_per_batch: int | None = None,
+        catch_up: bool = False,
     ) -> DataFrame:
         """The messages as a stream in the `MESSAGE` layout, for the consumer that owns `checkpoint`.
 
         `start` applies to its first run only. Given a time, each partition starts at its first
         message from then on and delivers everything behind that, late messages included.
+        `catch_up` says that the consumer will stop once it has read what is there now.
         """
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Needs the `spark-sql-kafka` package; `options` are passed on to it."""
+    """A Kafka topic, with delivery at least once. Needs the `spark-sql-kafka` package; `options` go to it."""
 
     bootstrap_servers: str
     name: str
@@ -64,56 +82,81 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(max_per_batch)
         return {**options, **self.options}
 
-    def publish(self, messages: DataFrame, sent_at: datetime) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.write_options()).save()
+    def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> None:
+        columns = ["msg_key AS key", "msg_value AS value"]
+        if "headers" in messages.columns:
+            columns.append("map_entries(CAST(headers AS map<string, binary>)) AS headers")
+        messages.selectExpr(*columns).write.format("kafka").options(**self.write_options()).save()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return _as_messages(spark.read.format("kafka").options(**self.read_options("earliest", None)).load())
 
     def stream(
-        self, spark: SparkSession, checkpoint: str, start: Start = "earliest", max_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        start: Start = "earliest",
+        max_per_batch: int | None = None,
+        catch_up: bool = False,
     ) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.read_options(start, max_per_batch)).load()
-        envelope = records.select(F.col("partition").cast("long"), "offset", "timestamp", "key", "value")
-        return envelope.toDF(*MESSAGE.names)
+        return _as_messages(spark.readStream.format("kafka").options(**self.read_options(start, max_per_batch)).load())
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files of at most `messages_per_file`, with one publisher at a time.
+    """A topic kept as Parquet files, with one publisher at a time. A load appears all at once.
+
+    A partition is only a label on a message, so publishing doesn't funnel a big state through one task.
 
-    A partition is only a label on a message, so publishing doesn't funnel a big state through one
-    task. Batches are capped in whole files.
+    Spark streams whole files. To keep a cap, the consumer first copies what it hasn't read yet next to its
+    checkpoint, in files of that size and in order of record time. That works only for catching up.
     """
 
     path: str
     partitions: int = 3
-    messages_per_file: int = 1_000_000
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages, as a table."""
-        return spark.read.schema(MESSAGE).parquet(self.path)
+    def read(self, spark: SparkSession, headers: bool = False) -> DataFrame:
+        schema = MESSAGE_WITH_HEADERS if headers else MESSAGE
+        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that have their partition, offset and record time already."""
-        writer = messages.select(*MESSAGE.names).write.option("maxRecordsPerFile", self.messages_per_file)
-        writer.mode("append").parquet(self.path)
-
-    def publish(self, messages: DataFrame, sent_at: datetime) -> None:
-        placement = {
-            "kafka_partition": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
-            "kafka_offset": F.col("replay_sequence") + self._last_offset(messages.sparkSession),
-            "kafka_timestamp": F.lit(sent_at),
-        }
-        self.append(messages.withColumns(placement))
+        messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+
+    def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> None:
+        partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions))
+        labelled = messages.withColumns({"kafka_partition": partition, "kafka_timestamp": F.lit(sent_at)})
+        with Draft(Folder(messages.sparkSession, self.path)) as draft:
+            if draft.write(self._with_offsets(labelled).drop("replay_sequence")):
+                draft.publish_as(name or f"load-{uuid.uuid4().hex}")
 
     def stream(
-        self, spark: SparkSession, checkpoint: str, start: Start = "earliest", max_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        start: Start = "earliest",
+        max_per_batch: int | None = None,
+        catch_up: bool = False,
     ) -> DataFrame:
-        files_per_batch = max_per_batch and max(1, max_per_batch // self.messages_per_file)
-        messages = stream_files(spark, self.path, MESSAGE, files_per_batch)
+        if not max_per_batch:
+            return self._from(start, stream_files(spark, self.path, MESSAGE), checkpoint)
+        if not catch_up:
+            raise ValueError("A folder topic can cap batches only for a consumer that catches up and stops")
+        slices = FolderTopic(f"{checkpoint}/slices")
+        due = self._from(start, self.read(spark), checkpoint)
+        unread = due.join(slices._read_if_present(spark), list(MESSAGE_POSITION), "left_anti")
+        numbered = number_rows(unread, [SortKey(name) for name in ("kafka_timestamp", *MESSAGE_POSITION)])
+        sliced = numbered.withColumn("slice", floor_div(F.col("row_no") - 1, max_per_batch))
+        with Draft(Folder(spark, slices.path)) as draft:
+            if draft.write_in_turn(sliced, "slice"):
+                draft.publish_as(uuid.uuid4().hex)
+        return stream_files(spark, slices.path, MESSAGE, 1)
+
+    def _from(self, start: Start, messages: DataFrame, checkpoint: str) -> DataFrame:
         if start == "earliest":
             return messages
         # One row per partition, kept with the checkpoint: finding them anew on a restart would skip messages.
-        starts = write_once(self._start_offsets(spark, start), checkpoint, "start_offsets")
+        starts = write_once(self._start_offsets(messages.sparkSession, start), checkpoint, "start_offsets")
         started = F.col("start_offset").isNull() | (F.col("kafka_offset") >= F.col("start_offset"))
         return messages.join(F.broadcast(starts), "kafka_partition", "left").where(started).drop("start_offset")
 
@@ -124,9 +167,23 @@ class FolderTopic:
             offset = F.coalesce(F.min(due), offset)
         elif start != "latest":
             raise ValueError(f"Unknown start position: {start!r}")
-        return self.read(spark).groupBy("kafka_partition").agg(offset.alias("start_offset"))
-
-    def _last_offset(self, spark: SparkSession) -> int:
-        if not Folder(spark, self.path).exists():
-            return 0
-        return self.read(spark).agg(F.max("kafka_offset")).first()[0] or 0
+        return self._read_if_present(spark).groupBy("kafka_partition").agg(offset.alias("start_offset"))
+
+    def _with_offsets(self, messages: DataFrame) -> DataFrame:
+        """Continue each partition without gaps. Each block of it is numbered by itself, after the blocks before it."""
+        blocked = messages.withColumn("block", floor_div("replay_sequence", _MESSAGES_PER_BLOCK))
+        sizes = blocked.groupBy("kafka_partition", "block").count()
+        earlier = F.sum("count").over(Window.partitionBy("kafka_partition").orderBy("block")) - F.col("count")
+        firsts = sizes.join(self._start_offsets(messages.sparkSession, "latest"), "kafka_partition", "left").select(
+            "kafka_partition", "block", (F.zeroifnull("start_offset") + earlier).alias("first_offset")
+        )
+        place = F.row_number().over(Window.partitionBy("kafka_partition", "block").orderBy("replay_sequence")) - 1
+        joined = Lookup(firsts, "kafka_partition", "block").join(blocked)
+        return joined.withColumn("kafka_offset", F.col("first_offset") + place).drop("block", "first_offset")
+
+    def _read_if_present(self, spark: SparkSession) -> DataFrame:
+        return self.read(spark) if Folder(spark, self.path).exists() else read_table(spark, MESSAGE)
+
+
+def _as_messages(records: DataFrame) -> DataFrame:
+    return records.select(F.col("partition").cast("long"), "offset", "timestamp", "key", "value").toDF(*MESSAGE.names)

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardflow.functions.dates import utc_day
 from wardflow.operators.messages import decode_events
 from wardflow.schemas import ARCHIVED_EVENT, EVENT
 from wardflow.sources.archive import Archive
@@ -19,14 +18,13 @@ def start_archiver(
     """Append each message as a decoded event with its ingestion time, by default that of the batch.
 
     Nothing is validated or deduplicated, so that any view can later be recomputed from the archive.
-    Columns of the archive's schema beyond the event's, such as the offset, are taken from `messages`.
     """
-    carried = [name for name in archive.schema.names if name not in ARCHIVED_EVENT.names]
-    stamped = messages.withColumn(
-        "ingestao_timestamp", F.current_timestamp() if ingested_at is None else ingested_at
-    )
-    records = decode_events(stamped, EVENT.names, ["ingestao_timestamp", *carried]).select(*archive.schema.names)
-    if archive.by_day:
-        day = utc_day("ingestao_timestamp")
-        records = records.withColumns({"ano": F.year(day), "mes": F.month(day), "dia": F.day(day)})
+    records = archive_records(messages, archive, F.current_timestamp() if ingested_at is None else ingested_at)
     return run.start(messages.sparkSession, archive.appender(records), ARCHIVE_INTERVAL)
+
+
+def archive_records(messages: DataFrame, archive: Archive, ingested_at: Column) -> DataFrame:
+    """Messages in an archive's schema. Its columns beyond the event's, such as the offset, are the message's."""
+    carried = [name for name in archive.schema.names if name not in ARCHIVED_EVENT.names]
+    stamped = messages.withColumn("ingestao_timestamp", ingested_at)
+    return decode_events(stamped, EVENT.names, ["ingestao_timestamp", *carried]).select(*archive.schema.names)

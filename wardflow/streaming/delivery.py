@@ -1,26 +1,27 @@
 """Handing events on to other consumers: as they are, without the bad ones, or without repeats."""
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.admissions import STATE_BY_PREFIX, States
 from wardflow.functions.events import rejection_reason
+from wardflow.operators.lineage import checkpointed
 from wardflow.operators.messages import ENVELOPE, decode_events, decode_json, payload_text, valid_events
 from wardflow.operators.normalize import renormalize
+from wardflow.operators.numbering import SortKey, number_rows
+from wardflow.operators.projection import read_once
 from wardflow.schemas import EVENT, MESSAGE, MESSAGE_POSITION, NARROW_EVENT, TEXT, combined, extended, subset
-from wardflow.streaming.runtime import BatchSink, StreamRun
+from wardflow.sources.topic import Topic
+from wardflow.streaming.runtime import STATE_ON_DISK, BatchSink, StreamRun
 
 FLAT_EVENT = combined(subset(MESSAGE, ENVELOPE), NARROW_EVENT)
 DEAD_LETTER = extended(MESSAGE, reason=TEXT)
 
-# State that grows with every admission belongs on disk, not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+DEAD_LETTER_INTERVAL = "30 seconds"
 
 
 def start_flat_events(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
@@ -37,17 +38,21 @@ def with_verdict(messages: DataFrame) -> DataFrame:
 
 
 def start_dead_letter_router(
-    messages: DataFrame, good_path: str, dead_path: str, run: StreamRun
+    messages: DataFrame, good_path: str, dead_letters: str | Topic, run: StreamRun
 ) -> StreamingQuery:
-    """Send valid events to one folder and all other messages, byte for byte and with the reason, to another."""
-    good, dead = BatchSink(good_path, FLAT_EVENT), BatchSink(dead_path, DEAD_LETTER)
+    """Send valid events to a folder and all other messages, byte for byte and with the reason, to a folder or topic."""
+    good = BatchSink(good_path, FLAT_EVENT)
+    if isinstance(dead_letters, str):
+        set_aside = BatchSink(dead_letters, DEAD_LETTER).append
+    else:
+        set_aside = partial(_publish_dead_letters, dead_letters)
     rejected = F.col("reason").isNotNull()
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             good.append(batch.where(~rejected), batch_id)
-            dead.append(batch.where(rejected), batch_id)
+            set_aside(batch.where(rejected), batch_id)
         finally:
             batch.unpersist()
 
@@ -56,6 +61,17 @@ def start_dead_letter_router(
     return run.start(messages.sparkSession, judged.writeStream.foreachBatch(route))
 
 
+def start_dead_letter_publisher(messages: DataFrame, dead_letters: Topic, run: StreamRun) -> StreamingQuery:
+    """Publish every message that isn't a valid event to another topic, each source partition in offset order.
+
+    Key and value keep their bytes. The headers give the `reason`, `source_partition`, `source_offset` and
+    the record time as `source_micros`.
+    """
+    rejected = with_verdict(messages).dropna(subset="reason").select(*DEAD_LETTER.names)
+    writer = rejected.writeStream.foreachBatch(partial(_publish_dead_letters, dead_letters))
+    return run.start(messages.sparkSession, writer, DEAD_LETTER_INTERVAL)
+
+
 def repaired_dead_letters(dead_letters: DataFrame, states: States = STATE_BY_PREFIX) -> DataFrame:
     """The dead letters that turn valid when rebuilt from their raw row, as flat events with the old `reason`.
 
@@ -68,30 +84,36 @@ def repaired_dead_letters(dead_letters: DataFrame, states: States = STATE_BY_PRE
 def start_deduplicator(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append the first event of each id, however much later it is repeated. Events without id are dropped.
 
-    `dropDuplicates` would pass any of the copies within a batch and shuffle them all to one task.
-    Instead, a marker for each new id travels along with the batch, in which the earliest copy by
-    record time, partition and offset is found as a minimum. Copies collapse before both shuffles.
+    `dropDuplicates` would pass any of the copies within a batch and shuffle them all to one task. Here the
+    state is only a count per id, which travels along with the batch: an id is new if the batch holds all its
+    copies so far. Its earliest by record time, partition and offset is then found as a minimum. Messages are
+    decoded once, and copies collapse before each shuffle by id.
     """
     sink = BatchSink(path, FLAT_EVENT)
     event = F.struct("kafka_timestamp", *MESSAGE_POSITION, *NARROW_EVENT.names).alias("event")
 
     def pass_first_copies(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy("id").agg(F.min("event").alias("event"), F.bool_or("is_new").alias("is_new"))
+        is_new = F.count("event") == F.max("count")
+        firsts = batch.groupBy("id").agg(F.min("event").alias("event"), is_new.alias("is_new"))
         sink.append(firsts.where("is_new").select("event.*"), batch_id)
 
-    events = decode_events(messages).dropna(subset="id").select("id", event)
-    marked = events.unionByName(_new_ids(messages), allowMissingColumns=True)
-    writer = marked.writeStream.outputMode("update").foreachBatch(pass_first_copies)
-    return run.start(messages.sparkSession, writer, settings=_STATE_ON_DISK)
-
-
-def _new_ids(messages: DataFrame) -> DataFrame:
-    """In update mode, the ids of a batch that no other batch has had. The state holds no payloads."""
-    return (
-        decode_events(messages, ["id"], keep=[])
-        .dropna()
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    events = read_once(decode_events(messages).dropna(subset="id")).select("id", event)
+    counted = events.unionByName(events.groupBy("id").count(), allowMissingColumns=True)
+    writer = counted.writeStream.outputMode("update").foreachBatch(pass_first_copies)
+    return run.start(messages.sparkSession, writer, settings=STATE_ON_DISK)
+
+
+def _publish_dead_letters(topic: Topic, rejected: DataFrame, batch_id: int) -> None:
+    """The load is named after its stream and batch, by which a topic can tell a retry."""
+    origin = {
+        "reason": F.col("reason"),
+        "source_partition": F.col("kafka_partition"),
+        "source_offset": F.col("kafka_offset"),
+        "source_micros": F.unix_micros("kafka_timestamp"),
+    }
+    headers = F.map_from_arrays(F.lit(list(origin)), F.array(*(value.cast("string") for value in origin.values())))
+    letters = checkpointed(rejected.select(*DEAD_LETTER.names))
+    numbered = number_rows(letters, [SortKey(name) for name in MESSAGE_POSITION], pin=checkpointed)
+    load = numbered.select("msg_key", "msg_value", headers.alias("headers"), F.col("row_no").alias("replay_sequence"))
+    stream_id = rejected.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    topic.publish(load, datetime.now(UTC), name=f"{stream_id}-{batch_id}")

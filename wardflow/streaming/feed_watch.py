@@ -12,15 +12,16 @@ from wardflow.functions.sketches import distinct_sketch
 from wardflow.operators.lineage import checkpointed
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.messages import decode_events, valid_events
+from wardflow.operators.projection import read_once
 from wardflow.plans.ledger import record_stream_offsets
 from wardflow.schemas import DOUBLE, LONG, TEXT, TIME, record
+from wardflow.sources.archive import Archive
 from wardflow.sources.keyed_table import KeyedTable, TableLayout
-from wardflow.streaming.runtime import BatchSink, StreamRun, upsert_stream
+from wardflow.streaming.runtime import STATE_ON_DISK, BatchSink, StreamRun, upsert_stream
 
 # These aggregates are so small that they can stay open for as long as the topic keeps messages.
 FEED_LATENESS = "7 days"
 SESSION_GAP_SECONDS = 300
-# Every batch of the replay counter scans the archive's ids, so it runs less often than the other streams.
 REPLAY_INTERVAL = "5 minutes"
 
 FEED_ACTIVITY = TableLayout(
@@ -53,15 +54,18 @@ def start_progress_recorder(
     return run.start(messages.sparkSession, writer)
 
 
-def start_feed_activity(messages: DataFrame, activity: KeyedTable, run: StreamRun) -> StreamingQuery:
+def start_feed_activity(
+    messages: DataFrame, activity: KeyedTable, run: StreamRun, lateness: str = FEED_LATENESS
+) -> StreamingQuery:
     """Keep a `FEED_ACTIVITY` table current: each state's messages in slots as long as the session gap.
 
     Spark's session windows would send a whole state through one task and hide open sessions. Slots
-    are combined before the shuffle, and no session can end inside of one.
+    are combined before the shuffle, and no session can end inside of one. A slot takes messages until
+    the feed is `lateness` past it.
     """
     events = decode_events(messages, ["uf", "obito"], keep=["kafka_timestamp"]).where(F.col("uf").isNotNull())
     slots = (
-        events.withWatermark("kafka_timestamp", FEED_LATENESS)
+        events.withWatermark("kafka_timestamp", lateness)
         .groupBy("uf", F.window("kafka_timestamp", f"{SESSION_GAP_SECONDS} seconds"))
         .agg(
             F.min("kafka_timestamp").alias("first_ts"),
@@ -94,14 +98,17 @@ def feed_sessions(activity: DataFrame) -> DataFrame:
     )
 
 
-def start_feed_variety(messages: DataFrame, variety: KeyedTable, run: StreamRun) -> StreamingQuery:
+def start_feed_variety(
+    messages: DataFrame, variety: KeyedTable, run: StreamRun, lateness: str = FEED_LATENESS
+) -> StreamingQuery:
     """Keep a `FEED_VARIETY` table current: per hour, valid events and their distinct facilities and ids.
 
-    The distinct counts are estimates from sketches, so an hour's state has a fixed size.
+    The distinct counts are estimates from sketches, so an hour's state has a fixed size. An hour takes
+    messages until the feed is `lateness` past it.
     """
     events = valid_events(decode_events(messages, [*VALIDATED_FIELDS, "cnes", "id"], keep=["kafka_timestamp"]))
     hours = (
-        events.withWatermark("kafka_timestamp", FEED_LATENESS)
+        events.withWatermark("kafka_timestamp", lateness)
         .groupBy(F.window("kafka_timestamp", "1 hour"))
         .agg(
             F.count("*").alias("event_count"),
@@ -112,22 +119,20 @@ def start_feed_variety(messages: DataFrame, variety: KeyedTable, run: StreamRun)
     return upsert_stream(hours.withColumn("hour_start", F.col("window.start")).drop("window"), variety, run)
 
 
-def start_replay_counter(messages: DataFrame, archived: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def start_replay_counter(messages: DataFrame, archive: Archive, path: str, run: StreamRun) -> StreamingQuery:
     """Append each batch's counts of messages whose admission had been archived before they were sent.
 
-    A plain stream-static join would shuffle the whole archive for every batch. Here the batch's ids
-    filter the archive while it is scanned, as long as they are few enough to broadcast.
+    The archive is streamed too, into state that holds each id's first ingestion time. So each of its files
+    is read once, also those that come later, and a batch looks up only its own ids.
     """
     sink = BatchSink(path, REPLAY_COUNTS)
     replayed = (F.col("first_ingested") < F.col("kafka_timestamp")).eqNullSafe(True)
 
     def count_replays(batch: DataFrame, batch_id: int) -> None:
-        events = checkpointed(batch)
-        ids = Lookup(events.select("id").distinct(), "id")
-        matches = ids.join(archived.select("id", "ingestao_timestamp"), "left_semi")
-        known = Lookup(matches.groupBy("id").agg(F.min("ingestao_timestamp").alias("first_ingested")), "id")
+        batch, is_message = checkpointed(batch), F.col("first_ingested").isNull()
         counts = (
-            known.join(events, "left")
+            Lookup(batch.where(~is_message).select("id", "first_ingested"), "id")
+            .join(batch.where(is_message).drop("first_ingested"), "left")
             .groupBy(period_start("kafka_timestamp", SECONDS_PER_HOUR).alias("hour_start"), "uf")
             .agg(
                 F.count("*").alias("messages"),
@@ -137,8 +142,18 @@ def start_replay_counter(messages: DataFrame, archived: DataFrame, path: str, ru
         )
         sink.append(counts, batch_id)
 
-    identified = decode_events(messages, ["id", "uf", "valor_aih"], keep=["kafka_timestamp"]).dropna(subset="id")
-    return run.start(messages.sparkSession, identified.writeStream.foreachBatch(count_replays), REPLAY_INTERVAL)
+    spark = messages.sparkSession
+    events = read_once(decode_events(messages, ["id", "uf", "valor_aih"]).dropna(subset="id"))
+    # In update mode, an aggregate gives a row for each id that the batch touches, so a message asks by its id.
+    answers = (
+        archive.stream(spark, ["id", "ingestao_timestamp"])
+        .unionByName(events.select("id", F.lit(True).alias("asked")), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.when(F.bool_or("asked"), F.min("ingestao_timestamp")).alias("first_ingested"))
+        .dropna()
+    )
+    writer = events.unionByName(answers, allowMissingColumns=True).writeStream.outputMode("update")
+    return run.start(spark, writer.foreachBatch(count_replays), REPLAY_INTERVAL, STATE_ON_DISK)
 
 
 def replay_share(counts: DataFrame) -> DataFrame:

@@ -1,25 +1,31 @@
 """The streaming jobs as ready-made queries: each catches up on a warehouse's topic and returns its output."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import floor_div
 from wardflow.functions.events import money_sum
+from wardflow.operators.lineage import stored
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.messages import ENVELOPE
 from wardflow.operators.monthly import map_to_counts
-from wardflow.schemas import ARCHIVED_EVENT, INT, LONG, MESSAGE_POSITION, extended
+from wardflow.plans.layers import Layers
+from wardflow.plans.reading import SPEED_ROW_LIFETIME, expire_speed_rows
+from wardflow.schemas import INT, MESSAGE_POSITION, POSITIONED_EVENT, extended
 from wardflow.sources.archive import DAY_FOLDERS, Archive
 from wardflow.sources.serving import MERGED_VIEW, RUN_LEDGER, SPEED_VIEW
 from wardflow.sources.topic import FolderTopic
 from wardflow.sources.warehouse import Warehouse
-from wardflow.streaming import delivery, feed_watch, speed_layer
+from wardflow.streaming import delivery, feed_watch, rebilling, speed_layer
 from wardflow.streaming.archiver import start_archiver
 from wardflow.streaming.runtime import BatchSink
 from wardflow.workspace import BATCH_CUTOFF, RUN_TIME, Workspace
 
+_SEPTEMBER = datetime(2025, 9, 1, tzinfo=UTC)
+
 
 def archive_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON archive after appending every message of the topic to it."""
@@ -70,14 +76,13 @@ def archive_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive after three runs of the archiver: on half the topic, on the rest and on nothing new."""
     work = Workspace(spark, data_dir)
     topic, run = FolderTopic(work.path("topic")), work.catch_up()
-    traced = extended(ARCHIVED_EVENT, kafka_partition=LONG, kafka_offset=LONG, run_no=INT)
-    archive = Archive(work.path("archive"), schema=traced)
+    archive = Archive(work.path("archive"), schema=extended(POSITIONED_EVENT, run_no=INT))
 
     def run_archiver(run_no: int) -> None:
         messages = topic.stream(spark, run.checkpoint).withColumn("run_no", F.lit(run_no))
         start_archiver(messages, archive, run).awaitTermination()
 
-    for run_no, half in enumerate(_halves(work.inputs.messages()), start=1):
+    for run_no, half in enumerate(_in_parts(work.inputs.messages(), 2), start=1):
         topic.append(half)
         run_archiver(run_no)
     run_archiver(3)
@@ -98,12 +103,58 @@ def speed_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new speed view after two runs on half the topic each; the second can't reopen closed windows."""
     work = Workspace(spark, data_dir)
     topic, run, view = FolderTopic(work.path("topic")), work.catch_up(stateful=True), work.table(SPEED_VIEW)
-    for half in _halves(work.inputs.messages()):
+    for half in _in_parts(work.inputs.messages(), 2):
         topic.append(half)
         speed_layer.start_speed_layer(topic.stream(spark, run.checkpoint), view, run).awaitTermination()
     return view.read().select(*speed_layer.CLOSED_WINDOW.names)
 
 
+def speed_layer_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speed layer's log of four runs on a quarter of the topic each: messages read, rejected and late."""
+    work = Workspace(spark, data_dir)
+    topic, run, store = FolderTopic(work.path("topic")), work.catch_up(stateful=True), work.store(RUN_LEDGER)
+    for quarter in _in_parts(work.inputs.messages(), 4):
+        topic.append(quarter)
+        messages = run.messages(spark, topic)
+        speed_layer.start_speed_layer(messages, store.speed_view, run, report_to=store).awaitTermination()
+    return store.speed_log.read().drop("newest_micros", "processado_em")
+
+
+def live_speed_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speed view's maps by diagnosis as readers see them amid the stream, and a week later after expiry."""
+    work = Workspace(spark, data_dir)
+    topic, run, view = FolderTopic(work.path("topic")), work.catch_up(stateful=True), work.store(SPEED_VIEW).speed_view
+
+    def read_after(arrived: Column, written_at: datetime, read_at: datetime) -> DataFrame:
+        topic.append(work.inputs.messages().where(arrived))
+        messages = run.messages(spark, topic)
+        speed_layer.start_speed_layer(messages, view, run, now=written_at, diagnoses=True).awaitTermination()
+        expire_speed_rows(view, read_at)
+        entries = F.explode_outer("internacoes_por_cid").alias("cid_principal", "internacoes")
+        columns = F.lit(read_at).alias("read_at"), *SPEED_VIEW.keys, entries, "total_internacoes", "processado_em"
+        return stored(view.read().select(*columns))
+
+    in_august = F.col("kafka_timestamp") < F.lit(_SEPTEMBER)
+    midway = read_after(in_august, _SEPTEMBER, _SEPTEMBER)
+    return midway.union(read_after(~in_august, RUN_TIME, _SEPTEMBER + SPEED_ROW_LIFETIME))
+
+
+def scheduled_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged view and its cutoff after streaming each half of the topic, and after the batch run that follows."""
+    work = Workspace(spark, data_dir)
+    topic, store = FolderTopic(work.path("topic")), work.store()
+    archive = Archive(work.path("archive"), "parquet", schema=POSITIONED_EVENT)
+    layers, readings = Layers(spark, topic, archive, store, work.path("checkpoints")), []
+    for half in _in_parts(work.inputs.messages(), 2):
+        topic.append(half)
+        for stage in (layers.catch_up, layers.run_batch):
+            stage(RUN_TIME)
+            cutoff = F.timestamp_seconds(F.lit(store.merged_view.cutoff()).cast("long")).alias("cutoff")
+            view = store.merged_view.read().drop("atualizado_em")
+            readings.append(view.select(F.lit(len(readings) + 1).alias("stage"), "*", cutoff))
+    return reduce(DataFrame.union, readings)
+
+
 def closed_tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final totals of each state and minute that has closed."""
     work = Workspace(spark, data_dir)
@@ -116,9 +167,8 @@ def window_diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of each state and sliding window's map of admissions by diagnosis."""
     work = Workspace(spark, data_dir)
     messages, run = work.topic_stream(stateful=True)
-    counts, view = work.table(speed_layer.WINDOW_DIAGNOSES), work.table(SPEED_VIEW)
-    speed_layer.start_window_diagnoses(messages, counts, run).awaitTermination()
-    view.upsert(speed_layer.window_diagnosis_maps(counts).withColumn("processado_em", F.lit(RUN_TIME)))
+    view = work.table(SPEED_VIEW)
+    speed_layer.start_speed_layer(messages, view, run, now=RUN_TIME, diagnoses=True).awaitTermination()
     return map_to_counts(view.read(), SPEED_VIEW.keys, "cid_principal")
 
 
@@ -134,10 +184,8 @@ def stream_speed_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat events that a consumer gets if it joins the topic at the start of 1 September 2025."""
     work = Workspace(spark, data_dir)
-    run, start = work.catch_up(), datetime(2025, 9, 1, tzinfo=UTC)
-    topic = work.inputs.topic
-    one_file_per_core = topic.messages_per_file * spark.sparkContext.defaultParallelism
-    messages = topic.stream(spark, run.checkpoint, start, max_per_batch=one_file_per_core)
+    run = work.catch_up()
+    messages = run.messages(spark, work.inputs.topic, _SEPTEMBER, max_per_batch=2000)
     delivery.start_flat_events(messages, work.path("events"), run).awaitTermination()
     return work.read("events", delivery.FLAT_EVENT).select(
         *ENVELOPE, "id", "uf", "cnes", "cid_principal", "idade", "dias_permanencia", "valor_aih", "obito"
@@ -157,6 +205,22 @@ def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.unionByName(accepted, allowMissingColumns=True)
 
 
+def dead_letter_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dead-letter topic of one partition as consumers get it: each rejected message's origin, reason and bytes."""
+    work = Workspace(spark, data_dir)
+    dead_letters, (messages, run) = FolderTopic(work.path("dead_letters"), partitions=1), work.topic_stream()
+    delivery.start_dead_letter_publisher(messages, dead_letters, run).awaitTermination()
+    headers = F.col("headers")
+    return dead_letters.read(spark, headers=True).select(
+        *(headers[name].cast("long").alias(name) for name in ("source_partition", "source_offset")),
+        F.timestamp_micros(headers["source_micros"].cast("long")).alias("source_timestamp"),
+        headers["reason"].alias("reason"),
+        F.lower(F.hex("msg_key")).alias("key_hex"),
+        F.sha1("msg_value").alias("value_sha1"),
+        F.col("kafka_offset").alias("dead_offset"),
+    )
+
+
 def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected messages that become valid events when they are rebuilt from the raw row inside them."""
     inputs = Warehouse(spark, data_dir)
@@ -174,6 +238,15 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return passed.read(spark).select("id", *ENVELOPE, "uf", "valor_aih")
 
 
+def rebilling_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each billed version of each stay with the time for which it was current, from the archive and then the topic."""
+    work = Workspace(spark, data_dir)
+    history, (messages, run) = work.table(rebilling.BILL_HISTORY), work.topic_stream()
+    rebilling.add_bills(history, work.inputs.events())
+    rebilling.start_bill_history(messages, history, run).awaitTermination()
+    return history.read().drop("stay")
+
+
 def record_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after a stream has read the topic and recorded its offsets."""
     work = Workspace(spark, data_dir)
@@ -186,9 +259,9 @@ def record_stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replay_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour and state, how much of the feed repeats admissions that had been archived already."""
     work = Workspace(spark, data_dir)
-    messages, run = work.topic_stream()
+    messages, run = work.topic_stream(stateful=True)
     counts = BatchSink(work.path("replays"), feed_watch.REPLAY_COUNTS)
-    feed_watch.start_replay_counter(messages, work.inputs.events(), counts.path, run).awaitTermination()
+    feed_watch.start_replay_counter(messages, work.inputs.archive, counts.path, run).awaitTermination()
     return feed_watch.replay_share(counts.read(spark))
 
 
@@ -210,10 +283,9 @@ def stream_distinct_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return variety.read()
 
 
-def _halves(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The messages up to the middle offset of their partition, and those after it."""
-    first, last = F.min("kafka_offset"), F.max("kafka_offset")
-    middles = messages.groupBy("kafka_partition").agg((first + floor_div(last - first, 2)).alias("middle"))
-    placed = Lookup(middles, "kafka_partition").join(messages)
-    early = F.col("kafka_offset") <= F.col("middle")
-    return placed.where(early), placed.where(~early)
+def _in_parts(messages: DataFrame, parts: int) -> list[DataFrame]:
+    """The messages by equal stretches of their partition's range of offsets."""
+    ranges = messages.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset"))
+    placed = Lookup(ranges.toDF("kafka_partition", "first", "last"), "kafka_partition").join(messages)
+    part = floor_div(parts * (F.col("kafka_offset") - F.col("first")), F.col("last") - F.col("first") + 1)
+    return [placed.where(part == number) for number in range(parts)]

@@ -10,9 +10,18 @@ from pyspark.sql.types import StructType
 from wardflow.session import settings_applied
 from wardflow.sources.files import Draft, Folder, read_table
 from wardflow.sources.keyed_table import KeyedTable
+from wardflow.sources.topic import Start, Topic
 
 LIVE_INTERVAL = "1 second"
 
+# Settings for state that grows with every admission, which belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -32,6 +41,12 @@ class StreamRun:
         if not self.checkpoint:
             raise ValueError("A stream needs a checkpoint location")
 
+    def messages(
+        self, spark: SparkSession, topic: Topic, start: Start = "earliest", max_per_batch: int | None = None
+    ) -> DataFrame:
+        """A topic as a stream for this run."""
+        return topic.stream(spark, self.checkpoint, start, max_per_batch, self.catch_up)
+
     def start(
         self,
         spark: SparkSession,

@@ -1,61 +1,46 @@
 """The speed layer: totals over the live feed, ahead of the next batch run."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.dates import write_time
-from wardflow.functions.events import VALIDATED_FIELDS, additive_totals
+from wardflow.functions.events import VALIDATED_FIELDS, additive_totals, money_sum
 from wardflow.operators.messages import decode_events, valid_events
-from wardflow.operators.monthly import MONTHLY_FIELDS, counts_to_map, monthly_totals, sent_after
-from wardflow.schemas import LONG, TEXT, record
-from wardflow.sources.keyed_table import KeyedTable, TableLayout
-from wardflow.sources.serving import ADDITIVE_COLUMNS, WINDOW_COLUMNS
+from wardflow.operators.monthly import MONTHLY_FIELDS, counts_map, monthly_totals, sent_after
+from wardflow.operators.projection import read_once
+from wardflow.schemas import LONG, TEXT, extended, record
+from wardflow.sources.keyed_table import FolderTable, KeyedTable, TableLayout
+from wardflow.sources.serving import ADDITIVE_COLUMNS, WINDOW_COLUMNS, ServingStore
+from wardflow.streaming.accounting import AccountingWriter, with_receipts
 from wardflow.streaming.runtime import StreamRun, upsert_stream
+from wardflow.streaming.windows import MINUTES, SLIDING, Windows
 
-DEFAULT_MAX_PER_BATCH = 1000
+KAFKA_MAX_PER_BATCH = 1000
 
 CLOSED_WINDOW = record(**WINDOW_COLUMNS, **ADDITIVE_COLUMNS)
 
-WINDOW_DIAGNOSES = TableLayout(
-    "window_diagnoses",
-    record(**WINDOW_COLUMNS, cid_principal=TEXT, internacoes=LONG),
+_OPEN_DIAGNOSES = TableLayout(
+    "open_diagnoses",
+    extended(CLOSED_WINDOW, cid_principal=TEXT, batch_id=LONG),
     key_order="uf,-janela_inicio,-janela_fim,cid_principal",
 )
+_BATCHES_PER_TIDYING = 30
 
-
-@dataclass(frozen=True)
-class Windows:
-    """Windows over the record time. They overlap unless `slide` equals `size`, so don't add them up.
-
-    A window closes, and its state is dropped, once the feed is `lateness` past its end. Until then
-    late messages still count.
-    """
-
-    size: str = "60 seconds"
-    slide: str = "30 seconds"
-    lateness: str = "2 minutes"
-    time_column: str = "kafka_timestamp"
-
-    def aggregate(self, events: DataFrame, keys: list[str], measures: list[Column]) -> DataFrame:
-        """The measures per key and window, for a stream or, as a backfill, for a table."""
-        window = F.window(self.time_column, self.size, self.slide)
-        totals = events.withWatermark(self.time_column, self.lateness).groupBy(*keys, window).agg(*measures)
-        bounds = {"janela_inicio": F.col("window.start"), "janela_fim": F.col("window.end")}
-        return totals.withColumns(bounds).drop("window")
-
-
-SLIDING = Windows()
-MINUTES = Windows(size="60 seconds", slide="60 seconds")
+_WINDOWS_CLOSE_AT_ONCE = {
+    # Otherwise Spark judges lateness by the watermark of the batch before, so a restart would change the totals.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # A closing window emits nothing here, so it needs no batch of its own.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def window_totals(messages: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Admissions, deaths and cost of the valid events per state and window."""
-    events = valid_events(decode_events(messages, [*VALIDATED_FIELDS, "obito"], keep=[windows.time_column]))
-    return windows.aggregate(events, ["uf"], additive_totals()).select(*CLOSED_WINDOW.names)
+    totals = windows.aggregate(valid_events(_events(messages, windows)), ["uf"], additive_totals())
+    return totals.select(*CLOSED_WINDOW.names)
 
 
 def start_speed_layer(
@@ -64,10 +49,29 @@ def start_speed_layer(
     run: StreamRun,
     windows: Windows = SLIDING,
     now: datetime | None = None,
+    diagnoses: bool = False,
+    report_to: ServingStore | None = None,
 ) -> StreamingQuery:
-    """Keep the speed view's totals current as messages arrive."""
-    totals = window_totals(messages, windows).withColumn("processado_em", write_time(now))
-    return upsert_stream(totals, speed_view, run)
+    """Keep the speed view current: each batch writes the full totals of the windows that it changed.
+
+    With `diagnoses`, the same write has each window's whole map of admissions by diagnosis. That choice is
+    fixed by a checkpoint's first run. Given a store to `report_to`, each batch is accounted for in its
+    speed log and ledger.
+    """
+    spark = messages.sparkSession
+    events = read_once(_events(messages, windows)) if report_to else _events(messages, windows)
+    keys = ["uf", "cid_principal"] if diagnoses else ["uf"]
+    stream = windows.aggregate(valid_events(events), keys, additive_totals())
+    open_diagnoses = FolderTable(spark, f"{run.checkpoint}/{_OPEN_DIAGNOSES.name}", _OPEN_DIAGNOSES)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        speed_view.upsert(_whole_windows(open_diagnoses, changed, batch_id, windows, now) if diagnoses else changed)
+
+    stream, writer = stream.withColumn("processado_em", write_time(now)), write
+    if report_to:
+        stream, writer = with_receipts(stream, events, windows), AccountingWriter(write, report_to, windows, now)
+    sink = stream.writeStream.outputMode("update").foreachBatch(writer)
+    return run.start(spark, sink, settings=_WINDOWS_CLOSE_AT_ONCE)
 
 
 def start_closed_windows(
@@ -78,31 +82,40 @@ def start_closed_windows(
     return run.start(messages.sparkSession, writer.option("path", path))
 
 
-def start_window_diagnoses(
-    messages: DataFrame, counts: KeyedTable, run: StreamRun, windows: Windows = SLIDING
-) -> StreamingQuery:
-    """Keep admissions per state, window and diagnosis current in a `WINDOW_DIAGNOSES` table.
-
-    A batch writes only the counts that it changed, not the whole map of each window.
-    """
-    events = valid_events(decode_events(messages, VALIDATED_FIELDS, keep=[windows.time_column]))
-    totals = windows.aggregate(events, ["uf", "cid_principal"], [F.count("*").alias("internacoes")])
-    return upsert_stream(totals, counts, run)
-
-
-def window_diagnosis_maps(counts: KeyedTable) -> DataFrame:
-    """The speed view's `internacoes_por_cid`: one map per state and window."""
-    return counts_to_map(counts.read(), list(WINDOW_COLUMNS), "cid_principal")
-
-
 def start_speed_months(
     messages: DataFrame, merged_view: KeyedTable, run: StreamRun, cutoff: datetime, now: datetime | None = None
 ) -> StreamingQuery:
-    """Keep the merged view's 'speed' rows current from the events sent after the batch layer's cutoff.
+    """Keep the merged view's 'speed' rows current from the events sent after a cutoff that never moves.
 
     Like the batch side, this doesn't validate. State is one row per state and month, so no event
-    needs to be refused as late.
+    needs to be refused as late. Beside recurring batch runs, use `handover.start_speed_side` instead.
     """
     events = decode_events(messages, [*MONTHLY_FIELDS, "emitido_em"], keep=[]).where(sent_after(cutoff))
     totals = monthly_totals(events).withColumns({"fonte": F.lit("speed"), "atualizado_em": write_time(now)})
     return upsert_stream(totals, merged_view, run)
+
+
+def _events(messages: DataFrame, windows: Windows) -> DataFrame:
+    return decode_events(messages, [*VALIDATED_FIELDS, "obito"], keep=[windows.time_column, "kafka_offset"])
+
+
+def _whole_windows(
+    table: FolderTable, changed: DataFrame, batch_id: int, windows: Windows, now: datetime | None
+) -> DataFrame:
+    """The view's rows for the windows in which some diagnosis has changed totals.
+
+    Spark's state yields only those, so the others come from a table that holds the open windows.
+    """
+    if batch_id and batch_id % _BATCHES_PER_TIDYING == 0:
+        earlier = table.read().where(F.col("batch_id") < batch_id)
+        (newest,) = earlier.agg(F.unix_micros(F.max("janela_inicio"))).first()
+        table.retain((F.unix_micros("janela_fim") > windows.closed_until(newest)) | F.lit(newest is None))
+    table.upsert(changed.drop("processado_em").withColumn("batch_id", F.lit(batch_id)))
+    rows = table.read().groupBy(*WINDOW_COLUMNS).agg(
+        F.sum("total_internacoes").alias("total_internacoes"),
+        F.sum("total_obitos").alias("total_obitos"),
+        money_sum("total_valor").alias("total_valor"),
+        counts_map(F.col("cid_principal"), F.col("total_internacoes")).alias("internacoes_por_cid"),
+        F.bool_or(F.col("batch_id") == batch_id).alias("changed"),
+    )
+    return rows.where("changed").drop("changed").withColumn("processado_em", write_time(now))

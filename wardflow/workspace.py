@@ -60,4 +60,4 @@ class Workspace:
     def topic_stream(self, stateful: bool = False) -> tuple[DataFrame, StreamRun]:
         """The warehouse's topic as a stream from its start, and the run that consumes it."""
         run = self.catch_up(stateful)
-        return self.inputs.topic.stream(self.spark, run.checkpoint), run
+        return run.messages(self.spark, self.inputs.topic), run
