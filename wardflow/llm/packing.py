@@ -19,6 +19,7 @@ from wardflow.llm.bpe.merging import TOKEN_ID
 from wardflow.llm.bpe.vocabulary import Vocabulary
 from wardflow.llm.corpus import texts_of
 from wardflow.llm.tasks import SLICE_BYTES, Batches, cut, flat, map_batches, offsets_of, portions, spans, text_slices
+from wardflow.session import shuffle_partitions
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long"
 _SEQUENCES_PER_GROUP = 2**32
@@ -86,7 +87,9 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     groups = max(1, math.ceil(docs.count() / packing.documents_per_group))
     grouped = texts_of(docs).withColumn("group", F.pmod(F.xxhash64(F.lit(packing.seed), "doc_id", "text"), groups))
     pieces = map_batches(grouped, partial(_cut_pieces, vocabulary, packing), f"{_PIECE}, group long, ids binary")
-    decreasing = pieces.repartition("group").sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "ids")
+    # Dealing the groups out in turn fills the tasks more evenly than hashing their numbers would.
+    dealt = pieces.repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), F.col("group").cast("int"))
+    decreasing = dealt.sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "ids")
     return map_batches(decreasing, partial(_place, packing), f"{_PIECE}, sequence_id long, offset long, ids binary")
 
 
