@@ -75,32 +75,30 @@ def _identified(messages: DataFrame) -> DataFrame:
 
 def _reply_links(identified: DataFrame) -> DataFrame:
     """Per distinct `message`: its `position`, the `parent` that it answers, and whether that was found `by_quote`."""
-    parsed = identified.select("message", "conversation", "position", passages(F.col("text")).alias("passages"))
-    quotes = F.sum(F.size(F.filter("passages", lambda passage: passage["level"] > 0)))
-    parsed, quote_count = stored_with(parsed.dropDuplicates(["message"]), quotes)
-    linked = parsed.join(_previous_turns(parsed), ["conversation", "position"])
-    linked = linked.join(_quoted_messages(parsed, quote_count or 0), "message", "left")
+    keys = stored(identified.select("message", "conversation", "position").distinct())
+    linked = keys.join(_previous_turns(keys), ["conversation", "position"])
+    linked = linked.join(_quoted_messages(identified), "message", "left")
     parent, by_quote = F.coalesce("quoted", "previous").alias("parent"), F.col("quoted").isNotNull().alias("by_quote")
     return stored(linked.select("message", "position", parent, by_quote))
 
 
-def _previous_turns(parsed: DataFrame) -> DataFrame:
+def _previous_turns(keys: DataFrame) -> DataFrame:
     """Per conversation and position, a message of the turn before it."""
-    turns = parsed.groupBy("conversation", "position").agg(F.min("message").alias("message"))
+    turns = keys.groupBy("conversation", "position").agg(F.min("message").alias("message"))
     turn, order = F.struct("position", "message"), F.col("position")
     before = with_earlier_max(turns, "turn", turn, keys=["conversation"], position=order, block_size=_TURNS_PER_BLOCK)
     return before.select("conversation", "position", F.col("turn.message").alias("previous"))
 
 
-def _quoted_messages(parsed: DataFrame, quote_count: int) -> DataFrame:
+def _quoted_messages(identified: DataFrame) -> DataFrame:
     """Per message, the earlier one that it has `quoted`.
 
     A sentence belongs to the first message of the conversation that has it, so even a very common one joins once.
+    Sentences that nobody quotes are neither stored nor shuffled.
     """
-    rows = parsed.select("message", "conversation", "position", F.inline("passages"))
-    rows = rows.withColumn("passage", F.xxhash64("conversation", "passage"))
-    quotes = rows.where("level > 0")
-    written = BloomFilter(quotes, "passage", quote_count).candidates(rows.where("level = 0"))
+    quoting = identified.where(F.col("text").contains(">"))
+    quotes, quote_count = stored_with(_passages_of(quoting).where("level > 0"), F.count("*"))
+    written = BloomFilter(quotes, "passage", quote_count).candidates(_passages_of(identified).where("level = 0"))
     origins = written.groupBy("conversation", "passage").agg(F.min(F.struct("position", "message")).alias("origin"))
     found = Lookup(origins, "conversation", "passage").join(quotes).where("origin.position < position")
     evidence = found.groupBy("message", "origin", "level").agg(F.sum("chars").alias("chars"))
@@ -108,6 +106,11 @@ def _quoted_messages(parsed: DataFrame, quote_count: int) -> DataFrame:
     return evidence.groupBy("message").agg(best.alias("quoted"))
 
 
+def _passages_of(identified: DataFrame) -> DataFrame:
+    rows = identified.select("message", "conversation", "position", F.inline(passages(F.col("text"))))
+    return rows.withColumn("passage", F.xxhash64("conversation", "passage"))
+
+
 def _thread_places(links: DataFrame) -> DataFrame:
     """Per message, the `head` of its thread and its `place` there. A thread's context has the place -1."""
     first = F.min(F.struct("position", "message"))["message"].alias("message")
