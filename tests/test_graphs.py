@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -94,3 +95,12 @@ def test_every_care_region_of_the_sample_is_self_contained(spark, medium_warehou
         inside[region_of[home]] += count * (region_of[home] == region_of[away])
     assert all(inside[region] >= 0.75 * count for region, count in residents.items())
     assert len(residents) > len({municipality[:2] for municipality in region_of})
+
+
+def test_a_loop_leaves_only_its_last_table_behind(spark):
+    def tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/pass-*"))
+
+    before = tables()
+    assert connected_components(spark.range(20).selectExpr("id AS source", "id + 1 AS target")).count() == 21
+    assert len(tables() - before) == 1

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.lineage import stored_with
+from wardflow.operators.lineage import LoopTable
 from wardflow.operators.lookup import Lookup
 
 ENDS = ("source", "target")
@@ -21,10 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes of one name merge. The graph shrinks geometrically, so even a long chain needs only about
     log n passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
+    table = LoopTable()
     passes: list[Lookup] = []
     while True:
         undirected = edges.select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS)
-        edges, remaining = stored_with(undirected.where("source != target").distinct(), F.count("*"))
+        edges, remaining = table.replace(undirected.where("source != target").distinct(), F.count("*"))
         if passes and not remaining:
             return _final_labels(passes)
         draws = (F.struct(F.xxhash64(end, F.lit(len(passes))).alias("draw"), F.col(end).alias("name")) for end in ENDS)
@@ -40,9 +41,9 @@ def follow_to_roots(forest: DataFrame) -> DataFrame:
     """
     has_parent = F.col("parent").isNotNull()
     first_hop = {"root": F.coalesce("parent", "node"), "hops": has_parent.cast("int"), "open": has_parent}
-    paths = forest.withColumns(first_hop)
+    table, paths = LoopTable(), forest.withColumns(first_hop)
     while True:
-        paths, still_open = stored_with(paths, F.count_if("open"))
+        paths, still_open = table.replace(paths, F.count_if("open"))
         if not still_open:
             return paths.select(*forest.columns, "root", "hops")
         onward = Lookup(paths.selectExpr("node AS root", "root AS next", "hops AS further", "open"), "root")

@@ -1,12 +1,13 @@
 """Results that are reused or iterated on go to the shared folder, where they survive the loss of executors."""
 
+import uuid
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 
 from wardflow.session import scratch_folder, shared_folder
-from wardflow.sources.files import write_table
+from wardflow.sources.files import Draft, Folder, read_table, write_table
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -34,6 +35,27 @@ def stored_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     return _measured(stored, rows, measure)
 
 
+class LoopTable:
+    """The table that a loop rewrites in every pass. Each version is removed once the next has been written."""
+
+    def __init__(self) -> None:
+        self._current: Draft | None = None
+
+    def replace(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like `stored_with`. Whatever still reads the previous version must have been computed by now."""
+        return _measured(self._write, rows, measure)
+
+    def _write(self, rows: DataFrame) -> DataFrame:
+        folder, name = Folder(rows.sparkSession, shared_folder(rows.sparkSession)), f"pass-{uuid.uuid4().hex}"
+        with Draft(folder) as draft:
+            draft.write(rows)
+            draft.publish_as(name)
+        if self._current:
+            self._current.discard()
+        self._current = draft
+        return read_table(rows.sparkSession, rows.schema, (folder / name).path)
+
+
 def _measured(compute: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     observation = Observation()
     result = compute(rows.observe(observation, measure.alias("measure")))

@@ -21,7 +21,8 @@ from wardflow.streaming.runtime import STATE_ON_DISK, BatchSink, StreamRun
 FLAT_EVENT = combined(subset(MESSAGE, ENVELOPE), NARROW_EVENT)
 DEAD_LETTER = extended(MESSAGE, reason=TEXT)
 
-DEAD_LETTER_INTERVAL = "30 seconds"
+# Every batch adds files that stay, so these streams run as often as the archiver and not every second.
+DELIVERY_INTERVAL = "30 seconds"
 
 
 def start_flat_events(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
@@ -58,7 +59,7 @@ def start_dead_letter_router(
 
     # Only dead letters keep their payload, which makes the batch cheap to hold for the second write.
     judged = with_verdict(messages).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
-    return run.start(messages.sparkSession, judged.writeStream.foreachBatch(route))
+    return run.start(messages.sparkSession, judged.writeStream.foreachBatch(route), DELIVERY_INTERVAL)
 
 
 def start_dead_letter_publisher(messages: DataFrame, dead_letters: Topic, run: StreamRun) -> StreamingQuery:
@@ -69,7 +70,7 @@ def start_dead_letter_publisher(messages: DataFrame, dead_letters: Topic, run: S
     """
     rejected = with_verdict(messages).dropna(subset="reason").select(*DEAD_LETTER.names)
     writer = rejected.writeStream.foreachBatch(partial(_publish_dead_letters, dead_letters))
-    return run.start(messages.sparkSession, writer, DEAD_LETTER_INTERVAL)
+    return run.start(messages.sparkSession, writer, DELIVERY_INTERVAL)
 
 
 def repaired_dead_letters(dead_letters: DataFrame, states: States = STATE_BY_PREFIX) -> DataFrame:
@@ -100,7 +101,7 @@ def start_deduplicator(messages: DataFrame, path: str, run: StreamRun) -> Stream
     events = read_once(decode_events(messages).dropna(subset="id")).select("id", event)
     counted = events.unionByName(events.groupBy("id").count(), allowMissingColumns=True)
     writer = counted.writeStream.outputMode("update").foreachBatch(pass_first_copies)
-    return run.start(messages.sparkSession, writer, settings=STATE_ON_DISK)
+    return run.start(messages.sparkSession, writer, DELIVERY_INTERVAL, STATE_ON_DISK)
 
 
 def _publish_dead_letters(topic: Topic, rejected: DataFrame, batch_id: int) -> None:
