@@ -1,3 +1,5 @@
+"""All pages here are made up for the tests, and some are broken on purpose."""
+
 import pytest
 
 from tests.compare import assert_rows

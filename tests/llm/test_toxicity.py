@@ -1,3 +1,5 @@
+"""All insulting texts here are made up for the tests."""
+
 import random
 
 import pyarrow as pa
