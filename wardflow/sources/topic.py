@@ -178,7 +178,7 @@ class FolderTopic:
             "kafka_partition", "block", (F.zeroifnull("start_offset") + earlier).alias("first_offset")
         )
         place = F.row_number().over(Window.partitionBy("kafka_partition", "block").orderBy("replay_sequence")) - 1
-        joined = Lookup(firsts, "kafka_partition", "block").join(blocked)
+        joined = Lookup(firsts, "kafka_partition", "block").join(blocked, "left")
         return joined.withColumn("kafka_offset", F.col("first_offset") + place).drop("block", "first_offset")
 
     def _read_if_present(self, spark: SparkSession) -> DataFrame:
