@@ -12,7 +12,6 @@ from wardflow.llm.bloom import BloomFilter
 from wardflow.llm.corpus import texts_of, with_whole_row
 from wardflow.operators.lineage import stored_with
 from wardflow.operators.lookup import Lookup
-from wardflow.operators.projection import select_once
 
 
 def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -24,8 +23,7 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     all rows with the smallest id are marked as kept. A null id is larger than any other. Other columns
     are ignored, and an empty table gives no rows.
     """
-    hashes, row_count = stored_with(texts_of(docs).select("doc_id", _digest().alias("digest")), F.count("*"))
-    suspects, unique = BloomFilter(hashes, "digest", row_count, at_least=2).split(hashes)
+    suspects, unique = _screened_hashes(docs)
     groups = suspects.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return alone.unionByName(Lookup(groups, "digest").join(suspects)).select(
@@ -40,13 +38,20 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Of each text, one row with the smallest `doc_id`, all its columns unchanged.
 
-    Copies collapse before the shuffle, however many there are. Odd rows are treated as in
-    `exact_duplicate_groups`, except that only one of several rows with the smallest id stays.
+    The second pass tells the suspects by their ids, so only their texts are hashed again. Copies collapse
+    before the shuffle, however many there are. Odd rows are treated as in `exact_duplicate_groups`, except
+    that only one of several rows with the smallest id stays.
     """
-    hashed = select_once(with_whole_row(docs), "row", "doc_id", digest=_digest())
-    suspects, unique = BloomFilter(hashed, "digest", docs.count(), at_least=2).split(hashed)
+    suspect_ids, id_count = stored_with(_screened_hashes(docs)[0].select("doc_id"), F.count("*"))
+    suspects, unique = BloomFilter(suspect_ids, "doc_id", id_count).split(with_whole_row(docs))
     first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row")
-    return unique.select("row").union(suspects.groupBy("digest").agg(first).select("row")).select("row.*")
+    return unique.select("row").union(suspects.groupBy(_digest()).agg(first).select("row")).select("row.*")
+
+
+def _screened_hashes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `doc_id` and `digest` of the rows that may be repeated, and of those that surely aren't."""
+    hashes, row_count = stored_with(texts_of(docs).select("doc_id", _digest().alias("digest")), F.count("*"))
+    return BloomFilter(hashes, "digest", row_count, at_least=2).split(hashes)
 
 
 def _digest() -> Column:
