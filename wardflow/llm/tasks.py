@@ -20,7 +20,7 @@ from wardflow.sources.files import Folder
 Batches = Iterator[pa.RecordBatch]
 
 # Vectorised steps need some thirty times their input in working memory, so they get this much at a time.
-SLICE_BYTES = 2 * 1024**2
+SLICE_BYTES = 1024**2
 
 _LIBRARY = Path(__file__).parents[1]
 _ROW_OVERHEAD_BYTES = 64
