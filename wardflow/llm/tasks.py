@@ -73,7 +73,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
-        if last_group := int(np.searchsorted(keys, keys[-1])):
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (held and held[0][key][0] != batch[key][0]):
             yield pa.concat_batches([*held, batch[:last_group]])
             held = []
         held.append(batch[last_group:])
