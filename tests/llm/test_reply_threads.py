@@ -1,12 +1,15 @@
 """All chat turns here are made up for the tests."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import physical_plan
 from tests.llm.corpora import AS_IF_HUGE, LONG_TEXT, with_clashing_columns
 from wardflow.llm.quotations import own_text, passages
-from wardflow.llm.reply_threads import chat_markup, reply_threads
+from wardflow.llm.reply_threads import GATHERED_MESSAGES, chat_markup, reply_threads
 from wardflow.session import settings_applied
 
 
@@ -58,17 +61,35 @@ def test_interleaved_replies_are_sorted_into_threads(spark):
     ]
 
 
-@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE], ids=["small", "huge"])
-def test_a_long_conversation_of_two_interleaved_threads_comes_in_parts(spark, settings):
+@pytest.mark.parametrize(("settings", "gathered"), [({}, GATHERED_MESSAGES), (AS_IF_HUGE, 10)], ids=["small", "huge"])
+def test_a_long_conversation_of_two_interleaved_threads_comes_in_parts(spark, settings, gathered):
     rows = [(1, 0, "user", "Hello. Point -1. Point 0.")]
     rows += [(1, 10 * n, "user", f"> Point {n - 2}.\nHello. Point {n}.") for n in range(1, 61)]
     with settings_applied(spark, settings):
-        threads = reply_threads(messages(spark, rows), part_messages=20).collect()
+        threads = reply_threads(messages(spark, rows), part_messages=20, gathered_messages=gathered).collect()
     odd, even = list(range(10, 610, 20)), list(range(20, 610, 20))
     expected = [(0, [0, *odd[:19]]), (0, [0, *even[:20]]), (1, odd[19:]), (1, even[20:])]
     assert sorted((row.part, [message.turn for message in row.messages]) for row in threads) == expected
 
 
+def test_gathered_and_spread_conversations_give_the_same_threads(spark):
+    draw = random.Random(0)
+    rows = []
+    for _ in range(300):
+        quote = draw.choice(["", "", f"> Point {draw.randrange(12)}.\n", f"> > Point {draw.randrange(12)}.\n"])
+        text = draw.choice([None, *(f"{quote}Point {point}." for point in range(12))])
+        rows.append((draw.choice([None, *range(11)]), draw.choice([None, *range(20)]), draw.choice([None, "a"]), text))
+    table = messages(spark, rows + rows[:30])
+    gathered, mixed = (sorted(map(repr, reply_threads(table, 3, most).collect())) for most in (len(rows), 24))
+    assert gathered == mixed
+    assert all(feature in "".join(mixed) for feature in ("by_quote=True", "context=True", "part=1"))
+
+
+def test_the_texts_of_short_conversations_are_shuffled_once(spark):
+    threads = reply_threads(messages(spark, [(1, 0, "user", "Ready?"), (1, 1, "user", "> Ready?\nYes.")]))
+    assert set(re.findall(r"hashpartitioning\((.*?)#\d+L?, \d+\)", physical_plan(threads))) == {"conversation"}
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, None, None), (1, None, "user", "<|last"), (1, 1, "user", "twice"), (1, 1, "user", "twice")]
     rows += [(None, 0, "a", LONG_TEXT), (None, 1, "b", ""), (3, 0, "q", "?"), (3, 1, "a", "yes"), (3, 1, "a", "no")]

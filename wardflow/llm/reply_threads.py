@@ -4,8 +4,6 @@ Quoted sentences are normalised, hashed and joined to the message that first wro
 trimming and rewrapping of the quote. Linking moves only ids and hashes, and everything runs in the JVM.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +11,20 @@ from wardflow.functions.dates import floor_div
 from wardflow.llm.bloom import BloomFilter
 from wardflow.llm.corpus import whole_text
 from wardflow.llm.quotations import own_text, passages
-from wardflow.operators.blocked_windows import with_earlier_max
+from wardflow.llm.thread_order import placed_by_gathering, placed_by_joining
 from wardflow.operators.lineage import stored, stored_with
 from wardflow.operators.lookup import Lookup
 
 PART_MESSAGES = 64
+GATHERED_MESSAGES = 1000
 
+_GATHERED_BYTES = 4 * 1024**2
 _NO_TURN = 2**62
-_TURNS_PER_BLOCK = 256
 
 
-def reply_threads(messages: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
+def reply_threads(
+    messages: DataFrame, part_messages: int = PART_MESSAGES, gathered_messages: int = GATHERED_MESSAGES
+) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as threads of replies without their quotes.
 
     A message answers the earlier turn of its conversation that it quotes: at the shallowest level, then at the
@@ -32,20 +33,23 @@ def reply_threads(messages: DataFrame, part_messages: int = PART_MESSAGES) -> Da
 
     The result has `conv_id`, `thread_id`, `part` and `messages`. These have their `turn`, `role` and `content`,
     and say whether they were linked `by_quote` or are only `context`. A long thread goes on in further parts of
-    `part_messages`, so no task gathers a whole conversation.
+    `part_messages`.
+
+    A conversation of at most `gathered_messages` and 4 MiB is put in order by one task, so its texts are shuffled
+    once. A larger one is spread over all tasks and shuffled twice. The result is the same either way.
 
     A null text is empty, a long one is kept whole, and a null role stays null. A null turn comes last, and all
     null ids are one conversation. Repeated rows count once; different messages with the same turn don't answer
     each other. Other columns are ignored, and an empty table gives no rows.
     """
     identified = _identified(messages)
-    places = _thread_places(_reply_links(identified))
-    contents = identified.select("message", "conv_id", "turn", "role", own_text(F.col("text")).alias("content"))
-    entry = F.struct("place", "turn", "role", "content", "by_quote", (F.col("place") < 0).alias("context"))
-    part = floor_div(F.greatest("place", F.lit(0)), part_messages)
-    in_order = F.transform(F.sort_array(F.collect_set(entry)), lambda message: message.dropFields("place"))
-    threads = contents.join(places, "message").groupBy("conv_id", F.lower(F.hex("head")), part).agg(in_order)
-    return threads.toDF("conv_id", "thread_id", "part", "messages")
+    contents = identified.withColumn("content", own_text(F.col("text"))).drop("text")
+    quotes, large = stored(_quoted_messages(identified)), _large_conversations(identified, gathered_messages)
+    if large.is_empty:
+        return _in_parts(placed_by_gathering(contents, quotes), part_messages)
+    gathered = placed_by_gathering(large.join(contents, "left_anti"), large.join(quotes, "left_anti"))
+    spread = placed_by_joining(large.join(contents, "left_semi"), large.join(quotes, "left_semi"))
+    return _in_parts(gathered, part_messages).union(_in_parts(spread, part_messages))
 
 
 def chat_markup(messages: Column, template: str = "<|im_start|>%s\n%s<|im_end|>\n") -> Column:
@@ -73,23 +77,6 @@ def _identified(messages: DataFrame) -> DataFrame:
     )
 
 
-def _reply_links(identified: DataFrame) -> DataFrame:
-    """Per distinct `message`: its `position`, the `parent` that it answers, and whether that was found `by_quote`."""
-    keys = stored(identified.select("message", "conversation", "position").distinct())
-    linked = keys.join(_previous_turns(keys), ["conversation", "position"])
-    linked = linked.join(_quoted_messages(identified), "message", "left")
-    parent, by_quote = F.coalesce("quoted", "previous").alias("parent"), F.col("quoted").isNotNull().alias("by_quote")
-    return stored(linked.select("message", "position", parent, by_quote))
-
-
-def _previous_turns(keys: DataFrame) -> DataFrame:
-    """Per conversation and position, a message of the turn before it."""
-    turns = keys.groupBy("conversation", "position").agg(F.min("message").alias("message"))
-    turn, order = F.struct("position", "message"), F.col("position")
-    before = with_earlier_max(turns, "turn", turn, keys=["conversation"], position=order, block_size=_TURNS_PER_BLOCK)
-    return before.select("conversation", "position", F.col("turn.message").alias("previous"))
-
-
 def _quoted_messages(identified: DataFrame) -> DataFrame:
     """Per message, the earlier one that it has `quoted`.
 
@@ -101,9 +88,9 @@ def _quoted_messages(identified: DataFrame) -> DataFrame:
     written = BloomFilter(quotes, "passage", quote_count).candidates(_passages_of(identified).where("level = 0"))
     origins = written.groupBy("conversation", "passage").agg(F.min(F.struct("position", "message")).alias("origin"))
     found = Lookup(origins, "conversation", "passage").join(quotes).where("origin.position < position")
-    evidence = found.groupBy("message", "origin", "level").agg(F.sum("chars").alias("chars"))
+    evidence = found.groupBy("conversation", "message", "origin", "level").agg(F.sum("chars").alias("chars"))
     best = F.max(F.struct(-F.col("level"), "chars", "origin"))["origin"]["message"]
-    return evidence.groupBy("message").agg(best.alias("quoted"))
+    return evidence.groupBy("conversation", "message").agg(best.alias("quoted"))
 
 
 def _passages_of(identified: DataFrame) -> DataFrame:
@@ -111,35 +98,16 @@ def _passages_of(identified: DataFrame) -> DataFrame:
     return rows.withColumn("passage", F.xxhash64("conversation", "passage"))
 
 
-def _thread_places(links: DataFrame) -> DataFrame:
-    """Per message, the `head` of its thread and its `place` there. A thread's context has the place -1."""
-    first = F.min(F.struct("position", "message"))["message"].alias("message")
-    first_replies = links.dropna(subset="parent").groupBy("parent").agg(first, F.lit(True).alias("continues"))
-    marked = stored(links.join(first_replies.drop("parent"), "message", "left").fillna(False, "continues"))
-    contexts = marked.where("parent IS NOT NULL AND NOT continues").selectExpr(
-        "parent AS message", "false AS by_quote", "message AS head", "-1L AS place"
-    )
-    one_step = marked.selectExpr(
-        "message", "by_quote", "if(continues, parent, message) AS head", "bigint(continues) AS place", "continues"
-    )
-    return _followed_to_heads(one_step).unionByName(contexts)
-
+def _large_conversations(identified: DataFrame, most_messages: int) -> Lookup:
+    is_large = (F.count("*") > most_messages) | (F.sum(F.octet_length("text")) > _GATHERED_BYTES)
+    measured = identified.groupBy("conversation").agg(is_large.alias("is_large"))
+    return Lookup(measured.where("is_large").select("conversation"), "conversation")
 
-def _followed_to_heads(steps: DataFrame) -> DataFrame:
-    """Follow each `head` that `continues` another message, doubling the distance in each pass.
 
-    Threads don't branch, so no two unfinished rows point to the same message and the join has no hot key.
-    Finished rows aren't written again.
-    """
-    finished: list[DataFrame] = []
-    while True:
-        steps, remaining = stored_with(steps, F.count_if("continues"))
-        finished.append(steps.where("NOT continues"))
-        if not remaining:
-            return reduce(DataFrame.union, finished).drop("continues")
-        unfinished = steps.where("continues")
-        onward = reduce(DataFrame.union, finished, unfinished).selectExpr(
-            "message AS head", "head AS next", "place AS further", "continues"
-        )
-        joined = unfinished.drop("continues").join(onward, "head")
-        steps = joined.selectExpr("message", "by_quote", "next AS head", "place + further AS place", "continues")
+def _in_parts(placed: DataFrame, part_messages: int) -> DataFrame:
+    """Rows that are partitioned by `conversation` aren't shuffled again, because it is among the keys."""
+    entry = F.struct("place", "turn", "role", "content", "by_quote", (F.col("place") < 0).alias("context"))
+    part = floor_div(F.greatest("place", F.lit(0)), part_messages)
+    in_order = F.transform(F.sort_array(F.collect_set(entry)), lambda message: message.dropFields("place"))
+    threads = placed.groupBy("conversation", "conv_id", F.lower(F.hex("head")), part).agg(in_order)
+    return threads.drop("conversation").toDF("conv_id", "thread_id", "part", "messages")
