@@ -11,7 +11,7 @@ from tests.builders import frame
 from tests.compare import assert_rows, physical_plan, tuples
 from wardflow.functions.events import money_sum
 from wardflow.operators.blocked_windows import with_earlier_max, with_lookback
-from wardflow.operators.deduplicate import not_yet_in
+from wardflow.operators.deduplicate import latest_copies, latest_wide_copies, not_yet_in
 from wardflow.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from wardflow.operators.quantiles import exact_percentiles
 from wardflow.operators.skew import HOT_KEY_ROWS_SETTING
@@ -114,3 +114,14 @@ def test_money_adds_up_exactly_in_any_order(spark):
 def test_money_keeps_fractions_of_cents_and_skips_nulls(spark):
     rows = frame(spark, "key int, amount double", [(1, 0.004), (1, 0.004), (1, None), (2, None), (3, 1e307)])
     assert_rows(rows.groupBy("key").agg(money_sum("amount")), [(1, 0.008), (2, None), (3, 1e307)])
+
+
+@pytest.mark.parametrize("settings", [{}, SALTED], ids=["few repeated", "many repeated"])
+def test_wide_rows_are_shuffled_once_however_many_ids_repeat(spark, settings):
+    events = spark.range(3000, numPartitions=4).selectExpr(
+        "nullif(id % 2000, 7) AS id", "timestamp_seconds(id) AS ingestao_timestamp", "hex(id) AS description"
+    )
+    with settings_applied(spark, settings):
+        kept = latest_wide_copies(events, ["ingestao_timestamp"])
+        assert physical_plan(kept).count("Exchange hashpartitioning") == 1
+        assert_rows(kept, tuples(latest_copies(events, ["ingestao_timestamp"])))

@@ -31,9 +31,15 @@ def latest_copies(events: DataFrame, precedence: Sequence[str] = NEWEST_FIRST) -
 
 
 def latest_wide_copies(events: DataFrame, precedence: Sequence[str] = NEWEST_FIRST) -> DataFrame:
-    """`latest_copies` for rows that are dear to sort. Counting the ids first spares it all that aren't repeated."""
+    """`latest_copies` for rows that are dear to sort. Counting the ids first spares it all that aren't repeated.
+
+    If the repeated ids are too many to broadcast, telling the rows apart would itself shuffle them all, twice.
+    The one shuffle of `latest_copies` is cheaper then.
+    """
     counts = events.select("id").dropna().groupBy("id").count()
     repeated = Lookup(counts.where(F.col("count") > 1).drop("count"), "id")
+    if not repeated.is_broadcast:
+        return latest_copies(events, precedence)
     unique, copies = repeated.join(events, "left_anti"), repeated.join(events, "left_semi")
     return _standing_alone(unique).unionByName(_greatest_per_id(copies, precedence))
 

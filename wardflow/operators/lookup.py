@@ -26,14 +26,14 @@ class Lookup:
         self.rows, size = checkpointed_with(rows, F.sum(_row_bytes(rows)))
         self.is_empty = not size
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-        self._broadcastable = self.is_empty or size <= limit
+        self.is_broadcast = self.is_empty or size <= limit
         # A hash join spares the facts a sort, but each task must hold its share of the table in memory.
         share = (size or 0) / shuffle_partitions(rows.sparkSession)
         self._shuffled_join = "shuffle_hash" if share <= limit else "merge"
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """`facts.join(rows, keys, how)` for an inner, left, left semi or left anti join."""
-        if self._broadcastable:
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         return self._salted_join(facts, how)
 
