@@ -5,7 +5,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wardflow.llm.tasks import portions, whole_groups
+from wardflow.llm.tasks import BATCH_BYTES_SETTING, SLICE_BYTES, map_batches, portions, prepare_for_python, whole_groups
+from wardflow.session import settings_applied
 
 
 @settings(deadline=None)
@@ -23,3 +24,19 @@ def test_portions_cover_all_items_within_their_limit(sizes):
     parts = [sizes[part] for part in portions(np.array(sizes), 20)]
     assert [size for part in parts for size in part] == sizes
     assert all(part and sum(part[1:]) < 20 for part in parts)
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [len(batch)], "size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    batches = map_batches(texts, sizes, "rows long, size long").collect()
+    assert sum(batch.rows for batch in batches) == 300
+    assert max(batch.size for batch in batches) < 5 * SLICE_BYTES
+
+
+def test_a_batch_size_that_the_session_sets_is_kept(spark):
+    with settings_applied(spark, {BATCH_BYTES_SETTING: "12345"}):
+        prepare_for_python(spark)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "12345"

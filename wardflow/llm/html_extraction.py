@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.corpus import whole_text
-from wardflow.llm.tasks import ship_library
+from wardflow.llm.tasks import prepare_for_python
 from wardflow.llm.web.wrapper import articles
 from wardflow.operators.lookup import Lookup
 
@@ -26,7 +26,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     host. Every row gives one row, also if it is repeated or has no id. Other columns are ignored, and an
     empty table gives no rows.
     """
-    ship_library(pages.sparkSession)
+    prepare_for_python(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"), _host())
     rows = rows.toDF("page_id", "url", "html", "host")
     large_hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")

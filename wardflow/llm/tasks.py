@@ -21,14 +21,27 @@ Batches = Iterator[pa.RecordBatch]
 
 # Vectorised steps need some thirty times their input in working memory, so they get this much at a time.
 SLICE_BYTES = 1024**2
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_DEFAULT_BATCH_BYTES = 4 * SLICE_BYTES
 _LIBRARY = Path(__file__).parents[1]
 _ROW_OVERHEAD_BYTES = 64
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_for_python(spark: SparkSession) -> None:
+    """Send the library to the executors, and make Arrow batches small unless the session sets their size.
+
+    By default a batch has 10,000 documents. Each task holds several copies of it outside the heap, where
+    Spark neither counts nor spills them. The setting is read when a query runs, so it has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. If it came as a zip file, `spark-submit` has seen to that."""
     with _supplying:
         if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
@@ -47,7 +60,7 @@ def ship_library(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_for_python(rows.sparkSession)
     return rows.mapInArrow(step, schema)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.corpus import texts_of, with_whole_row
-from wardflow.llm.tasks import ship_library
+from wardflow.llm.tasks import prepare_for_python
 from wardflow.llm.toxicity.features import feature_vectors
 from wardflow.llm.toxicity.lexicon import Lexicon, learn_lexicons
 from wardflow.operators.lineage import stored
@@ -99,7 +99,7 @@ def _with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     def features(texts: pa.Array) -> pa.Array:
         return feature_vectors(texts, lexicon)
 
-    ship_library(rows.sparkSession)
+    prepare_for_python(rows.sparkSession)
     return select_once(rows, *rows.drop("text").columns, features=array_to_vector(features("text")))
 
 
