@@ -90,10 +90,19 @@ def test_the_texts_of_short_conversations_are_shuffled_once(spark):
     assert set(re.findall(r"hashpartitioning\((.*?)#\d+L?, \d+\)", physical_plan(threads))) == {"conversation"}
 
 
-def test_odd_rows(spark):
+def test_a_conversation_of_few_but_very_long_messages_is_spread_and_stays_whole(spark):
+    threads = reply_threads(messages(spark, [(1, turn, "user", "word " * 300_000) for turn in range(3)]), 2)
+    assert "Union" in physical_plan(threads)
+    lengths = threads.select("part", F.transform("messages.content", lambda content: F.length(content)))
+    assert sorted(lengths.collect()) == [(0, [1_500_000, 1_500_000]), (1, [1_500_000])]
+
+
+@pytest.mark.parametrize("gathered", [GATHERED_MESSAGES, 0], ids=["gathered", "spread"])
+def test_odd_rows(spark, gathered):
     rows = [(1, 0, None, None), (1, None, "user", "<|last"), (1, 1, "user", "twice"), (1, 1, "user", "twice")]
     rows += [(None, 0, "a", LONG_TEXT), (None, 1, "b", ""), (3, 0, "q", "?"), (3, 1, "a", "yes"), (3, 1, "a", "no")]
-    rendered = reply_threads(messages(spark, rows)).select(chat_markup(F.col("messages"), "%s=%s;"))
+    threads = reply_threads(messages(spark, rows), gathered_messages=gathered)
+    rendered = threads.select(chat_markup(F.col("messages"), "%s=%s;"))
     expected = [f"a={LONG_TEXT};b=;", "q=?;a=no;", "q=?;a=yes;", "unknown=;user=twice;user=< |last;"]
     assert sorted(text for (text,) in rendered.collect()) == expected
 
