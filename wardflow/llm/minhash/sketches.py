@@ -12,6 +12,7 @@ from wardflow.llm.tasks import Batches, cut, offsets_of, portions, spans, text_s
 from wardflow.llm.words import split_words
 
 SKETCH = "doc_id long, n_shingles long, fingerprint binary, signature binary"
+SHINGLE_SET = "doc_id long, group long, version long, shingles array<long>"
 
 # Of each minimum this much is kept. Two unrelated ones then match once in 65,536 times.
 MIN_HASH = np.dtype("<u2")
@@ -38,6 +39,15 @@ def sketch(similarity: Similarity, batches: Batches) -> Batches:
         )
 
 
+def list_shingles(similarity: Similarity, batches: Batches) -> Batches:
+    """Rows of `SHINGLE_SET`: the rows with the hashes of their distinct shingles in place of their `text`."""
+    for batch in text_slices(batches):
+        sets = _shingle_sets(batch["text"], similarity.shingle_words)
+        bounds = offsets_of([len(shingles) for shingles in sets]).astype(np.int32)
+        listed = pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+        yield batch.select(["doc_id", "group", "version"]).append_column("shingles", listed)
+
+
 def odd_factors(count: int) -> np.ndarray:
     """Random-looking odd numbers that are the same on every machine. Multiplying by one permutes 32-bit values."""
     return np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(count)], np.uint32)

@@ -8,7 +8,8 @@
 
 Steps 2 to 5 run twice. A first sweep over a few bands cuts large buckets into blocks and compares within
 blocks only. That connects nearly all of even a huge group in linear time. The second takes all bands and
-leaves out nothing but pairs that are connected by then. No task sees more than two blocks of a bucket.
+leaves out nothing but pairs that are connected by then and, in crowded buckets, pairs with too many shingles
+of their own to be linked. No task sees more than two blocks of a bucket.
 """
 
 from collections.abc import Callable
@@ -22,6 +23,7 @@ from wardflow.llm.corpus import texts_of, with_whole_row
 from wardflow.llm.minhash.similarity import Similarity
 from wardflow.llm.minhash.sketches import MIN_HASH, SKETCH, sketch
 from wardflow.llm.minhash.tiles import LINK, TILE_ROW, confirm, screen
+from wardflow.llm.overlap_bounds import overlap_bounds
 from wardflow.llm.tasks import Batches, map_batches
 from wardflow.operators.graphs import connected_components, relabelled
 from wardflow.operators.lineage import stored, stored_with
@@ -30,6 +32,8 @@ from wardflow.operators.lookup import Lookup
 BLOCK_ROWS = 128
 
 _FIRST_SWEEP_BANDS = 3
+# With more blocks than this that must all meet, counting a bucket's shingles is cheaper than tiling it.
+_CROWDED_BLOCKS = 4
 
 
 def near_duplicate_groups(
@@ -47,10 +51,11 @@ def near_duplicate_groups(
     texts = texts_of(docs)
     sketches = stored(map_batches(texts, partial(sketch, similarity), SKETCH))
     members = _grouped_by_equal_sets(sketches)
-    for bands, tiling in ((_FIRST_SWEEP_BANDS, _blocks_alone), (similarity.bands, _all_unconnected_blocks)):
+    all_possible_links = partial(_all_possible_links, texts, similarity)
+    for bands, tiling in ((_FIRST_SWEEP_BANDS, _blocks_alone), (similarity.bands, all_possible_links)):
         buckets, size = _mixed_buckets(members, similarity, min(bands, similarity.bands))
         signatures = BloomFilter(buckets, "doc_id", size).candidates(sketches.drop("fingerprint"))
-        tiles = tiling(_with_bucket_sizes(buckets), block_rows)
+        tiles = tiling(_with_bucket_sizes(buckets, party=F.col("group")), block_rows)
         if (links := _confirmed_links(tiles, signatures.distinct(), texts, similarity)) is not None:
             members = relabelled(members, _smallest_connected(links), "group")
     kept = F.col("doc_id").eqNullSafe(F.col("group"))
@@ -88,10 +93,11 @@ def _mixed_buckets(members: DataFrame, similarity: Similarity, bands: int) -> tu
     return stored_with(Lookup(mixed.drop("mixed"), "bucket").join(placed), F.count("*"))
 
 
-def _with_bucket_sizes(buckets: DataFrame) -> DataFrame:
-    """Add the `size` of the bucket, its largest group as `main`, and `main_size`."""
-    shares = buckets.groupBy("bucket", "group").count()
-    sizes = shares.groupBy("bucket").agg(F.sum("count"), F.max_by("group", "count"), F.max("count"))
+def _with_bucket_sizes(buckets: DataFrame, party: Column) -> DataFrame:
+    """Add the bucket's `size`, its largest `party` as `main`, and `main_size`. Members of a party needn't meet."""
+    buckets = buckets.select("bucket", "band", "doc_id", "group", party.alias("party"))
+    shares = buckets.groupBy("bucket", "party").count()
+    sizes = shares.groupBy("bucket").agg(F.sum("count"), F.max_by("party", "count"), F.max("count"))
     return Lookup(sizes.toDF("bucket", "size", "main", "main_size"), "bucket").join(buckets)
 
 
@@ -105,11 +111,23 @@ def _blocks_alone(buckets: DataFrame, block_rows: int) -> DataFrame:
     return buckets.withColumns({"block": block, "other": block, "band": band})
 
 
-def _all_unconnected_blocks(buckets: DataFrame, block_rows: int) -> DataFrame:
-    """Each two blocks are a tile, except that a large bucket's main group gets blocks that needn't meet each other."""
+def _all_possible_links(texts: DataFrame, similarity: Similarity, buckets: DataFrame, block_rows: int) -> DataFrame:
+    """Tile all buckets. Crowded ones first lose their isolated members, and their distinctive ones become a party."""
+    is_crowded = F.col("size") - F.col("main_size") > _CROWDED_BLOCKS * block_rows
+    crowd, size = stored_with(buckets.where(is_crowded).select("doc_id", "group").distinct(), F.count("*"))
+    if size:
+        crowd_texts = Lookup(crowd, "doc_id").join(BloomFilter(crowd, "doc_id", size).candidates(texts))
+        bounded = Lookup(overlap_bounds(crowd_texts, similarity), "doc_id").join(buckets.where(is_crowded))
+        thinned = _with_bucket_sizes(bounded.where("NOT isolated"), party=F.when(~F.col("distinctive"), F.col("group")))
+        buckets = buckets.where(~is_crowded).unionByName(thinned)
+    return _blocks_in_pairs(buckets, block_rows)
+
+
+def _blocks_in_pairs(buckets: DataFrame, block_rows: int) -> DataFrame:
+    """Each two blocks are a tile, except that a large bucket's main party gets blocks that needn't meet each other."""
     main_size = F.when(F.col("size") > block_rows, F.col("main_size")).otherwise(0)
     loose_blocks, main_blocks = F.ceil((F.col("size") - main_size) / block_rows), F.ceil(main_size / block_rows)
-    in_main = (main_size > 0) & (F.col("group") == F.col("main"))
+    in_main = (main_size > 0) & F.col("party").eqNullSafe(F.col("main"))
     block = F.when(in_main, loose_blocks + _block_among(main_blocks)).otherwise(_block_among(loose_blocks))
     others = F.sequence(F.lit(0), loose_blocks + F.when(in_main, 0).otherwise(main_blocks) - 1)
     return buckets.withColumn("block", block).withColumn("other", F.explode(others))
