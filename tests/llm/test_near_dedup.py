@@ -6,10 +6,12 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpora import AS_IF_HUGE, LONG_TEXT, ODD_ROWS, documents, edited, ids_of, prose, with_clashing_columns
+from wardflow.llm import near_dedup
 from wardflow.llm.minhash.similarity import Similarity
 from wardflow.llm.minhash.sketches import sketch
 from wardflow.llm.minhash.tiles import confirm, likely_pairs
 from wardflow.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from wardflow.llm.overlap_bounds import overlap_bounds
 from wardflow.session import settings_applied
 
 STRICT = Similarity(shingle_words=3, percent=85)
@@ -76,6 +78,34 @@ def test_groups_equal_brute_force(spark, settings, block_rows):
         assert_rows(groups, by_brute_force(texts, STRICT))
 
 
+def test_overlap_bounds_leave_every_link_at_the_threshold_possible(spark):
+    def form(key, own_words, group=None):
+        group = group or key
+        return key, group, " ".join([*map(str, range(170)), *(f"own{group}x{n}" for n in range(own_words))])
+
+    # 170 of 200 words are just enough for a link. Documents 5 and 6 are one group, and the id 7 has two texts.
+    rows = [form(1, 15), form(2, 16), form(3, 30), form(4, 31), form(4, 31), form(5, 40), form(6, 40, group=5)]
+    docs = spark.createDataFrame([*rows, form(7, 40), form(7, 0), (8, 8, "")], "doc_id long, group long, text string")
+    expected = [(key, key in (4, 5, 6), key not in (1, 7)) for key in range(1, 8)]
+    assert_rows(overlap_bounds(docs, WORD_SETS), expected)
+
+
+def test_a_crowd_of_forms_is_not_compared_in_pairs_and_loses_no_link(spark, monkeypatch):
+    forms = [f"{prose(3, 100)} {prose(seed, 11 + seed % 14)}" for seed in range(100, 700)]
+    texts = [*forms, edited(forms[11], 1, seed=1), prose(3, 100)]
+    tiled, confirmed_links = [], near_dedup._confirmed_links
+
+    def counting(tiles, *others):
+        tiled.append(tiles.count())
+        return confirmed_links(tiles, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
+    for corpus in (texts, texts[:-1]):
+        groups = near_duplicate_groups(documents(spark, enumerate(corpus)), STRICT, block_rows=8)
+        assert_rows(groups, by_brute_force(corpus, STRICT))
+    assert tiled[-1] < len(forms) * STRICT.bands
+
+
 def test_odd_rows(spark):
     more = [(8, edited(LONG_TEXT, 100, seed=1)), (None, prose(5)), (6, prose(5))]
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *more]))
