@@ -31,6 +31,19 @@ def test_the_template_is_induced_from_the_pages_alone():
     assert prose(7001, 300) in articles([anonymous_page(1)])[0]
 
 
+def test_varying_neighbours_in_plain_divs_are_told_from_the_article_by_its_slot():
+    def text(seed):
+        """On page 1 the advert is longer than the article, so only the other pages show where that is."""
+        return paragraphs(seed)[: 1 if seed == 1 else None]
+
+    def page(seed):
+        title, *body = text(seed)
+        advert, footer = f"<div>{prose(seed + 50, 12)}</div>" * (seed % 3 > 0), f"<div>{prose(seed + 70, 9)}</div>"
+        return f"{advert}<div><h1>{title}</h1><p>{'<p>'.join(body)}</div>{footer}"
+
+    assert articles(list(map(page, range(1, 9)))) == [" ".join(text(seed)) for seed in range(1, 9)]
+
+
 def test_furniture_that_varies_is_left_out_even_if_it_is_longer():
     def page(seed):
         noise = prose(seed + 50, 400)

@@ -8,11 +8,13 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, assert_same_table, run_sql, tuples
 from tests.llm.test_bpe import ENCODERS, LISTED, RANKED
 from wardflow.definitions import sql_definition
 from wardflow.llm import queries
+from wardflow.llm.html_extraction import extract_main_text
 
 
 @pytest.fixture
@@ -35,9 +37,13 @@ def test_main_text_is_what_the_sample_pages_mark_as_their_article(spark, medium_
     def article(page):
         return " ".join(html.unescape(re.sub("<.*?>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split())
 
-    expected = ((key, article(page)) for key, page in table("pages", "page_id", "html"))
+    expected = [(key, article(page)) for key, page in table("pages", "page_id", "html")]
     assert_rows(queries.main_text(spark, medium_warehouse).select("page_id", "text"), expected)
 
+    only_divs = F.regexp_replace("html", "<(/?)(?:article|div|footer|nav)[^>]*>", "<$1div>")
+    unmarked = queries.corpus_table(spark, medium_warehouse, "pages").withColumn("html", only_divs)
+    assert_rows(extract_main_text(unmarked).select("page_id", "text"), expected)
+
 
 def test_toxicity_on_a_thousand_held_out_labels(spark, large_warehouse):
     scores = queries.toxicity_scores(spark, large_warehouse).collect()

@@ -14,6 +14,8 @@ _CONTAINERS = _FURNITURE | set("article center details div dl figure form header
 # Elements that only end a block of text. Any not named here is inline.
 _BREAKS = frozenset("address blockquote body caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary th tr".split())
 _EMPTY_BREAKS = frozenset(["br", "hr"])
+# Those that count as leaves of the tree. How many a container has varies with its text, so each counts once.
+_LEAVES = frozenset(["h1", "p"])
 # Elements whose content is not shown as text, with the pattern that ends it.
 _UNSHOWN = {
     tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE)
@@ -49,11 +51,15 @@ class Block(NamedTuple):
 
 @dataclass(eq=False)
 class Element:
-    """A container. `names` are the words in its class, id and role; `items` are its contents in page order."""
+    """A container. `names` are the words in its class, id and role; `items` are its contents in page order.
+
+    Its `leaves` tell a container of a title or of paragraphs from one of bare text, even if all are plain `div`s.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
     items: list[Block | Self] = field(default_factory=list)
+    leaves: set[str] = field(default_factory=set)
     in_article: bool = False
 
     @cached_property
@@ -77,7 +83,7 @@ class Element:
 
     @cached_property
     def shape(self) -> int:
-        return hash((self.label, *(run[0].shape for run in self.runs)))
+        return hash((self.label, frozenset(self.leaves), *(run[0].shape for run in self.runs)))
 
     @cached_property
     def is_furniture(self) -> bool:
@@ -146,6 +152,8 @@ class _TreeBuilder:
             names = _names(attributes)
             if tag in _CONTAINERS or (tag not in ("body", "h1") and not _FURNITURE_WORDS.isdisjoint(names)):
                 self._enter(tag, names)
+            elif tag in _LEAVES:
+                self._path[-1][1].leaves.add(tag)
 
     def close(self, tag: str) -> None:
         if tag == "a":

@@ -31,6 +31,7 @@ class Slot:
     def __init__(self, label: tuple[str, ...]):
         self.label = label
         self.children: list[Slot] = []
+        self.leaves: set[str] = set()
         self.pages = 0
         self.pages_with: Counter[Block] = Counter()
 
@@ -78,6 +79,7 @@ class Wrapper:
     def _absorb(self, slot: Slot, alike: list[Element]) -> None:
         """Align elements of one page that have the same shape to a slot, and their children to its children."""
         slot.pages += 1
+        slot.leaves |= alike[0].leaves
         slot.pages_with.update({block for element in alike for block in element.blocks})
         self._slots.update(dict.fromkeys(alike, slot))
         runs = [[child for run in column for child in run] for column in zip(*(element.runs for element in alike))]
@@ -131,7 +133,8 @@ def matched_nodes(slot: Slot, element: Element) -> int:
     """Simple tree matching: the most nodes that can be paired without crossing levels or changing their order."""
     if slot.label != element.label:
         return 0
-    return 1 + sum(_scores(*stretch)[-1][-1] for stretch in _stretches(slot.children, element.runs))
+    below = sum(_scores(*stretch)[-1][-1] for stretch in _stretches(slot.children, element.runs))
+    return 1 + len(slot.leaves & element.leaves) + below
 
 
 def _stretches(slots: Sequence[Slot], runs: Sequence[list[Element]]) -> Iterator[tuple[tuple, tuple]]:
