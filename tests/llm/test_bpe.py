@@ -1,4 +1,5 @@
 import base64
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -66,6 +67,24 @@ def test_ids_are_those_of_the_tokenizer_libraries(texts):
     assert_as_the_libraries(texts)
 
 
+@settings(deadline=None, max_examples=150)
+@given(tricky_texts, st.integers(1, 12))
+def test_a_window_may_end_anywhere(texts, window_bytes):
+    encoded = codec_for(LISTED).encode(pa.array(texts[:4]), window_bytes)
+    assert list(map(numbers, encoded.to_pylist())) == list(map(ENCODERS[LISTED], texts[:4]))
+
+
+def test_a_huge_text_needs_little_more_memory_than_its_ids():
+    codec, text = codec_for(RANKED), prose(1, 5000) * 300
+    texts = pa.array([text])
+    codec.encode(pa.array(["fills the tables"]))
+    tracemalloc.start()
+    encoded = codec.encode(texts, window_bytes=100_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert numbers(encoded[0].as_py()) == ENCODERS[RANKED](text) and peak < 2 * encoded.nbytes
+
+
 def test_very_long_pieces_special_tokens_and_recent_letters():
     assert_as_the_libraries(["ab" * 9000, " " * 5000 + "x", "=" * 97, "a<|endoftext|>b", "aᲉb \U00013460's\x00"])
 

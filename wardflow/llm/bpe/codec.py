@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 
 from wardflow.llm.bpe.merging import TOKEN_ID, PairMerger
-from wardflow.llm.bpe.pretokenize import piece_offsets
+from wardflow.llm.bpe.pretokenize import windowed_piece_offsets
 from wardflow.llm.bpe.vocabulary import Vocabulary
-from wardflow.llm.tasks import cut, flat, offsets_of
+from wardflow.llm.tasks import SLICE_BYTES, cut, flat, offsets_of
 
 _CACHED_PIECES = 60_000
 
@@ -33,11 +33,15 @@ class Codec:
         self._cached_ids = cut(fixed.astype(TOKEN_ID), np.arange(len(fixed) + 1))
         self._uses = np.zeros(len(fixed))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, window_bytes: int = 2 * SLICE_BYTES) -> pa.Array:
+        """The ids of each whole text. `window_bytes` bounds the working memory and has no effect on them."""
         data, text_offsets = flat(texts)
-        offsets = piece_offsets(data, text_offsets)
-        id_bytes, id_offsets = flat(self._ids_of(cut(data, offsets)))
-        return cut(id_bytes, id_offsets[np.searchsorted(offsets, text_offsets)])
+        encoded, bounds = [np.empty(0, np.uint8)], np.zeros_like(text_offsets)
+        for offsets in windowed_piece_offsets(data, text_offsets, window_bytes):
+            id_bytes, id_offsets = flat(self._ids_of(cut(data, offsets)))
+            encoded.append(id_bytes)
+            bounds += id_offsets[np.searchsorted(offsets[:-1], text_offsets)]
+        return cut(np.concatenate(encoded), bounds)
 
     def decode(self, encoded: pa.Array) -> pa.Array:
         """The bytes that the ids stand for. They are valid UTF-8 unless the ids end inside a character."""

@@ -10,6 +10,7 @@ walking through the text (Hillis and Steele, "Data parallel algorithms", 1986).
 """
 
 import sys
+from collections.abc import Iterator
 from enum import IntEnum
 from functools import cache
 
@@ -71,6 +72,26 @@ def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.append(first_bytes.take(np.flatnonzero(begins)), len(data))
 
 
+def windowed_piece_offsets(data: np.ndarray, text_offsets: np.ndarray, window_bytes: int) -> Iterator[np.ndarray]:
+    """`piece_offsets` in runs that each begin where the last one ended, so that a long text needs no more memory.
+
+    Cutting a text off can change only its last two pieces, as when "'re" becomes "'" and "r". The next window
+    begins with those. A window that has no other piece is widened.
+    """
+    start, width = 0, window_bytes
+    while start < len(data):
+        stop = min(start + width, len(data))
+        while stop < len(data) and data[stop] & 0xC0 == 0x80:
+            stop += 1
+        offsets = start + piece_offsets(data[start:stop], text_offsets.clip(start, stop) - start)
+        settled = offsets if stop == len(data) else offsets[:-2]
+        if len(settled) > 1:
+            yield settled
+            start, width = int(settled[-1]), window_bytes
+        else:
+            width *= 2
+
+
 def _symbols(code_points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The class of each code point, refined by what follows it in the same text."""
     symbols = _classes().take(code_points)
