@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpora import AS_IF_HUGE, LONG_TEXT, prose, with_clashing_columns
+from wardflow.llm import html_extraction
 from wardflow.llm.html_extraction import extract_main_text
 from wardflow.llm.web.dom import parse
 from wardflow.llm.web.wrapper import Slot, articles, matched_nodes
@@ -102,6 +103,22 @@ def test_hosts_are_kept_apart_and_a_large_one_is_split(spark, settings):
         assert_rows(extracted, ((key, url, texts[key], len(texts[key])) for key, url, _ in rows))
 
 
+def test_rows_that_are_repeated_by_the_hundred_do_not_swell_a_cohort(spark, monkeypatch):
+    extract = html_extraction._extract
+
+    def checked(cohort):
+        if len(cohort) > html_extraction.COHORT_PAGES:
+            raise ValueError(f"A cohort of {len(cohort)} pages")
+        return extract(cohort)
+
+    monkeypatch.setattr(html_extraction, "_extract", checked)
+    keys = [*range(1, 9), *[3] * 200]
+    rows = [*((key, f"//a.example/{key}", anonymous_page(key)) for key in keys), *[(None, None, None)] * 200]
+    extracted = extract_main_text(spark.createDataFrame([*rows, (None, None, "other")], PAGES).coalesce(2))
+    expected = [*((key, " ".join(paragraphs(key))) for key in keys), *[(None, "")] * 200, (None, "other")]
+    assert_rows(extracted.select("page_id", "text"), expected)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None, None), (2, "::", ""), (None, "a", "😀"), (4, "b", LONG_TEXT), *[(5, "c", "same")] * 4]
     extracted = extract_main_text(with_clashing_columns(spark.createDataFrame(rows, PAGES)))

@@ -4,11 +4,13 @@ Words are separated by blanks and by the characters from tab to carriage return.
 matches in Spark's regular expressions, and where `bytes.split` and Arrow's ASCII functions split.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.lookup import Lookup
+
 
 def whole_text(column: str = "text") -> Column:
     """The text with null as empty. Bytes that aren't UTF-8 become the replacement character."""
@@ -25,6 +27,15 @@ def with_whole_row(docs: DataFrame) -> DataFrame:
     return texts_of(docs, F.struct("*").alias("row"))
 
 
+def with_hot_marks(rows: DataFrame, keys: Sequence[str], most_rows: int) -> tuple[DataFrame, bool]:
+    """The rows with `is_hot` where more than `most_rows` have the same keys, null included; and whether any is."""
+    keyed = rows.withColumn("key", F.xxhash64(*keys))
+    hot = Lookup(keyed.groupBy("key").agg((F.count("*") > most_rows).alias("is_hot")).where("is_hot"), "key")
+    if hot.is_empty:
+        return rows.withColumn("is_hot", F.lit(False)), False
+    return hot.join(keyed, "left").drop("key").fillna(False, "is_hot"), True
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once. A plain expression is computed anew for each array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,13 +4,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.corpus import whole_text
+from wardflow.llm.corpus import whole_text, with_hot_marks
 from wardflow.llm.tasks import prepare_for_python
 from wardflow.llm.web.wrapper import articles
+from wardflow.operators.lineage import stored
 from wardflow.operators.lookup import Lookup
 
 COHORT_PAGES = 32
 
+_EXTRACTED = "page_id long, url string, copy_of string, text string"
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Per row of `page_id`, `url` and `html`: the first two, the article as `text`, and its `n_chars`.
@@ -19,7 +22,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
 
     A host's pages are dealt at random into cohorts of about `cohort_pages`, and each cohort induces a
     wrapper from all its pages. So the pages are shuffled and parsed once, a huge host is spread over all
-    tasks, and the result doesn't depend on how the input is partitioned.
+    tasks, and the result doesn't depend on how the input is partitioned. A row that is repeated often enough
+    to fill a cohort is dealt only once, and its copies look up the result.
 
     Null or empty HTML gives empty text; broken or long HTML is read whole. A host with one or two pages shows
     no template, so only markup and the amount of text guide it. Pages without a readable URL count as one
@@ -28,12 +32,26 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """
     prepare_for_python(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html"), _host())
-    rows = rows.toDF("page_id", "url", "html", "host")
+    rows, any_hot = with_hot_marks(rows.toDF("page_id", "url", "html", "host"), ["page_id", "url"], cohort_pages)
+    digest = F.sha2(F.to_json(F.struct("page_id", "url", "html")), 256)
+    rows = rows.withColumn("copy_of", F.when(F.col("is_hot"), digest)).drop("is_hot")
+    extracted = _by_distinct_rows(rows, cohort_pages) if any_hot else _by_cohorts(rows, cohort_pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _by_distinct_rows(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """Like `_by_cohorts`, but rows with the same `copy_of` collapse before the shuffle."""
+    is_copy = F.col("copy_of").isNotNull()
+    extracted = stored(_by_cohorts(rows.where(~is_copy).union(rows.where(is_copy).distinct()), cohort_pages))
+    texts = Lookup(extracted.where(is_copy).select("copy_of", "text"), "copy_of")
+    return extracted.where(~is_copy).unionByName(texts.join(rows.where(is_copy).drop("html", "host")))
+
+
+def _by_cohorts(rows: DataFrame, cohort_pages: int) -> DataFrame:
     large_hosts = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts")).where("cohorts > 1")
     cohort = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "html"), "cohorts"))
     dealt = Lookup(large_hosts, "host").join(rows, "left").select(*rows.columns, cohort.alias("cohort"))
-    extracted = dealt.groupBy("host", "cohort").applyInArrow(_extract, "page_id long, url string, text string")
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+    return dealt.groupBy("host", "cohort").applyInArrow(_extract, _EXTRACTED)
 
 
 def _host() -> Column:
@@ -43,4 +61,4 @@ def _host() -> Column:
 
 def _extract(cohort: pa.Table) -> pa.Table:
     texts = pa.array(articles(cohort["html"].to_pylist()), cohort["html"].type)
-    return cohort.select(["page_id", "url"]).append_column("text", texts)
+    return cohort.select(["page_id", "url", "copy_of"]).append_column("text", texts)
