@@ -47,6 +47,14 @@ def test_groups_pack_tightly_with_one_shuffle_however_the_input_is_split(spark):
     assert_rows(pack_documents(documents(spark, ROWS).repartition(5), LISTED, SMALL), tuples(packed))
 
 
+@pytest.mark.parametrize("key", [7, None])
+def test_a_row_that_is_half_of_the_table_is_spread_over_the_groups(spark, key):
+    rows = [*ROWS[8:], *[(key, "again")] * 400]
+    pieces = pack_documents(documents(spark, rows).repartition(8), LISTED, SMALL).collect()
+    assert_packed(pieces, rows, 100)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces if piece.doc_id == key).values()) < 300
+
+
 def test_odd_rows_are_all_packed(spark):
     assert_packed(pack_documents(odd_documents(spark), LISTED).collect(), ODD_ROWS, 1024)
     assert pack_documents(documents(spark, []), LISTED).count() == 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.bpe.codec import codec_for, token_ids
 from wardflow.llm.bpe.merging import TOKEN_ID
 from wardflow.llm.bpe.vocabulary import Vocabulary
-from wardflow.llm.corpus import texts_of
+from wardflow.llm.corpus import texts_of, with_hot_marks
 from wardflow.llm.tasks import SLICE_BYTES, Batches, cut, flat, map_batches, offsets_of, portions, spans, text_slices
 from wardflow.session import shuffle_partitions
 
@@ -78,14 +78,17 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     ids are unique but not consecutive, and don't depend on how the input is partitioned.
 
     The ids are shuffled once. Spark sorts each group, and its pieces stream past the tree, so no task
-    holds a group. Copies of a text land in different groups.
+    holds a group. Copies of a text land in different groups. If they also have one id and would fill a group,
+    the input partition is all that tells them apart, so in that case it does decide.
 
     A null or empty text is the end id alone, and a long one fills as many sequences as it needs. Every
     row is packed, also if it is repeated or has no id. Pieces of equal length go in order of `doc_id`.
     Other columns are ignored, and an empty table gives no rows.
     """
     groups = max(1, math.ceil(docs.count() / packing.documents_per_group))
-    grouped = texts_of(docs).withColumn("group", F.pmod(F.xxhash64(F.lit(packing.seed), "doc_id", "text"), groups))
+    texts, _ = with_hot_marks(texts_of(docs), ["doc_id"], packing.documents_per_group)
+    draw = F.xxhash64(F.lit(packing.seed), "doc_id", "text", F.when(F.col("is_hot"), F.spark_partition_id()))
+    grouped = texts.select("doc_id", "text", F.pmod(draw, groups).alias("group"))
     pieces = map_batches(grouped, partial(_cut_pieces, vocabulary, packing), f"{_PIECE}, group long, ids binary")
     # Dealing the groups out in turn fills the tasks more evenly than hashing their numbers would.
     dealt = pieces.repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), F.col("group").cast("int"))
