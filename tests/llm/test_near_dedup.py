@@ -16,6 +16,8 @@ from wardflow.session import settings_applied
 
 STRICT = Similarity(shingle_words=3, percent=85)
 WORD_SETS = Similarity(shingle_words=1, percent=85)
+# Each has just too many words of its own to be linked with another.
+FORMS = [f"{prose(3, 100)} {prose(seed, 11 + seed % 14)}" for seed in range(100, 700)]
 
 
 def shingles(text, width):
@@ -90,20 +92,25 @@ def test_overlap_bounds_leave_every_link_at_the_threshold_possible(spark):
     assert_rows(overlap_bounds(docs, WORD_SETS), expected)
 
 
-def test_a_crowd_of_forms_is_not_compared_in_pairs_and_loses_no_link(spark, monkeypatch):
-    forms = [f"{prose(3, 100)} {prose(seed, 11 + seed % 14)}" for seed in range(100, 700)]
-    texts = [*forms, edited(forms[11], 1, seed=1), prose(3, 100)]
-    tiled, confirmed_links = [], near_dedup._confirmed_links
+def test_neither_a_crowd_of_forms_nor_a_repeated_row_is_compared_in_pairs(spark, monkeypatch):
+    tile_rows_per_sweep, confirmed_links = [], near_dedup._confirmed_links
 
     def counting(tiles, *others):
-        tiled.append(tiles.count())
+        tile_rows_per_sweep.append(tiles.count())
         return confirmed_links(tiles, *others)
 
     monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
-    for corpus in (texts, texts[:-1]):
-        groups = near_duplicate_groups(documents(spark, enumerate(corpus)), STRICT, block_rows=8)
-        assert_rows(groups, by_brute_force(corpus, STRICT))
-    assert tiled[-1] < len(forms) * STRICT.bands
+    texts = [*FORMS, edited(FORMS[11], 1, seed=1)]
+    groups = near_duplicate_groups(documents(spark, [*enumerate(texts), *[(11, texts[11])] * 3000]), STRICT, 8)
+    expected = by_brute_force(texts, STRICT)
+    assert_rows(groups, [*expected, *[expected[11]] * 3000])
+    assert sum(tile_rows_per_sweep) < len(texts) * STRICT.bands
+
+
+def test_the_blank_form_is_still_found_in_the_crowd(spark):
+    texts = [*FORMS, prose(3, 100)]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), STRICT, block_rows=8)
+    assert_rows(groups, by_brute_force(texts, STRICT))
 
 
 def test_odd_rows(spark):

@@ -85,12 +85,12 @@ def _grouped_by_equal_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame, similarity: Similarity, bands: int) -> tuple[DataFrame, int]:
-    """The members of those buckets that hold more than one group, and their number."""
+    """The distinct members of those buckets that hold more than one group, and their number."""
     width = similarity.band_hashes * MIN_HASH.itemsize
     keys = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(bands))
     placed = members.where("stands_for").select("doc_id", "group", F.posexplode(F.array(*keys)).alias("band", "bucket"))
     mixed = placed.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    return stored_with(Lookup(mixed.drop("mixed"), "bucket").join(placed), F.count("*"))
+    return stored_with(Lookup(mixed.drop("mixed"), "bucket").join(placed).distinct(), F.count("*"))
 
 
 def _with_bucket_sizes(buckets: DataFrame, party: Column) -> DataFrame:
@@ -118,7 +118,8 @@ def _all_possible_links(texts: DataFrame, similarity: Similarity, buckets: DataF
     if size:
         crowd_texts = Lookup(crowd, "doc_id").join(BloomFilter(crowd, "doc_id", size).candidates(texts))
         bounded = Lookup(overlap_bounds(crowd_texts, similarity), "doc_id").join(buckets.where(is_crowded))
-        thinned = _with_bucket_sizes(bounded.where("NOT isolated"), party=F.when(~F.col("distinctive"), F.col("group")))
+        party = F.when(~F.col("distinctive"), F.col("group"))
+        thinned = _with_bucket_sizes(stored(bounded.where("NOT isolated")), party)
         buckets = buckets.where(~is_crowded).unionByName(thinned)
     return _blocks_in_pairs(buckets, block_rows)
 
