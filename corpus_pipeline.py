@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, encode and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-The filtering stages return rows of their input with all its columns. How they treat nulls, empty and long
-texts, repeated rows and empty tables is stated by the operator that each one calls.
+The filtering stages return rows of their input with all its columns, whatever their names and values. In every
+stage a long text is taken whole, and an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,44 @@ from wardflow.operators.lineage import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or not prose. Null and empty texts go."""
+    """Drop documents that are too short, repetitive or not prose.
+
+    Null and empty texts go. Each row is judged by itself, also if it is repeated or has no id.
+    """
     return drop_low_quality(docs, plan_cascade(docs))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model trained on the folder's labelled documents takes for toxic. Null counts as empty."""
+    """Drop documents that a model trained on the folder's labelled documents takes for toxic.
+
+    Null counts as empty. Each row is judged by itself, also if it is repeated or has no id. Without any toxic
+    label, all stay.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep one row with the smallest id. Null counts as empty."""
+    """Of texts that differ only in white space, keep one row with the smallest id.
+
+    Null counts as empty, and a null id is larger than any other. Of repeated rows, one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles. Texts without words stay."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    Null and empty texts and rows without id are linked with nothing and stay. Rows of one id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, of sequences of 1,024 tokens. A null or empty text is only the end id."""
+    """The pieces, with their token ids, of sequences of 1,024 tokens.
+
+    A null or empty text is only the end id. Each row is packed, also if it is repeated or has no id. Pieces of
+    equal length go in order of id, and other columns are ignored.
+    """
     return with_checksum(pack_documents(docs, Vocabulary.load(TRAINING_VOCABULARY)))
 
 

@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, documents, edited, ids_of, prose, with_clashing_columns
 from tests.llm.test_packing import assert_packed
 from tests.llm.test_toxicity import made_up_text
 
@@ -24,6 +24,22 @@ def test_each_stage_drops_its_documents_and_the_rest_are_packed(spark, tmp_path)
     assert_packed(corpus_pipeline.run(spark, folder).collect(), [*clean, *ODD_ROWS[3:5], ODD_ROWS[-1]], 1024)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        (corpus_pipeline.quality_rules, [4, 5, 5, 6, None]),
+        (corpus_pipeline.toxicity, [1, 2, 3, 4, 5, 5, 6, None]),
+        (corpus_pipeline.exact_dedup, [1, 3, 4, 5, None]),
+        (corpus_pipeline.near_dedup, [1, 2, 3, 4, 5, 5, None]),
+    ],
+)
+def test_each_filter_takes_odd_rows_by_itself(spark, tmp_path, stage, kept_ids):
+    folder = corpus_folder(spark, tmp_path, ODD_ROWS, {5: 0, 6: None})
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = stage(spark, docs, folder)
+    assert ids_of(kept) == kept_ids and kept.dtypes == docs.dtypes
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_passes_through(spark, tmp_path, name, stage):
     folder = corpus_folder(spark, tmp_path, [], {})

@@ -21,7 +21,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool =
     With `round_trip`, the ids are decoded again in the same task, into the binary column `decoded`.
 
     A null or empty text has no tokens, and a long one is encoded whole. Every row gives one row, also
-    if it is repeated or has no id. Other columns are ignored.
+    if it is repeated or has no id. Other columns are ignored, and an empty table gives no rows.
     """
 
     def encode(batches: Batches) -> Batches:

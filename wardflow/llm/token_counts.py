@@ -22,7 +22,7 @@ def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The number of `documents` for each `n_tokens` that occurs.
 
     Every row counts, also a repeated one or one without id. A null or empty text has length 0, and a
-    long one is counted whole. Other columns are ignored.
+    long one is counted whole. Other columns are ignored, and an empty table gives no rows.
     """
     return encoded_lengths(docs, vocabulary).groupBy("n_tokens").agg(F.count("*").alias("documents"))
 

@@ -57,7 +57,8 @@ def page_chunks(pages: DataFrame, captured_at: datetime, chunk_bytes: int = CHUN
     others are revisits of it without payload. Only digests are shuffled to find them.
 
     Null HTML is an empty payload, and a null or empty URL becomes 'about:blank'. A null id is larger than any
-    other. A repeated row gives the same record again. Other columns are ignored.
+    other. A repeated row gives the same record again, and a long page as many chunks as it needs. Other
+    columns are ignored, and an empty table gives no rows.
     """
     payloads = pages.select(F.col("page_id").cast("long"), _target_uri(), whole_text("html").cast("binary"))
     payloads = select_once(payloads.toDF("page_id", "uri", "payload"), "*", digest=F.sha2("payload", 256))
