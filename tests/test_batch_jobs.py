@@ -1,20 +1,23 @@
 import json
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.builders import admissions, at, event, frame
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, physical_plan, tuples
 from wardflow.operators.messages import decode_events
 from wardflow.operators.normalize import Load
+from wardflow.operators.selection import Selection
 from wardflow.plans import incremental, maintenance
 from wardflow.plans.batch_layer import refresh_breakdowns, run_batch_layer
 from wardflow.plans.ledger import RunCounts, create_ledger
-from wardflow.plans.publish import following_load, publish_admissions
+from wardflow.plans.publish import admission_messages, following_load, publish_admissions
 from wardflow.plans.reading import ViewReader, expire_speed_rows
 from wardflow.schemas import ARCHIVED_EVENT, EVENT
 from wardflow.sources.archive import Archive
+from wardflow.sources.files import Draft
 from wardflow.sources.keyed_table import FolderTable
 from wardflow.sources.serving import BATCH_VIEW, SPEED_VIEW
 from wardflow.sources.topic import FolderTopic
@@ -50,6 +53,31 @@ class TestPublishing:
         sent = decode_events(topic.read(spark), fields).select(*fields)
         assert_rows(sent, [(1, 1, "3524100000001"), (2, 2, "8"), (2, 3, "9")])
 
+    @pytest.mark.parametrize("selection", [Selection(), Selection(limit=7)], ids=["whole", "capped"])
+    def test_offsets_are_those_that_the_topic_would_assign(self, spark, tmp_path, selection):
+        towns = ["355030", "330455", "310620", "410690", "292740", None]
+        raw = admissions(spark, ({"n_aih": str(n), "munic_res": towns[n % 6], "munic_mov": None} for n in range(40)))
+        ours, theirs, load = FolderTopic(str(tmp_path / "ours")), FolderTopic(str(tmp_path / "theirs")), Load()
+        messages = admission_messages(raw, load, selection)
+        for _ in range(2):
+            publish_admissions(raw, ours, load, selection)
+            theirs.publish(messages, load.sent_at)
+        assert_rows(ours.read(spark), tuples(theirs.read(spark)))
+
+    def test_messages_are_written_compressed_and_without_being_ranked(self, spark, tmp_path, monkeypatch):
+        plans, write = [], Draft.write
+
+        def watched(draft, rows, *args, **options):
+            plans.append(physical_plan(rows))
+            return write(draft, rows, *args, **options)
+
+        monkeypatch.setattr(Draft, "write", watched)
+        publish_admissions(admissions(spark, [{}, {}]), FolderTopic(str(tmp_path / "topic")), Load())
+        (plan,) = plans
+        assert "Window" not in plan and "Exchange" not in plan
+        files = (pq.read_metadata(file) for file in tmp_path.rglob("*.parquet"))
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
     def test_other_senders_do_not_affect_the_numbering(self, spark):
         archived = frame(spark, EVENT, [{"source_table": "other.aih", "replay_sequence": 9, "replay_cycle": 9}])
         load = following_load(archived, Load())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import admissions, frame
 from tests.compare import assert_rows, tuples
-from wardflow.operators.numbering import SortKey, first_rows, number_rows
+from wardflow.operators.numbering import Lanes, SortKey, first_rows, number_rows
 from wardflow.operators.selection import Selection
 from wardflow.operators.skew import HOT_KEY_ROWS_SETTING
 from wardflow.session import settings_applied
@@ -87,3 +87,16 @@ def test_a_tie_of_all_rows_is_still_spread_over_tasks(spark, tie_breaker):
     numbers, ties = zip(*sorted(tuples(numbered.select("row_no", "tie"))))
     assert list(numbers) == list(range(1, 8001))
     assert list(ties) == sorted(ties)
+
+
+@pytest.mark.parametrize("mode", ["FALLBACK", "NO_CODEGEN"])
+def test_each_lane_is_numbered_without_gaps_across_partitions(spark, mode):
+    settings = {"spark.sql.codegen.factoryMode": mode, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    lanes = Lanes(F.expr("if(id < 300, 2, id * id % 5)"), 5)
+    counts, expected = [0] * lanes.count, []
+    for row_no, number in enumerate(reversed(range(1000)), 1):
+        lane = 2 if number < 300 else number**2 % 5
+        counts[lane] += 1
+        expected.append((row_no, counts[lane], number))
+    with settings_applied(spark, settings):
+        assert_rows(number_rows(spark.range(1000), [SortKey("id", descending=True)], lanes=lanes), expected)

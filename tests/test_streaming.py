@@ -1,5 +1,7 @@
 """Streams across stops and crashes. Every `feed.consume` starts its job anew on the same checkpoint."""
 
+import gzip
+import json
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -57,6 +59,15 @@ class TestArchiver:
         assert_rows(archived, [("a", at(-1)), (None, at(0)), ("a", at(1))])
         assert files().items() > earlier.items()
 
+    def test_json_lines_are_stored_with_gzip(self, feed, tmp_path):
+        archive = Archive(str(tmp_path / "archive"))
+        sent = (message(id=str(number)) for number in range(100))
+        feed.consume(lambda messages, run: start_archiver(messages, archive, run), *sent)
+        (packed,) = (file.read_bytes() for file in (tmp_path / "archive").glob("part-*"))
+        text = gzip.decompress(packed)
+        assert [int(json.loads(line)["id"]) for line in text.splitlines()] == list(range(100))
+        assert len(packed) < len(text) / 5
+
     def test_readers_do_not_see_the_files_of_an_unfinished_batch(self, spark, feed, tmp_path):
         archive = Archive(str(tmp_path / "archive"))
         feed.consume(lambda messages, run: start_archiver(messages, archive, run), message(id="committed"))

@@ -19,16 +19,22 @@ _JSON_OPTIONS = {
 }
 
 
-def encode_events(events: DataFrame) -> DataFrame:
-    """UTF-8 JSON messages with explicit nulls, keyed by state, and each event's running number."""
+def encode_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """UTF-8 JSON messages with explicit nulls, keyed by state, with each event's running number and kept columns."""
     payload = F.struct(*(F.col(name).alias(JSON_NAMES.get(name, name)) for name in EVENT.names))
     return events.select(
-        F.nullif("uf", F.lit("")).cast("binary").alias("msg_key"),
+        message_key(F.col("uf")).alias("msg_key"),
         F.to_json(payload, {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
         "replay_sequence",
+        *keep,
     )
 
 
+def message_key(state: Column) -> Column:
+    """The key under which a state's events are sent."""
+    return F.nullif(state, F.lit("")).cast("binary")
+
+
 def decode_json(rows: DataFrame, text: Column, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row: the kept columns, the fields of `schema` and the flag `malformed`.
 

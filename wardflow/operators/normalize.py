@@ -1,5 +1,6 @@
 """From raw admissions to events."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -57,8 +58,8 @@ def renormalize(events: DataFrame, states: States = STATE_BY_PREFIX) -> DataFram
     return unpacked.withColumns(rules).select(*events.columns)
 
 
-def to_events(numbered: DataFrame, load: Load, states: States = STATE_BY_PREFIX) -> DataFrame:
-    """Full events from raw rows that have their record `id` and their `row_no` in the load."""
+def to_events(numbered: DataFrame, load: Load, states: States = STATE_BY_PREFIX, keep: Sequence[str] = ()) -> DataFrame:
+    """Full events from raw rows that have their record `id` and their `row_no` in the load, and the kept columns."""
     not_in_source = F.lit(None).cast("string")
     fields = {
         **event_rules(states),
@@ -71,4 +72,4 @@ def to_events(numbered: DataFrame, load: Load, states: States = STATE_BY_PREFIX)
         "replay_cycle": F.lit(load.cycle),
         "raw_aih": admissions.nested_admission(),
     }
-    return numbered.select(*(fields[name].alias(name) for name in EVENT.names))
+    return numbered.select(*(fields[name].alias(name) for name in EVENT.names), *keep)

@@ -4,7 +4,6 @@ import json
 import math
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,6 +27,14 @@ class SortKey:
         return F.desc_nulls_last(self.name) if self.descending else F.asc_nulls_last(self.name)
 
 
+@dataclass(frozen=True)
+class Lanes:
+    """A division of rows into a few groups. `of_row` gives each row's, from 0 to below `count`."""
+
+    of_row: Column
+    count: int
+
+
 def sort_keys(order: str, known: Collection[str]) -> list[SortKey]:
     """Read a list such as 'cnes,-val_tot', in which a minus means descending."""
     items = filter(None, map(str.strip, order.split(",")))
@@ -38,11 +45,16 @@ def sort_keys(order: str, known: Collection[str]) -> list[SortKey]:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[SortKey], pin: Callable[[DataFrame], DataFrame] = stored, **tie_breakers: Column
+    rows: DataFrame,
+    order: Sequence[SortKey],
+    pin: Callable[[DataFrame], DataFrame] = stored,
+    lanes: Lanes | None = None,
+    **tie_breakers: Column,
 ) -> DataFrame:
     """Add `row_no`, from 1 without gaps, by `order` or, if that is empty, as the rows lie.
 
-    `tie_breakers` are added as columns and order the rows that `order` leaves tied.
+    `tie_breakers` are added as columns and order the rows that `order` leaves tied. Given `lanes`,
+    `lane_no` numbers the rows of each lane in the same way, which takes no further shuffle or sort.
 
     The rows are range partitioned, and each partition counts on from the sizes of those before it.
     A Parquet table pins the sampled ranges, so a retried task can't shift any number, and counting reads
@@ -50,22 +62,27 @@ def number_rows(
     """
     rows = _sorted(rows, order, tie_breakers) if order else rows.withColumns(tie_breakers)
     places = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = pin(rows.withColumns(places))
-    number = F.col("_place") + _shifts(placed)[F.col("_part")]
-    return placed.select(number.alias("row_no"), *rows.columns)
+    placed = pin((_with_lane_places(rows, lanes) if lanes else rows).withColumns(places))
+    numbers = [_number(placed, "_place", Lanes(F.lit(0), 1)).alias("row_no")]
+    if lanes:
+        numbers.append(_number(placed, "_lane_place", Lanes(F.col("_lane"), lanes.count)).alias("lane_no"))
+    return placed.select(*numbers, *rows.columns)
 
 
-def first_rows(rows: DataFrame, order: Sequence[SortKey], count: int, **tie_breakers: Column) -> DataFrame:
+def first_rows(
+    rows: DataFrame, order: Sequence[SortKey], count: int, lanes: Lanes | None = None, **tie_breakers: Column
+) -> DataFrame:
     """The first `count` rows of `number_rows`, with work in proportion to `count` beyond scanning the table.
 
     A boundary is found from the sort columns alone, and only the rows up to it are sorted and numbered.
     """
     if not order:
-        return number_rows(rows.limit(count), order, **tie_breakers)
+        return number_rows(rows.limit(count), order, lanes=lanes, **tie_breakers)
     boundary = _boundary(rows, order, count)
-    numbered = number_rows(rows.where(_up_to(order, boundary)) if boundary else rows, order, **tie_breakers)
+    candidates = rows.where(_up_to(order, boundary)) if boundary else rows
+    numbered = number_rows(candidates, order, lanes=lanes, **tie_breakers)
     if boundary and numbered.count() < count:
-        numbered = number_rows(rows, order, **tie_breakers)
+        numbered = number_rows(rows, order, lanes=lanes, **tie_breakers)
     return numbered.where(F.col("row_no") <= count)
 
 
@@ -90,13 +107,21 @@ def _up_to(order: Sequence[SortKey], boundary: Row) -> Column:
     return within
 
 
-def _shifts(placed: DataFrame) -> Column:
-    """An array with what turns each partition's places into numbers. It has one entry per Spark partition."""
-    parts = sorted(placed.groupBy("_part").agg(F.count("*"), F.max("_place")).collect())
-    last_numbers = accumulate(size for _, size, _ in parts)
-    shifts = {part: last_number - last_place for (part, _, last_place), last_number in zip(parts, last_numbers)}
-    listed = [shifts.get(part) for part in range(max(shifts, default=0) + 1)]
-    return F.from_json(F.lit(json.dumps(listed)), "array<long>")
+def _with_lane_places(rows: DataFrame, lanes: Lanes) -> DataFrame:
+    # Each branch has a counter of its own, which advances only for the rows that take it.
+    branches = " ".join(f"WHEN {lane} THEN monotonically_increasing_id()" for lane in range(lanes.count))
+    return rows.withColumn("_lane", lanes.of_row).withColumn("_lane_place", F.expr(f"CASE _lane {branches} END"))
+
+
+def _number(placed: DataFrame, place: str, lanes: Lanes) -> Column:
+    """A row's number in its lane: its `place`, shifted by an amount that is known per Spark partition and lane."""
+    slot_of_row = F.col("_part") * lanes.count + lanes.of_row
+    last_numbers, shifts = [0] * lanes.count, {}
+    for slot, size, last_place in sorted(placed.groupBy(slot_of_row).agg(F.count("*"), F.max(place)).collect()):
+        last_numbers[slot % lanes.count] += size
+        shifts[slot] = last_numbers[slot % lanes.count] - last_place
+    listed = [shifts.get(slot) for slot in range(max(shifts, default=0) + 1)]
+    return F.col(place) + F.from_json(F.lit(json.dumps(listed)), "array<long>")[slot_of_row]
 
 
 def _sorted(rows: DataFrame, order: Sequence[SortKey], tie_breakers: dict[str, Column]) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from wardflow.operators.numbering import SortKey, first_rows, number_rows, sort_keys
+from wardflow.operators.numbering import Lanes, SortKey, first_rows, number_rows, sort_keys
 from wardflow.schemas import RAW_ADMISSION
 
 DEFAULT_ORDER = "ano_cmpt,mes_cmpt,dt_inter,dt_saida,n_aih"
@@ -59,8 +59,8 @@ class Selection:
     def cap(self) -> int | None:
         return min(filter(None, (self.limit, self.total)), default=None)
 
-    def number(self, rows: DataFrame, **tie_breakers: Column) -> DataFrame:
+    def number(self, rows: DataFrame, lanes: Lanes | None = None, **tie_breakers: Column) -> DataFrame:
         """The rows up to the cap, with their place in the order as `row_no` and the `tie_breakers` as columns."""
         if self.cap:
-            return first_rows(rows, self.sort_keys(), self.cap, **tie_breakers)
-        return number_rows(rows, self.sort_keys(), **tie_breakers)
+            return first_rows(rows, self.sort_keys(), self.cap, lanes, **tie_breakers)
+        return number_rows(rows, self.sort_keys(), lanes=lanes, **tie_breakers)

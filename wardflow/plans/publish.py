@@ -6,13 +6,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.admissions import STATE_BY_PREFIX, States, authorization
+from wardflow.functions.admissions import STATE_BY_PREFIX, States, authorization, state
 from wardflow.functions.identity import record_id
 from wardflow.operators.deduplicate import not_yet_in
 from wardflow.operators.lineage import stored
 from wardflow.operators.lookup import Lookup
-from wardflow.operators.messages import encode_events
+from wardflow.operators.messages import encode_events, message_key
 from wardflow.operators.normalize import Load, to_events
+from wardflow.operators.numbering import Lanes
 from wardflow.operators.projection import select_once
 from wardflow.operators.selection import Selection
 from wardflow.sources.topic import Topic
@@ -30,19 +31,22 @@ def admission_messages(
     selection: Selection = WHOLE_TABLE,
     states: States = STATE_BY_PREFIX,
     unless_in: DataFrame | None = None,
+    lanes: Lanes | None = None,
 ) -> DataFrame:
     """One message per selected raw row, numbered in the selection's order with ties broken by id.
 
     Given archived events as `unless_in`, only rows that they lack are sent, and each of them once.
+    Given `lanes` of the raw rows, the messages also have their `lane_no`.
     """
     rows = selection.filter(raw)
     if unless_in is None:
-        numbered = selection.number(rows, id=record_id())
+        numbered = selection.number(rows, lanes, id=record_id())
     else:
         # Sorting reads its input more than once, which is cheap only for a plain scan.
         unsent = _unsent(rows, unless_in)
-        numbered = selection.number(stored(unsent) if selection.sort_keys() else unsent, id=F.col("id"))
-    return encode_events(to_events(numbered, load, states))
+        numbered = selection.number(stored(unsent) if selection.sort_keys() else unsent, lanes, id=F.col("id"))
+    keep = ["lane_no"] if lanes else []
+    return encode_events(to_events(numbered, load, states, keep), keep)
 
 
 def publish_admissions(
@@ -55,7 +59,7 @@ def publish_admissions(
     dry_run: bool = False,
 ) -> int:
     """Send `admission_messages` and return their number. A dry run builds them all but sends none."""
-    messages = admission_messages(raw, load, selection, states, unless_in)
+    messages = admission_messages(raw, load, selection, states, unless_in, topic.lanes(message_key(state(states))))
     if dry_run:
         messages.write.save(format="noop", mode="append")
     else:

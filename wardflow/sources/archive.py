@@ -19,10 +19,16 @@ DAY_FOLDERS = {"ano": INT, "mes": INT, "dia": INT}
 # The archiver's commit log hides all files that it didn't write, so other records get a subfolder of their own.
 _BACKFILLS = "_backfills"
 
+# Most of a JSON line is field names. A gzip file is read by a single task, so its records are bounded.
+_WRITE_OPTIONS = {"json": {"compression": "gzip", "maxRecordsPerFile": "250000"}, "parquet": {}}
+
 
 @dataclass(frozen=True)
 class Archive:
-    """An archive folder. With `by_day` it has a subfolder per year, month and day of ingestion."""
+    """An archive folder. With `by_day` it has a subfolder per year, month and day of ingestion.
+
+    JSON lines are written as gzip files. Plain and compressed files are read alike, also side by side.
+    """
 
     path: str
     format: Literal["json", "parquet"] = "json"
@@ -55,14 +61,15 @@ class Archive:
     def appender(self, records: DataFrame) -> DataStreamWriter:
         """A sink that adds files and never rewrites one. Its commit log hides unfinished batches."""
         writer = self._as_stored(self._with_day(records)).writeStream.format(self.format)
-        writer = writer.options(path=self.path, timeZone="UTC")
+        writer = writer.options(path=self.path, timeZone="UTC", **_WRITE_OPTIONS[self.format])
         return writer.partitionBy(*DAY_FOLDERS) if self.by_day else writer
 
     def backfill(self, records: DataFrame) -> int:
         """Add records from outside the archiver, all at once or not at all; returns their number."""
         folder = Folder(records.sparkSession, self.path) / _BACKFILLS
         with Draft(folder) as draft:
-            count = draft.write(self._as_stored(records.select(*self.schema.names)), self.format)
+            rows = self._as_stored(records.select(*self.schema.names))
+            count = draft.write(rows, self.format, **_WRITE_OPTIONS[self.format])
             if count and not draft.publish_as(f"run={len(folder.numbers('run'))}"):
                 raise RuntimeError(f"Another job is adding records to {self.path}")
         return count

@@ -56,10 +56,11 @@ class Draft:
         if not self._published:
             self.discard()
 
-    def write(self, rows: DataFrame, format: str = "parquet") -> int:
+    def write(self, rows: DataFrame, format: str = "parquet", **options: str) -> int:
         """Fill it with files; returns the number of rows."""
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(self._folder.path, format, timeZone="UTC")
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.save(self._folder.path, format, timeZone="UTC", **options)
         return written.get["rows"]
 
     def write_in_turn(self, rows: DataFrame, number: str) -> int:

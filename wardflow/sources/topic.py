@@ -6,23 +6,28 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.dates import floor_div
 from wardflow.operators.lookup import Lookup
-from wardflow.operators.numbering import SortKey, number_rows
+from wardflow.operators.numbering import Lanes, SortKey, number_rows
 from wardflow.schemas import MESSAGE, MESSAGE_POSITION, MESSAGE_WITH_HEADERS
 from wardflow.sources.files import Draft, Folder, read_table, stream_files, write_once
 
 Start = Literal["earliest", "latest"] | datetime
 
 _MESSAGES_PER_BLOCK = 4096
+# Parquet's default leaves JSON text about twice as large.
+_COMPRESSION = "zstd"
 
 
 class Topic(Protocol):
     """What the jobs need of a topic."""
 
+    def lanes(self, key: Column) -> Lanes | None:
+        """Its partitions, if it wants a load numbered within each as `lane_no`. That spares it a shuffle."""
+
     def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> None:
         """Append rows of `msg_key`, `msg_value`, their order as `replay_sequence` and perhaps a map of `headers`.
 
@@ -82,6 +87,9 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(max_per_batch)
         return {**options, **self.options}
 
+    def lanes(self, key: Column) -> None:
+        """None, since the broker assigns the offsets."""
+
     def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> None:
         columns = ["msg_key AS key", "msg_value AS value"]
         if "headers" in messages.columns:
@@ -121,13 +129,16 @@ class FolderTopic:
 
     def append(self, messages: DataFrame) -> None:
         """Add messages that have their partition, offset and record time already."""
-        messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+        messages.select(*MESSAGE.names).write.mode("append").parquet(self.path, compression=_COMPRESSION)
+
+    def lanes(self, key: Column) -> Lanes:
+        return Lanes(F.pmod(F.xxhash64(key), F.lit(self.partitions)), self.partitions)
 
     def publish(self, messages: DataFrame, sent_at: datetime, name: str | None = None) -> None:
-        partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions))
+        partition = self.lanes(F.col("msg_key")).of_row
         labelled = messages.withColumns({"kafka_partition": partition, "kafka_timestamp": F.lit(sent_at)})
         with Draft(Folder(messages.sparkSession, self.path)) as draft:
-            if draft.write(self._with_offsets(labelled).drop("replay_sequence")):
+            if draft.write(self._with_offsets(labelled).drop("replay_sequence"), compression=_COMPRESSION):
                 draft.publish_as(name or f"load-{uuid.uuid4().hex}")
 
     def stream(
@@ -170,11 +181,19 @@ class FolderTopic:
         return self._read_if_present(spark).groupBy("kafka_partition").agg(offset.alias("start_offset"))
 
     def _with_offsets(self, messages: DataFrame) -> DataFrame:
-        """Continue each partition without gaps. Each block of it is numbered by itself, after the blocks before it."""
+        """Continue each partition without gaps.
+
+        Unless the messages bring their `lane_no`, each block of it is numbered by itself, after the blocks before it.
+        """
+        starts = self._start_offsets(messages.sparkSession, "latest")
+        if "lane_no" in messages.columns:
+            offset = F.zeroifnull("start_offset") + F.col("lane_no") - 1
+            started = messages.join(F.broadcast(starts), "kafka_partition", "left")
+            return started.withColumn("kafka_offset", offset).drop("lane_no", "start_offset")
         blocked = messages.withColumn("block", floor_div("replay_sequence", _MESSAGES_PER_BLOCK))
         sizes = blocked.groupBy("kafka_partition", "block").count()
         earlier = F.sum("count").over(Window.partitionBy("kafka_partition").orderBy("block")) - F.col("count")
-        firsts = sizes.join(self._start_offsets(messages.sparkSession, "latest"), "kafka_partition", "left").select(
+        firsts = sizes.join(starts, "kafka_partition", "left").select(
             "kafka_partition", "block", (F.zeroifnull("start_offset") + earlier).alias("first_offset")
         )
         place = F.row_number().over(Window.partitionBy("kafka_partition", "block").orderBy("replay_sequence")) - 1
