@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 
 from tests.builders import admissions, at, event, frame
 from tests.compare import assert_rows, physical_plan, tuples
+from wardflow.operators import lineage
+from wardflow.operators.lookup import BROADCAST_LIMIT_SETTING
 from wardflow.operators.messages import decode_events
 from wardflow.operators.normalize import Load
 from wardflow.operators.selection import Selection
@@ -16,6 +18,7 @@ from wardflow.plans.ledger import RunCounts, create_ledger
 from wardflow.plans.publish import admission_messages, following_load, publish_admissions
 from wardflow.plans.reading import ViewReader, expire_speed_rows
 from wardflow.schemas import ARCHIVED_EVENT, EVENT
+from wardflow.session import settings_applied
 from wardflow.sources.archive import Archive
 from wardflow.sources.files import Draft
 from wardflow.sources.keyed_table import FolderTable
@@ -53,6 +56,19 @@ class TestPublishing:
         sent = decode_events(topic.read(spark), fields).select(*fields)
         assert_rows(sent, [(1, 1, "3524100000001"), (2, 2, "8"), (2, 3, "9")])
 
+    def test_changes_are_found_without_shuffling_whole_rows(self, spark, monkeypatch):
+        plans, write_table = [], lineage.write_table
+
+        def watched(rows, path):
+            plans.append(physical_plan(rows))
+            return write_table(rows, path)
+
+        monkeypatch.setattr(lineage, "write_table", watched)
+        raw, archived = admissions(spark, ({"n_aih": str(n % 500)} for n in range(600))), frame(spark, EVENT, [event()])
+        with settings_applied(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+            assert admission_messages(raw.coalesce(1), Load(), Selection(order=None), unless_in=archived).count() == 500
+        assert plans and not any("hashpartitioning" in plan or "Sort" in plan for plan in plans)
+
     @pytest.mark.parametrize("selection", [Selection(), Selection(limit=7)], ids=["whole", "capped"])
     def test_offsets_are_those_that_the_topic_would_assign(self, spark, tmp_path, selection):
         towns = ["355030", "330455", "310620", "410690", "292740", None]

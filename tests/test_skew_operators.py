@@ -11,7 +11,7 @@ from tests.builders import frame
 from tests.compare import assert_rows, physical_plan, tuples
 from wardflow.functions.events import money_sum
 from wardflow.operators.blocked_windows import with_earlier_max, with_lookback
-from wardflow.operators.deduplicate import latest_copies, latest_wide_copies, not_yet_in
+from wardflow.operators.deduplicate import first_new_copies, latest_copies, latest_wide_copies, not_yet_in
 from wardflow.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from wardflow.operators.quantiles import exact_percentiles
 from wardflow.operators.skew import HOT_KEY_ROWS_SETTING
@@ -125,3 +125,12 @@ def test_wide_rows_are_shuffled_once_however_many_ids_repeat(spark, settings):
         kept = latest_wide_copies(events, ["ingestao_timestamp"])
         assert physical_plan(kept).count("Exchange hashpartitioning") == 1
         assert_rows(kept, tuples(latest_copies(events, ["ingestao_timestamp"])))
+
+
+@pytest.mark.parametrize("limit", ["1000000", "1"], ids=["broadcast", "shuffled"])
+def test_only_the_first_copy_of_each_new_key_is_kept(spark, limit):
+    rows = spark.range(80_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id % 75000) AS key", "id")
+    known = spark.range(1, 80_000, 7).selectExpr("nullif(id, 8) AS key")
+    new = [key for key in range(75_000) if key in (0, 8) or (key % 3 and key % 7 != 1)]
+    with settings_applied(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        assert_rows(first_new_copies(rows, known, "key"), zip(new, new))

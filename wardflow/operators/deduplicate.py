@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.lineage import stored
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.monthly import monthly_totals
 
@@ -53,6 +54,19 @@ def not_yet_in(distinct: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return distinct.join(present.hint("merge"), key, "left").where("_present IS NULL").drop("_present")
 
 
+def first_new_copies(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The first row of each `key` that `others` lack, for rows that are dear to compute and to shuffle.
+
+    The rows are pinned as Parquet, and only their keys and places are compared. The chosen places come
+    back as bitmaps, which at a bit per row can be broadcast for hundreds of millions of rows.
+    """
+    placed = stored(rows.withColumn("_place", F.monotonically_increasing_id()))
+    firsts = not_yet_in(placed.groupBy(key).agg(F.min("_place").alias("_place")), others, key)
+    block, bit = F.bitmap_bucket_number("_place").alias("_block"), F.bitmap_bit_position("_place")
+    chosen = Lookup(firsts.groupBy(block).agg(F.bitmap_construct_agg(bit).alias("_chosen")), "_block")
+    return chosen.join(placed.select("*", block)).where(_is_set(F.col("_chosen"), bit)).select(*rows.columns)
+
+
 def deduplicated_monthly_totals(events: DataFrame) -> DataFrame:
     """The monthly view with each admission counted once, and the copies that were left out."""
     kept = latest_copies(events.select("id", *NEWEST_FIRST))
@@ -69,5 +83,10 @@ def _greatest_per_id(events: DataFrame, precedence: Sequence[str]) -> DataFrame:
     return kept.select("id", "kept.*", "first_ingested", "copies")
 
 
+def _is_set(bitmap: Column, bit: Column) -> Column:
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8) == 1
+
+
 def _standing_alone(events: DataFrame) -> DataFrame:
     return events.withColumns({"first_ingested": F.col("ingestao_timestamp"), "copies": F.lit(1).cast("long")})

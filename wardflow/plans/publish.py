@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import STATE_BY_PREFIX, States, authorization, state
 from wardflow.functions.identity import record_id
-from wardflow.operators.deduplicate import not_yet_in
+from wardflow.operators.deduplicate import first_new_copies
 from wardflow.operators.lineage import stored
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.messages import encode_events, message_key
@@ -90,6 +90,4 @@ def with_change_kind(rows: DataFrame, archived: DataFrame) -> DataFrame:
 
 def _unsent(raw: DataFrame, archived: DataFrame) -> DataFrame:
     """The distinct rows, with their `id`, that the archive lacks. Ids are compared first, without their rows."""
-    identified = select_once(raw, "*", id=record_id())
-    unsent = Lookup(not_yet_in(identified.select("id").distinct(), archived, "id"), "id")
-    return unsent.join(identified, "left_semi").dropDuplicates(["id"])
+    return first_new_copies(raw.withColumn("id", record_id()), archived, "id")
