@@ -4,8 +4,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import admissions, day
+from tests.compare import assert_same_table
+from wardflow.models import linkage
 from wardflow.models.linkage import link_patients
 from wardflow.models.queries import probabilistic_patient_linkage
 from wardflow.sources.warehouse import Warehouse
@@ -80,6 +83,24 @@ def test_every_row_says_how_it_was_identified(linked):
     assert all((row.linkage == "linked") == (0.9 <= (row.match_probability or 0) <= 1) for row in linked)
 
 
+def test_the_clues_of_a_task_are_bounded_without_changing_a_link(spark, monkeypatch):
+    people = list(population())[:1000]
+    raw = admissions(spark, people + [person | ERRORS["birth day"](person) for person in people[:100]])
+    expected = link_patients(raw.select(*linkage.INPUTS)).toArrow()
+    assert "linked" in expected["linkage"].to_pylist()
+    sizes, checkpointed = [], linkage.checkpointed
+
+    def watched(rows):
+        rows = checkpointed(rows)
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    monkeypatch.setattr(linkage, "checkpointed", watched)
+    monkeypatch.setattr(linkage, "_MOST_CLUES_PER_TASK", 1000)
+    assert_same_table(link_patients(raw.select(*linkage.INPUTS)).toArrow(), expected)
+    assert max(sizes) <= 1100
+
+
 def test_the_sample_keeps_all_its_rows(spark, small_warehouse):
     rows = Warehouse(spark, small_warehouse).admissions().count()
     assert probabilistic_patient_linkage(spark, small_warehouse).count() == rows

@@ -12,21 +12,24 @@ are; the error rate is the agreement that is left after subtracting chance. The
 clue alone, so counting clues is enough and no two records are ever compared.
 
 Every identity has about ten clues, so all fields are handled as numbers, the birth date as yyyyMMdd.
+Most clues are unique and counting them shrinks nothing, so the number of tasks follows their number.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions.admissions import age_years, postal_code, sex
 from wardflow.functions.cleaning import trimmed_if
 from wardflow.functions.dates import floor_div, raw_date
 from wardflow.operators.graphs import connected_components
-from wardflow.operators.lineage import checkpointed
+from wardflow.operators.lineage import checkpointed, checkpointed_with
 from wardflow.operators.lookup import Lookup
 from wardflow.operators.projection import select_once
+from wardflow.session import partitions_for
 
 # The raw columns that linkage reads. Any others are just passed through.
 INPUTS = ("nasc", "sexo", "cep", "munic_res", "raca_cor", "dt_inter", "idade", "cod_idade")
@@ -34,9 +37,12 @@ IDENTIFIERS = ("birth", "female", "postcode")
 
 _CONTEXT = ("municipality", "race", "year_from_age")
 _CLUE = ("error", "place", "person")
+_PLACE = ["error", "place"]
 _ROLES = ("seeking", "offering", "both")
 _PLACEHOLDER_BIRTH = 19000101
 _STRANGERS_AT_CROWDED_PLACE = 0.1
+_FEWEST_CLUES_PER_TASK = 50_000
+_MOST_CLUES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -59,8 +65,9 @@ def link_patients(raw: DataFrame, threshold: float = 0.9) -> DataFrame:
     """
     rows = _with_identity(raw)
     fields = (F.max(name).alias(name) for name in (*IDENTIFIERS, *_CONTEXT))
-    identities = checkpointed(rows.dropna(subset="identity").groupBy("identity").agg(*fields))
-    links = checkpointed(_links(_clues(identities), threshold))
+    identities, count = checkpointed_with(rows.dropna(subset="identity").groupBy("identity").agg(*fields), F.count("*"))
+    tasks = _tasks_for(raw.sparkSession, count * len(_clue_kinds()))
+    links = checkpointed(_links(_clues(identities.repartition(tasks, "identity")), threshold, tasks))
 
     members = connected_components(links).withColumnRenamed("node", "identity")
     names = Lookup(members.groupBy("component").agg(F.max("identity").alias("name")), "component")
@@ -151,16 +158,26 @@ def _clues(identities: DataFrame) -> DataFrame:
     )
 
 
-def _links(clues: DataFrame, threshold: float) -> DataFrame:
+def _tasks_for(spark: SparkSession, clues: int) -> int:
+    """Enough tasks for each to count its clues in little memory, however few shuffle partitions the session has."""
+    return max(partitions_for(spark, clues, _FEWEST_CLUES_PER_TASK), math.ceil(clues / _MOST_CLUES_PER_TASK))
+
+
+def _links(clues: DataFrame, threshold: float, tasks: int) -> DataFrame:
     """An edge from each identity that shares a convincing clue to the first complete one that does."""
-    cells = checkpointed(clues.groupBy(*_CLUE).agg(*(F.count_if(role).alias(role) for role in _ROLES)))
-    places, persons = (checkpointed(_totals(cells, part).where(_pairs() > 0)) for part in ("place", "person"))
+    roles = (F.count_if(role).alias(role) for role in _ROLES)
+    cells = checkpointed(clues.repartition(tasks, *_CLUE).groupBy(*_CLUE).agg(*roles))
+    # Places are nearly as many as cells. Person parts are bounded by the calendar, and so are the cells of one place.
+    places = checkpointed(_totals(cells.repartition(tasks, *_PLACE), "place").where(_pairs() > 0))
+    persons = checkpointed(_totals(cells, "person").where(_pairs() > 0))
 
     # An incomplete identity that fits two people stays alone rather than merging them.
     shared = cells.where((_pairs() > 0) & ((F.col("both") > 0) | (F.col("offering") == 1))).select(*_CLUE)
     strangers = F.col("at_place") * F.col("alike") / F.col("population")
+    neighbours = places.select(*_PLACE, _others().alias("at_place")).repartition(tasks, *_PLACE)
     convincing = (
-        shared.join(places.select("error", "place", _others().alias("at_place")).hint("merge"), ["error", "place"])
+        shared.repartition(tasks, *_PLACE)
+        .join(neighbours.hint("merge"), _PLACE)
         .join(persons.select("error", "person", _others().alias("alike")).hint("merge"), ["error", "person"])
         .join(F.broadcast(_error_rates(cells, places, persons)), "error")
         .select(*_CLUE, (F.col("rate") / (F.col("rate") + strangers)).alias("probability"))
